@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import replace
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 from rehouse.functions.sql_text import quoted
 from rehouse.functions.types import MAX_DECIMAL_DIGITS, digits
 from rehouse.operators.frames import cells, columns_of_type, literal_frame, stack
-from rehouse.operators.ordering import with_running_total
+from rehouse.operators.ordering import exact_quantiles
 from rehouse.operators.rules import Rule
 from rehouse.session import together
 from rehouse.storage.scratch import materialize
@@ -66,14 +65,10 @@ def _values(rows: DataFrame) -> DataFrame:
 
 
 def _ranges(values: DataFrame, scale: int) -> list[Rule]:
-    numbers = values.where("startswith(type, 'decimal')").selectExpr(
-        *_COLUMN, "n", "n_values", f"try_cast(value AS decimal({MAX_DECIMAL_DIGITS}, {scale})) AS number"
-    )
-    bounds = [
-        F.expr(f"min(IF(running_total * 100 >= n_values * {percent}, number, NULL))") for percent in (TAIL, 100 - TAIL)
-    ]
-    found = with_running_total(numbers, _COLUMN, "number", "n").groupBy(*_COLUMN).agg(*bounds)
-    return [Rule(table, name, "range", Decimal(low), Decimal(high)) for table, name, low, high in found.collect()]
+    number = F.col("value").try_cast(f"decimal({MAX_DECIMAL_DIGITS}, {scale})")
+    numbers = values.where("startswith(type, 'decimal')").withColumn("value", number)
+    found = exact_quantiles(numbers, _COLUMN, [10 * TAIL, 1000 - 10 * TAIL])
+    return [Rule(row.table_name, row.column_name, "range", *row.bounds) for row in found.collect()]
 
 
 def _lists(values: DataFrame) -> list[Rule]:

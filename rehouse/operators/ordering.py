@@ -69,6 +69,15 @@ def with_running_total(rows: DataFrame, group: Sequence[str], order: str, weight
     )
 
 
+def exact_quantiles(counted: DataFrame, group: Sequence[str], per_milles: Sequence[int]) -> DataFrame:
+    """Per group, the ``bounds``: for each per mille, the lowest value with that share of the rows at or below it.
+
+    ``counted`` has each distinct ``value`` once, with its rows in ``n`` and its group's rows in ``n_values``.
+    """
+    bounds = ", ".join(f"min(IF(running_total * 1000 >= n_values * {share}, value, NULL))" for share in per_milles)
+    return with_running_total(counted, group, "value", "n").groupBy(*group).agg(F.expr(f"array({bounds}) AS bounds"))
+
+
 def _sliced(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """The rows with ``_slice``, which rises with group and order. Only the last slice can be empty.
 

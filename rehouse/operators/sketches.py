@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehouse.functions.sql_text import literal, quoted
+from rehouse.functions.sql_text import column, literal, quoted
+from rehouse.functions.types import digits
 from rehouse.operators.frames import cells
+from rehouse.operators.ordering import exact_quantiles
 
 # Sketches of 2 ** 14 entries count distinct values with a standard error of 0.8%.
 LOG2_SKETCH_SIZE = 14
@@ -16,6 +18,7 @@ LOG2_SKETCH_SIZE = 14
 TRACKED_VALUES = 1500
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 10_000
+DIGITS_IN_A_DOUBLE = 15
 
 
 def distinct_estimate(value: str) -> str:
@@ -45,21 +48,21 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
     )
 
 
-def quantile_bounds(rows: DataFrame, columns: Sequence[str], per_milles: Sequence[int], type_: str) -> DataFrame:
-    """Per column and ``per_mille``: ``n_values``, and the ``bound`` that about so many in a thousand lie below."""
-    shares = ", ".join(f"{per_mille / 1000}D" for per_mille in per_milles)
-    entries = ", ".join(
-        f"""struct({literal(name)} AS column_name, count({quoted(name)}) AS n_values,
-            CAST(percentile_approx(CAST({quoted(name)} AS {type_}), array({shares}), {QUANTILE_ACCURACY})
-                AS array<{type_}>) AS bounds)"""
-        for name in columns
-    )
-    return (
-        rows.selectExpr(f"array({entries}) AS entries")
-        .selectExpr("inline(entries)")
-        .select("*", F.posexplode(F.lit(list(per_milles))).alias("place", "per_mille"))
-        .selectExpr("column_name", "per_mille", "n_values", "bounds[place] AS bound")
-    )
+def quantile_bounds(rows: DataFrame, name: str, per_milles: Sequence[int]) -> tuple[int, list]:
+    """A column's number of values, and for each per mille one of them that about so many in a thousand lie below.
+
+    The sketch holds doubles. If a bound has more digits than those keep, the column is ranked exactly instead.
+    """
+    values = rows.select(column(name).alias("value")).dropna()
+    sketch = F.percentile_approx("value", [per_mille / 1000 for per_mille in per_milles], QUANTILE_ACCURACY)
+    n_values, bounds = values.agg(F.count("*"), sketch).first()
+    if not n_values:
+        return 0, [None] * len(per_milles)
+    _, scale = digits(values.dtypes[0][1]) or (0, 0)
+    if max(map(abs, bounds)) * 10**scale >= 10**DIGITS_IN_A_DOUBLE:
+        counted = values.groupBy("value").agg(F.count("*").alias("n"), F.lit(n_values).cast("bigint").alias("n_values"))
+        bounds = exact_quantiles(counted, ["n_values"], per_milles).first().bounds
+    return n_values, bounds
 
 
 def key_overlap(staged: DataFrame, incoming: DataFrame) -> DataFrame:

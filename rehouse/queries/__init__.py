@@ -3,3 +3,35 @@
 Each is a function of a session and that folder, and returns a DataFrame. Jobs that store something do so in a new
 folder under ``spark.checkpoint.dir``; to keep their tables in a place of your own, call the plan they are built on.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "legacy_files",
+    "loads",
+    "quality",
+    "profiles",
+    "estimates",
+    "normal_forms",
+    "run_history",
+    "schema_changes",
+    "streams",
+    "predictions",
+)
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All ready-made jobs by name."""
+    modules = (importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS)
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }

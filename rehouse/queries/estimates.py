@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehouse.operators import sketches
-from rehouse.operators.frames import columns_of_type, stack
+from rehouse.operators.frames import columns_of_type, literal_frame, stack
 from rehouse.operators.rules import by_table, violation_rates
 from rehouse.operators.scoring import is_redundant
+from rehouse.session import side_by_side
 from rehouse.sources.dbf_rows import typed_rows
 from rehouse.sources.tables import staged_data, staging, uploaded_files
 from rehouse.standard import KEYS, RULES
 
-MEASURES = {"orders": ["amount"], "products": ["price", "stock"], "shipments": ["weight", "freight"]}
+MEASURES = ("orders.amount", "products.price", "products.stock", "shipments.weight", "shipments.freight")
 PER_MILLES = (1, 10, 500, 990, 999)
 SAMPLE_SHARE = 0.1
 
@@ -44,13 +45,14 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tails and the median of the measure columns, from which to choose the limits of range rules."""
-    bounds = stack(
-        {
-            name: sketches.quantile_bounds(staging(spark, data_dir, name), columns, PER_MILLES, "decimal(22,2)")
-            for name, columns in MEASURES.items()
-        }
-    )
-    return bounds.selectExpr("concat(table_name, '.', column_name) AS column_name", "per_mille", "n_values", "bound")
+
+    def measure(path: str) -> list[tuple]:
+        table, name = path.split(".")
+        n_values, bounds = sketches.quantile_bounds(staging(spark, data_dir, table), name, PER_MILLES)
+        return [(path, per_mille, n_values, bound) for per_mille, bound in zip(PER_MILLES, bounds)]
+
+    rows = [row for found in side_by_side(spark, measure, MEASURES) for row in found]
+    return literal_frame(spark, rows, "column_name string, per_mille int, n_values bigint, bound decimal(22,2)")
 
 
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

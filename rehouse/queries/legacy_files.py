@@ -11,9 +11,9 @@ from rehouse.operators.frames import spread
 from rehouse.operators.joins import flag_matches
 from rehouse.plans.intake import accept_uploads, convert_dumps
 from rehouse.plans.sql_export import export_script, table_definitions
-from rehouse.queries.workspace import new_store
+from rehouse.queries.workspace import new_store, unpack_uploads
 from rehouse.sources.dbf_rows import field_named, read_dbf, typed_rows
-from rehouse.sources.folders import file_path, shelved, write_site_folders
+from rehouse.sources.folders import file_path, shelved
 from rehouse.sources.hex_dumps import dumped_files, read_dump_folder
 from rehouse.sources.tables import read_table, uploaded_files
 from rehouse.standard import DATA_COLUMNS
@@ -25,13 +25,6 @@ ORDER_COLUMNS = DATA_COLUMNS["orders"] | {"amount": "decimal(18,2)"}
 PRODUCT_COLUMNS = DATA_COLUMNS["products"] | {"price": "decimal(18,2)"}
 
 
-def unpack_uploads(spark: SparkSession, data_dir: str) -> str:
-    """Lay all uploaded files out in a new folder tree, and return its root."""
-    root = new_folder(spark, "uploads")
-    write_site_folders(read_table(spark, data_dir, "dbf_files"), root)
-    return root
-
-
 def dbf_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which uploaded files are tables, which are broken, and which the same site has sent before."""
     return inspection.inventory(read_table(spark, data_dir, "dbf_files"))

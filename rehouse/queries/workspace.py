@@ -1,4 +1,4 @@
-"""Where the ready-made jobs keep their tables."""
+"""Where the ready-made jobs keep their tables and files."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from rehouse.session import side_by_side
+from rehouse.sources.folders import write_site_folders
+from rehouse.sources.tables import read_table
 from rehouse.storage.scratch import new_folder
 from rehouse.storage.store import Store
 
@@ -17,3 +19,10 @@ def new_store(spark: SparkSession, purpose: str, tables: Mapping[str, DataFrame]
     with store.transaction() as change:
         side_by_side(spark, lambda table: change.replace(*table), (tables or {}).items())
     return store
+
+
+def unpack_uploads(spark: SparkSession, data_dir: str) -> str:
+    """Lay all uploaded files out in a new folder tree, and return its root."""
+    root = new_folder(spark, "uploads")
+    write_site_folders(read_table(spark, data_dir, "dbf_files"), root)
+    return root
