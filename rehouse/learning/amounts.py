@@ -57,8 +57,8 @@ def unusual_amounts(records: DataFrame, customer: str, amount: str) -> DataFrame
             "round(pow(10, _usual), 2) AS usual_amount",
             "round((_size - _usual) / _deviation, 2) AS deviations",
             "CAST(round(_size - _usual) AS int) AS shift",
-            f"round({amount} / pow(10, round(_size - _usual)), 2) AS suggested_amount",
         )
+        .withColumn("suggested_amount", F.expr(f"try_cast(concat({amount}, 'E', -shift) AS {dict(records.dtypes)[amount]})"))
     )
 
 

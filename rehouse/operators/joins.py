@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,8 @@ from rehouse.session import shuffle_partitions
 HOT_SAMPLE_FRACTION = 0.01
 MIN_HOT_SAMPLE_ROWS = 10
 MAX_HOT_KEYS = 200
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+SALTS_PER_TASK = 16
 
 
 def lookup(
@@ -21,7 +24,7 @@ def lookup(
     """An inner, left, semi or anti join that stays balanced however skewed the keys of ``rows`` are.
 
     A table under the session's broadcast threshold is left to Spark, which then does not shuffle ``rows`` at
-    all. Beyond it, the commonest keys in a sample are salted: their rows go to all tasks, each of which gets a
+    all. Beyond it, the commonest keys in a sample are salted: their rows go to many tasks, each of which gets a
     copy of the matching table row. The sample steers placement only and never affects the result. Whatever skew
     remains is split by adaptive execution, which can do so because both sides are shuffled afresh.
 
@@ -31,8 +34,7 @@ def lookup(
     if is_broadcastable(table):
         return rows.join(table, keys, how)
     fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
-    hot = _commonest(rows if like is None else like, fingerprint)
-    n_salts = f"IF({fingerprint} IN ({', '.join(hot) or 'NULL'}), {shuffle_partitions(rows.sparkSession)}, 1)"
+    n_salts = _salts_per_key(rows if like is None else like, fingerprint)
     salted = rows.selectExpr("*", f"CAST(pmod(xxhash64(*), {n_salts}) AS int) AS _salt")
     copied = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
@@ -50,7 +52,13 @@ def is_broadcastable(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def _commonest(rows: DataFrame, fingerprint: str) -> list[str]:
+def _salts_per_key(rows: DataFrame, fingerprint: str) -> str:
+    """SQL: the number of salts for a key. The hot keys share out a fixed number by their size; others have one."""
     sample = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(HOT_SAMPLE_FRACTION, seed=0)
     counted = sample.groupBy("fingerprint").count().where(F.col("count") >= MIN_HOT_SAMPLE_ROWS)
-    return [f"{row.fingerprint}L" for row in counted.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    hot = dict(counted.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    if not hot:
+        return "1"
+    per_row = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession) / sum(hot.values())
+    salts = ", ".join(f"{key}L, {math.ceil(n * per_row)}" for key, n in hot.items())
+    return f"IF({fingerprint} IN ({', '.join(f'{key}L' for key in hot)}), map({salts})[{fingerprint}], 1)"

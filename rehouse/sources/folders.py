@@ -16,6 +16,8 @@ from rehouse.storage.files import list_files, read_ranges, write_files
 
 FILES_PER_SHELF = 1000
 
+# Characters that are percent-encoded in file names: those of the encoding itself, and those that paths reserve.
+_ESCAPED = "%+/\\:\0"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _OWN_FOLDER = r"r'(?:^|/)file=(-?\d+)(?:@(-?\d+))?/[^/]*\z'"
 
@@ -23,7 +25,10 @@ _OWN_FOLDER = r"r'(?:^|/)file=(-?\d+)(?:@(-?\d+))?/[^/]*\z'"
 def file_path(file_id: str, file_name: str, uploaded_at: str = "NULL") -> Column:
     """A file's own folder and name, from SQL expressions. The name is escaped so that it cannot leave the folder."""
     folder = f"concat_ws('@', concat('file=', {file_id}), ({uploaded_at} - {_EPOCH}) div INTERVAL 1 MICROSECOND)"
-    name = rf"regexp_replace(replace(url_encode({file_name}), '+', ' '), r'^\.', '%2E')"
+    name = file_name
+    for character in _ESCAPED:
+        name = f"replace({name}, char({ord(character)}), '%{ord(character):02X}')"
+    name = rf"regexp_replace({name}, r'^\.', '%2E')"
     return F.expr(f"concat({folder}, '/', coalesce(nullif({name}, ''), 'unnamed'))")
 
 

@@ -35,11 +35,14 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     issue_type, details), in document order. Any member may be missing or null.
     """
     # The parser stops at the end of the first value. Inside an envelope it has to read past anything that follows.
-    envelope = F.concat(F.lit('{"report": '), "body", F.lit(', "is_whole": true}'))
-    parsed = F.from_json(envelope, f"report {REPORT_SCHEMA}, is_whole boolean, fault string", STRICT_JSON)
-    opened = reports.select("*", F.inline(F.array(parsed))).drop("body")
+    envelope = F.concat(F.lit('{"values": ['), "body", F.lit('], "is_whole": true}'))
+    parsed = F.from_json(envelope, f"values array<{REPORT_SCHEMA}>, is_whole boolean, fault string", STRICT_JSON)
+    opened = reports.select("*", F.inline(F.array(parsed))).selectExpr(
+        "* EXCEPT (body, values, is_whole, fault)",
+        "IF(is_whole AND fault IS NULL AND size(values) = 1, values[0], NULL) AS report",
+    )
 
-    is_readable = f"""(is_whole AND fault IS NULL AND report IS NOT NULL
+    is_readable = f"""(report IS NOT NULL
         AND {_are_texts("array(report)", "start_time", "end_time")}
         AND {_are_texts("map_values(report.migration_stats)", "status", "timestamp")}
         AND {_are_texts("report.errors", "context", "error", "time")}
@@ -54,7 +57,7 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     issues = """transform(report.data_quality_issues,
         it -> struct(string(it.table) AS table_name, string(it.type) AS issue_type, string(it.details) AS details))"""
     return opened.selectExpr(
-        "* EXCEPT (report, is_whole, fault)",
+        "* EXCEPT (report)",
         f"{is_readable} AS is_readable",
         "string(report.start_time) AS start_time",
         "string(report.end_time) AS end_time",
