@@ -6,7 +6,7 @@ A header is 32 bytes about the file, then one 32-byte descriptor per field, clos
 from __future__ import annotations
 
 from rehouse.functions.dbf_values import printable
-from rehouse.functions.sql_text import let, upper_case
+from rehouse.functions.sql_text import let
 
 MAX_HEADER_BYTES = 0xFFFF
 
@@ -28,7 +28,8 @@ def header(content: str) -> str:
     ``is_column``: false if it has no name or a later field has the same one, though it still takes up its bytes.
     """
     numbers = ", ".join(f"{_unsigned('head', *place)} AS {name}" for name, place in FILE_NUMBERS.items())
-    return let("head", f"substring({content}, 1, {MAX_HEADER_BYTES})", f"struct({numbers}, {_fields('head')} AS fields)")
+    first_bytes = f"substring({content}, 1, {MAX_HEADER_BYTES})"
+    return let("head", first_bytes, f"struct({numbers}, {_fields('head')} AS fields)")
 
 
 def problem(n_bytes: str) -> str:
@@ -50,11 +51,13 @@ def _unsigned(data: str, offset: int, size: int) -> str:
 def _fields(head: str) -> str:
     own_bytes = f"substring({head}, 1, {_unsigned(head, *FILE_NUMBERS['header_length'])})"
     slots = let("own", own_bytes, "transform(sequence(0, length(own), 32), start -> substring(own, start + 33, 32))")
-    n_fields = "CAST(nullif(array_position(transform(slots, slot -> substring(slot, 1, 1) = X'0D'), true), 0) AS int) - 1"
-    name = printable(r"substring_index(decode(substring(slot, 1, 11), 'ISO-8859-1'), '\0', 1)")
+    end_mark = "array_position(transform(slots, slot -> substring(slot, 1, 1) = X'0D'), true)"
+    n_fields = f"CAST(nullif({end_mark}, 0) AS int) - 1"
+    name = printable(r"substring_index(CAST(substring(slot, 1, 11) AS string), '\0', 1)")
+    letter = let("code", _unsigned("slot", 11, 1), "char(IF(code BETWEEN ascii('a') AND ascii('z'), code - 32, code))")
     described = f"""transform(slice(slots, 1, {n_fields}), slot -> struct(
         {name} AS name,
-        {upper_case("decode(substring(slot, 12, 1), 'ISO-8859-1')")} AS letter,
+        {letter} AS letter,
         {_unsigned("slot", 16, 1)} AS size,
         {_unsigned("slot", 17, 1)} AS decimals))"""
     placed = """transform(described, (this, place) -> struct(

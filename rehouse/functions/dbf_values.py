@@ -5,11 +5,17 @@ single plan decodes files of any mixture of layouts.
 
 Decoding is lenient: it salvages the digits of a damaged number and gives null for a damaged date or logical.
 :func:`is_well_formed` is the strict view of the same text.
+
+Tidy values take a short, compiled path. The long expressions for damaged ones sit behind a ``let``, which Spark
+interprets on demand. Compiled in as well, they would make the generated method too large for the JIT compiler,
+and all decoding several times slower.
 """
 
 from __future__ import annotations
 
-from rehouse.functions.sql_text import literal
+from collections.abc import Callable
+
+from rehouse.functions.sql_text import let, literal
 from rehouse.functions.types import digits
 
 # What a logical field may hold.
@@ -25,19 +31,14 @@ def is_deleted(record: str) -> str:
     return f"(substring({record}, 1, 1) = X'2A')"
 
 
-def field_bytes(record: str, field: str) -> str:
-    """The bytes that a field descriptor marks out in a record."""
-    return f"substring({record}, {field}.byte_offset + 1, {field}.field_length)"
-
-
-def printable(text: str) -> str:
-    """The printable ASCII characters of a text, trimmed of spaces."""
-    return f"trim(regexp_replace(trim({text}), '[^ -~]', ''))"
+def unpadded(raw: str) -> str:
+    """A field's bytes as a string without the spaces around them. This is the ``entry`` that decoders take."""
+    return f"trim(CAST({raw} AS string))"
 
 
-def field_text(raw: str) -> str:
-    """The printable ASCII text of a field's bytes, or null if it is blank."""
-    return f"nullif({printable(f'CAST({raw} AS string)')}, '')"
+def ascii_text(entry: str) -> str:
+    """The printable ASCII characters of an entry, trimmed of spaces; null if there are none."""
+    return f"IF({entry} = '', NULL, IF({entry} RLIKE '[^ -~]', {_salvaged(entry, str)}, {entry}))"
 
 
 def code_page(mark: str) -> str:
@@ -45,86 +46,119 @@ def code_page(mark: str) -> str:
     return f"CASE {mark} {known} ELSE {DEFAULT_CODE_PAGE} END"
 
 
-def code_page_text(raw: str, mark: str) -> str:
-    """A field's text with its accented letters, read in the code page that the header's mark names."""
+def code_page_text(entry: str, mark: str) -> str:
+    """An entry with its accented letters, read in the code page that the header's mark names."""
     high_bytes = bytes(range(128, 256))
-    latin = rf"nullif(trim(regexp_replace(decode({raw}, 'ISO-8859-1'), r'[\x00-\x1F\x7F]', '')), '')"
+    latin = rf"trim(regexp_replace(decode(CAST({entry} AS binary), 'ISO-8859-1'), r'[\x00-\x1F\x7F]', ''))"
 
     def recoded(page: int) -> str:
         letters = high_bytes.decode(f"cp{page}", errors="replace")
-        return f"translate({latin}, {literal(high_bytes.decode('latin-1'))}, {literal(letters)})"
+        return f"translate(nullif(latin, ''), {literal(high_bytes.decode('latin-1'))}, {literal(letters)})"
 
     known = " ".join(f"WHEN {number} THEN {recoded(page)}" for number, page in CODE_PAGES.items())
-    return f"CASE {mark} {known} ELSE {recoded(DEFAULT_CODE_PAGE)} END"
+    accented = let("latin", latin, f"CASE {mark} {known} ELSE {recoded(DEFAULT_CODE_PAGE)} END")
+    return f"IF({entry} RLIKE '[^ -~]', {accented}, nullif({entry}, ''))"
 
 
-def number_text(text: str, decimals: str) -> str:
+def number_text(entry: str, decimals: str) -> str:
     """A number with exactly ``decimals`` places, no needless zeros and no sign on zero.
 
-    A leading minus is the sign, the first dot is the decimal point and other characters are ignored. Rounding is
-    half away from zero and works on the digits, because a field may be wider than any decimal type.
+    A leading minus is the sign, the first dot is the decimal point and other characters are ignored.
     """
-    is_tidy = rf"{text} RLIKE r'^(?!-[0.]*$)-?(0|[1-9]\d*)(\.\d+)?$' AND {_places(text)} = {decimals}"
-    whole = rf"regexp_replace({text}, r'\..*|\D', '')"
-    fraction = rf"regexp_replace({text}, r'^[^.]*\.?|\D', '')"
-    one_digit_more = f"concat('0', {whole}, IF({decimals} > 0, '.', ''), rpad({fraction}, {decimals} + 1, '0'))"
-    carry = "([0-8][9.]*)[5-9]$"
-    rounded = f"""concat(
-        IF(startswith({text}, '-'), '-', ''),
-        regexp_replace({one_digit_more}, '{carry}|.$', ''),
-        translate(regexp_extract({one_digit_more}, '{carry}', 1), '0123456789', '1234567890'))"""
-    return rf"IF({is_tidy}, {text}, regexp_replace({rounded}, r'^(?:-(?=[0.]*$)|(-))?0*(?=\d)', '$1'))"
+    is_tidy = rf"{_places(entry)} = {decimals} AND {entry} RLIKE r'^(?:0|-?[1-9]\d*+)(?:\.\d++)?\z'"
+    return f"IF({is_tidy}, {entry}, {_salvaged(entry, lambda text: _rounded(text, decimals))})"
 
 
-def date_value(text: str) -> str:
+def date_value(entry: str) -> str:
     """The day that eight digits YYYYMMDD name, from year 1 on."""
-    dashed = f"concat_ws('-', substring({text}, 1, 4), substring({text}, 5, 2), substring({text}, 7, 2))"
-    return rf"IF({text} RLIKE r'^(?!0000)\d{{8}}$', try_cast({dashed} AS date), NULL)"
+    return f"try_cast(coalesce({_dashed(entry)}, {_salvaged(entry, _dashed)}) AS date)"
 
 
-def logical_value(text: str) -> str:
-    return f"CASE WHEN {text} IN {TRUE_TEXTS} THEN true WHEN {text} IN {FALSE_TEXTS} THEN false END"
+def logical_value(entry: str) -> str:
+    return f"coalesce({_truth(entry)}, {_salvaged(entry, _truth)})"
 
 
-def value_text(text: str, field: str) -> str:
+def value_text(entry: str, type_letter: str, decimals: str) -> str:
     """The value of a field of any type, as text. Memo pointers and unknown types keep their text."""
-    return f"""CASE {field}.type_letter
-        WHEN 'N' THEN {number_text(text, f"{field}.decimals")}
-        WHEN 'D' THEN CAST({date_value(text)} AS string)
-        WHEN 'L' THEN CAST({logical_value(text)} AS string)
-        ELSE {text}
+    return f"""CASE {type_letter}
+        WHEN 'N' THEN {number_text(entry, decimals)}
+        WHEN 'D' THEN CAST({date_value(entry)} AS string)
+        WHEN 'L' THEN CAST({logical_value(entry)} AS string)
+        ELSE {ascii_text(entry)}
     END"""
 
 
-def typed_value(text: str, field: str, type_: str) -> str:
-    """The value of a field in a column of ``type_``: null if the field has another type or does not fit exactly.
-
-    For a number type, ``text`` must already be a :func:`number_text`.
-    """
-    letter = f"{field}.type_letter"
-    if type_ == "string":
-        return f"IF({letter} NOT IN ('N', 'D', 'L'), {text}, NULL)"
-    if type_ == "date":
-        return f"IF({letter} = 'D', {date_value(text)}, NULL)"
-    if type_ == "boolean":
-        return f"IF({letter} = 'L', {logical_value(text)}, NULL)"
-    if digits(type_) is None:
+def type_letter_for(type_: str) -> str:
+    """The type letter of the fields that can be read as ``type_``. C stands for all that hold text."""
+    letter = "N" if digits(type_) else {"string": "C", "date": "D", "boolean": "L"}.get(type_)
+    if letter is None:
         raise ValueError(f"A DBF field cannot be read as {type_}")
+    return letter
+
+
+def typed_value(entry: str, decimals: str, type_: str) -> str:
+    """The value of a field with the :func:`type_letter_for` that type; null if it does not fit exactly."""
+    if decode := {"C": ascii_text, "D": date_value, "L": logical_value}.get(type_letter_for(type_)):
+        return decode(entry)
     scale = digits(type_)[1]
-    is_exact = rf"({field}.decimals <= {scale} OR NOT {text} RLIKE r'\.\d{{{scale}}}0*[1-9]')"
-    number = text if scale else f"substring_index({text}, '.', 1)"
-    return f"IF({letter} = 'N' AND {is_exact}, try_cast({number} AS {type_}), NULL)"
-
-
-def is_well_formed(text: str, field: str) -> str:
-    """Whether a field's non-blank text is what its type asks for."""
-    return rf"""CASE {field}.type_letter
-        WHEN 'N' THEN {text} RLIKE r'^[+-]?(\d+\.?\d*|\.\d+)$' AND {_places(text)} <= {field}.decimals
-        WHEN 'D' THEN {date_value(text)} IS NOT NULL
-        WHEN 'L' THEN {text} = '?' OR {logical_value(text)} IS NOT NULL
-        ELSE true
-    END"""
+
+    def exactly(text: str) -> str:
+        fitting = rf"^(-?\d+(?:\.\d{{1,{scale}}}+)?)0*$" if scale else r"^(-?\d+)(?:\.0+)?$"
+        return f"try_cast(regexp_extract({_rounded(text, decimals)}, r'{fitting}', 1) AS {type_})"
+
+    is_plain = rf"{entry} RLIKE r'^-?\d++(?:\.\d++)?\z' AND {_places(entry)} <= least({decimals}, {scale})"
+    if not type_.startswith("decimal"):
+        # A cast to an integer type accepts nothing but a sign and digits, so it needs no pattern to guard it.
+        is_plain = f"{decimals} = 0 AND {entry} != ''"
+    return f"coalesce(IF({is_plain}, try_cast({entry} AS {type_}), NULL), {_salvaged(entry, exactly)})"
+
+
+def is_well_formed(entry: str, type_letter: str, decimals: str) -> str:
+    """Whether a field is blank or holds what its type asks for."""
+
+    def suits_type(text: str) -> str:
+        return rf"""CASE {type_letter}
+            WHEN 'N' THEN {text} RLIKE r'^[+-]?(?:\d++\.?\d*+|\.\d++)\z' AND {_places(text)} <= {decimals}
+            WHEN 'D' THEN try_cast({_dashed(text)} AS date) IS NOT NULL
+            WHEN 'L' THEN {text} = '?' OR {_truth(text)} IS NOT NULL
+            ELSE true
+        END"""
+
+    once_cleaned = _salvaged(entry, lambda text: f"{text} IS NULL OR {suits_type(text)}")
+    return f"(({suits_type(entry)} OR {once_cleaned}) IS NOT FALSE)"
+
+
+def printable(text: str) -> str:
+    return f"trim(regexp_replace({text}, '[^ -~]', ''))"
+
+
+def _salvaged(entry: str, decode: Callable[[str], str]) -> str:
+    """``decode`` of an entry's printable text, which is null if nothing is left of it."""
+    text = f"nullif({printable(entry)}, '')"
+    return f"IF({entry} != '', {let('cleaned', text, decode('cleaned'))}, NULL)"
+
+
+def _rounded(text: str, decimals: str) -> str:
+    """Rounds half away from zero. It works on the digits, because a field may be wider than any decimal type."""
+    whole = rf"regexp_replace({text}, r'\..*|\D', '')"
+    fraction = rf"regexp_replace({text}, r'^[^.]*\.?|\D', '')"
+    one_digit_more = f"concat('0', {whole}, IF({decimals} > 0, '.', ''), rpad({fraction}, {decimals} + 1, '0'))"
+    carry = "([0-8][9.]*)[5-9]$"
+    signed = f"""concat(
+        IF(startswith({text}, '-'), '-', ''),
+        regexp_replace(digits, '{carry}|.$', ''),
+        translate(regexp_extract(digits, '{carry}', 1), '0123456789', '1234567890'))"""
+    return rf"regexp_replace({let('digits', one_digit_more, signed)}, r'^(?:-(?=[0.]*$)|(-))?0*(?=\d)', '$1')"
+
+
+def _dashed(text: str) -> str:
+    dashed = f"concat_ws('-', substring({text}, 1, 4), substring({text}, 5, 2), substring({text}, 7, 2))"
+    return rf"IF({text} RLIKE r'^(?!0000)\d{{8}}\z', {dashed}, NULL)"
+
+
+def _truth(text: str) -> str:
+    return f"CASE WHEN {text} IN {TRUE_TEXTS} THEN true WHEN {text} IN {FALSE_TEXTS} THEN false END"
 
 
 def _places(text: str) -> str:
-    return f"IF(contains({text}, '.'), octet_length({text}) - instr({text}, '.'), 0)"
+    return f"IF(contains({text}, '.'), octet_length(substring_index({text}, '.', -1)), 0)"

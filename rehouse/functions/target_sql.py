@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from rehouse.functions.dbf_values import ascii_text, date_value, logical_value, number_text
+from rehouse.functions.sql_text import literal
+
 MAX_INT_DIGITS = 9
 MAX_BIGINT_DIGITS = 18
 
+_QUOTE = literal("'")
+
 
 def plain_type() -> str:
     """The customary SQL type for the ``type_letter``, ``field_length`` and ``decimals`` of a DBF field."""
@@ -31,11 +36,11 @@ def identifier(name: str) -> str:
     return f"concat('`', replace({name}, '`', '``'), '`')"
 
 
-def value_literal(value: str, type_letter: str) -> str:
-    """The literal for a value given as text: numbers bare, logicals as 1 or 0, anything else in single quotes."""
-    return rf"""CASE
-        WHEN {value} IS NULL THEN 'NULL'
-        WHEN {type_letter} = 'N' THEN {value}
-        WHEN {type_letter} = 'L' THEN IF({value} = 'true', '1', '0')
-        ELSE concat('\'', replace({value}, '\'', '\'\''), '\'')
-    END"""
+def value_literal(entry: str, type_letter: str, decimals: str) -> str:
+    """The literal for a DBF field: numbers bare, logicals as 1 or 0, dates and text in single quotes."""
+    return f"""coalesce(CASE {type_letter}
+        WHEN 'N' THEN {number_text(entry, decimals)}
+        WHEN 'L' THEN CAST(CAST({logical_value(entry)} AS int) AS string)
+        WHEN 'D' THEN concat({_QUOTE}, CAST({date_value(entry)} AS string), {_QUOTE})
+        ELSE concat({_QUOTE}, replace({ascii_text(entry)}, {_QUOTE}, repeat({_QUOTE}, 2)), {_QUOTE})
+    END, 'NULL')"""

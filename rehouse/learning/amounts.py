@@ -32,6 +32,7 @@ def unusual_amounts(records: DataFrame, customer: str, amount: str) -> DataFrame
     ``deviations`` is the signed distance from it, ``shift`` the nearest power of ten, and ``suggested_amount``
     the amount with its decimal point moved back by so many places.
     """
+    amount_type = records.schema[amount].dataType
     sized = records.where(F.col(amount) > 0).withColumn("_size", F.log10(amount))
     quantiles = F.percentile_approx("_size", [0.25, 0.5, 0.5 + 1 / MEDIAN_ACCURACY, 0.75], MEDIAN_ACCURACY)
     habits = materialize(
@@ -58,7 +59,7 @@ def unusual_amounts(records: DataFrame, customer: str, amount: str) -> DataFrame
             "round((_size - _usual) / _deviation, 2) AS deviations",
             "CAST(round(_size - _usual) AS int) AS shift",
         )
-        .withColumn("suggested_amount", F.expr(f"try_cast(concat({amount}, 'E', -shift) AS {dict(records.dtypes)[amount]})"))
+        .withColumn("suggested_amount", F.concat_ws("E", amount, -F.col("shift")).try_cast(amount_type))
     )
 
 

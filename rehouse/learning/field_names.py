@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rehouse.functions.dbf_values import date_value, logical_value
 from rehouse.operators.joins import lookup
 from rehouse.sources.dbf import DbfFiles
 from rehouse.sources.dbf_rows import field_values
@@ -15,43 +14,38 @@ MIN_TEXTS = 20
 # However alike the examples are in a feature, it is taken to vary by this much. Features lie roughly in 0 to 1.
 MIN_DEVIATION = 0.1
 
-
-def _share(condition: str) -> str:
-    return f"sum(IF({condition}, n, 0)) / sum(n)"
-
-
-def _mean(value: str) -> str:
-    return f"coalesce(sum({value} * n) / sum(nvl2({value}, n, NULL)), 0)"
-
-
-# Aggregates over a field's distinct texts, each with its count n and, if it is a number, its magnitude.
+# Aggregates over a field's texts, each with its kind and, if it is a number, its magnitude.
 FEATURES = {
-    "numbers": _share("magnitude IS NOT NULL"),
-    "fractions": _share("magnitude IS NOT NULL AND contains(text, '.')"),
-    "dates": _share(f"{date_value('text')} > DATE '1800-01-01'"),
-    "logicals": _share(f"{logical_value('text')} IS NOT NULL"),
-    "words": _share("text RLIKE '[A-Za-z]{2}'"),
-    "phrases": _share("contains(text, ' ')"),
-    "length": f"{_mean('ln(length(text))')} / 3",
-    "variety": "count(*) / sum(n)",
-    "magnitude": f"{_mean('magnitude')} / 10",
+    "numbers": "count(magnitude) / count(text)",
+    "fractions": "count_if(kind = 'fraction') / count(text)",
+    "dates": "count_if(kind = 'date') / count(text)",
+    "letters": "count_if(kind = 'letter') / count(text)",
+    "words": "count_if(kind = 'word') / count(text)",
+    "phrases": "count_if(kind = 'phrase') / count(text)",
+    "length": "avg(ln(length(text))) / 3",
+    "variety": "least(approx_count_distinct(text, 0.07) / count(text), 1)",
+    "magnitude": "coalesce(avg(magnitude), 0) / 10",
     "scatter": "least(coalesce(stddev_pop(magnitude), 0), 1)",
 }
 
+_KIND = r"""CASE
+    WHEN NOT text RLIKE r'^-?\d++\.?\d*+$'
+        THEN CASE WHEN length(text) = 1 THEN 'letter' WHEN contains(text, ' ') THEN 'phrase' ELSE 'word' END
+    WHEN contains(text, '.') THEN 'fraction'
+    WHEN length(text) = 8 AND text RLIKE r'^(18|19|20)\d\d[01]\d[0-3]' THEN 'date'
+    ELSE 'integer'
+END"""
+
 
 def describe_fields(files: DbfFiles) -> DataFrame:
     """The ``FEATURES`` of each file's columns that have a text in at least ``MIN_TEXTS`` live records."""
-    field = ["file_id", "table_name", "uploaded_at", "field_name"]
     return (
         field_values(files.records("file_id", "table_name", "uploaded_at", "columns").where("NOT is_deleted"))
-        .selectExpr("*", "field.field_name")
-        .groupBy(*field, "text")
-        .agg(F.count("text").alias("n"))
-        .where("n > 0")
-        .selectExpr("*", r"IF(text RLIKE r'^-?\d+(\.\d*)?$', log10(1 + abs(double(text))), NULL) AS magnitude")
-        .groupBy(*field)
-        .agg(F.sum("n").alias("n_texts"), *(F.expr(feature).alias(name) for name, feature in FEATURES.items()))
-        .where(F.col("n_texts") >= MIN_TEXTS)
+        .selectExpr("*", f"{_KIND} AS kind")
+        .selectExpr("*", "IF(kind IN ('integer', 'fraction', 'date'), log10(1 + abs(double(text))), NULL) AS magnitude")
+        .groupBy("file_id", "table_name", "uploaded_at", "field.field_name")
+        .agg(*(F.expr(f"IF(count(text) >= {MIN_TEXTS}, {value}, NULL) AS {name}") for name, value in FEATURES.items()))
+        .dropna(subset=list(FEATURES))
     )
 
 

@@ -45,7 +45,8 @@ def predict(rows: DataFrame, model: DataFrame, text: str, lengths: Sequence[int]
         guesses = model.where(F.col("length") == length).selectExpr(
             "prefix AS _prefix", f"struct(confidence, -length, label) AS _guess{length}"
         )
-        guessed = lookup(guessed.withColumn("_prefix", prefix), guesses, "_prefix", like=rows.withColumn("_prefix", prefix))
+        like = rows.withColumn("_prefix", prefix)
+        guessed = lookup(guessed.withColumn("_prefix", prefix), guesses, "_prefix", like=like)
     best = F.array_max(F.array(*(f"_guess{length}" for length in lengths)))["label"]
     usual = model.where("length = 0").select("label").scalar()
     return guessed.select(*rows.columns, F.coalesce(best, usual).alias("prediction"))

@@ -39,7 +39,7 @@ def learn_rules(spark: SparkSession, tables: Mapping[str, DataFrame]) -> list[Ru
         F.expr("sum(IF(value IS NULL, 0, n)) AS n_values"),
     )
     totals = totals.collect()
-    types = {(name, known): type_ for name, rows in tables.items() for known, type_ in rows.dtypes}
+    types = {(name, field): type_ for name, rows in tables.items() for field, type_ in rows.dtypes}
     described = [(*total[:2], total.n_values, types[total[:2]]) for total in totals]
     per_column = literal_frame(spark, described, "table_name string, column_name string, n_values bigint, type string")
     values = counted.where("value IS NOT NULL").join(F.broadcast(per_column), _COLUMN)

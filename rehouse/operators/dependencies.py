@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from rehouse.functions.sql_text import literal, quoted
 from rehouse.operators.frames import literal_frame, spread, union_all
+from rehouse.operators.profiling import filled_counts
+from rehouse.session import together
 
 BITS_PER_MASK = 63
 
@@ -21,41 +24,44 @@ def functional_dependencies(rows: DataFrame) -> DataFrame:
     ``n_records`` rows have a determinant, in ``n_values`` values. ``n_exceptions`` is the fewest of them to remove
     for the dependency to hold; a null dependent is a value like any other.
 
-    Only filled cells are counted, and each two columns once: the counts serve both directions, and the rows with
-    a null dependent are what is left of a value's total.
+    Each determinant value keeps its largest group of equal dependents, which has at least one row. So only groups
+    of several rows matter, and all others are dropped as soon as they are counted. Each two filled columns are
+    counted once, for both directions; groups of null dependents come from per-value totals.
     """
     names, places = rows.columns, range(len(rows.columns))
     texts = ", ".join(f"CAST({quoted(name)} AS string)" for name in names)
     distinct_rows = rows.groupBy(F.expr(f"array({texts}) AS texts")).agg(F.count("*").alias("n"))
-    together = (
-        spread(distinct_rows, "texts")
-        .selectExpr("*", "posexplode(texts) AS (a, x)")
-        .where("x IS NOT NULL")
-        .selectExpr("n", "a", "x", f"posexplode(slice(texts, a + 1, {len(names)})) AS (gap, y)")
-        .where("y IS NOT NULL")
-        .groupBy("a", "gap", "x", "y")
+    filled = spread(distinct_rows, "texts").selectExpr("*", "posexplode(texts) AS (own, value)")
+    filled = filled.where("value IS NOT NULL")
+
+    of_values = (
+        filled.selectExpr("*", f"posexplode(slice(texts, own + 2, {len(names)})) AS (gap, beside)")
+        .where("beside IS NOT NULL")
+        .groupBy("own", "value", F.expr("own + gap + 1 AS other"), "beside")
         .agg(F.sum("n").alias("n"))
+        .where("n > 1")
+        .selectExpr("n", "stack(2, own, value, other, other, beside, own) AS (own, value, other)")
     )
-    directed = together.selectExpr(
-        "n", "gap", "stack(2, false, a, x, a + gap, true, a + gap, y, a) AS (is_mirrored, own, value, other)"
-    ).where("gap > 0 OR NOT is_mirrored")
-    per_value = directed.groupBy("own", "value").agg(
-        F.expr("sum(IF(other = own, n, 0)) AS total"),
-        *(F.expr(f"sum(IF(other = {place}, n, 0)) AS filled{place}") for place in places),
-        *(F.expr(f"max(IF(other = {place}, n, 0)) AS top{place}") for place in places),
-    )
-    exceptions = ", ".join(f"sum(least(total - top{place}, filled{place}))" for place in places)
-    per_column = per_value.groupBy("own").agg(
-        F.sum("total").alias("n_records"), F.count("*").alias("n_values"), F.expr(f"array({exceptions}) AS exceptions")
-    )
-    pairs = [(own, other, names[own], names[other]) for own, other in itertools.permutations(places, 2)]
-    return (
-        literal_frame(rows.sparkSession, pairs, "own int, other int, determinant string, dependent string")
-        .join(F.broadcast(per_column), "own", "left")
-        .selectExpr("determinant", "dependent", "n_records", "n_values", "exceptions[other] AS n_exceptions")
-        .fillna(0)
-        .selectExpr("*", "n_records > 0 AND n_exceptions = 0 AS holds")
+    # A column's group with itself is the whole value, which gives the rows that repeat one.
+    sizes = ", ".join(f"sum(IF(own = {place} OR texts[{place}] IS NULL, n, 0))" for place in places)
+    of_nulls = (
+        filled.groupBy("own", "value")
+        .agg(F.expr(f"array({sizes}) AS sizes"))
+        .selectExpr("own", "value", "posexplode_outer(sizes) AS (other, n)")
+        .where("n > 1")
     )
+    largest = of_values.unionByName(of_nulls).groupBy("own", "other", "value").agg(F.max("n").alias("n"))
+    per_pair = largest.groupBy("own", "other").agg(F.sum(F.col("n") - 1))
+    n_filled, found = together(rows.sparkSession, lambda: filled_counts(rows), per_pair.collect)
+
+    agreeing = Counter({(own, other): n for own, other, n in found})
+    measured = []
+    for own, other in itertools.permutations(places, 2):
+        n_records, n_repeats = n_filled[names[own]], agreeing[own, own]
+        measured.append((names[own], names[other], n_records, n_records - n_repeats, n_repeats - agreeing[own, other]))
+    schema = "determinant string, dependent string, n_records bigint, n_values bigint, n_exceptions bigint"
+    holds = F.expr("n_records > 0 AND n_exceptions = 0")
+    return literal_frame(rows.sparkSession, measured, schema).withColumn("holds", holds)
 
 
 def near_keys(rows: DataFrame, min_share: float) -> DataFrame:
@@ -69,16 +75,16 @@ def near_keys(rows: DataFrame, min_share: float) -> DataFrame:
     n_variants = counts[columns]
     keys: list[tuple[str, ...]] = []
     for size in range(1, len(columns) + 1 if n_variants else 0):
-        open_sets = [
-            chosen for chosen in itertools.combinations(columns, size) if not any(set(key) < set(chosen) for key in keys)
-        ]
+        sets = itertools.combinations(columns, size)
+        open_sets = [chosen for chosen in sets if not any(set(key) < set(chosen) for key in keys)]
         possible = [chosen for chosen in open_sets if _most_distinct(chosen, counts) >= min_share * n_variants]
         counts |= _distinct_counts(rows, [chosen for chosen in possible if chosen not in counts])
         keys += [chosen for chosen in possible if counts[chosen] >= min_share * n_variants]
         if not open_sets:
             break
     found = [(",".join(key), len(key), counts[key], n_variants) for key in keys]
-    return literal_frame(rows.sparkSession, found, "key_columns string, n_columns int, n_distinct bigint, n_variants bigint")
+    schema = "key_columns string, n_columns int, n_distinct bigint, n_variants bigint"
+    return literal_frame(rows.sparkSession, found, schema)
 
 
 def containment(tables: Mapping[str, DataFrame], parents: Sequence[str]) -> DataFrame:
@@ -92,8 +98,9 @@ def containment(tables: Mapping[str, DataFrame], parents: Sequence[str]) -> Data
     for table, rows in tables.items():
         entries = ", ".join(f"{names.index(f'{table}.{name}')}, {quoted(name)}" for name in rows.columns)
         placed.append(rows.selectExpr(f"stack({len(rows.columns)}, {entries}) AS (place, value)"))
+    bit = f"shiftleft(1L, place % {BITS_PER_MASK})"
     masks = [
-        F.expr(f"bit_or(IF(place div {BITS_PER_MASK} = {word}, shiftleft(1L, place % {BITS_PER_MASK}), 0)) AS mask{word}")
+        F.expr(f"bit_or(IF(place div {BITS_PER_MASK} = {word}, {bit}, 0)) AS mask{word}")
         for word in range(math.ceil(len(names) / BITS_PER_MASK))
     ]
     marked = union_all(placed).where("value IS NOT NULL").groupBy("value").agg(*masks).drop("value")

@@ -35,37 +35,37 @@ class Entity:
         """The stored columns that refer to another table."""
         return [dimension.id_column for dimension in self.dimensions] + [key.column for key in self.foreign_keys]
 
-    def judge(self, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    def validate(self, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
         """Add the first ``reason`` why a row is invalid, null for a valid one. Nothing is ever truncated to fit.
 
         The reasons: null_key, null_name (another required field is null), too_long, overflow and orphan.
         ``parents`` holds the accepted rows of the tables that foreign keys refer to.
         """
-        judged = rows
+        validated = rows
         for key in self.foreign_keys:
             parent_keys = parents[key.parent].select(key.parent_key)
-            judged = flag_matches(judged, key.column, parent_keys, f"_has_{key.column}", like=rows)
+            validated = flag_matches(validated, key.column, parent_keys, f"_has_{key.column}", like=rows)
         reasons = {
             "null_key": F.col(self.key).isNull(),
             "null_name": any_of(field.is_missing() for field in self.fields[1:] if field.required),
             "too_long": any_of(field.is_too_big(rows) for field in self.fields if field.max_length is not None),
             "overflow": any_of(field.is_too_big(rows) for field in self.fields if field.max_length is None),
-            "orphan": any_of(F.expr(f"{key.column} IS NOT NULL AND NOT _has_{key.column}") for key in self.foreign_keys),
+            "orphan": any_of(F.isnotnull(key.column) & ~F.col(f"_has_{key.column}") for key in self.foreign_keys),
         }
-        return judged.select(*rows.columns, first_label(reasons).alias("reason"))
+        return validated.select(*rows.columns, first_label(reasons).alias("reason"))
 
     def valid(self, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        return self.judge(rows, parents).where("reason IS NULL").drop("reason")
+        return self.validate(rows, parents).where("reason IS NULL").drop("reason")
 
-    def accepted(self, judged: DataFrame, order: str | None) -> DataFrame:
+    def accepted(self, validated: DataFrame, order: str | None) -> DataFrame:
         """The first valid row per key, in the fields' types. Without an ``order``, keys are taken to be unique."""
         typed = [f"CAST({field.name} AS {field.spark_type}) AS {field.name}" for field in self.fields]
-        valid = judged.where("reason IS NULL")
+        valid = validated.where("reason IS NULL")
         if order is None:
             return valid.selectExpr(*typed)
         return keep_first(valid.selectExpr(*typed, order), [self.key], [order])
 
-    def skipped(self, judged: DataFrame, order: str, accepted: DataFrame | None = None) -> DataFrame:
+    def skipped(self, validated: DataFrame, order: str, accepted: DataFrame | None = None) -> DataFrame:
         """The records that are left out, each once, with the ``reason`` and the number of rows (``n_skipped``).
 
         A valid record that lost to an earlier one is a duplicate_key; spare copies of the winner are a
@@ -73,25 +73,26 @@ class Entity:
         """
         kept = f"kept_{order}"
         if accepted is None:
-            accepted = judged.where("reason IS NULL").groupBy(self.key).agg(F.min(order).alias(order))
-        records = judged.groupBy(*judged.columns).agg(F.count("*").alias("_copies"))
-        records = lookup(records, accepted.selectExpr(self.key, f"{order} AS {kept}"), self.key, like=judged)
+            accepted = validated.where("reason IS NULL").groupBy(self.key).agg(F.min(order).alias(order))
+        records = validated.groupBy(*validated.columns).agg(F.count("*").alias("_copies"))
+        records = lookup(records, accepted.selectExpr(self.key, f"{order} AS {kept}"), self.key, like=validated)
         return records.selectExpr(
-            *judged.drop("reason").columns,
+            *validated.drop("reason").columns,
             f"coalesce(reason, IF({order} = {kept}, 'repeated_row', 'duplicate_key')) AS reason",
             kept,
             f"_copies - IF({order} <=> {kept}, 1, 0) AS n_skipped",
         ).where("n_skipped > 0")
 
-    def control_totals(self, judged: DataFrame, order: str, period: str, measure: str) -> DataFrame:
+    def control_totals(self, validated: DataFrame, order: str, period: str, measure: str) -> DataFrame:
         """Rows and the ``total`` of a measure per ``period`` and ``bucket``: invalid, orphan, kept or duplicate.
 
         Duplicates are the valid rows less the kept ones, which spares joining the winners back to the rows.
         """
         sums = F.count("*").alias("n_rows"), F.coalesce(F.sum(measure), F.lit(0)).alias("total")
-        bucket = F.expr("CASE WHEN reason IS NULL THEN 'duplicate' WHEN reason = 'orphan' THEN reason ELSE 'invalid' END")
-        everything = judged.groupBy(period, bucket.alias("bucket")).agg(*sums)
-        valid = judged.where("reason IS NULL").select(self.key, order, period, measure)
+        bucket = F.when(F.isnull("reason"), "duplicate").when(F.col("reason") == "orphan", "orphan")
+        bucket = bucket.otherwise("invalid")
+        everything = validated.groupBy(period, bucket.alias("bucket")).agg(*sums)
+        valid = validated.where("reason IS NULL").select(self.key, order, period, measure)
         kept = keep_first(valid, [self.key], [order]).groupBy(period).agg(*sums)
         moved = kept.selectExpr(period, "stack(2, 'kept', n_rows, total, 'duplicate', -n_rows, -total)")
         return (

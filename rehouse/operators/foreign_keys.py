@@ -36,16 +36,16 @@ def with_verdicts(rows: DataFrame, keys: Sequence[ForeignKey], parents: Mapping[
     The verdict is orphan if some key has no parent row, and else cascaded if some parent was itself rejected.
     Each of ``parents`` has all its rows, and ``is_kept``.
     """
-    judged, missing, rejected = rows, {}, {}
+    validated, missing, rejected = rows, {}, {}
     for place, key in enumerate(keys):
         is_kept = f"_parent{place}_is_kept"
-        fates = parents[key.parent].groupBy(F.col(key.parent_key).alias(key.column)).agg(F.max("is_kept").alias(is_kept))
-        judged = lookup(judged, fates, key.column, like=rows)
+        fates = parents[key.parent].groupBy(key.parent_key).agg(F.max("is_kept")).toDF(key.column, is_kept)
+        validated = lookup(validated, fates, key.column, like=rows)
         label = f"{key.column} -> {key.parent}.{key.parent_key}"
         missing[label] = F.col(key.column).isNotNull() & F.col(is_kept).isNull()
         rejected[label] = ~F.col(is_kept)
     orphaned_by, cascaded_by = first_label(missing), first_label(rejected)
-    return judged.select(
+    return validated.select(
         *rows.columns,
         first_label({"orphan": orphaned_by.isNotNull(), "cascaded": cascaded_by.isNotNull()}).alias("verdict"),
         F.coalesce(orphaned_by, cascaded_by).alias("broken_key"),

@@ -61,6 +61,23 @@ def columns_of_type(frame: DataFrame, *types: str) -> list[str]:
 def spread(frame: DataFrame, *columns: str) -> DataFrame:
     """Share rows out over all shuffle tasks before work that is much larger than the rows themselves.
 
-    Adaptive execution would judge such rows by their bytes and put them into too few tasks.
+    Adaptive execution would weigh such rows by their bytes and put them into too few tasks. The columns are
+    hashed here so that Spark does not take an earlier, adaptive shuffle on them to have done the job.
     """
-    return frame.repartition(shuffle_partitions(frame.sparkSession), *map(quoted, columns))
+    return frame.repartition(shuffle_partitions(frame.sparkSession), F.xxhash64(*map(quoted, columns)))
+
+
+def by_key_range(frame: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Arrange rows so that each file written from them covers a narrow range of the key."""
+    columns = [quoted(name) for name in key]
+    return frame.repartitionByRange(*columns).sortWithinPartitions(*columns)
+
+
+def of_unknown_size(frame: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a frame that may be far larger than the rows it was made from.
+
+    The planner takes a Python task or a generator to put out as much as it took in. It has no estimate for an
+    RDD, even an empty one, so after this union it waits for adaptive execution to measure the frame.
+    """
+    spark = frame.sparkSession
+    return frame.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), frame.schema))

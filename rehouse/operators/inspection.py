@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rehouse.functions.dbf_values import is_well_formed
+from rehouse.functions.dbf_values import ascii_text, is_well_formed, value_text
 from rehouse.functions.target_sql import plain_type, safe_type
 from rehouse.operators.joins import lookup
 from rehouse.sources.dbf import DbfFiles
-from rehouse.sources.dbf_rows import each_value, field_values
+from rehouse.sources.dbf_rows import each_field, field_values
 from rehouse.storage.scratch import materialize
 
 PREVIEW_ROWS = 5
@@ -23,9 +23,10 @@ def inventory(uploads: DataFrame) -> DataFrame:
     catalog = DbfFiles.from_frame(uploads.selectExpr("*", "unhex(sha2(content, 256)) AS digest")).catalog()
     figures = {name: name for name in ("version_byte", "header_length", "record_length")} | {"n_fields": "size(fields)"}
     if_readable = [f"IF(status = 'readable', {value}, NULL) AS {name}" for name, value in figures.items()]
-    files = materialize(catalog.selectExpr("site_id", "digest", "file_id", "status", "table_name", "n_bytes", *if_readable))
-    originals = files.groupBy("site_id", "digest").agg(F.expr("IF(count(*) > 1, min(file_id), NULL) AS original")).dropna()
-    return lookup(files, originals, ["site_id", "digest"]).selectExpr(
+    same_file = ["site_id", "digest"]
+    files = materialize(catalog.selectExpr(*same_file, "file_id", "status", "table_name", "n_bytes", *if_readable))
+    originals = files.groupBy(same_file).agg(F.expr("IF(count(*) > 1, min(file_id), NULL) AS original")).dropna()
+    return lookup(files, originals, same_file).selectExpr(
         "* EXCEPT (site_id, digest, original)", "nullif(original, file_id) AS copy_of"
     )
 
@@ -87,16 +88,17 @@ def decoded_values(files: DbfFiles) -> DataFrame:
 def malformed_values(files: DbfFiles) -> DataFrame:
     """The numbers, dates and logicals of live records that are not well-formed, and what is ``salvaged`` of them."""
     checked = "filter(columns, field -> field.type_letter IN ('N', 'D', 'L')) AS columns"
-    return (
-        field_values(files.records("file_id", checked).where("NOT is_deleted"))
-        .selectExpr("*", f"explode(IF(text IS NULL OR {is_well_formed('text', 'field')}, NULL, array(text))) AS raw_text")
-        .selectExpr("file_id", "rec_no", "field.field_name", "field.type_letter", "raw_text", "value_text AS salvaged")
-    )
+    descriptor = "field.type_letter", "field.decimals"
+    finding = f"struct({ascii_text('entry')} AS raw_text, {value_text('entry', *descriptor)} AS salvaged)"
+    # A generator picks the rows: pushed down as a filter, the test would cut the entry out anew at each mention.
+    findings = f"inline(IF({is_well_formed('entry', *descriptor)}, NULL, array({finding})))"
+    entries = field_values(files.records("file_id", checked).where("NOT is_deleted"))
+    return entries.selectExpr("file_id", "rec_no", "field.field_name", "field.type_letter", findings)
 
 
 def preview(files: DbfFiles, n_rows: int = PREVIEW_ROWS) -> DataFrame:
     """Each readable file's first live records as text, with its ``total_rows``. An empty file has one row, number 0."""
-    pairs = each_value("concat(field.field_name, '=', coalesce(value, 'NULL'))")
+    pairs = f"zip_with(columns.field_name, {each_field()}, (name, value) -> name || '=' || coalesce(value, 'NULL'))"
     return files.numbered_records("file_id", "table_name", "columns", first=n_rows).selectExpr(
         "file_id",
         "CAST(live_no AS int) AS preview_no",

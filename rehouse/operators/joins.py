@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,11 @@ def lookup(
         return rows.join(table, keys, how)
     fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
     n_salts = _salts_per_key(rows if like is None else like, fingerprint)
-    salted = rows.selectExpr("*", f"CAST(pmod(xxhash64(*), {n_salts}) AS int) AS _salt")
+    # A retried task must send each row where it went before, so the salt cannot be random. The task's own number
+    # parts even identical rows, and one further column parts the rows within a task.
+    others = [quoted(name) for name, type_ in rows.dtypes if name not in keys and not re.search("map<|variant", type_)]
+    draw = f"CAST(spark_partition_id() AS bigint) + hash({others[0] if others else 0})"
+    salted = rows.selectExpr("*", f"CAST(pmod({draw}, {n_salts}) AS int) AS _salt")
     copied = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 

@@ -1,4 +1,4 @@
-"""The migration ledgers of many sites, in one table of ``site_id``, ``version``, ``applied_at`` and ``rollback_sql``."""
+"""The migration ledgers of many sites: ``site_id``, ``version``, ``applied_at`` and ``rollback_sql``."""
 
 from __future__ import annotations
 

@@ -13,6 +13,7 @@ from rehouse.operators.frames import as_rows
 from rehouse.operators.joins import lookup
 from rehouse.operators.keys import keep_last
 from rehouse.operators.ordering import with_previous
+from rehouse.storage.scratch import materialize
 
 
 def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
@@ -60,8 +61,7 @@ def overwritten_values(records: DataFrame, key: str, order: str, columns: Sequen
         }
         for name in columns
     )
-    changes = paired.select(order, key, F.col("previous")[order].alias(f"old_{order}"), compared).where(
-        "NOT old_value <=> new_value"
-    )
+    changes = paired.select(order, key, F.col("previous")[order].alias(f"old_{order}"), compared)
+    changes = materialize(changes.where("NOT old_value <=> new_value"))
     finals = changes.groupBy(key, "column_name").agg(F.max(order).alias(order), F.lit(True).alias("is_final"))
     return changes.join(finals, [order, "column_name", key], "left").fillna({"is_final": False})

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rehouse.functions.sql_text import quoted
+from rehouse.session import shuffle_partitions
 from rehouse.storage.scratch import materialize
 
 NUMBERING_SLOTS = 2048
@@ -42,8 +43,7 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: str) -> DataFram
         .selectExpr("last.*", "_slice + 1 AS _slice", "true AS _is_lent")
     )
     return (
-        sliced.withColumn("_is_lent", F.lit(False))
-        .unionByName(lent)
+        _one_task_per_slice(sliced.withColumn("_is_lent", F.lit(False)).unionByName(lent))
         .withColumn("previous", F.lag(this).over(Window.partitionBy("_slice", *group).orderBy(order)))
         .where("NOT _is_lent")
         .drop("_slice", "_is_lent")
@@ -62,7 +62,7 @@ def with_running_total(rows: DataFrame, group: Sequence[str], order: str, weight
     )
     in_slice = Window.partitionBy("_slice", *group).orderBy(F.desc("_is_carried"), order)
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
+        _one_task_per_slice(sliced.unionByName(carried, allowMissingColumns=True))
         .withColumn("running_total", F.sum(weight).over(in_slice))
         .where("_is_carried IS NULL")
         .drop("_slice", "_is_carried")
@@ -84,3 +84,7 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     The cuts come from a sample, so the result is written down for all its readers to agree on.
     """
     return materialize(rows.repartitionByRange(*group, order).withColumn("_slice", F.spark_partition_id()))
+
+
+def _one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "_slice")

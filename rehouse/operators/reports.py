@@ -135,8 +135,9 @@ def error_summary(reports: DataFrame) -> DataFrame:
 
 def row_count_drift(reports: DataFrame) -> DataFrame:
     """Each run's rows per table beside those of the site's run before. A run is a site and a start time."""
-    saves = reports.where("is_readable AND start_time IS NOT NULL").select("site_id", "start_time", *REPORT_ORDER, "loads")
-    loads = keep_last(saves, ["site_id", "start_time"], REPORT_ORDER).selectExpr("site_id", "start_time", "inline(loads)")
+    run = ["site_id", "start_time"]
+    saves = reports.where("is_readable AND start_time IS NOT NULL").select(*run, *REPORT_ORDER, "loads")
+    loads = keep_last(saves, run, REPORT_ORDER).selectExpr(*run, "inline(loads)")
     return with_previous(loads.drop("status"), ["site_id", "table_name"], "start_time").selectExpr(
         "* EXCEPT (previous)", "previous.n_rows AS previous_rows", "try_divide(n_rows, previous.n_rows) AS growth"
     )
@@ -165,4 +166,5 @@ def _entries_and_marker(reports: DataFrame, array: str) -> DataFrame:
 
 
 def _with_is_latest(summaries: DataFrame) -> DataFrame:
-    return summaries.withColumn("is_latest", F.col("last.saved") == F.max("last.saved").over(Window.partitionBy("site_id")))
+    saved = F.col("last.saved")
+    return summaries.withColumn("is_latest", saved == F.max(saved).over(Window.partitionBy("site_id")))

@@ -102,11 +102,12 @@ def score_files(files: DbfFiles, head_rows: int = HEAD_ROWS) -> DataFrame:
         )
     )
     redundant = is_redundant(F.col("n_distinct"), F.col("n_rows")) & F.expr("type_letter != 'L' OR n_null > 0")
+    in_header_order = F.sort_array(F.collect_list(F.when(redundant, F.struct("field_no", "field_name"))))
     shapes = per_column.groupBy("file_id", "table_name").agg(
         F.max("n_rows").alias("n_rows"),
         F.count("*").alias("n_columns"),
         F.sum("n_null").alias("n_null"),
-        F.sort_array(F.collect_list(F.when(redundant, F.struct("field_no", "field_name"))))["field_name"].alias("redundant"),
+        in_header_order["field_name"].alias("redundant"),
     )
     return with_score(shapes)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rehouse.functions.sql_text import column, upper_case
 from rehouse.operators.frames import spread
 from rehouse.operators.joins import lookup
+from rehouse.storage.scratch import materialize
 
 # Every way to see a text as a head, one unknown character and a tail: with that character standing in for one of
 # the text's own (skip 1) or slipped in between two (skip 0).
@@ -21,16 +22,20 @@ def spelling_suggestions(rows: DataFrame, name: str) -> DataFrame:
     Spellings are close if, trimmed and in upper case, they are at most one edit apart (``distance``). That is so
     exactly when they share a gap pattern, so only the best spelling per pattern is needed and no pairs are formed.
     """
-    spellings = (
+    spellings = materialize(
         rows.groupBy(column(name).alias("spelling"))
         .agg(F.count("*").alias("n_rows"))
         .selectExpr("*", f"{upper_case('trim(spelling)')} AS folded")
         .where("folded != ''")
     )
     patterns = spread(spellings, "spelling").selectExpr("*", f"inline({_GAPS})")
-    best = patterns.groupBy("head", "tail").agg(F.expr("min(struct(-n_rows AS rank, spelling, folded)) AS best"))
+    best = (
+        patterns.groupBy("head", "tail")
+        .agg(F.expr("min(struct(-n_rows AS rank, spelling, folded)) AS best"), F.min("n_rows").alias("fewest_rows"))
+        .where("-best.rank > fewest_rows")
+    )
     return (
-        lookup(patterns, best, ["head", "tail"], "inner")
+        lookup(patterns, materialize(best), ["head", "tail"], "inner")
         .where("-best.rank > n_rows")
         .groupBy("spelling", "n_rows", "folded")
         .agg(F.min("best").alias("best"))

@@ -3,10 +3,10 @@
 With one unique column the first row per value wins. With several, a refused row blocks nothing, so a row's fate
 can hang on a chain of earlier ones of any length.
 
-The undecided rows are cut into blocks of bounded size, in order. Each task walks through its block, and decides
-every row that does not depend on an undecided row of an earlier block. Rows that clash with the newly inserted
-ones are then removed, and the rest goes into the next pass. If long chains make that slow, rows are regrouped so
-that those of one chain lie in the same or neighbouring blocks.
+Joins settle nearly all rows: one that is the first with each of its values is inserted, and one that clashes with
+such a row is refused. What is left are the deeper links of chains. They are cut into blocks of bounded size, in
+order; each task walks through its block and decides every row that does not hang on an earlier block, and the rest
+goes into the next pass. If that proves slow, rows are regrouped so that each chain lies in as few blocks as it can.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from rehouse.operators.frames import union_all
 from rehouse.operators.joins import lookup
 from rehouse.storage.scratch import materialize, materialize_counting, materialize_measuring
 
-ROWS_PER_BLOCK = 500_000
+ROWS_PER_BLOCK = 250_000
 
 
 def insertion_outcomes(
@@ -48,8 +48,9 @@ def insertion_outcomes(
 
 
 def _inserted(offered: DataFrame, unique: Sequence[str], rows_per_block: int) -> DataFrame:
-    inserted = [offered.limit(0)]
-    undecided, n_undecided = offered, offered.count()
+    flagged = materialize(_with_waits(offered, unique, "_turn"))
+    inserted = [flagged.where("NOT _waits").drop("_waits")]
+    undecided, n_undecided = _still_open(flagged.where("_waits").drop("_waits"), inserted[-1], unique)
     while n_undecided:
         blocks = _in_blocks(undecided, unique, n_blocks=-(-n_undecided // rows_per_block))
         schema = blocks.withColumn("_is_inserted", F.lit(None).cast("boolean")).schema
@@ -60,11 +61,8 @@ def _inserted(offered: DataFrame, unique: Sequence[str], rows_per_block: int) ->
         inserted.append(walked.where("_is_inserted").select(offered.columns))
         if not counts["waiting"]:
             break
-        waiting = walked.where("NOT _is_inserted").select(undecided.columns)
-        for name in unique:
-            waiting = lookup(waiting, inserted[-1].select(name), name, "left_anti", like=walked)
-        n_before = n_undecided
-        undecided, n_undecided = materialize_counting(waiting)
+        n_before, waiting = n_undecided, walked.where("NOT _is_inserted").select(undecided.columns)
+        undecided, n_undecided = _still_open(waiting, inserted[-1], unique)
         if n_undecided > max(n_before / 2, rows_per_block) and "cluster" not in undecided.columns:
             undecided = materialize(with_clusters(undecided, "_turn", [F.col(name) for name in unique]))
     return union_all(inserted)
@@ -76,12 +74,25 @@ def _in_blocks(rows: DataFrame, unique: Sequence[str], n_blocks: int) -> DataFra
         return rows.selectExpr("*", "0 AS _block", "false AS _waits")
     order = [name for name in ("cluster", "_turn") if name in rows.columns]
     blocks = materialize(rows.repartitionByRange(n_blocks, *order).withColumn("_block", F.spark_partition_id()))
-    flagged = blocks
+    return _with_waits(blocks, unique, "_block")
+
+
+def _with_waits(rows: DataFrame, unique: Sequence[str], place: str) -> DataFrame:
+    """Add ``_waits``: whether a row shares a value with a row that has a lower ``place``."""
+    flagged = rows
+    for name in unique:
+        spans = rows.groupBy(name).agg(F.min(place).alias(f"_first_{name}"), F.max(place).alias("_last"))
+        flagged = lookup(flagged, spans.where(f"_first_{name} < _last").drop("_last"), name, like=rows)
+    waits = any_of(F.col(f"_first_{name}") < F.col(place) for name in unique)
+    return flagged.select(*rows.columns, waits.eqNullSafe(True).alias("_waits"))
+
+
+def _still_open(waiting: DataFrame, inserted: DataFrame, unique: Sequence[str]) -> tuple[DataFrame, int]:
+    """The waiting rows that clash with no inserted one, and their number."""
+    left = waiting
     for name in unique:
-        spans = blocks.groupBy(name).agg(F.min("_block").alias(f"_first_{name}"), F.max("_block").alias("_last"))
-        flagged = lookup(flagged, spans.where(f"_first_{name} < _last").drop("_last"), name, like=blocks)
-    waits = any_of(F.col(f"_first_{name}") < F.col("_block") for name in unique)
-    return flagged.select(*blocks.columns, waits.eqNullSafe(True).alias("_waits"))
+        left = lookup(left, inserted.select(name), name, "left_anti", like=waiting)
+    return materialize_counting(left)
 
 
 def _walk(block: pa.Table, unique: Sequence[str]) -> pa.Table:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def accept_uploads(uploads: DataFrame, landing: Store) -> DataFrame:
     with landing.transaction() as change:
         accepted = lookup(listed, current, ["site_id", "upload_id"], "inner")
         change.replace(ACCEPTED_FILES, accepted.select(*listed.columns, "n_replaced"))
-        folder = change.notes["source_folder"] = change.new_folder("sources")
+        folder = change.notes["source_folder"] = f"sources/{uuid.uuid4().hex}"
         chosen = uploads.join(change.read(ACCEPTED_FILES).select("file_id"), "file_id", "left_semi")
         write_site_folders(chosen, f"{landing.root}/{folder}")
     return landing.read(ACCEPTED_FILES)

@@ -83,21 +83,9 @@ def upsert_records(change: Transaction, name: str, records: DataFrame, key: str,
 
     Any record beats the stored row, unless files ``may_be_late``: then a row from a later file stays.
     """
-    stored = change.tables[name].columns if name in change else {}
-    roomier = {
-        known: type_
-        for known, type_ in records.dtypes
-        if digits(type_) and digits(stored.get(known, "")) and wider_type(type_, stored[known]) != stored[known]
-    }
-    records, seen = materialize_measuring(
-        records,
-        n_processed=F.count("*"),
-        n_keyed=F.count(column(key)),
-        **{f"misfits_{known}": F.count_if(misfits(column(known), roomier[known], stored[known])) for known in roomier},
-    )
-    # A header may declare more digits than any value uses; the stored column is widened only if one does.
-    fitting = [known for known in roomier if not seen[f"misfits_{known}"]]
-    records = records.withColumns({known: column(known).cast(stored[known]) for known in fitting})
+    records, seen = materialize_measuring(records, n_processed=F.count("*"), n_keyed=F.count(column(key)))
+    if name in change:
+        records = _narrowed(records, change.tables[name].columns)
     together(
         change.spark,
         lambda: upsert(change, name, current_rows(records, key, FILE_ORDER), [key], FILE_ORDER if may_be_late else ()),
@@ -124,3 +112,14 @@ def log_scores(files: DbfFiles, run: Run) -> None:
     run.record("file_scores", score_files(files).select("file_id", "table_name", "n_rows", "score", "details"))
     worst = keep_last(run.entries("file_scores"), ["table_name"], ["score", "n_rows", "file_id"]).collect()
     run.record_rows("issues", ((file.table_name, SCORE_ISSUE, file.score, file.details, now()) for file in worst))
+
+
+def _narrowed(records: DataFrame, stored: Mapping[str, str]) -> DataFrame:
+    """Give numbers their stored type where all of them fit it, however many digits the headers have declared."""
+    too_big = {
+        name: F.count_if(misfits(column(name), type_, stored[name]))
+        for name, type_ in records.dtypes
+        if digits(type_) and digits(stored.get(name, "")) and wider_type(type_, stored[name]) != stored[name]
+    }
+    counts = records.agg(*too_big.values()).first() if too_big else ()
+    return records.withColumns({name: column(name).cast(stored[name]) for name, n in zip(too_big, counts) if not n})

@@ -78,8 +78,8 @@ class Migration:
         breaches = [issue for issue in self.run.entries("issues").collect() if issue.issue_type in ISSUE_TYPES.values()]
         for name in sorted({*self.keys, *(issue.table_name for issue in breaches)}):
             counts.append(("violations", name, sum(issue.n for issue in breaches if issue.table_name == name)))
-        for entity in self.design:
-            counts += [("normalized", table.name, self.normalized.count(table.name)) for table in (*entity.dimensions, entity)]
+        for table in (table for entity in self.design for table in (*entity.dimensions, entity)):
+            counts.append(("normalized", table.name, self.normalized.count(table.name)))
         return literal_frame(self.spark, counts, "stage string, table_name string, n bigint")
 
     def _staged(self) -> dict[str, DataFrame]:

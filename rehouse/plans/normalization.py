@@ -12,12 +12,14 @@ from rehouse.functions.conditions import any_of
 from rehouse.operators.entities import Entity
 from rehouse.operators.foreign_keys import ForeignKey, with_verdicts
 from rehouse.operators.frames import empty_frame, stack
-from rehouse.plans.writes import rejects_of
+from rehouse.plans.writes import rejects_of, replace_with_rejects
 from rehouse.session import side_by_side, together
 from rehouse.storage.store import Snapshot, Store, Transaction
 
 
-def normalize(tables: Mapping[str, DataFrame], target: Store, design: Sequence[Entity], order: str | None = None) -> None:
+def normalize(
+    tables: Mapping[str, DataFrame], target: Store, design: Sequence[Entity], order: str | None = None
+) -> None:
     """Replace all tables of a design in one transaction, so that every stored foreign key always has its parent.
 
     Of the valid rows with one key the first by ``order`` is kept; without an order, keys are taken to be unique.
@@ -31,9 +33,9 @@ def normalize(tables: Mapping[str, DataFrame], target: Store, design: Sequence[E
             side_by_side(target.spark, lambda entity: _fill(change, entity, tables, order), own)
 
 
-def store_entity(change: Transaction, entity: Entity, rows: DataFrame, judged: DataFrame, order: str | None) -> None:
-    """Replace an entity's master tables from all its staged ``rows``, and its own table from the ``judged`` ones."""
-    accepted = entity.accepted(judged, order).select(*(field.name for field in entity.fields))
+def store_entity(change: Transaction, entity: Entity, rows: DataFrame, validated: DataFrame, order: str | None) -> None:
+    """Replace an entity's master tables from all its staged ``rows``, and its own table from the ``validated`` ones."""
+    accepted = entity.accepted(validated, order).select(*(field.name for field in entity.fields))
     for dimension in entity.dimensions:
         change.replace(dimension.name, dimension.extract(rows, order).drop("n_rows"))
         accepted = dimension.link(accepted, change.read(dimension.name), like=rows)
@@ -74,10 +76,8 @@ def enforce_foreign_keys(
         if not keys:
             change.replace(name, tables[name])
             return
-        judged = with_verdicts(tables[name], keys, {key.parent: with_fate(key.parent) for key in keys})
-        change.drop(name)
-        change.drop(rejects_of(name))
-        change.append_split(judged, F.col("verdict").isNull(), name, rejects_of(name), ["verdict", "broken_key"])
+        validated = with_verdicts(tables[name], keys, {key.parent: with_fate(key.parent) for key in keys})
+        replace_with_rejects(change, name, validated, F.isnull("verdict"), ["verdict", "broken_key"])
 
     with target.transaction() as change:
         for level in parents_first({name: foreign_keys.get(name, ()) for name in tables}):
@@ -97,7 +97,7 @@ def enforce_foreign_keys(
 
 
 def parents_first(foreign_keys: Mapping[str, Sequence[ForeignKey]]) -> Iterator[tuple[str, ...]]:
-    """Table names in groups, each of which refers only to earlier ones. Raises ``CycleError`` if there is no such order."""
+    """Table names in groups, each of which refers only to earlier ones. Raises ``CycleError`` if there are none."""
     sorter = TopologicalSorter({name: {key.parent for key in keys} for name, keys in foreign_keys.items()})
     sorter.prepare()
     while level := sorter.get_ready():
@@ -108,11 +108,12 @@ def parents_first(foreign_keys: Mapping[str, Sequence[ForeignKey]]) -> Iterator[
 def _fill(change: Transaction, entity: Entity, tables: Mapping[str, DataFrame], order: str | None) -> None:
     needed = {field.name: field.spark_type for field in entity.fields} | ({order: "bigint"} if order else {})
     rows = tables[entity.source] if entity.source in tables else empty_frame(change.spark, needed)
-    rows = rows.withColumns({name: F.lit(None).cast(type_) for name, type_ in needed.items() if name not in rows.columns})
-    judged = entity.judge(rows, {key.parent: change.read(key.parent) for key in entity.foreign_keys})
+    absent = {name: F.lit(None).cast(type_) for name, type_ in needed.items() if name not in rows.columns}
+    rows = rows.withColumns(absent)
+    validated = entity.validate(rows, {key.parent: change.read(key.parent) for key in entity.foreign_keys})
 
     def store_skipped() -> None:
-        invalid = judged.where("reason IS NOT NULL").selectExpr("*", "1L AS n_skipped")
-        change.replace(rejects_of(entity.name), invalid if order is None else entity.skipped(judged, order))
+        invalid = validated.where("reason IS NOT NULL").selectExpr("*", "1L AS n_skipped")
+        change.replace(rejects_of(entity.name), invalid if order is None else entity.skipped(validated, order))
 
-    together(change.spark, lambda: store_entity(change, entity, rows, judged, order), store_skipped)
+    together(change.spark, lambda: store_entity(change, entity, rows, validated, order), store_skipped)

@@ -13,7 +13,7 @@ from rehouse.operators.joins import flag_matches, lookup
 from rehouse.operators.keys import repeated_keys
 from rehouse.operators.rules import Rule, by_table, check_rules
 from rehouse.plans.run_log import Run, now
-from rehouse.plans.writes import rejects_of
+from rehouse.plans.writes import replace_with_rejects
 from rehouse.session import side_by_side
 from rehouse.storage.store import Store
 
@@ -53,7 +53,7 @@ def scan_quality(
 
 
 def quarantine(
-    records: DataFrame,
+    rows: DataFrame,
     target: Store,
     name: str,
     key: str,
@@ -61,25 +61,23 @@ def quarantine(
     rules: Mapping[str, Rule],
     parents: Mapping[ForeignKey, DataFrame],
 ) -> None:
-    """Split distinct records into the clean table ``name`` and its rejects, which list all their ``reasons``.
+    """Split staged records, each once, into the clean table ``name`` and its rejects, which list all their ``reasons``.
 
     The reasons are null_key, superseded (a later record has the same key), the labels of ``rules``, and orphan.
     """
-    latest = records.groupBy(key).agg(F.expr(f"nullif(max({order}), min({order})) AS _latest")).dropna()
-    checked = lookup(records, latest, key)
+    latest = rows.groupBy(key).agg(F.expr(f"nullif(max({order}), min({order})) AS _latest")).dropna()
+    checked = lookup(rows.distinct(), latest, key, like=rows)
     is_orphan = F.lit(False)
     for foreign, parent in parents.items():
         flag = f"_has_{foreign.column}"
-        checked = flag_matches(checked, foreign.column, parent.select(foreign.parent_key), flag, like=records)
+        checked = flag_matches(checked, foreign.column, parent.select(foreign.parent_key), flag, like=rows)
         is_orphan |= F.col(foreign.column).isNotNull() & ~F.col(flag)
     reasons = {
         "null_key": F.col(key).isNull(),
         "superseded": F.col(order) < F.col("_latest"),
-        **{label: rule.violation(records) for label, rule in rules.items()},
+        **{label: rule.violation(rows) for label, rule in rules.items()},
         "orphan": is_orphan,
     }
-    judged = checked.select(*records.columns, all_labels(reasons).alias("reasons"))
+    validated = checked.select(*rows.columns, all_labels(reasons).alias("reasons"))
     with target.transaction() as change:
-        change.drop(name)
-        change.drop(rejects_of(name))
-        change.append_split(judged, F.col("reasons") == "", name, rejects_of(name), omit=["reasons"])
+        replace_with_rejects(change, name, validated, F.col("reasons") == "", findings=["reasons"])

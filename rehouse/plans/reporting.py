@@ -78,4 +78,5 @@ def write_site_reports(tables: Mapping[str, DataFrame], keys: Mapping[str, str],
         F.expr(f"sort_array(collect_list({load})) AS loads"), F.expr(f"sort_array(collect_list({issue})) AS issues")
     )
     reports = reports.withColumns({"errors": F.array(), "start_time": F.lit(start_time), "end_time": F.lit(now())})
-    return write_files(reports, target, F.expr("concat('site=', site_id, '/run_report.json')"), report_body())
+    path = F.expr("concat('site=', site_id, '/run_report.json')")
+    return write_files(spread(reports, "site_id"), target, path, report_body())

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from rehouse.functions.conditions import any_of
 from rehouse.functions.sql_text import column, quoted
 from rehouse.operators.dimensions import Dimension, Master
+from rehouse.operators.frames import columns_of_type
 from rehouse.operators.profiling import filled_counts
 from rehouse.operators.scoring import measure
 from rehouse.session import side_by_side, together
@@ -36,11 +37,11 @@ def join_back(stored: Snapshot, name: str, masters: Sequence[Master]) -> DataFra
 
 def extract_redundant(rows: DataFrame, target: Store, name: str) -> list[Dimension]:
     """Give each redundant text column a master table, and store the rows with ids in its place."""
-    texts = {known for known, type_ in rows.dtypes if type_ == "string"}
-    redundant = measure(rows.select(*(quoted(known) for known in rows.columns if known in texts))).redundant if texts else []
-    dimensions = [Dimension(f"{name}/{known}", known, f"{known}_member_id", "member_name") for known in redundant]
+    texts = columns_of_type(rows, "string")
+    redundant = measure(rows.select(*map(quoted, texts))).redundant if texts else []
+    dimensions = [Dimension(f"{name}/{text}", text, f"{text}_member_id", "member_name") for text in redundant]
     with target.transaction() as change:
-        side_by_side(target.spark, lambda dimension: change.replace(dimension.name, dimension.extract(rows)), dimensions)
+        side_by_side(target.spark, lambda master: change.replace(master.name, master.extract(rows)), dimensions)
         linked = rows
         for dimension in dimensions:
             linked = dimension.link(linked, change.read(dimension.name), like=rows)

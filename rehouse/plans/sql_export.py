@@ -9,7 +9,7 @@ from rehouse.functions.sql_text import lower_case, quoted
 from rehouse.functions.target_sql import identifier, safe_type, value_literal
 from rehouse.session import together
 from rehouse.sources.dbf import DbfFiles
-from rehouse.sources.dbf_rows import each_value
+from rehouse.sources.dbf_rows import each_field
 from rehouse.storage.paths import Folder
 from rehouse.storage.scratch import materialize
 
@@ -23,7 +23,7 @@ def export_script(files: DbfFiles, target: str, database: str, rows_per_insert:
     ``1_database.sql`` comes first, then the parts in ``2_tables`` and ``3_rows``. The target must be a new folder.
     """
     folder = Folder(files.spark, target)
-    folder.publish_text("1_database.sql", f"CREATE DATABASE IF NOT EXISTS {quoted(database)};\nUSE {quoted(database)};\n")
+    folder.publish_text("1_database.sql", "CREATE DATABASE IF NOT EXISTS {0};\nUSE {0};\n".format(quoted(database)))
 
     def write_rows() -> DataFrame:
         inserts = materialize(insert_statements(files, rows_per_insert))
@@ -51,23 +51,25 @@ def table_definitions(files: DbfFiles) -> DataFrame:
     line = f"concat('  ', {identifier('field_name')}, ' ', {safe_type()}, ' NULL') AS line"
     lines = rf"array_join(sort_array(collect_list(struct(place, {line}))).line, ',\n')"
     statement = rf"concat('CREATE TABLE IF NOT EXISTS ', {identifier('table_name')}, ' (\n', {lines}, '\n);')"
-    return columns.groupBy("table_name").agg(F.count("*").cast("int").alias("n_columns"), F.expr(statement).alias("statement"))
+    n_columns = F.count("*").cast("int").alias("n_columns")
+    return columns.groupBy("table_name").agg(n_columns, F.expr(statement).alias("statement"))
 
 
 def insert_statements(files: DbfFiles, rows_per_insert: int = ROWS_PER_INSERT) -> DataFrame:
     """Each file's live records as INSERT statements of up to ``rows_per_insert`` rows, numbered by ``batch_no``."""
     names = f"array_join(transform(columns, field -> {identifier('field.field_name')}), ', ')"
-    opening = f"concat('INSERT INTO ', {identifier('table_name')}, ' (', {names}, ') VALUES') AS opening"
-    literals = each_value(value_literal("value", "field.type_letter"))
+    opening = f"concat('INSERT INTO ', {identifier('table_name')}, ' (', {names}, ') VALUES')"
+    literals = each_field(value_literal("entry", "field.type_letter", "field.decimals"))
+    lead = f"IF((live_no - 1) % {rows_per_insert} = 0, {opening}, ',')"
     return (
-        files.numbered_records("file_id", "table_name", "uploaded_at", "columns", opening)
+        files.numbered_records("file_id", "table_name", "uploaded_at", "columns")
         .where("live_no > 0")
         .selectExpr(
             "*",
             f"CAST((live_no - 1) div {rows_per_insert} + 1 AS int) AS batch_no",
-            rf"concat('\n  (', array_join({literals}, ', '), ')') AS line",
+            rf"concat({lead}, '\n  (', array_join({literals}, ', '), ')') AS line",
         )
-        .groupBy(*_SCRIPT_ORDER, "opening")
+        .groupBy("file_id", "batch_no", "table_name", "uploaded_at")
         .agg(F.expr("sort_array(collect_list(struct(live_no, line))).line AS lines"))
-        .selectExpr(*_SCRIPT_ORDER, "size(lines) AS n_rows", "concat(opening, array_join(lines, ','), ';') AS statement")
+        .selectExpr(*_SCRIPT_ORDER, "size(lines) AS n_rows", "concat(array_join(lines, ''), ';') AS statement")
     )

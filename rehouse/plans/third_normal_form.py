@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rehouse.functions.conditions import commonest
 from rehouse.functions.sql_text import column, quoted
 from rehouse.operators.dependencies import functional_dependencies
+from rehouse.operators.frames import literal_frame
 from rehouse.operators.joins import lookup
 from rehouse.operators.profiling import column_profile
 from rehouse.session import side_by_side, together
@@ -77,7 +78,8 @@ def decompose(records: DataFrame, target: Store, name: str, record_id: str, desi
     moved = _moved(design)
     with target.transaction() as change:
         tables = {relation.table(name): _usual_values(records, relation) for relation in design}
-        side_by_side(target.spark, lambda table: change.replace(*table), [(name, records.drop(*moved)), *tables.items()])
+        tables[name] = records.drop(*moved)
+        side_by_side(target.spark, lambda table: change.replace(table, tables[table]), tables)
         own = F.struct(record_id, *map(quoted, moved))
         looked_up = _look_up(records.withColumn("_own", own).drop(*moved), change, name, design)
         change.replace(exceptions_of(name), looked_up.where(F.col("_own") != own).select("_own.*"))
@@ -92,6 +94,20 @@ def recompose(stored: Snapshot, name: str, record_id: str, design: Sequence[Rela
     return rows.withColumns(restored).drop("_own")
 
 
+def describe(stored: Snapshot, name: str, record_id: str, design: Sequence[Relation]) -> DataFrame:
+    """One row per stored column: its ``role``, the table it ``refers_to``, and the ``n_rows`` of its own table."""
+    homes = {record_id: name} | {relation.key: relation.table(name) for relation in design}
+    keys = {table: key for key, table in homes.items()} | {exceptions_of(name): record_id}
+    described = []
+    for table, key in keys.items():
+        for number, field in enumerate(stored.tables[table].columns, start=1):
+            role = "key" if field == key else "attribute"
+            refers_to = None if homes.get(field) == table else homes.get(field)
+            described.append((table, number, field, role, refers_to, stored.count(table)))
+    schema = "table_name string, column_no int, column_name string, role string, refers_to string, n_rows bigint"
+    return literal_frame(stored.spark, described, schema)
+
+
 def _is_dependency(measured: Row, dependent: Row) -> bool:
     n_repeats = measured.n_records - measured.n_values
     if n_repeats < max(MIN_REPEATS, MIN_REPEAT_SHARE * measured.n_records) or dependent.n_distinct < 2:

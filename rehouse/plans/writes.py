@@ -1,4 +1,8 @@
-"""Keyed changes to a stored table. Each rewrites only the files that hold a key it touches."""
+"""Keyed changes to a stored table.
+
+Each rewrites only the files that hold a key it touches. Keyed rows are filed by ranges of their key, so a batch of
+recent keys leaves most of a large table alone.
+"""
 
 from __future__ import annotations
 
@@ -7,10 +11,11 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rehouse.functions.sql_text import column, literal, quoted
+from rehouse.functions.sql_text import column, quoted
 from rehouse.operators.constraints import Field
 from rehouse.operators.dimensions import Dimension
 from rehouse.operators.entities import Entity
+from rehouse.operators.frames import by_key_range
 from rehouse.operators.joins import lookup
 from rehouse.operators.merging import upserted
 from rehouse.operators.unique_insertion import insertion_outcomes
@@ -24,6 +29,15 @@ def rejects_of(name: str) -> str:
     return f"{name}/rejects"
 
 
+def replace_with_rejects(
+    change: Transaction, name: str, rows: DataFrame, accept: Column, findings: Sequence[str]
+) -> None:
+    """Replace a table by the accepted rows, and its rejects by the others, which keep the columns ``findings``."""
+    change.drop(name)
+    change.drop(rejects_of(name))
+    change.append_split(rows.withColumn("_is_accepted", accept), "_is_accepted", name, rejects_of(name), findings)
+
+
 def upsert(change: Transaction, name: str, rows: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> None:
     """Replace or add the whole row of each key in ``rows``, which has one row per non-null key.
 
@@ -44,21 +58,16 @@ def merge(
     The table is created, and its columns are added or widened, as the rows need.
     """
     if not change.count(name):
-        change.append(name, rows)
+        change.append(name, by_key_range(rows, key))
         return
     rows, n_rows = materialize_counting(rows)
     change.widen(name, dict(rows.dtypes))
     if not n_rows:
         return
-    table, present = change.tables[name], {known.lower() for known in rows.columns}
-    incoming = rows.selectExpr(
-        *(
-            f"CAST({quoted(known) if known.lower() in present else literal(table.defaults.get(known))} AS {type_})"
-            f" AS {quoted(known)}"
-            for known, type_ in table.columns.items()
-        )
-    )
-    change.rewrite(name, incoming.select(*map(quoted, key)), lambda stored: combine(stored, incoming))
+    table = change.tables[name]
+    incoming = rows.selectExpr(*table.projection(rows.columns, table.defaults))
+    keys = incoming.select(*map(quoted, key))
+    change.rewrite(name, keys, lambda stored: by_key_range(combine(stored, incoming), key))
 
 
 def delete(change: Transaction, name: str, keys: DataFrame) -> DataFrame:
@@ -70,30 +79,29 @@ def delete(change: Transaction, name: str, keys: DataFrame) -> DataFrame:
 
 def append_with_defaults(change: Transaction, name: str, rows: DataFrame, defaults: Mapping[str, Column]) -> int:
     """Append rows whose nulls in the given columns take a default, such as the time of the run."""
-    return change.append(name, rows.withColumns({key: F.coalesce(column(key), value) for key, value in defaults.items()}))
+    filled = {field: F.coalesce(column(field), default) for field, default in defaults.items()}
+    return change.append(name, rows.withColumns(filled))
 
 
 def insert_ignore(change: Transaction, entity: Entity, batch: DataFrame, order: str) -> None:
     """Insert the first valid row of each key that is not stored yet. All others go to the rejects with a reason."""
     change.create(entity.name, {field.name: field.spark_type for field in entity.fields} | {order: "bigint"})
-    judged = entity.judge(batch, {key.parent: change.read(key.parent) for key in entity.foreign_keys})
+    validated = entity.validate(batch, {key.parent: change.read(key.parent) for key in entity.foreign_keys})
     if change.count(entity.name):
         taken = change.read(entity.name).selectExpr(entity.key, "'already_stored' AS _taken")
-        judged = lookup(judged, taken, entity.key, like=batch)
-        judged = judged.withColumn("reason", F.coalesce("reason", "_taken")).drop("_taken")
+        validated = lookup(validated, taken, entity.key, like=batch)
+        validated = validated.withColumn("reason", F.coalesce("reason", "_taken")).drop("_taken")
     together(
         change.spark,
-        lambda: change.append(entity.name, entity.accepted(judged, order)),
-        lambda: change.append(rejects_of(entity.name), entity.skipped(judged, order)),
+        lambda: change.append(entity.name, entity.accepted(validated, order)),
+        lambda: change.append(rejects_of(entity.name), entity.skipped(validated, order)),
     )
 
 
 def load_constrained(change: Transaction, name: str, rows: DataFrame, order: str, fields: Sequence[Field]) -> None:
     """Fill a table with the rows that one-by-one insertion would accept. The others go to its rejects."""
     outcomes = insertion_outcomes(rows, order, fields)
-    change.drop(name)
-    change.drop(rejects_of(name))
-    change.append_split(outcomes, F.col("outcome") == "inserted", name, rejects_of(name), ["outcome", "blocked_by"])
+    replace_with_rejects(change, name, outcomes, F.col("outcome") == "inserted", ["outcome", "blocked_by"])
 
 
 def extend_dimension(change: Transaction, dimension: Dimension, rows: DataFrame, **stamps: Column) -> None:

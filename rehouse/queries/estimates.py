@@ -57,15 +57,11 @@ def approx_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the coming upsert: about how many keys are staged, incoming, in both, and there afterwards."""
-    files = uploaded_files(spark, data_dir)
-    return stack(
-        {
-            name: sketches.key_overlap(
-                staging(spark, data_dir, name).select(key), typed_rows(files.of_table(name), {key: "bigint"}, []).select(key)
-            )
-            for name, key in KEYS.items()
-        }
-    )
+    files, overlaps = uploaded_files(spark, data_dir), {}
+    for name, key in KEYS.items():
+        incoming = typed_rows(files.of_table(name), {key: "bigint"}, keep=[])
+        overlaps[name] = sketches.key_overlap(staging(spark, data_dir, name).select(key), incoming.select(key))
+    return stack(overlaps)
 
 
 def sampled_violation_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehouse.functions import dbf_values
 from rehouse.operators import inspection
 from rehouse.operators.frames import spread
 from rehouse.operators.joins import flag_matches
 from rehouse.plans.intake import accept_uploads, convert_dumps
 from rehouse.plans.sql_export import export_script, table_definitions
 from rehouse.queries.workspace import new_store, unpack_uploads
-from rehouse.sources.dbf_rows import field_named, read_dbf, typed_rows
+from rehouse.sources.dbf_rows import read_dbf, recovered_texts, typed_rows
 from rehouse.sources.folders import file_path, shelved
 from rehouse.sources.hex_dumps import dumped_files, read_dump_folder
 from rehouse.sources.tables import read_table, uploaded_files
@@ -62,32 +61,13 @@ def inspect_legacy_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dbf_read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders files of a folder tree as one typed table, each row with its file and record number."""
-    return read_dbf(spark, unpack_uploads(spark, data_dir), "orders", ORDER_COLUMNS | {"paid": "boolean"}).drop("path")
+    root, columns = unpack_uploads(spark, data_dir), ORDER_COLUMNS | {"paid": "boolean"}
+    return read_dbf(spark, root, "orders", columns, broken_files_to=new_folder(spark, "broken-files")).drop("path")
 
 
 def dbf_read_code_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with their accented letters, read in each file's code page, and whether that ``recovered`` any."""
-    records = uploaded_files(spark, data_dir).of_table("customers").records(
-        "file_id", "code_page_mark", *(f"{field_named(name)} AS {name}_field" for name in ("cust_id", "name", "city"))
-    )
-    texts = []
-    for name in ("name", "city"):
-        raw = f"IF({name}_field.type_letter = 'C', {dbf_values.field_bytes('record', f'{name}_field')}, NULL)"
-        texts += [f"{dbf_values.code_page_text(raw, 'code_page_mark')} AS {name}", f"{dbf_values.field_text(raw)} AS plain_{name}"]
-    return (
-        records.where("NOT is_deleted")
-        .selectExpr("*", *texts, f"{dbf_values.field_text(dbf_values.field_bytes('record', 'cust_id_field'))} AS id_text")
-        .selectExpr("*", f"{dbf_values.number_text('id_text', 'cust_id_field.decimals')} AS id_number")
-        .selectExpr(
-            "file_id",
-            "rec_no",
-            f"{dbf_values.code_page('code_page_mark')} AS code_page",
-            f"{dbf_values.typed_value('id_number', 'cust_id_field', 'bigint')} AS cust_id",
-            "name",
-            "city",
-            "NOT (name <=> plain_name AND city <=> plain_city) AS recovered",
-        )
-    )
+    return recovered_texts(uploaded_files(spark, data_dir).of_table("customers"), "cust_id", ["name", "city"])
 
 
 def dbf_deleted_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,24 +77,22 @@ def normalize_employees_ignoring_case(spark: SparkSession, data_dir: str) -> Dat
 
 def normalize_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the first valid row of each order whose customer is known; gives the stored table."""
-    accepted = ORDERS.accepted(_judged(spark, data_dir, ORDERS), "rec_seq")
+    accepted = ORDERS.accepted(_validated(spark, data_dir, ORDERS), "rec_seq")
     return new_store(spark, "normalized").save(ORDERS.name, accepted.drop("rec_seq"))
 
 
 def normalization_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged record that normalization leaves out, with the reason and the record that was kept instead."""
-    skipped = {
-        entity.source: entity.skipped(_judged(spark, data_dir, entity).select(entity.key, "rec_seq", "reason"), "rec_seq")
-        .where("reason != 'repeated_row'")
-        .selectExpr("rec_seq", f"{entity.key} AS key_value", "reason", "kept_rec_seq")
-        for entity in DESIGN
-    }
-    return stack(skipped)
+    skipped = {}
+    for entity in DESIGN:
+        records = _validated(spark, data_dir, entity).select("rec_seq", entity.key, "reason")
+        skipped[entity.source] = entity.skipped(records, "rec_seq").withColumnRenamed(entity.key, "key_value")
+    return stack(skipped).where("reason != 'repeated_row'").drop("n_skipped")
 
 
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals that account for every staged order row and amount, month by month."""
-    orders = _judged(spark, data_dir, ORDERS).selectExpr(
+    orders = _validated(spark, data_dir, ORDERS).selectExpr(
         "*", "coalesce(date_format(order_dt, 'yyyy-MM'), 'none') AS order_month"
     )
     totals = ORDERS.control_totals(orders, "rec_seq", "order_month", "amount")
@@ -118,22 +116,11 @@ def normalize_flat_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def design_third_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive a third-normal-form schema for the shipments and fill it; gives one row per stored column.
-
-    ``role`` is key or attribute, ``refers_to`` names the table that a column leads to, and ``n_rows`` is the size
-    of the column's table.
-    """
+    """Derive a third-normal-form schema for the shipments and fill it; gives one row per stored column."""
     records, store = materialize(staging_records(spark, data_dir, "shipments")), new_store(spark, "third-normal-form")
     design = third_normal_form.derive_design(records.drop(*LOAD_COLUMNS))
     third_normal_form.decompose(records, store, "shipments", "rec_seq", design)
-    homes = {"rec_seq": "shipments"} | {relation.key: relation.table("shipments") for relation in design}
-    described = [
-        (name, place, known, "key" if place == 1 else "attribute", None if homes.get(known) == name else homes.get(known), table.n_rows)
-        for name, table in store.tables.items()
-        for place, known in enumerate(table.columns, start=1)
-    ]
-    schema = "table_name string, column_no int, column_name string, role string, refers_to string, n_rows bigint"
-    return literal_frame(spark, sorted(described), schema)
+    return third_normal_form.describe(store, "shipments", "rec_seq", design)
 
 
 def extract_redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,7 +142,7 @@ def split_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     store, names = new_store(spark, "sparse"), ("main", "side")
     splitting.split_sparse(staging_records(spark, data_dir, "shipments"), store, "rec_seq", *names)
     filled = side_by_side(spark, lambda name: filled_counts(store.read(name).drop(*LOAD_COLUMNS)), names)
-    placed = [(known, name, store.count(name), n) for name, counts in zip(names, filled) for known, n in counts.items()]
+    placed = [(field, name, store.count(name), n) for name, counts in zip(names, filled) for field, n in counts.items()]
     return literal_frame(spark, placed, "column_name string, stored_in string, n_table_rows bigint, n_filled bigint")
 
 
@@ -167,20 +154,21 @@ def extend_city_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.transaction() as change:
         change.create(CITIES.name, {"city_name": "string", "first_batch": "date", "city_id": "bigint"})
     for (first_day,) in sorted(mentions.select("quarter").distinct().collect()):
+        batch = mentions.where(F.col("quarter") == first_day)
         with store.transaction() as change:
-            extend_dimension(change, CITIES, mentions.where(F.col("quarter") == first_day), first_batch=F.lit(first_day))
+            extend_dimension(change, CITIES, batch, first_batch=F.lit(first_day))
     return store.read(CITIES.name)
 
 
-def _judged(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
+def _validated(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """An entity's staged rows, each with the reason why it is invalid."""
     parents = {CUSTOMERS.name: CUSTOMERS.valid(staging(spark, data_dir, "customers"))} if entity.foreign_keys else {}
-    return entity.judge(staging(spark, data_dir, entity.source).drop("site_id", "loaded_at"), parents)
+    return entity.validate(staging(spark, data_dir, entity.source).drop("site_id", "loaded_at"), parents)
 
 
 def _stored_with_names(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     rows, store = staging(spark, data_dir, entity.source), new_store(spark, "normalized")
     with store.transaction() as change:
-        normalization.store_entity(change, entity, rows, entity.judge(rows), "rec_seq")
+        normalization.store_entity(change, entity, rows, entity.validate(rows), "rec_seq")
     (dimension,) = entity.dimensions
     return lookup(store.read(entity.name), store.read(dimension.name), dimension.id_column)

@@ -22,7 +22,8 @@ IS_EARLY_FILE = "uploaded_at < TIMESTAMP_NTZ '2024-07-01 00:00:00'"
 def learn_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store rules from the first three quarters; gives each with its violations among later records."""
     tables = {name: staging_records(spark, data_dir, name) for name in DATA_COLUMNS}
-    learned = learn_rules(spark, {name: rows.where(IS_EARLY_RECORD).drop(*LOAD_COLUMNS) for name, rows in tables.items()})
+    early = {name: rows.where(IS_EARLY_RECORD).drop(*LOAD_COLUMNS) for name, rows in tables.items()}
+    learned = learn_rules(spark, early)
     stored = new_store(spark, "rules").save("quality_rules", rules_to_table(spark, learned).coalesce(1))
     counts = {"rule_id": "bigint", "n_rows": "bigint", "n_violations": "bigint"}
     trials = [
@@ -44,7 +45,8 @@ def learn_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_customer_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn cities from phone numbers in the first three quarters; gives a city for every other record."""
     is_example = f"({IS_EARLY_RECORD} AND city != '') IS TRUE AS is_example"
-    records = staging(spark, data_dir, "customers").selectExpr("rec_seq", "city", "phone", is_example).distinct()
+    rows = staging(spark, data_dir, "customers").selectExpr("rec_seq", "city", "phone", is_example)
+    records = materialize(rows.distinct())
     model = prefixes.fit(records.where("is_example"), "phone", "city")
     predicted = prefixes.predict(records.where("NOT is_example"), model, "phone")
     return predicted.selectExpr("rec_seq", "city", "prediction AS predicted_city")
@@ -53,7 +55,7 @@ def predict_customer_city(spark: SparkSession, data_dir: str) -> DataFrame:
 def recognize_legacy_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what the standard columns look like in the first half-year's files; gives a name for every other field."""
     fields = materialize(field_names.describe_fields(uploaded_files(spark, data_dir).of_table(*KEYS)))
-    standard = [f"{name}.{known.upper()}" for name in KEYS for known in DATA_COLUMNS[name]]
+    standard = [f"{name}.{field.upper()}" for name in KEYS for field in DATA_COLUMNS[name]]
     is_example = F.expr(IS_EARLY_FILE) & F.concat_ws(".", "table_name", "field_name").isin(standard)
     return field_names.predict(fields.where(~is_example), field_names.fit(fields.where(is_example)))
 
@@ -61,4 +63,5 @@ def recognize_legacy_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose amount passes the range rule but is far from the customer's usual, with a likely repair."""
     orders = staging(spark, data_dir, "orders").select("rec_seq", "order_id", "cust_id", "amount")
-    return amounts.unusual_amounts(orders.where(~AMOUNT_RULE.violation(orders)).distinct(), "cust_id", "amount")
+    passing = materialize(orders.where(~AMOUNT_RULE.violation(orders)).distinct())
+    return amounts.unusual_amounts(passing, "cust_id", "amount")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rehouse.operators import dependencies, profiling, scoring
 from rehouse.operators.frames import columns_of_type, stack
@@ -21,9 +22,9 @@ def normalization_score_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalization_score_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """How badly each staging table needs normalizing, judged by all its rows."""
-    return scoring.score_tables(spark, staged_data(spark, data_dir)).selectExpr(
-        "table_name", "n_rows", "n_columns", "array_join(redundant, ',') AS redundant_columns", "null_ratio", "score", "label"
-    )
+    scores = scoring.score_tables(spark, staged_data(spark, data_dir))
+    redundant = F.array_join("redundant", ",").alias("redundant_columns")
+    return scores.select("table_name", "n_rows", "n_columns", redundant, "null_ratio", "score", "label")
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,7 @@ def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the values of each integer column stand in each table's identifier, which hints at foreign keys."""
-    integers = {name: rows.select(columns_of_type(rows, "bigint")) for name, rows in staged_data(spark, data_dir).items()}
+    tables = staged_data(spark, data_dir)
+    integers = {name: rows.select(columns_of_type(rows, "bigint")) for name, rows in tables.items()}
     identifiers = [f"{name}.{next(iter(columns))}" for name, columns in DATA_COLUMNS.items()]
     return dependencies.containment(integers, identifiers)

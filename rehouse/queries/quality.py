@@ -20,7 +20,7 @@ from rehouse.plans.run_log import Run
 from rehouse.plans.writes import load_constrained, rejects_of
 from rehouse.queries.workspace import new_store
 from rehouse.sources.settings import rules_from_table
-from rehouse.sources.tables import read_table, staged_data, staging, staging_records, staging_tables
+from rehouse.sources.tables import read_table, staged_data, staging, staging_tables
 from rehouse.standard import DESIGN, KEYS, ORDER_CHECKS, RULES, USER_FIELDS
 from rehouse.storage.scratch import materialize
 
@@ -78,7 +78,7 @@ def quality_by_site_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the staged orders into a clean table and a quarantine; gives each record's route and reasons."""
     store, parents = new_store(spark, "quarantine"), {TO_CUSTOMER: staging(spark, data_dir, "customers")}
-    quarantine(staging_records(spark, data_dir, "orders"), store, "orders", "order_id", "rec_seq", ORDER_CHECKS, parents)
+    quarantine(staging(spark, data_dir, "orders"), store, "orders", "order_id", "rec_seq", ORDER_CHECKS, parents)
     clean = store.read("orders").selectExpr("rec_seq", "order_id", "'clean' AS route", "'' AS reasons")
     return clean.union(store.read(rejects_of("orders")).selectExpr("rec_seq", "order_id", "'quarantine'", "reasons"))
 
@@ -146,7 +146,8 @@ def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers that share a real phone number, or a name and a city, grouped under the lowest id."""
-    current = keys.current_rows(staging(spark, data_dir, "customers").drop("site_id", "loaded_at"), "cust_id", ["rec_seq"])
+    staged = staging(spark, data_dir, "customers").drop("site_id", "loaded_at")
+    current = keys.current_rows(staged, "cust_id", ["rec_seq"])
     name, city = upper_case("trim(name)"), upper_case("trim(city)")
     customers = materialize(
         current.selectExpr(

@@ -15,7 +15,8 @@ from rehouse.storage.scratch import new_folder
 def audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an audit text for every readable report; gives the texts line by line."""
     texts = write_audit_texts(read_table(spark, data_dir, "run_reports"), new_folder(spark, "audits"))
-    return texts.selectExpr("report_id", "posexplode(lines)").selectExpr("report_id", "pos + 1 AS line_no", "col AS line")
+    lines = texts.selectExpr("report_id", "posexplode(lines) AS (place, line)")
+    return lines.selectExpr("report_id", "place + 1 AS line_no", "line")
 
 
 def write_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

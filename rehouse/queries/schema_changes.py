@@ -41,6 +41,11 @@ def rollback_site_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
     heads = ledger_heads(ledgers)
     left = ledgers.join(heads.where("can_undo"), ["site_id", "version"], "left_anti")
     new_heads = ledger_heads(new_store(spark, "ledgers").save("schema_versions", left))
-    return heads.join(new_heads.selectExpr("site_id", "n_entries AS n_left", "version AS new_head"), "site_id", "left").selectExpr(
-        "site_id", "version", "IF(can_undo, 'rolled_back', 'refused') AS outcome", "coalesce(n_left, 0) AS n_left", "new_head"
+    new_heads = new_heads.selectExpr("site_id", "n_entries AS n_left", "version AS new_head")
+    return heads.join(new_heads, "site_id", "left").selectExpr(
+        "site_id",
+        "version",
+        "IF(can_undo, 'rolled_back', 'refused') AS outcome",
+        "coalesce(n_left, 0) AS n_left",
+        "new_head",
     )

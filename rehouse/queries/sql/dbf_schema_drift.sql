@@ -5,6 +5,7 @@ SELECT table_name, field_name, type_letter, field_length, decimals, count(*) AS
 FROM used
 JOIN (SELECT table_name, count(*) AS n_in_table FROM uploaded_tables GROUP BY ALL) USING (table_name)
 JOIN (
-    SELECT table_name, field_name, count(*) AS n_with_name, count(DISTINCT type_letter) AS n_types FROM used GROUP BY ALL
+    SELECT table_name, field_name, count(*) AS n_with_name, count(DISTINCT type_letter) AS n_types
+    FROM used GROUP BY ALL
 ) USING (table_name, field_name)
 GROUP BY ALL

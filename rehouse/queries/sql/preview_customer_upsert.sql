@@ -3,7 +3,8 @@ WITH stored AS (
     QUALIFY row_number() OVER (PARTITION BY cust_id ORDER BY rec_seq DESC) = 1
 ), compared AS (
     SELECT o.cust_id AS old_id, n.cust_id AS new_id,
-           concat_ws(',', if(o.name IS DISTINCT FROM n.name, 'name', NULL), if(o.city IS DISTINCT FROM n.city, 'city', NULL),
+           concat_ws(',', if(o.name IS DISTINCT FROM n.name, 'name', NULL),
+                     if(o.city IS DISTINCT FROM n.city, 'city', NULL),
                      if(o.phone IS DISTINCT FROM n.phone, 'phone', NULL)) AS differing,
            (o.name IS NOT NULL AND n.name IS NULL) OR (o.city IS NOT NULL AND n.city IS NULL)
                OR (o.phone IS NOT NULL AND n.phone IS NULL) AS loses

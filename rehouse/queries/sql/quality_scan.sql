@@ -1,5 +1,6 @@
 SELECT table_name, 'DUPLICATE_PK' AS issue_type, count(*) AS n, format('Found {} duplicate IDs', count(*)) AS details
-FROM (SELECT table_name FROM staged_rows WHERE table_name <> 'shipments' GROUP BY table_name, key_value HAVING count(*) > 1)
+FROM (SELECT table_name FROM staged_rows GROUP BY table_name, key_value HAVING count(*) > 1)
+WHERE table_name <> 'shipments'
 GROUP BY table_name
 UNION ALL
 SELECT table_name, issue_type, count(*), format('{} ({} rows)', message, count(*))

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH validated AS (
     SELECT rec_seq, order_id, concat_ws(',',
         if(order_id IS NULL, 'null_key', NULL),
         if(order_id IS NOT NULL AND rec_seq < max(rec_seq) OVER (PARTITION BY order_id), 'superseded', NULL),
@@ -8,4 +8,4 @@ WITH judged AS (
     ) AS reasons
     FROM (SELECT DISTINCT * FROM stg_orders) o
 )
-SELECT rec_seq, order_id, if(reasons = '', 'clean', 'quarantine') AS route, reasons FROM judged
+SELECT rec_seq, order_id, if(reasons = '', 'clean', 'quarantine') AS route, reasons FROM validated

@@ -3,7 +3,8 @@ SELECT report_id, site_id, saved_at,
        row_number() OVER (PARTITION BY site_id ORDER BY saved_at DESC, report_id DESC) AS recency,
        report.start_time,
        coalesce([
-           {'table_name': entry.key, 'n_rows': coalesce(entry.value.rows, 0), 'status': coalesce(entry.value.status, 'OK')}
+           {'table_name': entry.key, 'n_rows': coalesce(entry.value.rows, 0),
+            'status': coalesce(entry.value.status, 'OK')}
            FOR entry IN map_entries(report.migration_stats) IF entry.value IS NOT NULL
        ], []) AS loads,
        coalesce(report.errors, []) AS errors,

@@ -37,14 +37,16 @@ def stream_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids for which a second record has arrived, and whether their records conflict."""
     orders, store = stream_table(spark, data_dir, "stg_orders"), new_store(spark, "monitoring")
-    feed = monitoring.duplicate_keys(orders, store, "findings", "order_id", "rec_seq", ["cust_id", "order_dt", "amount"])
+    compared = ["cust_id", "order_dt", "amount"]
+    feed = monitoring.duplicate_keys(orders, store, "findings", "order_id", "rec_seq", compared)
     return feed.catch_up().read("findings")
 
 
 def stream_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows loaded per staging table and hour, late ones included."""
     streams = {name: stream_table(spark, data_dir, f"stg_{name}") for name in KEYS}
-    return monitoring.load_progress(streams, new_store(spark, "monitoring"), "progress", KEYS).catch_up().read("progress")
+    feed = monitoring.load_progress(streams, new_store(spark, "monitoring"), "progress", KEYS)
+    return feed.catch_up().read("progress")
 
 
 def stream_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,9 @@ from rehouse.storage.store import Store
 def new_store(spark: SparkSession, purpose: str, tables: Mapping[str, DataFrame] | None = None) -> Store:
     """A store in a new shared folder, which starts with the given tables."""
     store = Store(spark, new_folder(spark, purpose))
-    with store.transaction() as change:
-        side_by_side(spark, lambda table: change.replace(*table), (tables or {}).items())
+    if tables:
+        with store.transaction() as change:
+            side_by_side(spark, lambda name: change.replace(name, tables[name]), tables)
     return store
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rehouse.session import is_local
 
 SETTING_PREFIX = "spark.rehouse.jdbc."
+ROWS_PER_TRIP = 10_000
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,8 @@ class Database:
         given = {name: spark.conf.get(SETTING_PREFIX + name, None) for name in ("url", "user", "password")}
         settings = {name: value for name, value in given.items() if value is not None}
         url = settings.pop("url", None) or _private_database(spark)
-        return cls(spark, url, settings, int(spark.conf.get(SETTING_PREFIX + "maxConnections", str(cls.max_connections))))
+        max_connections = int(spark.conf.get(SETTING_PREFIX + "maxConnections", str(cls.max_connections)))
+        return cls(spark, url, settings, max_connections)
 
     def upsert(self, rows: DataFrame, table: str, key: str) -> None:
         """Replace or add the row of each key in ``rows``, which has one row per key. Creates the table if missing.
@@ -42,7 +44,7 @@ class Database:
         all of the change or none.
         """
         transfer = f"{_plain_name(table)}_{uuid.uuid4().hex[:12]}"
-        writer = rows.write.options(numPartitions=self.max_connections, batchsize=10_000)
+        writer = rows.write.options(numPartitions=self.max_connections, batchsize=ROWS_PER_TRIP)
         writer.jdbc(self.url, transfer, properties=dict(self.properties))
         with self._connection() as connection:
             mark = connection.getMetaData().getIdentifierQuoteString()
@@ -55,7 +57,8 @@ class Database:
                     run(f"CREATE TABLE {table} ({columns}, PRIMARY KEY ({names[key]}))")
                 run(f"DELETE FROM {table} WHERE {names[key]} IN (SELECT {names[key]} FROM {transfer})")
                 # A task that is retried after its commit has written its rows twice.
-                run(f"INSERT INTO {table} ({listed}) SELECT {'' if self._is_derby else 'DISTINCT'} {listed} FROM {transfer}")
+                select = "SELECT" if self._is_derby else "SELECT DISTINCT"
+                run(f"INSERT INTO {table} ({listed}) {select} {listed} FROM {transfer}")
                 connection.commit()
             finally:
                 connection.rollback()
@@ -67,11 +70,12 @@ class Database:
         with self._connection() as connection:
             mark = connection.getMetaData().getIdentifierQuoteString()
             name = mark + _plain_name(key) + mark
-            bounds = connection.createStatement().executeQuery(f"SELECT MIN({name}), MAX({name}) FROM {_plain_name(table)}")
+            query = f"SELECT MIN({name}), MAX({name}) FROM {_plain_name(table)}"
+            bounds = connection.createStatement().executeQuery(query)
             bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        ranges = {"partitionColumn": key, "lowerBound": lowest, "upperBound": highest, "numPartitions": self.max_connections}
-        return self.spark.read.options(**ranges, fetchsize=10_000).jdbc(self.url, table, properties=dict(self.properties))
+            ranges = {"partitionColumn": key, "lowerBound": bounds.getLong(1), "upperBound": bounds.getLong(2)}
+        reader = self.spark.read.options(**ranges, numPartitions=self.max_connections, fetchsize=ROWS_PER_TRIP)
+        return reader.jdbc(self.url, table, properties=dict(self.properties))
 
     @property
     def _is_derby(self) -> bool:
@@ -108,7 +112,8 @@ def _has_table(connection, table: str) -> bool:
     catalog = connection.getMetaData()
     pattern = table.replace("_", catalog.getSearchStringEscape() + "_")
     spellings = {pattern, pattern.upper(), pattern.lower()}
-    return any(catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None).next() for name in spellings)
+    place = connection.getCatalog(), connection.getSchema()
+    return any(catalog.getTables(*place, name, None).next() for name in spellings)
 
 
 def _plain_name(name: str) -> str:

@@ -118,9 +118,14 @@ class DbfFiles:
 
         ``per_file`` are the SQL expressions over a file's catalog row that its records should carry.
         """
-        records = self._blocks(numbered=False).selectExpr(*per_file, f"{_RECORDS} AS _records")
-        records = records.selectExpr("* EXCEPT (_records)", "inline_outer(_records)").where("rec_no IS NOT NULL")
-        return records.selectExpr("*", f"{is_deleted('record')} AS is_deleted")
+        return (
+            self._blocks(numbered=False)
+            .selectExpr(*per_file, "first_rec_no", f"{_each_record('data', _RECORD)} AS _records")
+            .selectExpr("* EXCEPT (_records)", "posexplode_outer(_records) AS (_place, record)")
+            .where("record IS NOT NULL")
+            .selectExpr("*", "first_rec_no + _place AS rec_no", f"{is_deleted('record')} AS is_deleted")
+            .drop("first_rec_no", "_place")
+        )
 
     def numbered_records(self, *per_file: str, first: int | None = None) -> DataFrame:
         """The live records, or each file's ``first`` so many, numbered by ``live_no`` from 1.
@@ -128,7 +133,8 @@ class DbfFiles:
         Every row has the file's number of live records in ``n_live``. A readable file without any gives one row
         with ``live_no`` 0 and a null ``record``.
         """
-        live = f"filter({_RECORDS}, found -> NOT {is_deleted('found.record')})"
+        records = _each_record("data", f"struct(first_rec_no + place AS rec_no, {_RECORD} AS record)")
+        live = f"filter({records}, found -> NOT {is_deleted('found.record')})"
         blocks = self._blocks(numbered=True)
         if first is not None:
             blocks = blocks.where(F.col("live_before") < first)
@@ -174,6 +180,7 @@ class DbfFiles:
 _FIRST_REC_NOS = "sequence(1L, greatest(n_records, 1), per_block)"
 _BLOCK_OFFSET = "(header_length + (first_rec_no - 1) * record_length)"
 _BLOCK_LENGTH = f"IF(first_rec_no + per_block > n_records, n_bytes - {_BLOCK_OFFSET}, per_block * record_length)"
+_RECORD = "substring(bytes, start, record_length)"
 _LEFTOVER = "substring(data, length(data) - length(data) % record_length + 1)"
 
 
@@ -187,12 +194,10 @@ def _n_live(data: str) -> str:
     return f"CAST(size(array_remove({_each_record(data, is_deleted('substring(bytes, start, 1)'))}, true)) AS bigint)"
 
 
-_RECORDS = _each_record("data", "struct(first_rec_no + place AS rec_no, substring(bytes, start, record_length) AS record)")
-
-
 def _cut_blocks(files: DataFrame, numbered: bool) -> DataFrame:
     data = f"substring(whole, CAST({_BLOCK_OFFSET} + 1 AS int), CAST({_BLOCK_LENGTH} AS int))"
-    blocks = let("whole", "content", f"transform({_FIRST_REC_NOS}, first_rec_no -> struct(first_rec_no, {data} AS data))")
+    block = f"struct(first_rec_no, {data} AS data)"
+    blocks = let("whole", "content", f"transform({_FIRST_REC_NOS}, first_rec_no -> {block})")
     if numbered:
         counted = """transform(blocks, (block, place) -> struct(
             block.first_rec_no,

@@ -12,14 +12,19 @@ from pyspark.sql import functions as F
 
 from rehouse.functions import dbf_values as values
 from rehouse.functions.sql_text import let, literal, quoted, upper_case
-from rehouse.functions.types import decimal_or_text, digits, wider_type
-from rehouse.sources.dbf import RANGE_BYTES, DbfFiles
+from rehouse.functions.target_sql import MAX_BIGINT_DIGITS
+from rehouse.functions.types import decimal_or_text, wider_type
+from rehouse.sources.dbf import DbfFiles
 
 log = logging.getLogger(__name__)
 
-MAX_BIGINT_FIELD_LENGTH = 18
 MAX_FILES_NAMED_IN_WARNING = 100
 
+_ENTRY = values.unpadded("substring(record, field.byte_offset + 1, field.field_length)")
+_FOUND_FIELDS = """struct(found.byte_offset AS _offsets, found.field_length AS _lengths,
+    found.type_letter AS _letters, found.decimals AS _decimals)"""
+_VALUE_TEXT = values.value_text("entry", "field.type_letter", "field.decimals")
+
 
 def read_dbf(
     spark: SparkSession,
@@ -29,15 +34,19 @@ def read_dbf(
     *,
     strict: bool = False,
     code_pages: bool = False,
-    block_bytes: int = RANGE_BYTES,
+    broken_files_to: str | None = None,
 ) -> DataFrame:
     """The live records of all files of one table below a folder, with ``file_id``, ``path`` and ``rec_no``.
 
     Without ``columns`` the schema comes from the headers and holds every value of every file. Broken files are
-    named in a warning and passed over; :meth:`DbfFiles.broken` lists them all.
+    passed over. Warnings name the first of them, and a JSON list in the new folder ``broken_files_to`` names all.
     """
-    files = DbfFiles.from_folder(spark, root, lambda found: found.where(F.col("table_name") == table.lower()), block_bytes)
-    for file in files.broken().take(MAX_FILES_NAMED_IN_WARNING):
+    files = DbfFiles.from_folder(spark, root, lambda found: found.where(F.col("table_name") == table.lower()))
+    broken = files.broken()
+    if broken_files_to is not None:
+        broken.write.json(broken_files_to)
+        broken = spark.read.schema(broken.schema).json(broken_files_to)
+    for file in broken.take(MAX_FILES_NAMED_IN_WARNING):
         log.warning("Skipping %s: %s", file.path, file.problem)
     lossless = columns is None
     if lossless:
@@ -55,7 +64,8 @@ def header_schemas(files: DbfFiles) -> dict[str, dict[str, str]]:
     )
     found: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
     for field in sorted(definitions.collect(), key=lambda field: (field.place, field.field_name)):
-        found[field.table_name][field.field_name.lower()].append(field_type(field.type_letter, field.size, field.decimals))
+        type_ = field_type(field.type_letter, field.size, field.decimals)
+        found[field.table_name][field.field_name.lower()].append(type_)
     return {
         table: {name: functools.reduce(wider_type, types) for name, types in columns.items()}
         for table, columns in found.items()
@@ -66,7 +76,7 @@ def field_type(type_letter: str, field_length: int, decimals: int) -> str:
     """The Spark type for a field. A number may fill its whole field with digits, decimal point or not."""
     if type_letter != "N":
         return {"D": "date", "L": "boolean"}.get(type_letter, "string")
-    if decimals == 0 and field_length <= MAX_BIGINT_FIELD_LENGTH:
+    if decimals == 0 and field_length <= MAX_BIGINT_DIGITS:
         return "bigint"
     return decimal_or_text(field_length, decimals)
 
@@ -92,46 +102,80 @@ def typed_rows(
     :param strict: give null for a malformed number instead of salvaging its digits.
     :param code_pages: read text in the file's code page instead of keeping only its ASCII characters.
     """
-    fields = {name: f"_field{place}" for place, name in enumerate(columns)}
-    records = files.records(*keep, *(f"{field_named(name, lossless)} AS {field}" for name, field in fields.items()))
-    if not with_deleted:
-        records = records.where("NOT is_deleted")
-
     identity = [*keep, "rec_no", *(["is_deleted"] if with_deleted else [])]
-    texts, tidied, typed = [], [], []
-    for name, type_ in columns.items():
-        field, text, tidy = fields[name], f"{fields[name]}_text", f"{fields[name]}_tidy"
-        raw = values.field_bytes("record", field)
-        is_accented = code_pages and type_ == "string"
-        texts.append(f"{values.code_page_text(raw, f'{field}.mark') if is_accented else values.field_text(raw)} AS {text}")
-        number = values.number_text(text, f"{field}.decimals")
+    typed = []
+    for place, (name, type_) in enumerate(columns.items()):
+        entry, letter, decimals = f"_entry{place}", f"_letters[{place}]", f"_decimals[{place}]"
+        value = values.typed_value(entry, decimals, type_)
+        if code_pages and type_ == "string":
+            value = values.code_page_text(entry, "code_page_mark")
+        if lossless and type_ == "string":
+            value = f"IF({letter} IN ('N', 'D', 'L'), _as_text[{place}], {value})"
         if strict:
-            number = f"IF({values.is_well_formed(text, field)}, {number}, NULL)"
-        tidied.append(f"{number if digits(type_) else text} AS {tidy}")
-        takes_any = lossless and type_ == "string"
-        value = values.value_text(tidy, field) if takes_any else values.typed_value(tidy, field, type_)
+            value = f"IF({values.is_well_formed(entry, letter, decimals)}, {value}, NULL)"
         typed.append(f"{value} AS {quoted(f'legacy_{name}' if name in identity else name)}")
-    return records.selectExpr("*", *texts).selectExpr("*", *tidied).selectExpr(*identity, *typed)
+    entries = _entries(files, columns, keep, lossless)
+    return (entries if with_deleted else entries.where("NOT is_deleted")).selectExpr(*identity, *typed)
+
 
+def recovered_texts(files: DbfFiles, key: str, names: Sequence[str]) -> DataFrame:
+    """Each live record's integer key, and text columns read in its file's ``code_page``.
 
-def field_named(name: str, any_case: bool = False) -> str:
-    """SQL over a catalog row: how to find and decode the column ``name``, or null if the file lacks it."""
-    field_name = upper_case("field.field_name") if any_case else "field.field_name"
-    matching = f"filter(columns, field -> {field_name} = {literal(name.upper())})"
-    needed = "struct(field.byte_offset, field.field_length, field.type_letter, field.decimals, code_page_mark AS mark)"
-    return f"try_element_at(transform({matching}, field -> {needed}), -1)"
+    ``recovered`` says whether that gave any of them characters that ASCII alone would have lost.
+    """
+    entries = _entries(files, dict.fromkeys(names, "string") | {key: "bigint"}, ["file_id"]).where("NOT is_deleted")
+    texts = {quoted(name): f"_entry{place}" for place, name in enumerate(names)}
+    decoded = entries.selectExpr(
+        "*", *(f"{values.code_page_text(entry, 'code_page_mark')} AS {name}" for name, entry in texts.items())
+    )
+    return decoded.selectExpr(
+        "file_id",
+        "rec_no",
+        f"{values.code_page('code_page_mark')} AS code_page",
+        f"{values.typed_value(f'_entry{len(names)}', f'_decimals[{len(names)}]', 'bigint')} AS {quoted(key)}",
+        *texts,
+        " OR ".join(f"NOT {name} <=> {values.ascii_text(entry)}" for name, entry in texts.items()) + " AS recovered",
+    )
 
 
 def field_values(records: DataFrame) -> DataFrame:
-    """One row per record and descriptor in its ``columns``: the ``field``, its ``text`` and its ``value_text``."""
+    """One row per record and descriptor in its ``columns``.
+
+    Each has the ``field``, its undecoded ``entry``, the printable ``text`` of that, and its ``value_text``.
+    """
     return (
         records.selectExpr("* EXCEPT (columns)", "explode_outer(columns) AS field")
-        .selectExpr("* EXCEPT (record)", f"{values.field_text(values.field_bytes('record', 'field'))} AS text")
-        .selectExpr("*", f"{values.value_text('text', 'field')} AS value_text")
+        .selectExpr("* EXCEPT (record)", f"{_ENTRY} AS entry")
+        .selectExpr("*", f"{values.ascii_text('entry')} AS text", f"{_VALUE_TEXT} AS value_text")
     )
 
 
-def each_value(body: str) -> str:
-    """SQL over a record with its ``columns``: the array of ``body`` for each ``field`` and its ``value`` as text."""
-    text = values.field_text(values.field_bytes("record", "field"))
-    return f"transform(columns, field -> {let('text', text, let('value', values.value_text('text', 'field'), body))})"
+def each_field(body: str = _VALUE_TEXT, fields: str = "columns") -> str:
+    """SQL over a record: the array of ``body``, by default the value as text, for each ``field`` and its ``entry``."""
+    return f"zip_with({fields}, transform({fields}, field -> {_ENTRY}), (field, entry) -> {body})"
+
+
+def _entries(files: DbfFiles, columns: Mapping[str, str], keep: Sequence[str], lossless: bool = False) -> DataFrame:
+    """The records with an ``_entry<place>`` for each column, and arrays of what decoding those needs."""
+    wanted = ", ".join(
+        f"struct({literal(name.upper())} AS name, '{values.type_letter_for(type_)}' AS letter)"
+        for name, type_ in (columns or {"": "string"}).items()
+    )
+    name = upper_case("field.field_name") if lossless else "field.field_name"
+    is_own_type = "want.letter = IF(field.type_letter IN ('N', 'D', 'L'), field.type_letter, 'C')"
+
+    def fields_that(suit: str) -> str:
+        matching = f"filter(columns, field -> {name} = want.name AND ({suit}))"
+        return f"transform(array({wanted}), want -> try_element_at({matching}, -1))"
+
+    found = fields_that(f"{is_own_type} OR want.letter = 'C'" if lossless else is_own_type)
+    retyped = fields_that(f"NOT {is_own_type} AND want.letter = 'C'")
+    records = files.records(
+        *keep,
+        "code_page_mark",
+        f"inline(array({let('found', found, _FOUND_FIELDS)}))",
+        f"{let('found', retyped, 'IF(size(array_compact(found)) > 0, found, NULL)')} AS _retyped",
+    )
+    raw = (f"substring(record, _offsets[{place}] + 1, _lengths[{place}])" for place in range(len(columns)))
+    entries = [f"{values.unpadded(field)} AS _entry{place}" for place, field in enumerate(raw)]
+    return records.selectExpr("*", *entries, *([f"{each_field(fields='_retyped')} AS _as_text"] if lossless else []))

@@ -48,8 +48,8 @@ def parse_reports(reports: DataFrame) -> DataFrame:
         AND {_are_texts("report.errors", "context", "error", "time")}
         AND {_are_texts("report.data_quality_issues", "table", "type", "details")}) IS TRUE"""
     last_entry = "element_at(filter(map_entries(report.migration_stats), entry -> entry.key = name), -1)"
-    loads = f"""transform(
-        filter(transform(array_distinct(map_keys(report.migration_stats)), name -> {last_entry}), it -> it.value IS NOT NULL),
+    entries = f"transform(array_distinct(map_keys(report.migration_stats)), name -> {last_entry})"
+    loads = f"""transform(filter({entries}, it -> it.value IS NOT NULL),
         it -> struct(it.key AS table_name, coalesce(it.value.rows, 0) AS n_rows,
             coalesce(string(it.value.status), '{DEFAULT_STATUS}') AS status))"""
     errors = """transform(report.errors,
@@ -69,14 +69,16 @@ def parse_reports(reports: DataFrame) -> DataFrame:
 
 def report_body() -> Column:
     """The JSON document for a row with the columns of :func:`parse_reports`; its loads have a ``time`` as well."""
-    document = F.expr("""struct(
-        start_time,
-        map_from_entries(transform(loads,
-            it -> struct(it.table_name, struct(it.n_rows AS rows, it.status, it.time AS timestamp)))) AS migration_stats,
-        struct() AS normalization_stats,
-        errors,
-        transform(issues, it -> struct(it.table_name AS table, it.issue_type AS type, it.details)) AS data_quality_issues,
-        end_time)""")
+    load = "struct(it.table_name, struct(it.n_rows AS rows, it.status, it.time AS timestamp))"
+    issue = "struct(it.table_name AS table, it.issue_type AS type, it.details)"
+    document = F.struct(
+        "start_time",
+        F.expr(f"map_from_entries(transform(loads, it -> {load}))").alias("migration_stats"),
+        F.struct().alias("normalization_stats"),
+        "errors",
+        F.expr(f"transform(issues, it -> {issue})").alias("data_quality_issues"),
+        "end_time",
+    )
     return F.to_json(document, {"pretty": "true"})
 
 

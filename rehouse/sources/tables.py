@@ -40,7 +40,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch:
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     # A stream's path must be a folder or a pattern, so a lone file is given as a pattern that matches only itself.
     entry = f"{name}.parquet"
-    return reader.parquet(f"{data_dir}/{entry}" if Folder(spark, data_dir).is_folder(entry) else f"{data_dir}/{{{entry}}}")
+    pattern = entry if Folder(spark, data_dir).is_folder(entry) else "{" + entry + "}"
+    return reader.parquet(f"{data_dir}/{pattern}")
 
 
 def staging(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -45,7 +45,9 @@ KEYS = {"customers": "cust_id", "employees": "emp_id", "products": "prod_id", "o
 
 # The five standard rules and their messages. \z, unlike $, does not let a final line break pass.
 NAME_RULE = Rule("customers", "name", "required", msg="Customer name is missing")
-PHONE_RULE = Rule("customers", "phone", "regex", pattern=r"^[0-9]{10}\z", msg="Invalid Phone Number (Must be 10 digits)")
+PHONE_RULE = Rule(
+    "customers", "phone", "regex", pattern=r"^[0-9]{10}\z", msg="Invalid Phone Number (Must be 10 digits)"
+)
 AMOUNT_RULE = Rule("orders", "amount", "range", min_value=1, msg="Order amount cannot be zero or negative")
 ORDER_DATE_RULE = Rule("orders", "order_dt", "required", msg="Order Date is missing")
 DEPT_RULE = Rule("employees", "dept", "enum", allowed=("IT", "HR", "SALES", "ADMIN"), msg="Invalid Department Name")

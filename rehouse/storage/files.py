@@ -18,7 +18,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehouse.operators.frames import literal_frame, spread
+from rehouse.operators.frames import literal_frame, of_unknown_size, spread
 from rehouse.storage.paths import Folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -46,14 +46,15 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     top = descend(literal_frame(spark, [("", True, None, None)], _ENTRY_SCHEMA), recursive=False)
     second = descend(spread(top, "path"), recursive=False)
-    return descend(spread(second, "path"), recursive=True).drop("is_folder")
+    return of_unknown_size(descend(spread(second, "path"), recursive=True).drop("is_folder"))
 
 
 def read_ranges(rows: DataFrame, root: str, offset: Column, length: Column, into: str) -> DataFrame:
     """Add to each row the given byte range of the file at its ``path``, as the binary column ``into``."""
     wanted = rows.select("*", offset.cast("bigint").alias("_offset"), length.cast("bigint").alias("_length"))
     schema = rows.withColumn(into, F.lit(None).cast("binary")).schema
-    return wanted.mapInArrow(functools.partial(_read, Folder(rows.sparkSession, root).uri, into), schema)
+    read = functools.partial(_read, Folder(rows.sparkSession, root).uri, into)
+    return of_unknown_size(wanted.mapInArrow(read, schema))
 
 
 def write_files(rows: DataFrame, root: str, path: Column, content: Column) -> int:

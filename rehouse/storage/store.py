@@ -1,8 +1,8 @@
 """A folder of Parquet tables that change together or not at all.
 
-Spark writes the data, always to a new folder. A small JSON manifest says which files make up each table, and a
-change takes effect when the next manifest is published. Readers therefore never see half a load, and a job that
-dies leaves the tables as they were. Nothing is ever overwritten or deleted.
+Spark cannot replace, upsert or alter a plain Parquet table safely. So it writes every result to a new folder, and
+a small JSON manifest says which files make up each table; a change takes effect when the next manifest appears.
+Readers never see half a load, and a job that dies leaves the tables as they were. Nothing is overwritten or deleted.
 
 One application at a time may write to a store.
 """
@@ -15,40 +15,21 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, replace
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rehouse.functions.sql_text import ddl, literal, quoted
-from rehouse.functions.types import wider_type
+from rehouse.functions.sql_text import column, ddl, quoted
 from rehouse.operators.frames import empty_frame, union_all
 from rehouse.operators.joins import lookup
+from rehouse.storage.layout import Part, Table
 from rehouse.storage.paths import Folder
 
 
-@dataclass(frozen=True)
-class Part:
-    """Files written with the same columns. ``fill`` holds the value of columns that were added later."""
-
-    paths: list[str]
-    columns: dict[str, str]
-    fill: dict[str, str] = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's columns with their types and defaults, its files and its number of rows."""
-
-    columns: dict[str, str]
-    parts: list[Part] = field(default_factory=list)
-    defaults: dict[str, str] = field(default_factory=dict)
-    n_rows: int = 0
-
-
 class ConcurrentChange(RuntimeError):
     """Someone else changed a table after this transaction had begun."""
 
@@ -73,17 +54,13 @@ class Snapshot:
         return self._scan(self.tables[name])
 
     def _scan(self, table: Table, *extra: str) -> DataFrame:
-        frames = []
-        for part in table.parts:
-            values = [
-                f"CAST({quoted(name) if name in part.columns else literal(part.fill.get(name))} AS {type_})"
-                f" AS {quoted(name)}"
-                for name, type_ in table.columns.items()
-            ]
-            frames.append(self._files(part).selectExpr(*values, *extra))
-        return union_all(frames) if frames else empty_frame(self.spark, table.columns)
-
-    def _files(self, part: Part) -> DataFrame:
+        if not table.parts:
+            return empty_frame(self.spark, table.columns)
+        return union_all(
+            self._open(part).selectExpr(*table.projection(part.columns, part.fill), *extra) for part in table.parts
+        )
+
+    def _open(self, part: Part) -> DataFrame:
         reader = self.spark.read.schema(ddl(part.columns) or StructType())
         return reader.parquet(*(f"{self.root}/{path}" for path in part.paths))
 
@@ -99,114 +76,81 @@ class Transaction(Snapshot):
         """Drop a table if it exists."""
         self.tables.pop(name, None)
 
+    def widen(self, name: str, columns: Mapping[str, str]) -> None:
+        """Add or widen columns so that the table can hold values of the given types."""
+        self.tables[name] = self.tables[name].widened(columns)
+
+    def add_column(self, name: str, column_name: str, type_: str, default: str | None = None) -> None:
+        """Add a column unless it exists. Stored rows read as ``default``, given as text; no data is rewritten."""
+        self.tables[name] = self.tables[name].with_column(column_name, type_, default)
+
+    def drop_column(self, name: str, column_name: str) -> None:
+        """Drop a column if it exists. Its values do not come back if a column of that name is added again."""
+        self.tables[name] = self.tables[name].without_column(column_name)
+
     def replace(self, name: str, rows: DataFrame) -> int:
         """Make ``rows`` the whole table and return their number."""
-        part, n_rows = self._write(name, rows)
-        self.tables[name] = _extended(Table({}), part, n_rows)
-        return n_rows
+        return self._write(name, rows, onto=Table())
 
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows and return their number.
 
         The table is created, and its columns are added or widened, as the rows need. Names match in any case.
         """
-        table = self.tables.get(name, Table({}))
-        part, n_rows = self._write(name, _named_like(rows, table))
-        self.tables[name] = _extended(table, part, n_rows)
-        return n_rows
+        return self._write(name, rows, onto=self.tables.get(name, Table()))
 
-    def append_split(self, rows: DataFrame, accept: Column, accepted: str, rejected: str, omit: Sequence[str]) -> None:
-        """Append each row to one of two tables in a single pass. Accepted rows go without the ``omit`` columns."""
-        folder, counts = self.new_folder(accepted), Observation()
-        routed = rows.withColumn("_route", F.when(accept, "accepted").otherwise("rejected"))
-        routed = routed.observe(counts, F.count("*").alias("all"), F.count_if(accept).alias("accepted"))
-        routed.write.partitionBy("_route").parquet(f"{self.root}/{folder}")
-        n_accepted, n_rows = counts.get["accepted"], counts.get["all"]
-        kept = {name: type_ for name, type_ in rows.dtypes if name not in omit}
-        for name, part, n in (
-            (accepted, Part([f"{folder}/_route=accepted"], kept), n_accepted),
-            (rejected, Part([f"{folder}/_route=rejected"], dict(rows.dtypes)), n_rows - n_accepted),
-        ):
-            self.tables[name] = _extended(self.tables.get(name, Table({})), part, n)
+    def append_split(self, rows: DataFrame, by: str, passed: str, failed: str, findings: Sequence[str] = ()) -> None:
+        """Append each row to one of two tables, by a boolean column, in a single pass.
+
+        That column is not stored, and the columns ``findings`` only with the rows that failed.
+        """
+        folder, counts = _new_folder(passed), Observation()
+        routed = rows.withColumn("_route", F.when(column(by), "passed").otherwise("failed")).drop(by)
+        per_route = (F.count_if(F.col("_route") == route).alias(route) for route in ("passed", "failed"))
+        routed.observe(counts, *per_route).write.partitionBy("_route").parquet(f"{self.root}/{folder}")
+        for name, route, stored in ((passed, "passed", rows.drop(by, *findings)), (failed, "failed", rows.drop(by))):
+            table = self.tables.get(name, Table())
+            self.tables[name] = table.with_rows(f"{folder}/_route={route}", dict(stored.dtypes), counts.get[route])
 
     def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the files that hold any of ``keys`` by ``change`` of all their rows; other files stay untouched."""
         table = self.tables[name]
-        touched = self._files_holding(table, keys)
-        stale, fresh = [], []
+        touched, stale, kept = self._files_holding(table, keys), [], []
         for part in table.parts:
             paths = self._single_out(part, touched)
-            for parts, chosen in ((stale, paths & touched), (fresh, paths - touched)):
+            for parts, chosen in ((stale, paths & touched), (kept, paths - touched)):
                 if chosen:
                     parts.append(replace(part, paths=sorted(chosen)))
         old_rows = self._scan(replace(table, parts=stale))
-        rest = replace(table, parts=fresh, n_rows=self._rows_left(table, old_rows, stale, fresh))
-        part, n_rows = self._write(name, _named_like(change(old_rows), table))
-        self.tables[name] = _extended(rest, part, n_rows)
-
-    def widen(self, name: str, columns: Mapping[str, str]) -> None:
-        """Create the table, or add and widen its columns, so that it can hold values of the given types."""
-        self.tables[name] = _extended(self.tables.get(name, Table({})), Part([], dict(columns)), 0)
-
-    def add_column(self, name: str, column: str, type_: str, default: str | None = None) -> None:
-        """Add a column unless it exists. Stored rows read as ``default``, given as text; no data is rewritten."""
-        table = self.tables[name]
-        if self.column_named(name, column):
-            return
-        fill = {} if default is None else {column: default}
-        parts = [replace(part, fill=part.fill | fill) for part in table.parts]
-        self.tables[name] = Table(table.columns | {column: type_}, parts, table.defaults | fill, table.n_rows)
-
-    def drop_column(self, name: str, column: str) -> None:
-        """Drop a column if it exists. Its values do not come back if a column of that name is added again."""
-        table, dropped = self.tables[name], self.column_named(name, column)
-
-        def without(entries: dict[str, str]) -> dict[str, str]:
-            return {key: value for key, value in entries.items() if key != dropped}
-
-        parts = [Part(part.paths, without(part.columns), without(part.fill)) for part in table.parts]
-        self.tables[name] = Table(without(table.columns), parts, without(table.defaults), table.n_rows)
-
-    def column_named(self, name: str, column: str) -> str | None:
-        """The table's own spelling of a column name given in any case."""
-        return next((known for known in self.tables[name].columns if known.lower() == column.lower()), None)
+        n_kept = table.n_rows - old_rows.count() if kept else 0
+        self._write(name, change(old_rows), onto=replace(table, parts=kept, n_rows=n_kept))
 
     def compact(self, name: str) -> None:
-        """Rewrite a table into evenly sized files with its present columns."""
-        table = self.tables[name]
-        part, n_rows = self._write(name, self._scan(table).hint("rebalance"))
-        self.tables[name] = _extended(replace(table, parts=[], n_rows=0), part, n_rows)
-
-    @staticmethod
-    def new_folder(name: str) -> str:
-        """An unused folder for data, relative to the root."""
-        return f"data/{re.sub(r'[^0-9A-Za-z]+', '-', name)}-{uuid.uuid4().hex}"
-
-    def _write(self, name: str, rows: DataFrame) -> tuple[Part, int]:
-        folder, counts = self.new_folder(name), Observation()
-        rows.observe(counts, F.count("*").alias("all")).write.parquet(f"{self.root}/{folder}")
-        return Part([folder], dict(rows.dtypes)), counts.get["all"]
+        """Rewrite a table into evenly sized files that hold just its present columns."""
+        self._write(name, self.read(name).hint("rebalance"), onto=replace(self.tables[name], parts=[], n_rows=0))
+
+    def _write(self, name: str, rows: DataFrame, onto: Table) -> int:
+        folder, counts = _new_folder(name), Observation()
+        rows.observe(counts, F.count("*").alias("n_rows")).write.parquet(f"{self.root}/{folder}")
+        n_rows = counts.get["n_rows"]
+        self.tables[name] = onto.with_rows(folder, dict(rows.dtypes), n_rows)
+        return n_rows
 
     def _files_holding(self, table: Table, keys: DataFrame) -> set[str]:
         if not table.parts:
             return set()
-        located = self._scan(table, "_metadata.file_path AS _file").select(*map(quoted, keys.columns), "_file")
-        files = lookup(located, keys, keys.columns, "left_semi").select("_file").distinct()
-        return {_relative(row["_file"]) for row in files.collect()}
+        # The range reaches the scan, which skips every row group that lies outside it.
+        first = column(keys.columns[0])
+        in_range = first.between(keys.agg(F.min(first)).scalar(), keys.agg(F.max(first)).scalar())
+        located = self._scan(table, "_metadata.file_path AS _file").where(in_range)
+        matches = lookup(located.select(*map(quoted, keys.columns), "_file"), keys, keys.columns, "left_semi")
+        return {_relative(uri) for (uri,) in matches.select("_file").distinct().collect()}
 
     def _single_out(self, part: Part, files: set[str]) -> set[str]:
         """The part's paths, with each folder that holds one of ``files`` spelled out file by file."""
         folders = set(part.paths) & {file.rpartition("/")[0] for file in files}
-        if not folders:
-            return set(part.paths)
-        listed = self._files(replace(part, paths=sorted(folders))).inputFiles()
-        return set(part.paths) - folders | {_relative(uri) for uri in listed}
-
-    @staticmethod
-    def _rows_left(table: Table, old_rows: DataFrame, stale: list[Part], fresh: list[Part]) -> int:
-        if not fresh:
-            return 0
-        return table.n_rows - (old_rows.count() if stale else 0)
+        listed = self._open(replace(part, paths=sorted(folders))).inputFiles() if folders else []
+        return set(part.paths) - folders | set(map(_relative, listed))
 
 
 class Store(Snapshot):
@@ -218,10 +162,7 @@ class Store(Snapshot):
         manifests = [name for name in self._folder.names("manifests") if name.endswith(".json")]
         state = json.loads(self._folder.read_text(f"manifests/{manifests[-1]}")) if manifests else {}
         self.version: int = state.get("version", 0)
-        tables = {
-            name: Table(**{**table, "parts": [Part(**part) for part in table["parts"]]})
-            for name, table in state.get("tables", {}).items()
-        }
+        tables = {name: Table.from_dict(table) for name, table in state.get("tables", {}).items()}
         super().__init__(spark, self._folder.uri, tables, state.get("notes", {}))
 
     def snapshot(self) -> Snapshot:
@@ -235,15 +176,14 @@ class Store(Snapshot):
         draft = Transaction(self.spark, self.root, dict(tables), dict(notes))
         yield draft
         with self._commit_lock:
-            self.commit(_rebased(tables, draft.tables, self.tables), _rebased(notes, draft.notes, self.notes))
+            self.commit(_carried_over(tables, draft.tables, self.tables), _carried_over(notes, draft.notes, self.notes))
 
     def commit(self, tables: dict[str, Table], notes: dict[str, Any]) -> None:
-        """Publish the next manifest, unless nothing has changed."""
-        if _manifest(0, tables, notes) == _manifest(0, self.tables, self.notes):
-            return
+        """Publish the next manifest."""
         version = self.version + 1
+        state = {"version": version, "tables": {name: asdict(table) for name, table in tables.items()}, "notes": notes}
         try:
-            self._folder.publish_text(f"manifests/{version:012d}.json", _manifest(version, tables, notes))
+            self._folder.publish_text(f"manifests/{version:012d}.json", json.dumps(state, indent=1))
         except FileExistsError as clash:
             raise ConcurrentChange(f"{self.root} was changed by another writer") from clash
         self.version, self.tables, self.notes = version, tables, notes
@@ -254,14 +194,14 @@ class Store(Snapshot):
             change.replace(name, rows)
         return self.read(name)
 
-
-def _manifest(version: int, tables: dict[str, Table], notes: dict[str, Any]) -> str:
-    described = {name: asdict(table) for name, table in sorted(tables.items())}
-    return json.dumps({"version": version, "tables": described, "notes": notes}, indent=1)
+    def unused_folders(self) -> list[str]:
+        """The data folders that no table needs any more. They are safe to remove once no job is running."""
+        used = {path.split("/")[1] for table in self.tables.values() for part in table.parts for path in part.paths}
+        return [f"{self.root}/data/{name}" for name in self._folder.names("data") if name not in used]
 
 
-def _rebased(before: dict, after: dict, current: dict) -> dict:
-    """Carry the difference between ``before`` and ``after`` over to ``current``."""
+def _carried_over(before: dict, after: dict, current: dict) -> dict:
+    """``current`` with the entries that differ between ``before`` and ``after``."""
     merged = dict(current)
     for name in sorted(before.keys() | after.keys()):
         if after.get(name) is before.get(name):
@@ -275,24 +215,8 @@ def _rebased(before: dict, after: dict, current: dict) -> dict:
     return merged
 
 
-def _extended(table: Table, part: Part, n_rows: int) -> Table:
-    widened = {name: wider_type(table.columns.get(name, type_), type_) for name, type_ in part.columns.items()}
-    parts = table.parts
-    if n_rows:
-        alike = [other for other in parts if other.columns == part.columns and other.fill == _fill(table, part)]
-        paths = [path for other in (*alike, part) for path in other.paths]
-        parts = [other for other in parts if other not in alike] + [Part(paths, part.columns, _fill(table, part))]
-    return Table(table.columns | widened, parts, table.defaults, table.n_rows + n_rows)
-
-
-def _fill(table: Table, part: Part) -> dict[str, str]:
-    return {name: value for name, value in table.defaults.items() if name not in part.columns}
-
-
-def _named_like(rows: DataFrame, table: Table) -> DataFrame:
-    spelling = {name.lower(): name for name in table.columns}
-    names = [spelling.get(name.lower(), name) for name in rows.columns]
-    return rows if names == rows.columns else rows.toDF(*names)
+def _new_folder(name: str) -> str:
+    return f"data/{re.sub('[^0-9A-Za-z]+', '-', name)[:100]}-{uuid.uuid4().hex}"
 
 
 def _relative(uri: str) -> str:

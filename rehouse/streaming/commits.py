@@ -10,8 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rehouse.storage.store import Store, Transaction
 
-STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class Feed:
@@ -63,12 +67,12 @@ class Feed:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts. A provider that the user has chosen stays in force."""
-    if spark.conf.get(STATE_PROVIDER_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(STATE_PROVIDER_SETTING, STATE_ON_DISK)
+    """A query copies the session's settings as it starts. Those that the user has made stay in force."""
+    unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, STATE_ON_DISK[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_PROVIDER_SETTING)
+        for name in unset:
+            spark.conf.unset(name)

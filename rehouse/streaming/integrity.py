@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rehouse.operators.entities import Entity
 from rehouse.operators.foreign_keys import ForeignKey
+from rehouse.operators.frames import by_key_range
 from rehouse.operators.joins import flag_matches, lookup
 from rehouse.operators.keys import current_rows
 from rehouse.plans.writes import delete, extend_dimension, merge, upsert
@@ -40,13 +41,12 @@ class WaitingRoom:
         return f"{self.table}/known_{self.key.parent}"
 
     def feed(self, children: DataFrame, parents: DataFrame) -> Feed:
-        link = self.key.column
+        arrivals = parents.selectExpr(f"{self.key.parent_key} AS {self.key.column}", f"{self.time} AS known_at")
         with self.store.transaction() as change:
             change.create(self.table, dict(children.dtypes))
             change.create(self.waiting, dict(children.dtypes))
-            change.create(self.known, dict(parents.selectExpr(f"{self.key.parent_key} AS {link}", f"{self.time} AS known_at").dtypes))
-        arrivals = parents.selectExpr(f"{self.key.parent_key} AS {link}", self.time, "true AS _is_parent").dropna()
-        both = children.dropDuplicates([self.record]).unionByName(arrivals, allowMissingColumns=True)
+            change.create(self.known, dict(arrivals.dtypes))
+        both = children.dropDuplicates([self.record]).unionByName(arrivals.dropna(), allowMissingColumns=True)
         return Feed(both, self.store, self.table, self._apply, has_large_state=True)
 
     def outcomes(self) -> DataFrame:
@@ -68,15 +68,14 @@ class WaitingRoom:
         def earliest(parents: DataFrame) -> DataFrame:
             return parents.groupBy(link).agg(F.min("known_at").alias("known_at"))
 
-        arrived = earliest(batch.where("_is_parent").withColumnRenamed(self.time, "known_at"))
+        arrived = earliest(batch.where("known_at IS NOT NULL"))
         merge(change, self.known, arrived, [link], lambda stored, incoming: earliest(stored.unionByName(incoming)))
         if change.count(self.waiting):
             change.append(self.table, delete(change, self.waiting, arrived.select(link)))
-        children = batch.where("_is_parent IS NULL").drop("_is_parent")
-        children = flag_matches(children, link, change.read(self.known).select(link), "_is_known")
-        may_pass = F.col("_is_known") | F.col(link).isNull()
-        change.append_split(children, may_pass, self.table, self.waiting, omit=["_is_known"])
-        change.drop_column(self.waiting, "_is_known")
+        children = batch.where("known_at IS NULL").drop("known_at")
+        children = flag_matches(children, link, change.read(self.known).select(link), "_may_pass")
+        children = children.withColumn("_may_pass", F.col("_may_pass") | F.isnull(link))
+        change.append_split(children, "_may_pass", self.table, self.waiting)
 
 
 def keep_normalized(rows: DataFrame, store: Store, entity: Entity, order: str) -> Feed:
@@ -91,14 +90,18 @@ def keep_normalized(rows: DataFrame, store: Store, entity: Entity, order: str) -
         batch = materialize(batch)
         newest = current_rows(batch, entity.key, [order])
         upsert(change, versions, newest.select(entity.key, order), [entity.key], [order])
-        winners = newest.join(change.read(versions), [entity.key, order])
+        winners = materialize(newest.join(change.read(versions), [entity.key, order]))
         parents = {key.parent: change.read(key.parent) for key in entity.foreign_keys}
-        accepted = entity.accepted(entity.judge(winners, parents), order=None)
+        accepted = entity.accepted(entity.validate(winners, parents), order=None)
         for dimension in entity.dimensions:
             extend_dimension(change, dimension, batch)
             accepted = dimension.link(accepted, change.read(dimension.name), like=batch)
         replaced = winners.select(entity.key)
         change.create(entity.name, dict(accepted.dtypes))
-        change.rewrite(entity.name, replaced, lambda old: old.join(replaced, entity.key, "left_anti").unionByName(accepted))
+
+        def brought_up_to_date(stored: DataFrame) -> DataFrame:
+            return by_key_range(stored.join(replaced, entity.key, "left_anti").unionByName(accepted), [entity.key])
+
+        change.rewrite(entity.name, replaced, brought_up_to_date)
 
     return Feed(rows, store, entity.name, apply)

@@ -50,7 +50,9 @@ def duplicate_keys(rows: DataFrame, store: Store, table: str, key: str, record:
 
 def load_progress(streams: Mapping[str, DataFrame], store: Store, table: str, keys: Mapping[str, str]) -> Feed:
     """The rows, and those without a key, per staging table and hour of loading."""
-    arrivals = stack({name: rows.selectExpr("loaded_at", f"{keys[name]} IS NULL AS no_key") for name, rows in streams.items()})
+    arrivals = stack(
+        {name: rows.select("loaded_at", F.isnull(keys[name]).alias("no_key")) for name, rows in streams.items()}
+    )
     hours = arrivals.selectExpr("*", "CAST(loaded_at AS date) AS load_day", "hour(loaded_at) AS load_hour")
     hour = ["table_name", "load_day", "load_hour"]
     counts = hours.groupBy(*hour).agg(F.count("*").alias("n_rows"), F.count_if("no_key").alias("n_null_keys"))
@@ -69,6 +71,12 @@ def dashboard(reports: DataFrame, store: Store, table: str) -> Feed:
     return Feed(readable, store, table, apply)
 
 
-def _kept_current(figures: DataFrame, store: Store, table: str, key: Sequence[str], has_large_state: bool = False) -> Feed:
+def _kept_current(
+    figures: DataFrame, store: Store, table: str, key: Sequence[str], has_large_state: bool = False
+) -> Feed:
     """Store the rows of a streaming aggregate as they change."""
-    return Feed(figures, store, table, lambda change, batch: upsert(change, table, batch, key), "update", has_large_state)
+
+    def apply(change: Transaction, batch: DataFrame) -> None:
+        upsert(change, table, batch, key)
+
+    return Feed(figures, store, table, apply, "update", has_large_state)

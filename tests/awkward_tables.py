@@ -41,6 +41,15 @@ DEPARTMENTS = [None, "", "IT", "it", "IT ", "HR", "SALES", "Sales", "ADMIN", "B
 DAYS = [None, date(1, 1, 1), date(1582, 10, 10), date(1899, 12, 30), date(2024, 2, 29), date(9999, 12, 31)]
 AMOUNTS = [None, *map(Decimal, ["0", "0.5", "-0.01", "1", "12.34", "99999999.99", "100000000", "-999999999999.99"])]
 FLAGS = [None, True, False]
+UNDO_TEXTS = [None, "-- WARNING", "-- warning", "DROP"]
+
+# The edges of quarters, and a time that clocks in New York skip.
+EDGE_TIMES = [
+    datetime(2024, 3, 10, 2, 30),
+    datetime(2024, 3, 31, 23, 59, 59, 999999),
+    datetime(2024, 7, 1),
+    datetime(2024, 10, 1),
+]
 
 NUMBER_TEXTS = ["", "7", "-0", "0.5", "-.005", "99.995", "1.2.3", "****", "1E5", "+5", "-", "007.10", "123456789"]
 DATE_TEXTS = ["", "20240229", "20230229", "00000101", "00010101", "2024011", "2024-1-1", "20251399"]
@@ -95,14 +104,10 @@ class _Builder(random.Random):
             "hex_dumps": [self.dump(number) for number in range(-3, 40)],
             "run_reports": [(number, self.site(), self.moment(), self.report()) for number in range(-3, 150)],
             "quality_rules": self.rules(),
-            "app_users": [
-                (number * 3 - 20, self.key(), pick([*NAMES, f"u{self.key()}"]), pick([None, "", "e" * 256, f"e{self.key()}"]))
-                + (pick([None, -1, 0, 30]), pick([None, self.moment()]))
-                for number in self.sample(range(200), 200)
-            ],
-            "migration_files": [(name, "ALTER TABLE users DROP COLUMN IF EXISTS x;") for name in ("1.a.sql", "2.sql", "B.sql", "a.sql", "3.SQL")],
+            "app_users": [self.user(number * 3 - 20) for number in self.sample(range(200), 200)],
+            "migration_files": [(name, "SELECT 1;") for name in ("1.a.sql", "2.sql", "B.sql", "a.sql", "3.SQL")],
             "schema_versions": [
-                (site, version, pick([None, NEW_YEAR, self.moment()]), None, pick([None, "-- WARNING", "-- warning", "DROP"]))
+                (site, version, pick([None, NEW_YEAR, self.moment()]), None, pick(UNDO_TEXTS))
                 for site in range(30)
                 for version in self.sample(["1", "2", "3", "a", "B", "é"], self.randint(1, 6))
             ],
@@ -124,8 +129,12 @@ class _Builder(random.Random):
         return self.choices([1, -2, 2**40, self.randint(3, 12)], [33, 5, 5, 57])[0]
 
     def moment(self) -> datetime:
-        edges = [datetime(2024, 7, 1), datetime(2024, 10, 1), datetime(2024, 3, 10, 2, 30), datetime(2024, 3, 31, 23, 59, 59, 999999)]
-        return self.choice([self.choice(edges), NEW_YEAR + timedelta(days=self.uniform(0, 365))])
+        return self.choice([self.choice(EDGE_TIMES), NEW_YEAR + timedelta(days=self.uniform(0, 365))])
+
+    def user(self, row_no: int) -> tuple:
+        username = self.choice([*NAMES, f"u{self.key()}"])
+        email = self.choice([None, "", "e" * 256, f"e{self.key()}"])
+        return row_no, self.key(), username, email, self.choice([None, -1, 0, 30]), self.choice([None, self.moment()])
 
     def staged(self, values) -> list[tuple]:
         records = [(number**3, self.site(), self.moment(), *values()) for number in range(-20, 280)]
@@ -142,7 +151,8 @@ class _Builder(random.Random):
         places = pick([None, "", "Z1"]), pick(CITIES), pick([None, "", "North"])
         carriage = pick([None, "C1"]), pick([None, "", "Post"]), pick(["AIR", "AIR", "ROAD", ""])
         measures = pick(DAYS), pick(AMOUNTS), pick(AMOUNTS), pick(FLAGS)
-        return *ids, pick(NAMES), *places, *carriage, *measures, seldom(NAMES), seldom(PHONES), seldom(["", "7"]), seldom(["a\nb"]), None
+        extras = seldom(NAMES), seldom(PHONES), seldom(["", "7"]), seldom(["a\nb"]), None
+        return *ids, pick(NAMES), *places, *carriage, *measures, *extras
 
     def file(self, table: str) -> bytes:
         layout = self.choice(LAYOUTS[table])
@@ -150,7 +160,10 @@ class _Builder(random.Random):
 
         def record() -> tuple:
             fields = [field.split(":") for field in layout.split()]
-            values = [self.key() if name.endswith("_ID") else self.choice(texts.get(letter.upper(), FIELD_TEXTS)) for name, letter, *_ in fields]
+            values = [
+                self.key() if name.endswith("_ID") else self.choice(texts.get(letter.upper(), FIELD_TEXTS))
+                for name, letter, *_ in fields
+            ]
             return self.choices([tuple, Deleted], [4, 1])[0](values)
 
         content = dbf(
@@ -162,19 +175,29 @@ class _Builder(random.Random):
             record_padding=self.choice([0, 0, 0, 0, 0, 0, 2, 2, -1]),
             tail=self.choice([b"", b"\x1a", b"\x1a\x1a"]),
         )
-        return self.choices([content, content[:-3], content[:40], b"", content.replace(b"\r", b" ")], [20, 2, 1, 1, 1])[0]
+        damaged = [content[:-3], content[:40], b"", content.replace(b"\r", b" ")]
+        return self.choices([content, *damaged], [20, 2, 1, 1, 1])[0]
 
     def uploads(self) -> list[tuple]:
-        files = [(f"{self.choice([table, table.upper()])}.{self.choice(['dbf', 'DbF'])}", self.file(table)) for table in [*LAYOUTS] * 12]
+        files = [
+            (f"{self.choice([table, table.upper()])}.{self.choice(['dbf', 'DbF'])}", self.file(table))
+            for table in [*LAYOUTS] * 12
+        ]
         files += self.choices(files, k=20)
-        files += [("ruin.dbf", b"\x03"), ("bare.dbf", dbf("A:C:1")), ("blank.dbf", dbf(":C:1")), ("orders.dbf.bak", files[0][1])]
+        files += [("ruin.dbf", b"\x03"), ("bare.dbf", dbf("A:C:1")), ("blank.dbf", dbf(":C:1"))]
+        files += [("orders.dbf.bak", files[0][1])]
         files += [("", b"x"), ("..", b"x"), ("../../escape.txt", b"x"), (".hidden.dbf", dbf("A:N:2", [[1]]))]
-        return [(number * 7 - 30, self.randint(1, 3), self.site(), name, self.moment(), content) for number, (name, content) in enumerate(files)]
+        return [
+            (number * 7 - 30, self.randint(1, 3), self.site(), name, self.moment(), content)
+            for number, (name, content) in enumerate(files)
+        ]
 
     def dump(self, number: int) -> tuple:
         digits = self.file("products").hex(self.choice([" ", "\n"]), self.randint(1, 9))
-        text = self.choices([digits, digits.upper().replace("\n", "\r\n"), digits + "0", digits + "\t\t", "zz", "éé", ""], [8, 8, 1, 1, 1, 1, 1])[0]
-        return number, self.choices(["products.hex", "PRODUCTS.Hex", "orders.hex", "products.hex.old"], [6, 6, 1, 1])[0], text
+        texts = [digits, digits.upper().replace("\n", "\r\n"), digits + "0", digits + "\t\t", "zz", "éé", ""]
+        text = self.choices(texts, [8, 8, 1, 1, 1, 1, 1])[0]
+        names = ["products.hex", "PRODUCTS.Hex", "orders.hex", "products.hex.old"]
+        return number, self.choices(names, [6, 6, 1, 1])[0], text
 
     def report(self) -> str | None:
         pick = self.choice
@@ -186,9 +209,17 @@ class _Builder(random.Random):
         details = ["Score: 50", "Score: x Score: 051/100", "Score: 99999999999", "score: 7", "naïve ✅ 😀"]
         document = some(
             start_time=pick(["2024-01-01", "2024-02-01", "2024-03-01", ""]),
-            migration_stats={name: some(rows=pick([0, 7, 2**40]), status=pick(["✅ done", ""])) for name in self.sample(names, self.randint(0, 4))},
-            errors=[some(context=pick("ab"), error=pick(["x", "Y", ""]), time=pick("12")) for _ in range(self.randint(0, 2))],
-            data_quality_issues=[some(table=pick(names), type=pick(["NDS_SCORE", "DUPLICATE_PK"]), details=pick(details)) for _ in range(self.randint(0, 5))],
+            migration_stats={
+                name: some(rows=pick([0, 7, 2**40]), status=pick(["✅ done", ""]))
+                for name in self.sample(names, self.randint(0, 4))
+            },
+            errors=[
+                some(context=pick("ab"), error=pick(["x", "Y", ""]), time=pick("12")) for _ in range(self.randint(0, 2))
+            ],
+            data_quality_issues=[
+                some(table=pick(names), type=pick(["NDS_SCORE", "DUPLICATE_PK"]), details=pick(details))
+                for _ in range(self.randint(0, 5))
+            ],
             unknown=[1, {"a": 2}],
         )
         body = json.dumps(document, indent=pick([None, 2]), ensure_ascii=pick([True, False]))
@@ -196,7 +227,8 @@ class _Builder(random.Random):
 
     def rules(self) -> list[tuple]:
         pick = self.choice
-        columns = [("customers", "NAME"), ("Customers", "cust_id"), ("ORDERS", "amount"), ("orders", "order_dt"), ("orders", "rec_seq"), ("nowhere", "x")]
+        columns = [("customers", "NAME"), ("Customers", "cust_id"), ("ORDERS", "amount"), ("orders", "order_dt")]
+        columns += [("orders", "rec_seq"), ("nowhere", "x")]
         return [
             (number, *pick(columns), pick(["required", "range", "regex", "enum", "regex", "enum", "Required", None]))
             + (pick([None, Decimal("0.5")]), pick([None, Decimal("50")]), pick([None, "", "^[A-Z]", "n", "(["]))

@@ -37,10 +37,12 @@ def dbf(
     tail: bytes = b"",
 ) -> bytes:
     """The bytes of a DBF file. A layout reads like ``ID:N:4 NAME:C:20 PRICE:N:8:2``; values are text or bytes."""
-    fields = [(name, letter, int(size), int(*rest)) for name, letter, size, *rest in (f.split(":") for f in layout.split())]
+    described = (field.split(":") for field in layout.split())
+    fields = [(name, letter, int(size), int(*decimals)) for name, letter, size, *decimals in described]
     body = []
     for record in records:
-        raw = [value if isinstance(value, bytes) else ("" if value is None else str(value)).encode() for value in record]
+        filled = ("" if value is None else value for value in record)
+        raw = [value if isinstance(value, bytes) else str(value).encode() for value in filled]
         cells = [value.ljust(size)[:size] for value, (_, _, size, _) in zip(raw, fields, strict=True)]
         body.append((b"*" if isinstance(record, Deleted) else b" ") + b"".join(cells) + b"#" * record_padding)
     header_length = 33 + 32 * len(fields) + header_padding

@@ -58,6 +58,7 @@ def clashes_with_a_placeholder(turn: int, draw: random.Random) -> tuple:
 def test_insertion_in_blocks_equals_insertion_one_by_one(spark, values):
     draw = random.Random(5)
     offered = {turn: values(turn, draw) for turn in range(240)}
-    rows = literal_frame(spark, [(turn, *row) for turn, row in offered.items()], "turn bigint, a bigint, b bigint, c bigint")
+    schema = "turn bigint, a bigint, b bigint, c bigint"
+    rows = literal_frame(spark, [(turn, *row) for turn, row in offered.items()], schema)
     outcomes = insertion_outcomes(rows, "turn", UNIQUE_FIELDS, rows_per_block=50)
     assert_rows(outcomes.select("turn", "blocked_by"), brute_force.insert_one_by_one(offered).items())

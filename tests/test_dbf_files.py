@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rehouse.operators.frames import literal_frame
 from rehouse.operators.inspection import decoded_values, preview, reconcile_counts
+from rehouse.operators.joins import is_broadcastable
 from rehouse.plans.intake import accept_uploads, convert_dumps, source_folder
 from rehouse.sources.dbf import DbfFiles
 from rehouse.sources.dbf_rows import read_dbf
@@ -42,7 +43,11 @@ def test_results_do_not_depend_on_the_block_size(spark, tmp_path, held_in, block
     assert_rows(preview(files, 9), [*first, (2, 0, "t", 0, None, None), (3, 0, "t", 0, None, None)])
     assert_rows(
         reconcile_counts(files).drop("table_name"),
-        [(1, 7, 100, 100 - len(LIVE), len(LIVE), 1, "count_mismatch"), (2, 30, 30, 30, 0, 4, "truncated"), (3, *[0] * 5, "ok")],
+        [
+            (1, 7, 100, 100 - len(LIVE), len(LIVE), 1, "count_mismatch"),
+            (2, 30, 30, 30, 0, 4, "truncated"),
+            (3, 0, 0, 0, 0, 0, "ok"),
+        ],
     )
 
 
@@ -55,10 +60,16 @@ def test_one_large_file_is_decoded_by_many_tasks(spark, tmp_path):
         assert sum(per_task) == 40_000 and max(per_task) < 10_000
 
 
+def test_records_read_by_range_are_never_taken_for_a_small_table(spark, tmp_path):
+    root = write_tree(tmp_path, {"t.dbf": dbf("A:N:9", RECORDS)})
+    assert not is_broadcastable(DbfFiles.from_folder(spark, root, block_bytes=100).records())
+
+
 def test_each_way_to_be_broken_is_named(spark):
     sound = dbf("A:C:4", [["x"]])
-    contents = [b"", sound[:40], sound.replace(b"\r", b" "), dbf(":C:4"), dbf(""), dbf("A:C:4", record_padding=-1), sound]
-    files = DbfFiles.from_frame(uploads(spark, *(upload(number, "t.dbf", content) for number, content in enumerate(contents))))
+    contents = [b"", sound[:40], sound.replace(b"\r", b" "), dbf(":C:4"), dbf(""), dbf("A:C:4", record_padding=-1)]
+    sent = (upload(number, "t.dbf", content) for number, content in enumerate([*contents, sound]))
+    files = DbfFiles.from_frame(uploads(spark, *sent))
     assert [row.problem for row in sorted(files.broken().collect())] == [
         *["the file ends inside its header"] * 2,
         "the list of fields has no end mark",
@@ -79,7 +90,10 @@ def test_a_folder_is_read_with_the_schema_of_its_headers(spark, tmp_path, caplog
     assert stock.columns == ["path", "rec_no", "id", "price", "code", "legacy_path"]
     assert_rows(
         stock,
-        [("north/Stock.DBF", 1, 1, 999999, "7", None), ("south/a/b/c d/stock.dbf", 1, 2, Decimal("0.125"), "x7", "left")],
+        [
+            ("north/Stock.DBF", 1, 1, 999999, "7", None),
+            ("south/a/b/c d/stock.dbf", 1, 2, Decimal("0.125"), "x7", "left"),
+        ],
     )
     assert "_west/stock.dbf" in caplog.text
 

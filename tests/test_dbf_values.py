@@ -25,8 +25,9 @@ def decode(spark, field: str, texts, type_: str, code_page_mark: int = 0, **opti
 def test_numbers_agree_with_exact_arithmetic(spark):
     draw = random.Random(1)
     alphabets = ["0123456789", "099995.", "0123456789.-+ E*,", "0.-"]
-    texts = {"".join(draw.choices(draw.choice(alphabets), k=draw.choice([1, 2, 3, 5, 8, 60, 255]))) for _ in range(6000)}
-    cases = [(sign + text.strip(), draw.choice([0, 0, 1, 2, 2, 3, 40])) for text in texts if text.strip() for sign in ("", "-")]
+    lengths = [1, 2, 3, 5, 8, 60, 255]
+    texts = ["".join(draw.choices(draw.choice(alphabets), k=draw.choice(lengths))).strip() for _ in range(6000)]
+    cases = [(sign + text, draw.choice([0, 0, 1, 2, 2, 3, 40])) for text in texts if text for sign in ("", "-")]
     given = literal_frame(spark, cases, "text string, decimals int")
     assert_rows(
         given.selectExpr("*", dbf_values.number_text("text", "decimals")),
@@ -38,11 +39,13 @@ def test_numbers_agree_with_exact_arithmetic(spark):
 @pytest.mark.parametrize("type_, limit, scale", [("int", 2**31, 0), ("decimal(6,2)", 10**4, 2)])
 def test_typed_numbers_are_exact_or_null(spark, decimals, type_, limit, scale):
     draw = random.Random(decimals)
-    texts = ["".join(draw.choices(draw.choice(["0123456789", "0059.", "019.-+ E"]), k=draw.randint(1, 12))) for _ in range(1500)]
+    alphabets = ["0123456789", "0059.", "019.-+ E", "12-. \t\n\x00\x7fé٣"]
+    texts = ["".join(draw.choices(draw.choice(alphabets), k=draw.randint(1, 12))) for _ in range(2000)]
 
     def expected(text: str) -> Decimal | None:
-        value = Decimal(brute_force.number_text(text.strip(), decimals))
-        return value if text.strip() and -limit < value < limit and value == round(value, scale) else None
+        printable = brute_force.ascii_text(text.encode()[:12])
+        value = printable and Decimal(brute_force.number_text(printable, decimals))
+        return value if printable and -limit < value < limit and value == round(value, scale) else None
 
     assert decode(spark, f"N:12:{decimals}", texts, type_) == [expected(text) for text in texts]
 
@@ -55,8 +58,9 @@ def test_only_printable_ascii_survives(spark):
 
 def test_damaged_numbers_are_salvaged_unless_reading_strictly(spark):
     texts = ["1E5", "****", "1.2.3", "+5", "-.5", "2.345", ""]
-    assert decode(spark, "N:8:2", texts, "decimal(8,2)") == [*map(Decimal, ["15", "0", "1.23", "5", "-0.5", "2.35"]), None]
-    assert decode(spark, "N:8:2", texts, "decimal(8,2)", strict=True) == [None, None, None, 5, Decimal("-0.5"), None, None]
+    lenient, strict = (decode(spark, "N:8:2", texts, "decimal(8,2)", strict=mode) for mode in (False, True))
+    assert lenient == [15, 0, Decimal("1.23"), 5, Decimal("-0.5"), Decimal("2.35"), None]
+    assert strict == [None, None, None, 5, Decimal("-0.5"), None, None]
 
 
 def test_the_ends_of_bigint(spark):

@@ -35,6 +35,12 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(skewed, parents, no_broadcast
     assert max(row["count"] for row in per_task) < N_ROWS / 6
 
 
+def test_a_salted_lookup_spreads_identical_rows(spark, skewed, parents, no_broadcast):
+    copies = spark.range(0, N_ROWS, 1, 100).selectExpr("1L AS k", "'same' AS text")
+    per_task = lookup(copies, parents, "k").groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < N_ROWS / 4
+
+
 def test_a_small_table_is_looked_up_without_a_shuffle(skewed, parents):
     assert "hashpartitioning" not in final_plan(lookup(skewed, parents, "k"))
 

@@ -25,10 +25,11 @@ def test_fields_of_later_files_are_recognized(spark, request, folder):
 
 def test_misleading_field_names_are_seen_through(spark):
     draw = random.Random(7)
-    records = [[5000 + number, draw.choice([1, draw.randint(2, 900)]), f"{draw.uniform(1, 500):.2f}"] for number in range(60)]
+    records = [[5000 + n, draw.choice([1, draw.randint(2, 900)]), f"{draw.uniform(1, 500):.2f}"] for n in range(60)]
     known = upload(1, "orders.dbf", dbf("ID:N:8 BUYER:N:8 SUM:N:8:2", records[:30]))
     swapped = dbf("SUM:C:8 ID:C:8 BUYER:C:8", records[30:])
-    files = DbfFiles.from_frame(uploads(spark, known, upload(2, "orders.dbf", swapped), upload(3, "other.dbf", swapped)))
+    unknown = upload(2, "orders.dbf", swapped), upload(3, "other.dbf", swapped)
+    files = DbfFiles.from_frame(uploads(spark, known, *unknown))
     fields = field_names.describe_fields(files)
     predicted = field_names.predict(fields.where("file_id > 1"), field_names.fit(fields.where("file_id = 1")))
     assert_rows(
@@ -38,10 +39,12 @@ def test_misleading_field_names_are_seen_through(spark):
 
 
 def test_the_most_telling_prefix_wins(spark):
-    examples = [(f"0110{n}", "large") for n in range(9)] + [(f"0119{n}", "small") for n in range(5)] + [("0111", "stray")]
+    examples = [(f"0110{n}", "large") for n in range(9)] + [(f"0119{n}", "small") for n in range(5)]
+    examples.append(("0111", "stray"))
     model = prefixes.fit(literal_frame(spark, examples, "phone string, city string"), "phone", "city")
     expected = [("01199", "small"), ("0111", "large"), ("777", "large"), (None, "large")]
-    assert_rows(prefixes.predict(literal_frame(spark, [row[:1] for row in expected], "phone string"), model, "phone"), expected)
+    phones = literal_frame(spark, [row[:1] for row in expected], "phone string")
+    assert_rows(prefixes.predict(phones, model, "phone"), expected)
 
 
 def test_lost_decimal_points_are_found_among_customers_of_any_size(spark):
@@ -52,6 +55,7 @@ def test_lost_decimal_points_are_found_among_customers_of_any_size(spark):
         customer = draw.choice([0, draw.randrange(300), draw.randrange(300)])
         amount = sizes[customer] * 10 ** draw.gauss(0, 0.2) * (100 if number in damaged else 1)
         orders.append((number, customer, Decimal(f"{amount:.2f}")))
-    flagged = unusual_amounts(literal_frame(spark, orders, "id int, buyer int, amount decimal(14,2)"), "buyer", "amount").collect()
+    records = literal_frame(spark, orders, "id int, buyer int, amount decimal(14,2)")
+    flagged = unusual_amounts(records, "buyer", "amount").collect()
     assert len({row.id for row in flagged} & damaged) >= 57 and len(flagged) <= 63
     assert sum(row.suggested_amount == round(row.amount / 100, 2) for row in flagged) >= 54

@@ -22,7 +22,13 @@ from tests.helpers import Deleted, assert_rows, dbf, upload, uploads, write_tree
 
 CUSTOMERS = dbf(
     "CUST_ID:N:4 NAME:C:20 CITY:C:15 PHONE:C:10",
-    [[1, "OLD", "ELSEWHERE", ""], [1, "O'HARE", "ASHBY", "0123456789"], [2, "", "BEXLEY", "12"], ["", "NOBODY", "", ""], Deleted([3, "GONE", "", ""])],
+    [
+        [1, "OLD", "ELSEWHERE", ""],
+        [1, "O'HARE", "ASHBY", "0123456789"],
+        [2, "", "BEXLEY", "12"],
+        ["", "NOBODY", "", ""],
+        Deleted([3, "GONE", "", ""]),
+    ],
 )
 ORDERS = dbf("ORDER_ID:N:4 CUST_ID:N:4 ORDER_DT:D:8 AMOUNT:N:8:2", [[11, 1, "20240105", "15.5"], [12, 2, "", "0"]])
 DAYBOOK = dbf("NOTE:C:5 POSTED:L:1", [["a", "T"], ["a", "T"]])
@@ -30,8 +36,8 @@ DAYBOOK = dbf("NOTE:C:5 POSTED:L:1", [["a", "T"], ["a", "T"]])
 
 @pytest.fixture
 def source(spark, tmp_path):
-    files = {"customers.dbf": CUSTOMERS, "x/ORDERS.DBF": ORDERS, "daybook.dbf": DAYBOOK, "y/orders.dbf": b"", "a.txt": "?"}
-    return write_tree(tmp_path / "source", files)
+    sound = {"customers.dbf": CUSTOMERS, "x/ORDERS.DBF": ORDERS, "daybook.dbf": DAYBOOK}
+    return write_tree(tmp_path / "source", sound | {"y/orders.dbf": b"", "a.txt": "?"})
 
 
 def test_a_migration_and_its_repeat(spark, source, tmp_path):
@@ -43,7 +49,8 @@ def test_a_migration_and_its_repeat(spark, source, tmp_path):
     assert_rows(first.run.entries("broken_files").select("path"), [("y/orders.dbf",)])
 
     report = json.loads((tmp_path / "warehouse/reports/run-000001.json").read_text())
-    assert {name: load["rows"] for name, load in report["migration_stats"].items()} == {"customers": 4, "orders": 2, "daybook": 2}
+    loaded = {name: load["rows"] for name, load in report["migration_stats"].items()}
+    assert loaded == {"customers": 4, "orders": 2, "daybook": 2}
     assert report["start_time"] < report["end_time"]
     assert [issue["type"] for issue in report["data_quality_issues"]][:3] == ["NDS_SCORE"] * 3
     assert "[CUSTOMERS] MISSING_VALUE: Customer name is missing (1 rows)" in first.audit_text.splitlines()
@@ -140,6 +147,7 @@ def test_an_exported_script_rebuilds_the_tables(spark, source, tmp_path):
     with closing(sqlite3.connect(":memory:")) as database:
         database.executescript("".join(part.read_text() for part in parts))
         assert database.execute("SELECT * FROM orders").fetchall() == [(11, 1, "2024-01-05", 15.5), (12, 2, None, 0)]
-        assert database.execute("SELECT NAME FROM customers").fetchall() == [("OLD",), ("O'HARE",), (None,), ("NOBODY",)]
+        names = [name for (name,) in database.execute("SELECT NAME FROM customers")]
+        assert names == ["OLD", "O'HARE", None, "NOBODY"]
         notes = database.execute("SELECT NOTE FROM daybook WHERE TILL = 1").fetchall()
         assert notes == [(str(number),) for number in range(450)]

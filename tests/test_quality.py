@@ -19,15 +19,25 @@ from tests.helpers import Deleted, assert_rows, dbf, final_plan, upload, uploads
 
 @pytest.fixture
 def parts(spark):
-    return literal_frame(spark, [(1, "", 0), (1, "bolt", 5), (None, None, None), (None, "nut", 11)], "id int, name string, n int")
+    rows = [(1, "", 0), (1, "bolt", 5), (None, None, None), (None, "nut", 11)]
+    return literal_frame(spark, rows, "id int, name string, n int")
 
 
 def test_rules_from_a_parsed_file(spark, parts):
     rules = settings.rules_from_mapping(
         {
             "Parts": {
-                "NAME": [{"type": "required", "msg": "No name"}, {"type": "regex", "pattern": "t"}, {"type": "enum", "values": ["nut"]}],
-                "N": [{"type": "range", "min": 0, "max": 10.5}, {"type": "range", "min": 0}, {"type": "prime"}, {"type": "regex", "pattern": "1"}],
+                "NAME": [
+                    {"type": "required", "msg": "No name"},
+                    {"type": "regex", "pattern": "t"},
+                    {"type": "enum", "values": ["nut"]},
+                ],
+                "N": [
+                    {"type": "range", "min": 0, "max": 10.5},
+                    {"type": "range", "min": 0},
+                    {"type": "prime"},
+                    {"type": "regex", "pattern": "1"},
+                ],
             }
         }
     )

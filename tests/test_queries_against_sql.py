@@ -37,8 +37,8 @@ def test_job_matches_its_statement(spark, data_dir, name):
     stated, expected = run_sql(data_dir, sql.statement(name))
 
     open_columns = [*SURROGATE_IDS.get(name, ()), *DENSE_IDS.get(name, ())[:1]]
-    assert [known for known in result.columns if known not in open_columns] == stated
-    assert_rows(([row[known] for known in stated] for row in rows), expected)
+    assert [field for field in result.columns if field not in open_columns] == stated
+    assert_rows(([row[field] for field in stated] for row in rows), expected)
     for id_column, named in SURROGATE_IDS.get(name, {}).items():
         assert_one_id_per_member(rows, id_column, named)
     if name in DENSE_IDS:
@@ -46,7 +46,7 @@ def test_job_matches_its_statement(spark, data_dir, name):
 
 
 def assert_one_id_per_member(rows: list[Row], id_column: str, named: list[str]) -> None:
-    pairs = {(row[id_column], tuple(row[known] for known in named)) for row in rows}
+    pairs = {(row[id_column], tuple(row[field] for field in named)) for row in rows}
     assert len(pairs) == len({id_ for id_, _ in pairs}) == len({member for _, member in pairs})
     assert all(id_ is None if set(member) == {None} else id_ > 0 for id_, member in pairs)
 
@@ -54,5 +54,5 @@ def assert_one_id_per_member(rows: list[Row], id_column: str, named: list[str])
 def assert_dense_ids(rows: list[Row], id_column: str, table_columns: list[str]) -> None:
     ids = defaultdict(list)
     for row in rows:
-        ids[tuple(row[known] for known in table_columns)].append(row[id_column])
+        ids[tuple(row[field] for field in table_columns)].append(row[id_column])
     assert all(sorted(found) == list(range(1, len(found) + 1)) for found in ids.values())

@@ -43,7 +43,8 @@ def test_code_pages(spark, data_dir):
         for rec_no, fields in brute_force.live_records(file["content"]):
             page = {1: 437, 2: 850}.get(file["content"][29], 1252)
             raws = [fields.get(name, ("C", 0, b""))[2] for name in ("NAME", "CITY")]
-            texts = [re.sub(rb"[\x00-\x1f\x7f]", b"", raw).decode(f"cp{page}", "replace").strip(" ") or None for raw in raws]
+            visible = (re.sub(rb"[\x00-\x1f\x7f]", b"", raw) for raw in raws)
+            texts = [raw.decode(f"cp{page}", "replace").strip(" ") or None for raw in visible]
             recovered = texts != [brute_force.ascii_text(raw) for raw in raws]
             expected.append((file["file_id"], rec_no, page, whole_number(fields, "cust_id"), *texts, recovered))
     assert_rows(legacy_files.dbf_read_code_pages(spark, data_dir), expected)
@@ -59,7 +60,8 @@ def test_users_load_as_if_one_by_one(spark, data_dir):
         and len(user["email"] or "") <= 255
         and (user["age"] or 0) >= 0
     }
-    expected = [(turn, "inserted" if by is None else "conflict", by) for turn, by in brute_force.insert_one_by_one(valid).items()]
+    blockers = brute_force.insert_one_by_one(valid)
+    expected = [(turn, "inserted" if blocker is None else "conflict", blocker) for turn, blocker in blockers.items()]
     expected += [(user["row_no"], "invalid", None) for user in users if user["row_no"] not in valid]
     assert_rows(quality.load_users_with_constraints(spark, data_dir), expected)
 
@@ -84,7 +86,8 @@ def test_customer_clusters(spark, data_dir):
             sharing[row["phone"]].append(cust_id)
         if all(person := tuple((row[name] or "").strip(" ").upper() for name in ("name", "city"))):
             sharing[person].append(cust_id)
-    survivors = brute_force.components(customers, (pair for ids in sharing.values() for pair in itertools.pairwise(ids)))
+    links = (pair for ids in sharing.values() for pair in itertools.pairwise(ids))
+    survivors = brute_force.components(customers, links)
     sizes = Counter(survivors.values())
     expected = [(cust_id, survivor, sizes[survivor]) for cust_id, survivor in survivors.items()]
     assert_rows(quality.duplicate_customer_clusters(spark, data_dir), expected)
@@ -103,7 +106,8 @@ def test_learned_rules(spark, data_dir):
                 expected.append((table, name, "required", None, None, None, len(later), n_missing))
             if values and type_.startswith("decimal"):
                 low, high = (values[-(-len(values) * percent // 100) - 1] for percent in (1, 99))
-                expected.append((table, name, "range", low, high, None, len(later), sum(not low <= v <= high for v in tried)))
+                n_outside = sum(not low <= value <= high for value in tried)
+                expected.append((table, name, "range", low, high, None, len(later), n_outside))
             usual = {value: n for value, n in Counter(values).items() if n * 100 >= len(values)}
             if values and type_ == "string" and sum(usual.values()) * 10 >= len(values) * 9:
                 n_unlisted = sum(value not in usual for value in tried)
@@ -138,7 +142,8 @@ def test_fields_are_recognized_in_later_files(spark, data_dir):
     for table in KEYS:
         for file in files_of(data_dir, table):
             records = (fields for _, fields in brute_force.live_records(file["content"]))
-            n_texts = Counter(name for fields in records for name in fields if name and brute_force.ascii_text(fields[name][2]))
+            cells = (cell for fields in records for cell in fields.items())
+            n_texts = Counter(name for name, (_, _, raw) in cells if name and brute_force.ascii_text(raw))
             for name in (name for name, n in n_texts.items() if n >= 20):
                 if file["uploaded_at"] < datetime(2024, 7, 1) and name.lower() in DATA_COLUMNS[table]:
                     labels[table].add(name)
@@ -152,7 +157,8 @@ def test_third_normal_form_keeps_every_column(spark, data_dir):
     described = normal_forms.design_third_normal_form(spark, data_dir).collect()
     assert {row.column_name for row in described} == {"rec_seq", "site_id", "loaded_at", *DATA_COLUMNS["shipments"]}
     assert {row.refers_to for row in described} <= {None, *(row.table_name for row in described)}
-    assert {row.n_rows for row in described if row.table_name == "shipments"} == {len(table_records(data_dir, "shipments"))}
+    n_records = len(table_records(data_dir, "shipments"))
+    assert {row.n_rows for row in described if row.table_name == "shipments"} == {n_records}
 
 
 def test_unusual_amounts_pass_the_range_rule(spark, data_dir):

@@ -11,18 +11,22 @@ READABLE = ["{}", ' {\n"errors": null, "more": [1]\n}\n', '{"start_time": null,
 UNREADABLE = [
     *(None, "", " ", "null", "[]", "[{}]", '"text"', "{", "{} {}", "{}}", '{}, "more": 1', "{'errors': []}"),
     *('{"start_time": 5}', '{"errors": {}}', '{"errors": [7]}', '{"data_quality_issues": [{"table": {}}]}'),
-    *('{"migration_stats": []}', '{"migration_stats": {"t": {"rows": "7"}}}', '{"migration_stats": {"t": {"rows": 0.5}}}'),
+    '{"migration_stats": []}',
+    '{"migration_stats": {"t": {"rows": "7"}}}',
+    '{"migration_stats": {"t": {"rows": 0.5}}}',
 ]
 
 
 def test_only_one_object_of_the_right_shape_is_readable(spark):
     bodies = literal_frame(spark, [(body, body) for body in READABLE + UNREADABLE], "given string, body string")
-    assert_rows(parse_reports(bodies).select("given", "is_readable"), ((body, body in READABLE) for body in READABLE + UNREADABLE))
+    expected = [(body, body in READABLE) for body in READABLE + UNREADABLE]
+    assert_rows(parse_reports(bodies).select("given", "is_readable"), expected)
 
 
 def test_loads_keep_their_order_and_the_last_entry_per_table(spark):
     body = '{"migration_stats": {"z": {"rows": 1}, "none": null, "a": {"status": "x"}, "z": {"rows": 2}}}'
-    assert parse_reports(literal_frame(spark, [(body,)], "body string")).first().loads == [("z", 2, "OK"), ("a", 0, "x")]
+    report = parse_reports(literal_frame(spark, [(body,)], "body string")).first()
+    assert report.loads == [("z", 2, "OK"), ("a", 0, "x")]
 
 
 def test_audit_texts_are_written_for_the_readable_reports_of_a_folder(spark, tmp_path, caplog):

@@ -28,7 +28,9 @@ def apply(store, *statements):
 
 def test_a_second_run_skips_what_is_applied_and_retries_the_failure(spark, users):
     statements = [
-        "-- ALTER TABLE users DROP COLUMN IF EXISTS id;\nalter table Users\n add column if not exists Note varchar(9) default 'it''s --;';",
+        """-- ALTER TABLE users DROP COLUMN IF EXISTS id;
+        alter table Users
+        add column if not exists Note varchar(9) default 'it''s --;';""",
         "ALTER TABLE users ADD CHECK (age >= 0);",
         "ALTER TABLE users ADD COLUMN IF NOT EXISTS credit DECIMAL(10,\n 2) DEFAULT -12.50;",
     ]
@@ -59,7 +61,8 @@ def test_a_failing_statement_changes_nothing(users, statement):
 
 
 def test_created_tables_have_the_declared_columns(store):
-    columns = "id SERIAL PRIMARY KEY, sum DECIMAL(10, 2) CHECK (sum IN (1, 2)), s TEXT DEFAULT 'a, (b', UNIQUE (id, sum)"
+    columns = """id SERIAL PRIMARY KEY, sum DECIMAL(10, 2) CHECK (sum IN (1, 2)),
+        s TEXT DEFAULT 'a, (b', UNIQUE (id, sum)"""
     assert apply(store, f"CREATE TABLE IF NOT EXISTS t ({columns});") == ["applied"]
     assert store.read("t").dtypes == [("id", "int"), ("sum", "decimal(10,2)"), ("s", "string")]
 

@@ -44,7 +44,8 @@ def test_main_and_side_table_join_back(spark, store, awkward_dir):
     records = staging_records(spark, awkward_dir, "shipments")
     splitting.split_sparse(records, store, "rec_seq", "main", "side")
     assert 0 < store.count("side") < store.count("main")
-    assert_rows(store.read("main").join(store.read("side"), "rec_seq", "left").select(records.columns), records.collect())
+    joined = store.read("main").join(store.read("side"), "rec_seq", "left")
+    assert_rows(joined.select(records.columns), records.collect())
 
 
 def test_extracted_columns_can_be_looked_up_again(spark, store, awkward_dir):
@@ -53,6 +54,7 @@ def test_extracted_columns_can_be_looked_up_again(spark, store, awkward_dir):
     assert [dimension.column for dimension in dimensions] == ["emp_name", "dept"]
     restored = store.read("t")
     for dimension in dimensions:
-        names = store.read(dimension.name).select(dimension.id_column, F.col(dimension.name_column).alias(dimension.column))
+        name = F.col(dimension.name_column).alias(dimension.column)
+        names = store.read(dimension.name).select(dimension.id_column, name)
         restored = restored.join(names, dimension.id_column, "left")
     assert_rows(restored.select(rows.columns), rows.replace("", None).collect())

@@ -14,7 +14,7 @@ from rehouse.plans import writes
 from rehouse.standard import CITIES, PRODUCTS
 from rehouse.storage.scratch import materialize
 from rehouse.storage.store import ConcurrentChange, Store
-from tests.helpers import assert_rows, settings
+from tests.helpers import NO_COALESCING, assert_rows, settings
 
 
 def pairs(spark, *rows):
@@ -37,6 +37,8 @@ def test_a_frame_keeps_the_state_it_was_read_in(spark, store):
     before = store.save("t", pairs(spark, (1, "a")))
     assert_rows(store.save("t", before.withColumn("v", F.lit("b"))), [(1, "b")])
     assert_rows(before, [(1, "a")])
+    (unused,) = store.unused_folders()
+    assert_rows(spark.read.parquet(unused), [(1, "a")])
 
 
 def test_overlapping_transactions_may_change_different_tables_only(spark, store):
@@ -71,8 +73,9 @@ def test_wider_types(first, second, wider):
 
 def test_appending_adds_and_widens_columns(spark, store):
     store.save("t", literal_frame(spark, [(1, 2)], "`a.b` int, n int"))
+    wider = literal_frame(spark, [("x", Decimal("0.5"), True)], "`A.B` string, N decimal(2,1), new boolean")
     with store.transaction() as change:
-        change.append("t", literal_frame(spark, [("x", Decimal("0.5"), True)], "`A.B` string, N decimal(2,1), new boolean"))
+        change.append("t", wider)
     assert store.read("t").dtypes == [("a.b", "string"), ("n", "decimal(11,1)"), ("new", "boolean")]
     assert_rows(store.read("t"), [("1", 2, None), ("x", Decimal("0.5"), True)])
 
@@ -98,12 +101,14 @@ def test_columns_come_and_go_without_rewriting_data(spark, store):
 
 
 def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, store):
-    before = store.save("t", spark.range(0, 100, 1, 5).selectExpr("id AS k", "'old' AS v")).inputFiles()
+    with settings(spark, NO_COALESCING), store.transaction() as change:
+        writes.upsert(change, "t", spark.range(800).selectExpr("id AS k", "'old' AS v").repartition("k"), ["k"])
+    before, recent = store.read("t").inputFiles(), [(key, None) for key in range(770, 830)]
     with store.transaction() as change:
-        writes.upsert(change, "t", pairs(spark, (7, None), (500, "new")), ["k"])
-    assert len(set(before) & set(store.read("t").inputFiles())) == 4
-    assert_rows(store.read("t").where("v IS DISTINCT FROM 'old'"), [(7, None), (500, "new")])
-    assert store.count("t") == store.read("t").count() == 101
+        writes.upsert(change, "t", pairs(spark, *recent), ["k"])
+    assert len(before) == 8 and len(set(before) & set(store.read("t").inputFiles())) == 7
+    assert_rows(store.read("t").where("v IS DISTINCT FROM 'old'"), recent)
+    assert store.count("t") == store.read("t").count() == 830
 
 
 def test_a_series_of_upserts_and_deletes_acts_like_a_dictionary(spark, store, no_broadcast):
@@ -130,8 +135,9 @@ def test_an_ordered_upsert_ignores_late_rows(spark, store):
 
 
 def test_insert_ignore_explains_every_skipped_row(spark, store):
-    rows = [(1, 1, None, None, 1), (2, 1, "a", None, 1), (2, 1, "a", None, 1), (3, 1, "b", None, 1), (4, 2, "c", None, 2**31)]
-    batch = literal_frame(spark, rows, "rec_seq bigint, prod_id bigint, prod_name string, price decimal(14,2), stock bigint")
+    rows = [(1, 1, None, 1), (2, 1, "a", 1), (2, 1, "a", 1), (3, 1, "b", 1), (4, 2, "c", 2**31)]
+    batch = literal_frame(spark, rows, "rec_seq bigint, prod_id bigint, prod_name string, stock bigint")
+    batch = batch.withColumn("price", F.lit(None).cast("decimal(14,2)"))
     for offered in (batch, batch.where("rec_seq = 3")):
         with store.transaction() as change:
             writes.insert_ignore(change, PRODUCTS, offered, "rec_seq")
