@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rehouse.functions.types import digits
 from rehouse.operators.joins import lookup
 from rehouse.storage.scratch import materialize
 
@@ -26,13 +27,14 @@ MEDIAN_ACCURACY = 1000
 
 
 def unusual_amounts(records: DataFrame, customer: str, amount: str) -> DataFrame:
-    """The records with a positive amount that is unusual, with what to make of it.
+    """The records whose positive, decimal amount is unusual, with what to make of it.
 
     ``usual_amount`` is the customer's median, drawn towards that of all customers the fewer orders there are.
-    ``deviations`` is the signed distance from it, ``shift`` the nearest power of ten, and ``suggested_amount``
-    the amount with its decimal point moved back by so many places.
+    ``deviations`` is the signed distance from it. The ``likely_cause`` is lost_decimal_point for a whole amount
+    that would be usual with its point put back, which gives the ``suggested_amount``; else too_high or too_low.
     """
-    amount_type = records.schema[amount].dataType
+    amount_type = dict(records.dtypes)[amount]
+    _, places = digits(amount_type)
     sized = records.where(F.col(amount) > 0).withColumn("_size", F.log10(amount))
     quantiles = F.percentile_approx("_size", [0.25, 0.5, 0.5 + 1 / MEDIAN_ACCURACY, 0.75], MEDIAN_ACCURACY)
     habits = materialize(
@@ -52,14 +54,16 @@ def unusual_amounts(records: DataFrame, customer: str, amount: str) -> DataFrame
             f"{centre}D + {trust} * coalesce({median} - {centre}D, 0) AS _usual",
             f"sqrt({within**2}D + (1 - {trust}) * {between**2}D) AS _deviation",
         )
-        .where(f"abs(_size - _usual) >= greatest({MIN_DEVIATIONS} * _deviation, log10({MIN_FACTOR}))")
+        .selectExpr("*", f"greatest({MIN_DEVIATIONS} * _deviation, log10({MIN_FACTOR})) AS _limit")
+        .where("abs(_size - _usual) >= _limit")
+        .selectExpr("*", f"{amount} % 1 = 0 AND abs(_size - {places} - _usual) < _limit AS _lost_point")
         .selectExpr(
             *records.columns,
             "round(pow(10, _usual), 2) AS usual_amount",
             "round((_size - _usual) / _deviation, 2) AS deviations",
-            "CAST(round(_size - _usual) AS int) AS shift",
+            "IF(_lost_point, 'lost_decimal_point', IF(_size > _usual, 'too_high', 'too_low')) AS likely_cause",
+            f"CAST(IF(_lost_point, {amount} / {10**places}, NULL) AS {amount_type}) AS suggested_amount",
         )
-        .withColumn("suggested_amount", F.concat_ws("E", amount, -F.col("shift")).try_cast(amount_type))
     )
 
 

@@ -17,8 +17,10 @@ from rehouse.plans.quality import scan_quality
 from rehouse.plans.reporting import publish_run
 from rehouse.plans.run_log import Run, describe
 from rehouse.sources.dbf import DbfFiles
+from rehouse.storage.scratch import scratch_scope
 from rehouse.storage.store import Store
 
+# The context under which a run report lists the error that ended the run.
 FATAL_CONTEXT = "MAIN_CRASH"
 
 
@@ -45,7 +47,8 @@ class Migration:
 
     def load(self, source: str) -> DataFrame:
         """Score and load all DBF files below ``source``; returns the figures per table."""
-        return load_tables(DbfFiles.from_folder(self.spark, source), self.staging, self.run, self.keys)
+        with scratch_scope(self.spark):
+            return load_tables(DbfFiles.from_folder(self.spark, source), self.staging, self.run, self.keys)
 
     def check(self) -> DataFrame:
         """Check staging for duplicate keys and against the rules; returns the run's issues."""

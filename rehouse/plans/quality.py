@@ -17,6 +17,7 @@ from rehouse.plans.writes import replace_with_rejects
 from rehouse.session import side_by_side
 from rehouse.storage.store import Store
 
+# The type and wording under which duplicate keys are logged.
 DUPLICATE_ISSUE = "DUPLICATE_PK"
 DUPLICATE_DETAILS = "Found %d duplicate IDs"
 

@@ -54,6 +54,15 @@ def read_dbf(
     return typed_rows(files, columns, ["file_id", "path"], lossless=lossless, strict=strict, code_pages=code_pages)
 
 
+def read_dbf_folder(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """Every table that has a readable file below a folder, as :func:`read_dbf` gives it, from one listing."""
+    files = DbfFiles.from_folder(spark, root)
+    return {
+        table: typed_rows(files.of_table(table), columns, ["file_id", "path"], lossless=True)
+        for table, columns in header_schemas(files).items()
+    }
+
+
 def header_schemas(files: DbfFiles) -> dict[str, dict[str, str]]:
     """For each table, the lower-case columns and types that can hold the values of all its readable files."""
     definitions = (

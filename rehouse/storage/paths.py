@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,10 +53,23 @@ class Folder:
 
     def new_temporary_folder(self, prefix: str) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._fs.mkdirs(self._path(name))
-        self._fs.deleteOnExit(self._path(name))
-        return f"{self.uri}/{name}"
+        made = self._make_unique(prefix)
+        self._fs.deleteOnExit(made)
+        return made.toString()
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named subfolder that is removed when the block ends."""
+        made = self._make_unique(prefix)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)
+
+    def _make_unique(self, prefix: str):
+        made = self._path(f"{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(made)
+        return made
 
     def _path(self, name: str):
         return self._new_path(f"{self.uri}/{name}")

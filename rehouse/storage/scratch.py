@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,6 +20,7 @@ from rehouse.session import is_local
 from rehouse.storage.paths import Folder
 
 _scratch_roots: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,7 +43,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table."""
     spark = frame.sparkSession
-    path = f"{_scratch_root(spark)}/{uuid.uuid4().hex}"
+    path = f"{_scope.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -58,6 +62,17 @@ def materialize_counting(frame: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["n_rows"]
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block at its end, instead of when the application ends."""
+    with Folder(spark, _scratch_root(spark)).temporary_folder("scope") as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     if shared not in _scratch_roots:

@@ -8,6 +8,7 @@ from contextlib import contextmanager, nullcontext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rehouse.storage.scratch import scratch_scope
 from rehouse.storage.store import Store, Transaction
 
 STATE_ON_DISK = {
@@ -60,7 +61,7 @@ class Feed:
             # Spark saves a batch's state only as its rows are consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with self.store.transaction() as change:
+        with scratch_scope(self.store.spark), self.store.transaction() as change:
             self.apply(change, batch)
             change.notes[marker] = batch_id
 

@@ -14,7 +14,7 @@ from rehouse.operators.inspection import decoded_values, preview, reconcile_coun
 from rehouse.operators.joins import is_broadcastable
 from rehouse.plans.intake import accept_uploads, convert_dumps, source_folder
 from rehouse.sources.dbf import DbfFiles
-from rehouse.sources.dbf_rows import read_dbf
+from rehouse.sources.dbf_rows import read_dbf, read_dbf_folder
 from rehouse.sources.folders import find_files, write_site_folders
 from rehouse.sources.hex_dumps import read_dump_folder
 from rehouse.storage.files import write_files
@@ -96,6 +96,15 @@ def test_a_folder_is_read_with_the_schema_of_its_headers(spark, tmp_path, caplog
         ],
     )
     assert "_west/stock.dbf" in caplog.text
+    tables = read_dbf_folder(spark, str(tmp_path))
+    assert {name: rows.count() for name, rows in tables.items()} == {"stock": 2, "other": 1}
+
+
+def test_all_broken_files_can_be_listed(spark, tmp_path):
+    names = [f"{number}/t.dbf" for number in range(150)]
+    root = write_tree(tmp_path / "in", dict.fromkeys(names, b""))
+    assert read_dbf(spark, root, "t", broken_files_to=str(tmp_path / "broken")).isEmpty()
+    assert_rows(spark.read.json(str(tmp_path / "broken")).select("path"), zip(names))
 
 
 def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):

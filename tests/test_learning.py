@@ -53,8 +53,8 @@ def test_lost_decimal_points_are_found_among_customers_of_any_size(spark):
     orders, damaged = [], set(draw.sample(range(6000), 60))
     for number in range(6000):
         customer = draw.choice([0, draw.randrange(300), draw.randrange(300)])
-        amount = sizes[customer] * 10 ** draw.gauss(0, 0.2) * (100 if number in damaged else 1)
-        orders.append((number, customer, Decimal(f"{amount:.2f}")))
+        amount = f"{sizes[customer] * 10 ** draw.gauss(0, 0.2):.2f}"
+        orders.append((number, customer, Decimal(amount.replace(".", "") if number in damaged else amount)))
     records = literal_frame(spark, orders, "id int, buyer int, amount decimal(14,2)")
     flagged = unusual_amounts(records, "buyer", "amount").collect()
     assert len({row.id for row in flagged} & damaged) >= 57 and len(flagged) <= 63

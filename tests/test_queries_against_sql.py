@@ -45,6 +45,11 @@ def test_job_matches_its_statement(spark, data_dir, name):
         assert_dense_ids(rows, *DENSE_IDS[name])
 
 
+def test_cities_of_earlier_batches_have_lower_ids(spark, sample_dir):
+    batches = [row.first_batch for row in jobs()["extend_city_dimension"](spark, sample_dir).sort("city_id").collect()]
+    assert batches == sorted(batches) and len(set(batches)) > 1
+
+
 def assert_one_id_per_member(rows: list[Row], id_column: str, named: list[str]) -> None:
     pairs = {(row[id_column], tuple(row[field] for field in named)) for row in rows}
     assert len(pairs) == len({id_ for id_, _ in pairs}) == len({member for _, member in pairs})

@@ -52,7 +52,9 @@ def test_a_second_run_skips_what_is_applied_and_retries_the_failure(spark, users
         "ALTER TABLE users ADD CHECK (height >= 0);",
         "ALTER TABLE users ADD COLUMN IF NOT EXISTS n INT DEFAULT 'many';",
         "ALTER TABLE users ADD COLUMN IF NOT EXISTS n VARCHAR(2) DEFAULT 'long';",
+        "ALTER TABLE users ADD COLUMN IF NOT EXISTS n INT DEFAULT 1 UNIQUE;",
         "CREATE TABLE IF NOT EXISTS t (shape POLYGON);",
+        "CREATE TABLE IF NOT EXISTS t (id INT); ALTER TABLE users ADD CHECK (age >= 0);",
     ],
 )
 def test_a_failing_statement_changes_nothing(users, statement):
@@ -80,6 +82,17 @@ def test_rolling_back_undoes_only_what_a_migration_did(users):
     assert_rows(users.read("users"), [(1, -1), (2, None)])
 
 
+def test_the_statements_of_one_file_are_applied_and_undone_together(users):
+    statements = """
+        ALTER TABLE users ADD COLUMN IF NOT EXISTS badge VARCHAR(9) UNIQUE;  -- one; per user
+        CREATE INDEX IF NOT EXISTS by_badge ON users(badge);
+        ALTER TABLE users ADD COLUMN IF NOT EXISTS seen TIMESTAMP DEFAULT CURRENT_TIMESTAMP;
+    """
+    assert apply(users, statements) == ["applied"]
+    assert users.read("users").where("badge IS NULL AND seen IS NOT NULL").count() == 2
+    assert roll_back(users) == "0" and users.read("users").columns == ["id", "age"]
+
+
 def test_a_dropped_column_cannot_be_rolled_back(users, caplog):
     apply(users, "ALTER TABLE users DROP COLUMN IF EXISTS age;")
     assert roll_back(users) is None and "cannot be undone" in caplog.text

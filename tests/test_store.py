@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from rehouse.functions.types import wider_type
 from rehouse.operators.frames import literal_frame
 from rehouse.plans import writes
+from rehouse.session import side_by_side
 from rehouse.standard import CITIES, PRODUCTS
-from rehouse.storage.scratch import materialize
+from rehouse.storage.paths import Folder
+from rehouse.storage.scratch import materialize, scratch_scope
 from rehouse.storage.store import ConcurrentChange, Store
 from tests.helpers import NO_COALESCING, assert_rows, settings
 
@@ -162,3 +164,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
             assert all(str(tmp_path) in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_a_scope_removes_just_its_own_scratch_tables(spark):
+    outer = materialize(spark.range(3))
+    with scratch_scope(spark):
+        inner = side_by_side(spark, materialize, [outer, outer])
+        assert [table.count() for table in inner] == [3, 3]
+    assert outer.count() == 3
+    assert not any(Folder(spark, file).exists() for table in inner for file in table.inputFiles())
