@@ -65,17 +65,21 @@ class Entity:
             return valid.selectExpr(*typed)
         return keep_first(valid.selectExpr(*typed, order), [self.key], [order])
 
-    def skipped(self, validated: DataFrame, order: str, accepted: DataFrame | None = None) -> DataFrame:
+    def skipped(self, validated: DataFrame, order: str) -> DataFrame:
         """The records that are left out, each once, with the ``reason`` and the number of rows (``n_skipped``).
 
         A valid record that lost to an earlier one is a duplicate_key; spare copies of the winner are a
         repeated_row. ``kept_<order>`` names the record that holds the key.
         """
         kept = f"kept_{order}"
-        if accepted is None:
-            accepted = validated.where("reason IS NULL").groupBy(self.key).agg(F.min(order).alias(order))
-        records = validated.groupBy(*validated.columns).agg(F.count("*").alias("_copies"))
-        records = lookup(records, accepted.selectExpr(self.key, f"{order} AS {kept}"), self.key, like=validated)
+        first_valid = F.min(F.when(F.isnull("reason"), F.col(order))).alias(kept)
+        contested = validated.groupBy(self.key).agg(first_valid, F.count("*").alias("_n")).where("_n > 1").drop("_n")
+        records = (
+            lookup(validated, contested, self.key)
+            .where(f"reason IS NOT NULL OR {kept} IS NOT NULL")
+            .groupBy(*validated.columns, kept)
+            .agg(F.count("*").alias("_copies"))
+        )
         return records.selectExpr(
             *validated.drop("reason").columns,
             f"coalesce(reason, IF({order} = {kept}, 'repeated_row', 'duplicate_key')) AS reason",

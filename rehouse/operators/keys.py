@@ -1,7 +1,6 @@
 """Choosing one row per key, and finding keys that stand in several rows.
 
-All of these are aggregates that combine on the map side, so a key with a third of all rows costs no more than
-any other.
+The aggregates all combine on the map side, so a key with a third of all rows costs no more than any other.
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehouse.functions.sql_text import quoted
+from rehouse.operators.joins import lookup
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -38,9 +38,12 @@ def duplicate_records(rows: DataFrame, key: str, record: str) -> DataFrame:
     """The repeated keys of a staging table, telling harmless reloads from conflicting versions.
 
     ``n_records`` counts the distinct ``record`` numbers of a key, from ``first_record`` to ``last_record``, and
-    ``n_variants`` the distinct contents of all other columns.
+    ``n_variants`` the distinct contents of all other columns. The repeated keys are found first, from the key
+    column alone, so that only their rows go through the distinct counts.
     """
-    variants = rows.groupBy(*(quoted(name) for name in rows.columns if name != record)).agg(
+    suspects = lookup(rows, repeated_keys(rows, [key]).select(key), key, "left_semi")
+    suspects = suspects.unionByName(rows.where(F.isnull(key)))
+    variants = suspects.groupBy(*(quoted(name) for name in rows.columns if name != record)).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(record).alias("n_records"),
         F.min(record).alias("first_record"),

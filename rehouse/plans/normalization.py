@@ -14,6 +14,7 @@ from rehouse.operators.foreign_keys import ForeignKey, with_verdicts
 from rehouse.operators.frames import empty_frame, stack
 from rehouse.plans.writes import rejects_of, replace_with_rejects
 from rehouse.session import side_by_side, together
+from rehouse.storage.scratch import materialize
 from rehouse.storage.store import Snapshot, Store, Transaction
 
 
@@ -111,6 +112,8 @@ def _fill(change: Transaction, entity: Entity, tables: Mapping[str, DataFrame],
     absent = {name: F.lit(None).cast(type_) for name, type_ in needed.items() if name not in rows.columns}
     rows = rows.withColumns(absent)
     validated = entity.validate(rows, {key.parent: change.read(key.parent) for key in entity.foreign_keys})
+    if entity.foreign_keys:
+        validated = materialize(validated)
 
     def store_skipped() -> None:
         invalid = validated.where("reason IS NOT NULL").selectExpr("*", "1L AS n_skipped")

@@ -20,7 +20,7 @@ from rehouse.operators.joins import lookup
 from rehouse.operators.merging import upserted
 from rehouse.operators.unique_insertion import insertion_outcomes
 from rehouse.session import together
-from rehouse.storage.scratch import materialize_counting
+from rehouse.storage.scratch import materialize, materialize_counting
 from rehouse.storage.store import Transaction
 
 
@@ -90,7 +90,7 @@ def insert_ignore(change: Transaction, entity: Entity, batch: DataFrame, order:
     if change.count(entity.name):
         taken = change.read(entity.name).selectExpr(entity.key, "'already_stored' AS _taken")
         validated = lookup(validated, taken, entity.key, like=batch)
-        validated = validated.withColumn("reason", F.coalesce("reason", "_taken")).drop("_taken")
+        validated = materialize(validated.withColumn("reason", F.coalesce("reason", "_taken")).drop("_taken"))
     together(
         change.spark,
         lambda: change.append(entity.name, entity.accepted(validated, order)),

@@ -86,15 +86,15 @@ def normalization_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     skipped = {}
     for entity in DESIGN:
         records = _validated(spark, data_dir, entity).select("rec_seq", entity.key, "reason")
+        records = materialize(records) if entity.foreign_keys else records
         skipped[entity.source] = entity.skipped(records, "rec_seq").withColumnRenamed(entity.key, "key_value")
     return stack(skipped).where("reason != 'repeated_row'").drop("n_skipped")
 
 
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals that account for every staged order row and amount, month by month."""
-    orders = _validated(spark, data_dir, ORDERS).selectExpr(
-        "*", "coalesce(date_format(order_dt, 'yyyy-MM'), 'none') AS order_month"
-    )
+    month = F.coalesce(F.date_format("order_dt", "yyyy-MM"), F.lit("none")).alias("order_month")
+    orders = materialize(_validated(spark, data_dir, ORDERS).select("order_id", "rec_seq", "amount", "reason", month))
     totals = ORDERS.control_totals(orders, "rec_seq", "order_month", "amount")
     return totals.selectExpr("order_month", "bucket", "n_rows", "CAST(total AS decimal(28,2)) AS total_amount")
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rehouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from rehouse.storage.scratch import scratch_scope
 from rehouse.storage.store import Store, Transaction
 
@@ -52,7 +53,8 @@ class Feed:
 
     def _start(self, **trigger: object) -> StreamingQuery:
         writer = self.stream.writeStream.outputMode(self.output_mode).trigger(**trigger).foreachBatch(self._commit)
-        with _state_on_disk(self.stream.sparkSession) if self.has_large_state else nullcontext():
+        spark, state = self.stream.sparkSession, STATE_ON_DISK if self.has_large_state else {}
+        with _by_default(spark, {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)), **state}):
             return writer.option("checkpointLocation", f"{self.store.root}/checkpoints/{self.name}").start()
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
@@ -67,11 +69,11 @@ class Feed:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts. Those that the user has made stay in force."""
-    unset = [name for name in STATE_ON_DISK if spark.conf.get(name, None) is None]
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_ON_DISK[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
