@@ -30,6 +30,11 @@ class Entity:
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def columns(self) -> dict[str, str]:
+        """The Spark type of each field."""
+        return {field.name: field.spark_type for field in self.fields}
+
     @property
     def link_columns(self) -> list[str]:
         """The stored columns that refer to another table."""

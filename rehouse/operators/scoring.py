@@ -88,11 +88,11 @@ def score_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
 
 def score_files(files: DbfFiles, head_rows: int = HEAD_ROWS) -> DataFrame:
     """Score each file that has live records on its first ``head_rows``."""
-    head = files.numbered_records("file_id", "table_name", "columns", first=head_rows).where("live_no > 0")
+    head = files.beginnings(head_rows).numbered_records("file_id", "table_name", "columns", first=head_rows)
     # Numbers are never redundant, so only their presence matters.
     value = "IF(field.type_letter = 'N', left(text, 0), value_text) AS value"
     per_column = (
-        field_values(head)
+        field_values(head.where("live_no > 0"))
         .selectExpr("file_id", "table_name", "field.field_no", "field.field_name", "field.type_letter", value)
         .groupBy("file_id", "table_name", "field_no", "field_name", "type_letter")
         .agg(

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from rehouse.plans.loading import upsert_records
 from rehouse.session import together
-from rehouse.sources.dbf import DbfFiles
+from rehouse.sources.dbf import DbfFiles, with_table_names
 from rehouse.sources.dbf_rows import typed_rows
-from rehouse.storage.scratch import materialize_measuring
+from rehouse.storage.scratch import materialize_measuring, scratch_scope
 from rehouse.storage.store import Store
 
 
@@ -39,41 +39,39 @@ class IncrementalLoad:
         """The table of files that could not be read. They are not tried again."""
         return f"{self.table}/broken_files"
 
-    def unfinished(self, listing: DataFrame) -> DataFrame:
-        """The rows of a listing whose file belongs to the table and has not been dealt with."""
+    def run_on_folder(self, root: str) -> int:
+        """Load the unfinished files below a folder, without opening any other. Returns how many were readable."""
+        return self._load(DbfFiles.from_folder(self.store.spark, root, self._unfinished))
+
+    def run_on_uploads(self, uploads: DataFrame) -> int:
+        """Load the unfinished files in a table of uploads. Returns how many were readable."""
+        pending, ids = materialize_measuring(
+            self._unfinished(with_table_names(uploads)).select("file_id"), low=F.min("file_id"), high=F.max("file_id")
+        )
+        # The range reaches the scan, which then skips the stored contents of older files.
+        recent = uploads.where(F.col("file_id").between(ids["low"], ids["high"]))
+        return self._load(DbfFiles.from_frame(recent.join(pending, "file_id", "left_semi")))
+
+    def contributions(self) -> DataFrame:
+        """The ledger, with the rows of the table that now come from each file (``n_current``)."""
+        current = self.store.read(self.table).groupBy("file_id").agg(F.count("*").alias("n_current"))
+        return self.store.read(self.ledger).join(current, "file_id", "left").fillna({"n_current": 0})
+
+    def _unfinished(self, listing: DataFrame) -> DataFrame:
         listing = listing.where(F.col("table_name") == self.table)
         for name in (self.ledger, self.broken):
             if name in self.store:
                 listing = listing.join(self.store.read(name).select("file_id"), "file_id", "left_anti")
         return listing
 
-    def run_on_folder(self, root: str) -> int:
-        """Load the unfinished files below a folder, without opening any other."""
-        return self.run(DbfFiles.from_folder(self.store.spark, root, self.unfinished))
-
-    def run(self, files: DbfFiles) -> int:
-        """Load the unfinished ones among ``files`` and return how many of them were readable."""
-        pending, ids = materialize_measuring(
-            self.unfinished(files.files).select("file_id"), lowest=F.min("file_id"), highest=F.max("file_id")
-        )
-        with self.store.transaction() as change:
-            change.create(self.table, {"file_id": "bigint", **self.columns})
-            change.create(self.ledger, {"file_id": "bigint", "run_no": "int", "n_processed": "bigint"})
+    def _load(self, files: DbfFiles) -> int:
+        with scratch_scope(self.store.spark), self.store.transaction() as change:
             run_no = change.notes[self.ledger] = change.notes.get(self.ledger, 0) + 1
-            if ids["lowest"] is None:
-                return 0
-            # The range reaches the scan, which then skips the stored contents of older files.
-            new = files.where(F.col("file_id").between(ids["lowest"], ids["highest"])).among(pending)
-            finished = new.record_counts().selectExpr("file_id", f"{run_no} AS run_no", "n_live AS n_processed")
+            finished = files.record_counts().selectExpr("file_id", f"{run_no} AS run_no", "n_live AS n_processed")
             _, n_files, _ = together(
                 self.store.spark,
-                lambda: upsert_records(change, self.table, typed_rows(new, self.columns), self.key, may_be_late=True),
+                lambda: upsert_records(change, self.table, typed_rows(files, self.columns), self.key, may_be_late=True),
                 lambda: change.append(self.ledger, finished),
-                lambda: change.append(self.broken, new.broken()),
+                lambda: change.append(self.broken, files.broken()),
             )
         return n_files
-
-    def contributions(self) -> DataFrame:
-        """The ledger, with the rows of the table that now come from each file (``n_current``)."""
-        current = self.store.read(self.table).groupBy("file_id").agg(F.count("*").alias("n_current"))
-        return self.store.read(self.ledger).join(current, "file_id", "left").fillna({"n_current": 0})

@@ -16,7 +16,8 @@ from rehouse.plans.run_log import Run, now
 from rehouse.plans.writes import rejects_of, upsert
 from rehouse.session import side_by_side, together
 from rehouse.sources.dbf import FILE_ORDER, DbfFiles
-from rehouse.sources.dbf_rows import header_schemas, typed_rows
+from rehouse.sources.dbf_rows import typed_rows
+from rehouse.sources.dbf_schemas import Schemas, header_schemas
 from rehouse.sources.run_reports import SCORE_ISSUE
 from rehouse.storage.scratch import materialize, materialize_measuring
 from rehouse.storage.store import Store, Transaction
@@ -34,7 +35,9 @@ class Loaded(NamedTuple):
     n_rejected: int
 
 
-def load_tables(files: DbfFiles, staging: Store, run: Run, keys: Mapping[str, str]) -> DataFrame:
+def load_tables(
+    files: DbfFiles, staging: Store, run: Run, keys: Mapping[str, str], declared: Schemas | None = None
+) -> DataFrame:
     """Load every table among the files: upsert those that have one of ``keys``, and append the others.
 
     Normalization scores and broken files are logged first. Each table is loaded in a transaction of its own, so
@@ -45,7 +48,7 @@ def load_tables(files: DbfFiles, staging: Store, run: Run, keys: Mapping[str, st
     tables, schemas, *_ = together(
         files.spark,
         per_table.collect,
-        lambda: header_schemas(files),
+        lambda: header_schemas(files, declared),
         lambda: run.record("broken_files", files.broken()),
         lambda: log_scores(files, run),
     )

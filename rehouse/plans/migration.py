@@ -47,8 +47,9 @@ class Migration:
 
     def load(self, source: str) -> DataFrame:
         """Score and load all DBF files below ``source``; returns the figures per table."""
+        declared = {entity.source: entity.columns for entity in self.design}
         with scratch_scope(self.spark):
-            return load_tables(DbfFiles.from_folder(self.spark, source), self.staging, self.run, self.keys)
+            return load_tables(DbfFiles.from_folder(self.spark, source), self.staging, self.run, self.keys, declared)
 
     def check(self) -> DataFrame:
         """Check staging for duplicate keys and against the rules; returns the run's issues."""

@@ -107,7 +107,7 @@ def parents_first(foreign_keys: Mapping[str, Sequence[ForeignKey]]) -> Iterator[
 
 
 def _fill(change: Transaction, entity: Entity, tables: Mapping[str, DataFrame], order: str | None) -> None:
-    needed = {field.name: field.spark_type for field in entity.fields} | ({order: "bigint"} if order else {})
+    needed = entity.columns | ({order: "bigint"} if order else {})
     rows = tables[entity.source] if entity.source in tables else empty_frame(change.spark, needed)
     absent = {name: F.lit(None).cast(type_) for name, type_ in needed.items() if name not in rows.columns}
     rows = rows.withColumns(absent)

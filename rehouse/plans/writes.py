@@ -85,7 +85,7 @@ def append_with_defaults(change: Transaction, name: str, rows: DataFrame, defaul
 
 def insert_ignore(change: Transaction, entity: Entity, batch: DataFrame, order: str) -> None:
     """Insert the first valid row of each key that is not stored yet. All others go to the rejects with a reason."""
-    change.create(entity.name, {field.name: field.spark_type for field in entity.fields} | {order: "bigint"})
+    change.create(entity.name, entity.columns | {order: "bigint"})
     validated = entity.validate(batch, {key.parent: change.read(key.parent) for key in entity.foreign_keys})
     if change.count(entity.name):
         taken = change.read(entity.name).selectExpr(entity.key, "'already_stored' AS _taken")

@@ -19,36 +19,41 @@ from rehouse.functions.sql_text import let, lower_case
 from rehouse.operators.frames import spread
 from rehouse.sources.folders import find_files, has_suffix
 from rehouse.storage.files import read_ranges
-from rehouse.storage.scratch import materialize_measuring
+from rehouse.storage.scratch import materialize, materialize_measuring
 
 # The order in which records were written: of two with the same key, the later one is the newer.
 FILE_ORDER = ("uploaded_at", "file_id", "rec_no")
 
+# The size of a block that is cut from a binary column, and of one that is read from a file.
 BLOCK_BYTES = 256 << 10
 RANGE_BYTES = 8 << 20
 
-_TABLE_NAME = f"IF({has_suffix('file_name', '.dbf')}, {lower_case('left(file_name, length(file_name) - 4)')}, NULL)"
+# Where a file's blocks lie. The last one also has whatever bytes follow the last whole record.
+_FIRST_REC_NOS = "sequence(1L, greatest(n_records, 1), per_block)"
+_BLOCK_OFFSET = "(header_length + (first_rec_no - 1) * record_length)"
+_BLOCK_LENGTH = f"IF(first_rec_no + per_block > n_records, n_bytes - {_BLOCK_OFFSET}, per_block * record_length)"
+_LEFTOVER = "substring(data, length(data) - length(data) % record_length + 1)"
+_RECORD = "substring(bytes, start, record_length)"
 
 
 @dataclass(frozen=True)
 class DbfFiles:
     """Files that are held in a binary column or lie in a folder tree.
 
-    ``files`` has a unique ``file_id``, ``table_name``, ``n_bytes`` and ``content``; further columns are passed on
-    to the records. If ``root`` is set, files larger than a block have only their header in ``content``, and
-    their records are read from ``path`` in byte ranges.
+    ``files`` is the :meth:`catalog` with each file's ``content``. For a file that ``is_large`` that is only its
+    header, and its records are read by byte range from its ``path`` below ``root``.
     """
 
     files: DataFrame
     block_bytes: int = BLOCK_BYTES
     root: str | None = None
-    is_balanced: bool = False
+    has_large_files: bool = False
 
     @classmethod
     def from_frame(cls, files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DbfFiles:
         """Files from rows with a unique ``file_id``, a ``file_name`` and the bytes in ``content``."""
-        described = files.selectExpr("*", f"{_TABLE_NAME} AS table_name", "CAST(length(content) AS bigint) AS n_bytes")
-        return cls(described, block_bytes)
+        described = with_table_names(files).selectExpr("*", "bigint(length(content)) AS n_bytes", "false AS is_large")
+        return cls(_with_headers(described), block_bytes)
 
     @classmethod
     def from_folder(
@@ -63,21 +68,19 @@ class DbfFiles:
         Small files and the headers of large ones are gathered into one scratch table, so that jobs which pass
         over them several times open each small file once and always see the same files.
         """
-        listing = choose(find_files(spark, root, ".dbf").selectExpr("*", f"{_TABLE_NAME} AS table_name"))
-        ordered = spread(listing, "file_id").sortWithinPartitions("table_name")
-        length = F.expr(f"IF(n_bytes <= {block_bytes}, n_bytes, least(n_bytes, {dbf_header.MAX_HEADER_BYTES}))")
-        gathered, seen = materialize_measuring(
-            read_ranges(ordered, root, F.lit(0), length, into="content"),
-            n_large=F.count_if(F.col("n_bytes") > block_bytes),
-        )
-        return cls(gathered, block_bytes, root if seen["n_large"] else None, is_balanced=True)
+        found = with_table_names(find_files(spark, root, ".dbf"))
+        listing = choose(found).withColumn("is_large", F.col("n_bytes") > block_bytes)
+        by_table = spread(listing, "file_id").sortWithinPartitions("table_name")
+        length = F.expr(f"IF(is_large, least(n_bytes, {dbf_header.MAX_HEADER_BYTES}), n_bytes)")
+        opened = _with_headers(read_ranges(by_table, root, F.lit(0), length, into="content"))
+        gathered, seen = materialize_measuring(opened, n_large=F.count_if("is_large"))
+        return cls(gathered, block_bytes, root, has_large_files=seen["n_large"] > 0)
 
     @property
     def spark(self) -> SparkSession:
         return self.files.sparkSession
 
     def of_table(self, *names: str) -> DbfFiles:
-        """The files of the given tables. A file's table is its name without ``.dbf``, in lower case."""
         return self.where(F.col("table_name").isin(*names))
 
     def where(self, condition: Column | str) -> DbfFiles:
@@ -87,9 +90,27 @@ class DbfFiles:
         """The files whose ``file_id`` stands in ``chosen``."""
         return replace(self, files=self.files.join(chosen.select("file_id"), "file_id", "left_semi"))
 
+    def beginnings(self, n_live: int) -> DbfFiles:
+        """The files with each large one ending after its first block, provided that has so many live records."""
+        if not self.has_large_files:
+            return self
+        first_blocks = self._read(self._to_cut().where("is_large").withColumn("first_rec_no", F.lit(1)))
+        is_enough = f"{_n_live('data')} >= {n_live}"
+        shortened = first_blocks.withColumns(
+            {
+                "n_bytes": F.expr(f"IF({is_enough}, header_length + length(data), n_bytes)"),
+                "n_records": F.expr(f"IF({is_enough}, least(per_block, n_records), n_records)"),
+            }
+        )
+        large = materialize(shortened.select(self.files.columns))
+        return replace(self, files=self.files.where("NOT is_large").union(large))
+
     def catalog(self) -> DataFrame:
-        """One row per file with its header, its ``status`` (readable, broken or ignored) and any ``problem``."""
-        return self._parsed().drop("content")
+        """One row per file: ``table_name``, ``n_bytes``, its header, ``columns`` and ``n_records``.
+
+        ``status`` is readable, broken (for the reason in ``problem``) or ignored (it is not a ``.dbf`` file).
+        """
+        return self.files.drop("content")
 
     def readable(self) -> DataFrame:
         return self.catalog().where("status = 'readable'")
@@ -135,9 +156,8 @@ class DbfFiles:
         """
         records = _each_record("data", f"struct(first_rec_no + place AS rec_no, {_RECORD} AS record)")
         live = f"filter({records}, found -> NOT {is_deleted('found.record')})"
-        blocks = self._blocks(numbered=True)
+        blocks = self._blocks(numbered=True, wanted="true" if first is None else f"live_before < {first}")
         if first is not None:
-            blocks = blocks.where(F.col("live_before") < first)
             live = f"slice({live}, 1, CAST({first} - live_before AS int))"
         return (
             blocks.selectExpr(*per_file, "n_live", "live_before", "first_rec_no", f"{live} AS _records")
@@ -147,45 +167,58 @@ class DbfFiles:
             .drop("live_before", "first_rec_no", "_place", "_found")
         )
 
-    def _parsed(self) -> DataFrame:
-        # The header comes out of a generator because Catalyst copies a plain expression into every filter on it.
-        return (
-            self.files.selectExpr("*", f"inline(array({dbf_header.header('content')}))")
-            .selectExpr("*", f"{dbf_header.problem('n_bytes')} AS problem")
-            .selectExpr(
-                "*",
-                "CASE WHEN table_name IS NULL THEN 'ignored' WHEN problem IS NULL THEN 'readable' ELSE 'broken' END"
-                " AS status",
-                "filter(fields, field -> field.is_column) AS columns",
-                "(n_bytes - header_length) div nullif(record_length, 0) AS n_records",
-            )
-        )
+    def _to_cut(self) -> DataFrame:
+        per_block = f"greatest({self.block_bytes} div record_length, 1) AS per_block"
+        return self.files.where("status = 'readable'").selectExpr("*", per_block)
 
-    def _blocks(self, numbered: bool, balance: bool = True) -> DataFrame:
-        """The readable files in blocks of ``data``, at least one per file; the last has the leftover bytes too.
+    def _blocks(self, numbered: bool, balance: bool = True, wanted: str = "true") -> DataFrame:
+        """The readable files in blocks of ``data``, at least one per file, as far as they are ``wanted``.
 
-        Numbered blocks know the live records in their file (``n_live``) and in its earlier blocks.
+        Numbered blocks know the live records in their file (``n_live``) and in its earlier blocks (``live_before``).
+        Blocks that are cut from a binary column are shuffled to ``balance`` them; those from a folder need not be.
         """
-        readable = self._parsed().where("table_name IS NOT NULL AND problem IS NULL")
-        readable = readable.selectExpr("*", f"greatest({self.block_bytes} div record_length, 1) AS per_block")
-        is_held = F.lit(self.root is None) | (F.col("n_bytes") <= self.block_bytes)
-        blocks = _cut_blocks(readable.where(is_held), numbered)
-        if balance and not self.is_balanced:
+        blocks = _cut(self._to_cut().where("NOT is_large"), numbered).where(wanted)
+        if balance and self.root is None:
             blocks = spread(blocks, "file_id", "first_rec_no")
-        if self.root is None:
+        if not self.has_large_files:
             return blocks
-        return blocks.unionByName(_read_blocks(readable.where(~is_held).drop("content"), self.root, numbered))
-
-
-_FIRST_REC_NOS = "sequence(1L, greatest(n_records, 1), per_block)"
-_BLOCK_OFFSET = "(header_length + (first_rec_no - 1) * record_length)"
-_BLOCK_LENGTH = f"IF(first_rec_no + per_block > n_records, n_bytes - {_BLOCK_OFFSET}, per_block * record_length)"
-_RECORD = "substring(bytes, start, record_length)"
-_LEFTOVER = "substring(data, length(data) - length(data) % record_length + 1)"
+        large = self._to_cut().where("is_large").drop("content")
+        ranges = large.selectExpr("*", f"explode({_FIRST_REC_NOS}) AS first_rec_no")
+        if numbered:
+            in_file = Window.partitionBy("file_id")
+            counted = self._read(ranges).selectExpr("* EXCEPT (data)", f"{_n_live('data')} AS _n")
+            live_before = F.sum("_n").over(in_file.orderBy("first_rec_no")) - F.col("_n")
+            ranges = counted.withColumns({"live_before": live_before, "n_live": F.sum("_n").over(in_file)}).drop("_n")
+        return blocks.unionByName(self._read(ranges.where(wanted)))
+
+    def _read(self, ranges: DataFrame) -> DataFrame:
+        ranges = spread(ranges, "file_id", "first_rec_no")
+        return read_ranges(ranges, self.root, F.expr(_BLOCK_OFFSET), F.expr(_BLOCK_LENGTH), into="data")
+
+
+def with_table_names(files: DataFrame) -> DataFrame:
+    """Add ``table_name``: the ``file_name`` without ``.dbf``, in lower case; null for other kinds of files."""
+    stem = lower_case("left(file_name, length(file_name) - 4)")
+    return files.selectExpr("*", f"IF({has_suffix('file_name', '.dbf')}, {stem}, NULL) AS table_name")
+
+
+def _with_headers(files: DataFrame) -> DataFrame:
+    status = "CASE WHEN table_name IS NULL THEN 'ignored' WHEN problem IS NULL THEN 'readable' ELSE 'broken' END"
+    # The header comes out of a generator because Catalyst copies a plain expression into every filter on it.
+    return (
+        files.selectExpr("*", f"inline(array({dbf_header.header('content')}))")
+        .selectExpr("*", f"{dbf_header.problem('n_bytes')} AS problem")
+        .selectExpr(
+            "*",
+            f"{status} AS status",
+            "filter(fields, field -> field.is_column) AS columns",
+            "(n_bytes - header_length) div nullif(record_length, 0) AS n_records",
+        )
+    )
 
 
 def _each_record(data: str, body: str) -> str:
-    """``body`` for each ``start``, the position of a whole record in the ``bytes`` of a block."""
+    """``body`` for each ``start``, the position of a whole record in the ``bytes`` of a block, and its ``place``."""
     starts = "IF(length(bytes) < record_length, array(), sequence(1, length(bytes) - record_length + 1, record_length))"
     return let("bytes", data, f"transform({starts}, (start, place) -> {body})")
 
@@ -194,7 +227,7 @@ def _n_live(data: str) -> str:
     return f"CAST(size(array_remove({_each_record(data, is_deleted('substring(bytes, start, 1)'))}, true)) AS bigint)"
 
 
-def _cut_blocks(files: DataFrame, numbered: bool) -> DataFrame:
+def _cut(files: DataFrame, numbered: bool) -> DataFrame:
     data = f"substring(whole, CAST({_BLOCK_OFFSET} + 1 AS int), CAST({_BLOCK_LENGTH} AS int))"
     block = f"struct(first_rec_no, {data} AS data)"
     blocks = let("whole", "content", f"transform({_FIRST_REC_NOS}, first_rec_no -> {block})")
@@ -206,21 +239,3 @@ def _cut_blocks(files: DataFrame, numbered: bool) -> DataFrame:
             aggregate(counts, 0L, (total, n) -> total + n) AS n_live))"""
         blocks = let("blocks", blocks, let("counts", f"transform(blocks, block -> {_n_live('block.data')})", counted))
     return files.selectExpr("* EXCEPT (content)", f"inline({blocks})")
-
-
-def _read_blocks(files: DataFrame, root: str, numbered: bool) -> DataFrame:
-    def with_data(ranges: DataFrame) -> DataFrame:
-        ranges = spread(ranges, "file_id", "first_rec_no")
-        return read_ranges(ranges, root, F.expr(_BLOCK_OFFSET), F.expr(_BLOCK_LENGTH), into="data")
-
-    ranges = files.selectExpr("*", f"explode({_FIRST_REC_NOS}) AS first_rec_no")
-    if numbered:
-        in_file = Window.partitionBy("file_id")
-        ranges = with_data(ranges).selectExpr("* EXCEPT (data)", f"{_n_live('data')} AS _n")
-        ranges = ranges.withColumns(
-            {
-                "live_before": F.sum("_n").over(in_file.orderBy("first_rec_no")) - F.col("_n"),
-                "n_live": F.sum("_n").over(in_file),
-            }
-        ).drop("_n")
-    return with_data(ranges)

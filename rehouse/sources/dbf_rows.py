@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import functools
 import logging
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +10,8 @@ from pyspark.sql import functions as F
 
 from rehouse.functions import dbf_values as values
 from rehouse.functions.sql_text import let, literal, quoted, upper_case
-from rehouse.functions.target_sql import MAX_BIGINT_DIGITS
-from rehouse.functions.types import decimal_or_text, wider_type
 from rehouse.sources.dbf import DbfFiles
+from rehouse.sources.dbf_schemas import OTHER_TYPE, header_schemas
 
 log = logging.getLogger(__name__)
 
@@ -63,33 +60,6 @@ def read_dbf_folder(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def header_schemas(files: DbfFiles) -> dict[str, dict[str, str]]:
-    """For each table, the lower-case columns and types that can hold the values of all its readable files."""
-    definitions = (
-        files.fields()
-        .where("is_column")
-        .groupBy("table_name", "field_name", "type_letter")
-        .agg(F.min("field_no").alias("place"), F.max("field_length").alias("size"), F.max("decimals").alias("decimals"))
-    )
-    found: dict[str, dict[str, list[str]]] = defaultdict(lambda: defaultdict(list))
-    for field in sorted(definitions.collect(), key=lambda field: (field.place, field.field_name)):
-        type_ = field_type(field.type_letter, field.size, field.decimals)
-        found[field.table_name][field.field_name.lower()].append(type_)
-    return {
-        table: {name: functools.reduce(wider_type, types) for name, types in columns.items()}
-        for table, columns in found.items()
-    }
-
-
-def field_type(type_letter: str, field_length: int, decimals: int) -> str:
-    """The Spark type for a field. A number may fill its whole field with digits, decimal point or not."""
-    if type_letter != "N":
-        return {"D": "date", "L": "boolean"}.get(type_letter, "string")
-    if decimals == 0 and field_length <= MAX_BIGINT_DIGITS:
-        return "bigint"
-    return decimal_or_text(field_length, decimals)
-
-
 def typed_rows(
     files: DbfFiles,
     columns: Mapping[str, str],
@@ -107,7 +77,7 @@ def typed_rows(
     already taken in the result gets the prefix ``legacy_``.
 
     :param with_deleted: also return deleted records, and the column ``is_deleted``.
-    :param lossless: match field names in any case, and let a text column take the value of a field of any type.
+    :param lossless: read a schema from :func:`header_schemas`: names match in any case, and text takes any type.
     :param strict: give null for a malformed number instead of salvaging its digits.
     :param code_pages: read text in the file's code page instead of keeping only its ASCII characters.
     """
@@ -122,6 +92,8 @@ def typed_rows(
             value = f"IF({letter} IN ('N', 'D', 'L'), _as_text[{place}], {value})"
         if strict:
             value = f"IF({values.is_well_formed(entry, letter, decimals)}, {value}, NULL)"
+        if lossless and name.endswith(OTHER_TYPE):
+            value = f"_as_text[{list(columns).index(name.removesuffix(OTHER_TYPE))}]"
         typed.append(f"{value} AS {quoted(f'legacy_{name}' if name in identity else name)}")
     entries = _entries(files, columns, keep, lossless)
     return (entries if with_deleted else entries.where("NOT is_deleted")).selectExpr(*identity, *typed)
@@ -165,7 +137,11 @@ def each_field(body: str = _VALUE_TEXT, fields: str = "columns") -> str:
 
 
 def _entries(files: DbfFiles, columns: Mapping[str, str], keep: Sequence[str], lossless: bool = False) -> DataFrame:
-    """The records with an ``_entry<place>`` for each column, and arrays of what decoding those needs."""
+    """The records with the undecoded ``_entry<place>`` of each column, and its ``_letters`` and ``_decimals``.
+
+    Fields are looked up once per block. A lossless read also gets ``_as_text``, the values of the fields whose type
+    is not their column's; it is null, and costs nothing, for files that have no such field.
+    """
     wanted = ", ".join(
         f"struct({literal(name.upper())} AS name, '{values.type_letter_for(type_)}' AS letter)"
         for name, type_ in (columns or {"": "string"}).items()
@@ -178,7 +154,7 @@ def _entries(files: DbfFiles, columns: Mapping[str, str], keep: Sequence[str], l
         return f"transform(array({wanted}), want -> try_element_at({matching}, -1))"
 
     found = fields_that(f"{is_own_type} OR want.letter = 'C'" if lossless else is_own_type)
-    retyped = fields_that(f"NOT {is_own_type} AND want.letter = 'C'")
+    retyped = fields_that(f"NOT {is_own_type}")
     records = files.records(
         *keep,
         "code_page_mark",

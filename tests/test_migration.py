@@ -87,6 +87,15 @@ def test_a_failing_table_does_not_stop_the_others(spark, source, tmp_path, monke
     assert migration.run.entries("errors").where("error = 'OSError: made-up disk failure'").count() == 1
 
 
+def test_a_file_with_other_types_loses_nothing_and_disturbs_no_check(spark, source, tmp_path):
+    retyped = dbf("ORDER_ID:N:4 CUST_ID:C:4 AMOUNT:C:9", [[13, "A-1", "a lot"]])
+    write_tree(tmp_path / "source", {"z/orders.dbf": retyped})
+    migration = migrate(spark, source, str(tmp_path / "warehouse"))
+    odd = migration.staging.read("orders").where("order_id = 13")
+    assert_rows(odd.select("cust_id", "amount", "amount_of_other_type"), [(None, None, "a lot")])
+    assert {("violations", "orders", 3), ("normalized", "orders_norm", 2)} <= set(migration.totals().collect())
+
+
 def test_a_stored_column_is_widened_only_when_a_value_needs_it(spark, store):
     store.save("t", literal_frame(spark, [(1,)], "id bigint"))
     for value, type_ in ((2, "bigint"), (10**19, "decimal(20,0)")):
@@ -108,14 +117,14 @@ def test_a_stopped_incremental_load_resumes(spark, store, monkeypatch):
 
     early = file(2, 10, [1, "first"], [2, "first"])
     later = [file(1, 5, [1, "late"], [3, "late"]), file(3, 20, [2, "new"], ["", "none"]), upload(4, "t.dbf", b"")]
-    everything = DbfFiles.from_frame(uploads(spark, early, *later))
-    assert fresh().run(DbfFiles.from_frame(uploads(spark, early))) == 1
+    everything = uploads(spark, early, *later)
+    assert fresh().run_on_uploads(uploads(spark, early)) == 1
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Store, "commit", stop)
-        fresh().run(everything)
+        fresh().run_on_uploads(everything)
     assert_rows(fresh().contributions(), [(2, 1, 2, 2)])
 
-    assert [fresh().run(everything), fresh().run(everything)] == [2, 0]
+    assert [fresh().run_on_uploads(everything), fresh().run_on_uploads(everything)] == [2, 0]
     assert_rows(fresh().store.read("t").select("id", "v"), [(1, "first"), (2, "new"), (3, "late")])
     assert_rows(fresh().contributions(), [(2, 1, 2, 1), (1, 2, 2, 1), (3, 2, 2, 1)])
 
