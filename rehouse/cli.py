@@ -22,6 +22,7 @@ from rehouse.plans.reporting import write_audit_texts
 from rehouse.plans.sql_export import export_script
 from rehouse.queries import jobs
 from rehouse.session import build_session
+from rehouse.sources.database import SETTING_PREFIX, Database
 from rehouse.sources.dbf import DbfFiles
 from rehouse.sources.hex_dumps import read_dump_folder
 from rehouse.sources.run_reports import parse_reports, read_report_folder
@@ -35,7 +36,7 @@ Command = Callable[[SparkSession, Namespace], DataFrame | int | None]
 
 def main(arguments: Sequence[str] | None = None) -> int:
     given = _parser().parse_args(arguments)
-    result = given.command(build_session(given.master), given)
+    result = given.command(build_session(given.master, dict(given.conf)), given)
     if not isinstance(result, DataFrame):
         return result or 0
     if given.output:
@@ -107,6 +108,13 @@ def _read(spark: SparkSession, given: Namespace) -> DataFrame:
     return Store(spark, given.store).read(given.table)
 
 
+def _publish(spark: SparkSession, given: Namespace) -> None:
+    """Upsert a stored table, by its key, into the database that the setting spark.rehouse.jdbc.url names."""
+    if spark.conf.get(SETTING_PREFIX + "url", None) is None:
+        raise SystemExit(f"Set {SETTING_PREFIX}url")
+    Database.from_settings(spark).upsert(Store(spark, given.store).read(given.table), given.table, given.key)
+
+
 def _schema_migrate(spark: SparkSession, given: Namespace) -> int:
     """Apply the pending .sql migrations of a folder to a store."""
     available = schema_migrations.migrations_in_folder(spark, given.migrations)
@@ -138,7 +146,7 @@ def _run(spark: SparkSession, given: Namespace) -> DataFrame:
 
 
 def _keys(given: Namespace) -> dict[str, str]:
-    return standard.KEYS | dict(given.key)
+    return standard.KEYS | {table.lower(): key.lower() for table, key in given.key}
 
 
 def _rules(given: Namespace) -> Sequence[Rule]:
@@ -154,16 +162,17 @@ def _rules(given: Namespace) -> Sequence[Rule]:
     return rules_from_mapping(yaml.safe_load(text))
 
 
-def _table_key(text: str) -> tuple[str, str]:
-    table, _, key = text.lower().partition("=")
-    if not table or not key:
-        raise argparse.ArgumentTypeError("expected TABLE=COLUMN")
-    return table, key
+def _pair(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not name or not value:
+        raise argparse.ArgumentTypeError("expected two parts joined by =")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rehouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
+    pairs = {"type": _pair, "action": "append", "default": []}
 
     def add(name: str, command: Command, *paths: str) -> argparse.ArgumentParser:
         own = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -171,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
         for path in paths:
             own.add_argument(path)
         own.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+        own.add_argument("--conf", metavar="NAME=VALUE", help="a Spark setting", **pairs)
         own.add_argument("--rows", type=int, default=50, help="how many rows of the result to show")
         own.add_argument("--output", help="write the whole result to this new Parquet folder instead")
         return own
@@ -179,9 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, "source", "warehouse")
     check = add("check", _check, "warehouse")
     for own in (whole, load, check):
-        own.add_argument(
-            "--key", type=_table_key, action="append", default=[], metavar="TABLE=COLUMN", help="another table's key"
-        )
+        own.add_argument("--key", metavar="TABLE=COLUMN", help="another table's key", **pairs)
     for own in (whole, check):
         own.add_argument("--rules", type=Path, help="a YAML or JSON file of rules to use instead of the standard ones")
     add("normalize", _normalize, "warehouse")
@@ -192,6 +200,7 @@ def _parser() -> argparse.ArgumentParser:
     add("dashboard", _dashboard, "reports")
     add("tables", _tables, "store")
     add("read", _read, "store", "table")
+    add("publish", _publish, "store", "table", "key")
     add("schema-migrate", _schema_migrate, "store", "migrations")
     add("schema-rollback", _schema_rollback, "store")
     add("schema-status", _schema_status, "store", "migrations")

@@ -58,6 +58,12 @@ def columns_of_type(frame: DataFrame, *types: str) -> list[str]:
     return [name for name, type_ in frame.dtypes if type_.partition("(")[0] in types]
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether the planner puts the size of a frame within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def spread(frame: DataFrame, *columns: str) -> DataFrame:
     """Share rows out over all shuffle tasks before work that is much larger than the rows themselves.
 

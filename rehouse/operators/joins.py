@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehouse.functions.sql_text import quoted
+from rehouse.functions.types import digits
+from rehouse.operators.frames import is_small
 from rehouse.session import shuffle_partitions
 
 HOT_SAMPLE_FRACTION = 0.01
@@ -32,9 +34,9 @@ def lookup(
     ``like`` is a cheaper frame with the same keys as ``rows``, to take the sample from.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_broadcastable(table):
+    if is_small(table):
         return rows.join(table, keys, how)
-    fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
+    fingerprint = _fingerprint(rows, table, keys)
     n_salts = _salts_per_key(rows if like is None else like, fingerprint)
     # A retried task must send each row where it went before, so the salt cannot be random. The task's own number
     # parts even identical rows, and one further column parts the rows within a task.
@@ -51,10 +53,15 @@ def flag_matches(rows: DataFrame, on: str, values: DataFrame, flag: str, like: D
     return lookup(rows, known, on, like=like).withColumn(flag, F.col(flag).isNotNull())
 
 
-def is_broadcastable(frame: DataFrame) -> bool:
-    """Whether the planner puts the size of a frame within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def _fingerprint(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> str:
+    """SQL: a hash of the key that is the same on both sides wherever they match, even if their number types differ."""
+    values = []
+    for name in keys:
+        own, other = (side.select(quoted(name)).dtypes[0][1] for side in (rows, table))
+        if own != other and not (digits(own) and digits(other)):
+            raise TypeError(f"Cannot look up the {own} column {name} in one of type {other}")
+        values.append(f"try_cast({quoted(name)} AS {own})" if digits(own) else quoted(name))
+    return f"xxhash64({', '.join(values)})"
 
 
 def _salts_per_key(rows: DataFrame, fingerprint: str) -> str:

@@ -64,10 +64,8 @@ def latest_loads(reports: DataFrame) -> DataFrame:
     return (
         _with_is_latest(per_table)
         .where("table_name IS NOT NULL")
-        .selectExpr(
-            "site_id", "table_name", "last.saved.report_id", "last.n_rows", "last.status", "n_reports",
-            "NOT is_latest AS is_stale",
-        )
+        .withColumn("is_stale", ~F.col("is_latest"))
+        .select("site_id", "table_name", "last.saved.report_id", "last.n_rows", "last.status", "n_reports", "is_stale")
     )
 
 

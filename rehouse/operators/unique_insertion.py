@@ -11,6 +11,7 @@ goes into the next pass. If that proves slow, rows are regrouped so that each ch
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -41,7 +42,7 @@ def insertion_outcomes(
 
     for name in unique:
         marked = lookup(marked, inserted.selectExpr(name, f"_turn AS _holder_{name}"), name, like=rows)
-    holder = F.least(order, order, *(f"_holder_{name}" for name in unique))
+    holder = F.array_min(F.array(order, *(f"_holder_{name}" for name in unique)))
     blocked_by = F.when(~F.col("_is_invalid") & (holder < F.col(order)), holder)
     outcome = F.when(F.col("_is_invalid"), "invalid").when(blocked_by.isNull(), "inserted").otherwise("conflict")
     return marked.select(*rows.columns, outcome.alias("outcome"), blocked_by.alias("blocked_by"))
@@ -52,7 +53,7 @@ def _inserted(offered: DataFrame, unique: Sequence[str], rows_per_block: int) ->
     inserted = [flagged.where("NOT _waits").drop("_waits")]
     undecided, n_undecided = _still_open(flagged.where("_waits").drop("_waits"), inserted[-1], unique)
     while n_undecided:
-        blocks = _in_blocks(undecided, unique, n_blocks=-(-n_undecided // rows_per_block))
+        blocks = _in_blocks(undecided, unique, n_blocks=math.ceil(n_undecided / rows_per_block))
         schema = blocks.withColumn("_is_inserted", F.lit(None).cast("boolean")).schema
         walked, counts = materialize_measuring(
             blocks.groupBy("_block").applyInArrow(lambda block: _walk(block, unique), schema),

@@ -12,7 +12,6 @@ from rehouse.operators.joins import lookup
 from rehouse.sources.folders import file_path, has_suffix, shelved, write_site_folders
 from rehouse.sources.hex_dumps import decode_dumps
 from rehouse.storage.files import write_files
-from rehouse.storage.scratch import materialize_measuring
 from rehouse.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -52,15 +51,15 @@ def source_folder(landing: Store) -> str:
 
 def convert_dumps(dumps: DataFrame, target: str) -> DataFrame:
     """Write one binary file per valid hex dump, and return each dump's ``status`` with the file's size and digest."""
-    decoded, seen = materialize_measuring(decode_dumps(dumps), n_invalid=F.count_if(F.col("content").isNull()))
-    if seen["n_invalid"]:
-        log.warning("%d dumps are not valid hex text and were not converted", seen["n_invalid"])
-    path = shelved("file_id", file_path("file_id", "file_name", "uploaded_at"))
-    write_files(decoded.where("content IS NOT NULL"), target, path, F.col("content"))
-    return decoded.selectExpr(
+    described = (
         "file_id",
         "file_name",
         "IF(content IS NULL, 'invalid', 'converted') AS status",
         "CAST(length(content) AS bigint) AS n_bytes",
         "sha2(content, 256) AS sha256",
     )
+    path = shelved("file_id", file_path("file_id", "file_name", "uploaded_at"))
+    outcomes = write_files(decode_dumps(dumps), target, path, F.col("content"), keep=described).drop("path")
+    if n_invalid := outcomes.where("status = 'invalid'").count():
+        log.warning("%d dumps are not valid hex text and were not converted", n_invalid)
+    return outcomes

@@ -55,12 +55,12 @@ def write_audit_texts(reports: DataFrame, target: str) -> DataFrame:
     if n_unreadable := reports.count() - n_readable:
         log.warning("%d run reports are unreadable and get no audit text", n_unreadable)
     path = shelved("report_id", F.expr("concat('audit-', report_id, '.txt')"))
-    write_files(spread(texts, "report_id"), target, path, F.expr(_AUDIT_TEXT))
+    write_files(texts, target, path, F.expr(_AUDIT_TEXT))
     return texts
 
 
-def write_site_reports(tables: Mapping[str, DataFrame], keys: Mapping[str, str], target: str) -> int:
-    """Write one JSON run report per site, with its rows and duplicate keys in each table. Returns how many."""
+def write_site_reports(tables: Mapping[str, DataFrame], keys: Mapping[str, str], target: str) -> DataFrame:
+    """Write one JSON run report per site, with its rows and duplicate keys in each table. Returns the paths."""
     start_time = now()
     figures = stack(
         {

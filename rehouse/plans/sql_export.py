@@ -14,6 +14,7 @@ from rehouse.storage.paths import Folder
 from rehouse.storage.scratch import materialize
 
 ROWS_PER_INSERT = 200
+LONG_RECORD_BYTES = 4000
 _SCRIPT_ORDER = ("table_name", "uploaded_at", "file_id", "batch_no")
 
 
@@ -26,7 +27,7 @@ def export_script(files: DbfFiles, target: str, database: str, rows_per_insert:
     folder.publish_text("1_database.sql", "CREATE DATABASE IF NOT EXISTS {0};\nUSE {0};\n".format(quoted(database)))
 
     def write_rows() -> DataFrame:
-        inserts = materialize(insert_statements(files, rows_per_insert))
+        inserts = materialize(insert_statements(files, rows_per_insert), rows_per_insert * LONG_RECORD_BYTES)
         inserts.orderBy(*_SCRIPT_ORDER).select("statement").write.text(f"{folder.uri}/3_rows")
         return inserts
 

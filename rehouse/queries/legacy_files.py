@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehouse.operators import inspection
-from rehouse.operators.frames import spread
 from rehouse.operators.joins import flag_matches
 from rehouse.plans.intake import accept_uploads, convert_dumps
 from rehouse.plans.sql_export import export_script, table_definitions
@@ -17,7 +16,7 @@ from rehouse.sources.hex_dumps import dumped_files, read_dump_folder
 from rehouse.sources.tables import read_table, uploaded_files
 from rehouse.standard import DATA_COLUMNS
 from rehouse.storage.files import write_files
-from rehouse.storage.scratch import new_folder
+from rehouse.storage.scratch import materialize, new_folder
 
 # Legacy fields can hold larger amounts than staging does.
 ORDER_COLUMNS = DATA_COLUMNS["orders"] | {"amount": "decimal(18,2)"}
@@ -73,7 +72,7 @@ def dbf_read_code_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def dbf_deleted_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that files mark as deleted, and whether a live record anywhere has the same id."""
     files = uploaded_files(spark, data_dir).of_table("orders")
-    deleted = typed_rows(files, ORDER_COLUMNS, ["file_id"], with_deleted=True).where("is_deleted")
+    deleted = materialize(typed_rows(files, ORDER_COLUMNS, ["file_id"], with_deleted=True).where("is_deleted"))
     live_ids = typed_rows(files, {"order_id": "bigint"}, []).select("order_id")
     flagged = flag_matches(deleted, "order_id", live_ids, "live_elsewhere")
     return flagged.select("file_id", "rec_no", *ORDER_COLUMNS, "live_elsewhere")
@@ -89,7 +88,7 @@ def hex_read_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_hex_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert a folder of hex dumps into binary DBF files; gives each dump's outcome, size and digest."""
     source = new_folder(spark, "hex-dumps")
-    dumps = spread(read_table(spark, data_dir, "hex_dumps"), "dump_id")
+    dumps = read_table(spark, data_dir, "hex_dumps")
     write_files(dumps, source, shelved("dump_id", file_path("dump_id", "file_name")), F.col("hex_text"))
     converted = convert_dumps(read_dump_folder(spark, source), new_folder(spark, "converted"))
     return converted.withColumnsRenamed({"file_id": "dump_id", "file_name": "dbf_name"})

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rehouse.functions import dbf_header
 from rehouse.functions.dbf_values import is_deleted
 from rehouse.functions.sql_text import let, lower_case
-from rehouse.operators.frames import spread
+from rehouse.operators.frames import is_small, spread
 from rehouse.sources.folders import find_files, has_suffix
 from rehouse.storage.files import read_ranges
 from rehouse.storage.scratch import materialize, materialize_measuring
@@ -24,11 +24,12 @@ from rehouse.storage.scratch import materialize, materialize_measuring
 # The order in which records were written: of two with the same key, the later one is the newer.
 FILE_ORDER = ("uploaded_at", "file_id", "rec_no")
 
-# The size of a block that is cut from a binary column, and of one that is read from a file.
 BLOCK_BYTES = 256 << 10
-RANGE_BYTES = 8 << 20
+# So many blocks are read from a file in one request, or decoded by the task that finds them in a binary column.
+BLOCKS_AT_ONCE = 16
 
 # Where a file's blocks lie. The last one also has whatever bytes follow the last whole record.
+_BLOCK = ("file_id", "first_rec_no")
 _FIRST_REC_NOS = "sequence(1L, greatest(n_records, 1), per_block)"
 _BLOCK_OFFSET = "(header_length + (first_rec_no - 1) * record_length)"
 _BLOCK_LENGTH = f"IF(first_rec_no + per_block > n_records, n_bytes - {_BLOCK_OFFSET}, per_block * record_length)"
@@ -40,8 +41,8 @@ _RECORD = "substring(bytes, start, record_length)"
 class DbfFiles:
     """Files that are held in a binary column or lie in a folder tree.
 
-    ``files`` is the :meth:`catalog` with each file's ``content``. For a file that ``is_large`` that is only its
-    header, and its records are read by byte range from its ``path`` below ``root``.
+    ``files`` is the :meth:`catalog` with each file's ``content``. A file that ``is_large`` has none; its
+    records are read by byte range from its ``path`` below ``root``.
     """
 
     files: DataFrame
@@ -61,11 +62,11 @@ class DbfFiles:
         spark: SparkSession,
         root: str,
         choose: Callable[[DataFrame], DataFrame] = lambda listing: listing,
-        block_bytes: int = RANGE_BYTES,
+        block_bytes: int = BLOCK_BYTES,
     ) -> DbfFiles:
         """The ``.dbf`` files below a folder. ``choose`` narrows the listing before any file is opened.
 
-        Small files and the headers of large ones are gathered into one scratch table, so that jobs which pass
+        All headers, and the files of up to one block, are gathered into a scratch table, so that jobs which pass
         over them several times open each small file once and always see the same files.
         """
         found = with_table_names(find_files(spark, root, ".dbf"))
@@ -73,7 +74,8 @@ class DbfFiles:
         by_table = spread(listing, "file_id").sortWithinPartitions("table_name")
         length = F.expr(f"IF(is_large, least(n_bytes, {dbf_header.MAX_HEADER_BYTES}), n_bytes)")
         opened = _with_headers(read_ranges(by_table, root, F.lit(0), length, into="content"))
-        gathered, seen = materialize_measuring(opened, n_large=F.count_if("is_large"))
+        held = opened.withColumn("content", F.when(~F.col("is_large"), F.col("content")))
+        gathered, seen = materialize_measuring(held, block_bytes, n_large=F.count_if("is_large"))
         return cls(gathered, block_bytes, root, has_large_files=seen["n_large"] > 0)
 
     @property
@@ -168,18 +170,27 @@ class DbfFiles:
         )
 
     def _to_cut(self) -> DataFrame:
-        per_block = f"greatest({self.block_bytes} div record_length, 1) AS per_block"
+        n_bytes = f"{self.block_bytes} * IF(is_large, {BLOCKS_AT_ONCE}, 1)"
+        per_block = f"greatest({n_bytes} div record_length, 1) AS per_block"
         return self.files.where("status = 'readable'").selectExpr("*", per_block)
 
     def _blocks(self, numbered: bool, balance: bool = True, wanted: str = "true") -> DataFrame:
         """The readable files in blocks of ``data``, at least one per file, as far as they are ``wanted``.
 
         Numbered blocks know the live records in their file (``n_live``) and in its earlier blocks (``live_before``).
-        Blocks that are cut from a binary column are shuffled to ``balance`` them; those from a folder need not be.
         """
-        blocks = _cut(self._to_cut().where("NOT is_large"), numbered).where(wanted)
-        if balance and self.root is None:
-            blocks = spread(blocks, "file_id", "first_rec_no")
+
+        def cut(condition: str) -> DataFrame:
+            return _cut(self._to_cut().where(condition), numbered).where(wanted)
+
+        if self.root is not None or not balance:
+            blocks = cut("NOT is_large")
+        elif is_small(self.files):
+            blocks = spread(cut("true"), *_BLOCK)
+        else:
+            # Scanning the table twice costs less than shuffling all its bytes for the sake of its longest files.
+            is_long = f"n_records > {BLOCKS_AT_ONCE} * per_block"
+            blocks = cut(f"NOT {is_long}").union(spread(cut(is_long), *_BLOCK))
         if not self.has_large_files:
             return blocks
         large = self._to_cut().where("is_large").drop("content")
@@ -192,7 +203,7 @@ class DbfFiles:
         return blocks.unionByName(self._read(ranges.where(wanted)))
 
     def _read(self, ranges: DataFrame) -> DataFrame:
-        ranges = spread(ranges, "file_id", "first_rec_no")
+        ranges = spread(ranges, *_BLOCK)
         return read_ranges(ranges, self.root, F.expr(_BLOCK_OFFSET), F.expr(_BLOCK_LENGTH), into="data")
 
 

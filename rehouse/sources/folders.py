@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rehouse.operators.frames import spread
 from rehouse.storage.files import list_files, read_ranges, write_files
 
-FILES_PER_SHELF = 1000
+SHELVES = 1024
 
 # Characters that are percent-encoded in file names: those of the encoding itself, and those that paths reserve.
 _ESCAPED = "%+/\\:\0"
@@ -33,14 +33,14 @@ def file_path(file_id: str, file_name: str, uploaded_at: str = "NULL") -> Column
 
 
 def shelved(file_id: str, path: Column) -> Column:
-    """Put a path on a shelf by its id, so that no folder grows with the number of files."""
-    return F.concat(F.expr(f"concat('shelf=', {file_id} div {FILES_PER_SHELF}, '/')"), path)
+    """Put a path into one of ``SHELVES`` folders by its id, so that many tasks can list the files."""
+    return F.concat(F.expr(f"concat('shelf=', pmod(hash({file_id}), {SHELVES}), '/')"), path)
 
 
-def write_site_folders(uploads: DataFrame, root: str) -> int:
-    """Lay uploaded files out under one folder per site, bytes unchanged, and return how many."""
+def write_site_folders(uploads: DataFrame, root: str) -> DataFrame:
+    """Lay uploaded files out under one folder per site, bytes unchanged, and return their paths."""
     path = F.concat(F.expr("concat('site=', site_id, '/')"), file_path("file_id", "file_name", "uploaded_at"))
-    return write_files(spread(uploads, "file_id"), root, path, F.col("content"))
+    return write_files(uploads, root, path, F.col("content"))
 
 
 def find_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import functools
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -18,8 +18,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehouse.operators.frames import literal_frame, of_unknown_size, spread
+from rehouse.operators.frames import is_small, literal_frame, of_unknown_size, spread
 from rehouse.storage.paths import Folder
+from rehouse.storage.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -57,16 +58,18 @@ def read_ranges(rows: DataFrame, root: str, offset: Column, length: Column, into
     return of_unknown_size(wanted.mapInArrow(read, schema))
 
 
-def write_files(rows: DataFrame, root: str, path: Column, content: Column) -> int:
-    """Write one file per row at its relative ``path`` and return how many. Text is written as UTF-8.
+def write_files(rows: DataFrame, root: str, path: Column, content: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """Write one file per row at its relative ``path``, and return the paths with the SQL expressions ``keep``.
 
-    A file takes its name only once it is complete, so a retried or lost task leaves no half-written one.
+    Text is written as UTF-8, and null content gives no file. A file takes its name only once it is complete, so a
+    retried or lost task leaves no half-written one.
     """
     folder = Folder(rows.sparkSession, root)
     folder.create()
-    files = rows.select(path.alias("path"), content.cast("binary").alias("content"))
-    written = files.mapInArrow(functools.partial(_write, folder.uri), "n_files bigint")
-    return written.agg(F.sum("n_files")).first()[0] or 0
+    files = rows.select(path.alias("path"), content.cast("binary").alias("_content"), *map(F.expr, keep))
+    if is_small(files):
+        files = spread(files, "path")
+    return materialize(files.mapInArrow(functools.partial(_write, folder.uri), files.drop("_content").schema))
 
 
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
@@ -120,7 +123,8 @@ def _read(uri: str, into: str, batches: Batches) -> Batches:
 def _write(uri: str, batches: Batches) -> Batches:
     filesystem, base = _connect(uri)
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+        filled = batch.filter(batch["_content"].is_valid())
+        for path, content in zip(filled["path"].to_pylist(), filled["_content"]):
             if ".." in path.split("/"):
                 raise ValueError(f"{path} lies outside the target folder")
             folder = posixpath.dirname(f"{base}/{path}")
@@ -129,4 +133,4 @@ def _write(uri: str, batches: Batches) -> Batches:
             with filesystem.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())
             filesystem.move(draft, f"{base}/{path}")
-        yield pa.record_batch({"n_files": [batch.num_rows]})
+        yield batch.drop_columns(["_content"])

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from rehouse.session import is_local
 from rehouse.storage.paths import Folder
 
+ROW_GROUP_BYTES = 64 << 20
+
 _scratch_roots: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -40,19 +42,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rehouse/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a scratch table and return that table."""
+def materialize(frame: DataFrame, max_row_bytes: int | None = None) -> DataFrame:
+    """Compute ``frame`` once into a scratch table and return that table.
+
+    Spark reads thousands of rows of a row group at once, whatever their size. For large rows, ``max_row_bytes``
+    keeps the groups so small that this fits into memory.
+    """
     spark = frame.sparkSession
     path = f"{_scope.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
+    limit = {"parquet.block.row.count.limit": max(ROW_GROUP_BYTES // max_row_bytes, 1)} if max_row_bytes else {}
+    frame.write.options(**limit).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def materialize_measuring(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measuring(
+    frame: DataFrame, max_row_bytes: int | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also returning aggregates taken during the write."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    table = materialize(frame.observe(observation, *named))
+    table = materialize(frame.observe(observation, *named), max_row_bytes)
     return table, observation.get
 
 

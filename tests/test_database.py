@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from rehouse.cli import main
 from rehouse.operators.frames import literal_frame
 from rehouse.sources.database import Database
 from tests.helpers import assert_rows, settings
@@ -33,3 +34,11 @@ def test_a_refused_upsert_leaves_the_table_as_it_was(spark):
 def test_table_names_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         Database.from_settings(spark).upsert(pairs(spark), "items; DROP TABLE items", "k")
+
+
+def test_a_stored_table_is_published_from_the_command_line(spark, store):
+    database = Database.from_settings(spark)
+    store.save("items", pairs(spark, (1, "a")))
+    with settings(spark, {"spark.rehouse.jdbc.url": database.url}):
+        assert main(["publish", store.root, "items", "k"]) == 0
+    assert_rows(database.scan("items", "k"), [(1, "a")])

@@ -9,11 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from rehouse.operators.frames import literal_frame
+from rehouse.operators.frames import is_small, literal_frame
 from rehouse.operators.inspection import decoded_values, preview, reconcile_counts
-from rehouse.operators.joins import is_broadcastable
 from rehouse.plans.intake import accept_uploads, convert_dumps, source_folder
-from rehouse.sources.dbf import DbfFiles
+from rehouse.sources.dbf import BLOCKS_AT_ONCE, DbfFiles
 from rehouse.sources.dbf_rows import read_dbf, read_dbf_folder
 from rehouse.sources.folders import find_files, write_site_folders
 from rehouse.sources.hex_dumps import read_dump_folder
@@ -51,18 +50,18 @@ def test_results_do_not_depend_on_the_block_size(spark, tmp_path, held_in, block
     )
 
 
-def test_one_large_file_is_decoded_by_many_tasks(spark, tmp_path):
+def test_one_large_file_is_decoded_by_many_tasks(spark, tmp_path, no_broadcast):
     content = dbf("A:N:9", [[number] for number in range(40_000)])
     root = write_tree(tmp_path, {"t.dbf": content})
     held = DbfFiles.from_frame(uploads(spark, upload(1, "t.dbf", content)), block_bytes=2000)
-    for files in (held, DbfFiles.from_folder(spark, root, block_bytes=2000)):
+    for files in (held, DbfFiles.from_folder(spark, root, block_bytes=2000 // BLOCKS_AT_ONCE)):
         per_task = [row["count"] for row in files.records().groupBy(F.spark_partition_id()).count().collect()]
         assert sum(per_task) == 40_000 and max(per_task) < 10_000
 
 
 def test_records_read_by_range_are_never_taken_for_a_small_table(spark, tmp_path):
     root = write_tree(tmp_path, {"t.dbf": dbf("A:N:9", RECORDS)})
-    assert not is_broadcastable(DbfFiles.from_folder(spark, root, block_bytes=100).records())
+    assert not is_small(DbfFiles.from_folder(spark, root, block_bytes=100).records())
 
 
 def test_each_way_to_be_broken_is_named(spark):
@@ -122,7 +121,7 @@ def test_plain_files_arrive_at_their_modification_time(spark, tmp_path):
 def test_any_name_survives_being_laid_out(spark, tmp_path):
     names = ["a.dbf", "a.dbf", "../../up.dbf", "c:\\x y+%2F.dbf", ".dbf", "名前" * 30 + ".dbf"]
     sent = uploads(spark, *(upload(number - 2, name, b"x", site_id=-number) for number, name in enumerate(names)))
-    assert write_site_folders(sent, str(tmp_path / "in")) == len(names)
+    assert write_site_folders(sent, str(tmp_path / "in")).count() == len(names)
     known = ["file_id", "file_name", "uploaded_at", "site_id"]
     assert_rows(find_files(spark, str(tmp_path / "in"), ".dbf").select(known), sent.select(known).collect())
 

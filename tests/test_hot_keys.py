@@ -30,6 +30,12 @@ def test_a_salted_lookup_equals_a_plain_join(skewed, parents, no_broadcast, how)
     assert_rows(lookup(skewed, parents, "k", how), skewed.join(parents, "k", how).collect())
 
 
+@pytest.mark.parametrize("type_", ["int", "decimal(20,0)"])
+def test_a_salted_lookup_matches_across_number_types(skewed, parents, no_broadcast, type_):
+    retyped = parents.withColumn("k", F.col("k").cast(type_))
+    assert_rows(lookup(skewed, retyped, "k", "inner"), skewed.join(parents, "k").collect())
+
+
 def test_a_salted_lookup_spreads_hot_and_null_keys(skewed, parents, no_broadcast):
     per_task = lookup(skewed, parents, "k").groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in per_task) < N_ROWS / 6

@@ -11,7 +11,7 @@ from rehouse.operators.scoring import measure, score_files, score_tables
 from rehouse.plans.quality import scan_quality
 from rehouse.plans.run_log import Run
 from rehouse.sources import settings
-from rehouse.sources.dbf import DbfFiles
+from rehouse.sources.dbf import BLOCKS_AT_ONCE, DbfFiles
 from rehouse.sources.tables import staged_data
 from rehouse.standard import AMOUNT_RULE, ORDER_DATE_RULE
 from tests.helpers import Deleted, assert_rows, dbf, final_plan, upload, uploads, write_tree
@@ -114,6 +114,6 @@ def test_a_file_is_scored_on_its_first_live_records_only(spark):
 def test_large_files_are_read_only_as_far_as_their_score_needs(spark, tmp_path):
     live = [["north"], ["south"]] * 1000
     tree = {"early.dbf": dbf("ZONE:C:5", live), "late.dbf": dbf("ZONE:C:5", [Deleted([""])] * 900 + live)}
-    files = DbfFiles.from_folder(spark, write_tree(tmp_path, tree), block_bytes=3600)
+    files = DbfFiles.from_folder(spark, write_tree(tmp_path, tree), block_bytes=3600 // BLOCKS_AT_ONCE)
     assert_rows(files.beginnings(500).catalog().select("table_name", "n_records"), [("early", 600), ("late", 2900)])
     assert_rows(score_files(files).select("n_rows", "score"), [(500, 10), (500, 10)])
