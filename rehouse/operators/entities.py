@@ -70,12 +70,14 @@ class Entity:
             return valid.selectExpr(*typed)
         return keep_first(valid.selectExpr(*typed, order), [self.key], [order])
 
-    def skipped(self, validated: DataFrame, order: str) -> DataFrame:
+    def skipped(self, validated: DataFrame, order: str | None) -> DataFrame:
         """The records that are left out, each once, with the ``reason`` and the number of rows (``n_skipped``).
 
         A valid record that lost to an earlier one is a duplicate_key; spare copies of the winner are a
         repeated_row. ``kept_<order>`` names the record that holds the key.
         """
+        if order is None:
+            return validated.where("reason IS NOT NULL").selectExpr("*", "1L AS n_skipped")
         kept = f"kept_{order}"
         first_valid = F.min(F.when(F.isnull("reason"), F.col(order))).alias(kept)
         contested = validated.groupBy(self.key).agg(first_valid, F.count("*").alias("_n")).where("_n > 1").drop("_n")

@@ -34,9 +34,9 @@ def lookup(
     ``like`` is a cheaper frame with the same keys as ``rows``, to take the sample from.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    fingerprint = _fingerprint(rows, table, keys)
     if is_small(table):
         return rows.join(table, keys, how)
-    fingerprint = _fingerprint(rows, table, keys)
     n_salts = _salts_per_key(rows if like is None else like, fingerprint)
     # A retried task must send each row where it went before, so the salt cannot be random. The task's own number
     # parts even identical rows, and one further column parts the rows within a task.
@@ -55,9 +55,9 @@ def flag_matches(rows: DataFrame, on: str, values: DataFrame, flag: str, like: D
 
 def _fingerprint(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> str:
     """SQL: a hash of the key that is the same on both sides wherever they match, even if their number types differ."""
-    values = []
+    types, values = [{name.lower(): type_ for name, type_ in side.dtypes} for side in (rows, table)], []
     for name in keys:
-        own, other = (side.select(quoted(name)).dtypes[0][1] for side in (rows, table))
+        own, other = (side[name.lower()] for side in types)
         if own != other and not (digits(own) and digits(other)):
             raise TypeError(f"Cannot look up the {own} column {name} in one of type {other}")
         values.append(f"try_cast({quoted(name)} AS {own})" if digits(own) else quoted(name))

@@ -12,6 +12,7 @@ from rehouse.operators.joins import lookup
 from rehouse.sources.folders import file_path, has_suffix, shelved, write_site_folders
 from rehouse.sources.hex_dumps import decode_dumps
 from rehouse.storage.files import write_files
+from rehouse.storage.scratch import materialize
 from rehouse.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -32,15 +33,11 @@ def accept_uploads(uploads: DataFrame, landing: Store) -> DataFrame:
     current = per_upload.groupBy("site_id").agg(
         F.expr("max_by(upload_id, newest) AS upload_id"), F.expr("sum(n_files) - max_by(n_files, newest) AS n_replaced")
     )
-    listed = uploads.where(is_dbf).selectExpr(
-        "file_id", "site_id", "upload_id", "file_name", "CAST(length(content) AS bigint) AS n_bytes"
-    )
+    accepted = lookup(uploads.where(is_dbf), materialize(current), ["site_id", "upload_id"], "inner")
+    described = ("file_id", "site_id", "upload_id", "file_name", "bigint(length(content)) AS n_bytes", "n_replaced")
     with landing.transaction() as change:
-        accepted = lookup(listed, current, ["site_id", "upload_id"], "inner")
-        change.replace(ACCEPTED_FILES, accepted.select(*listed.columns, "n_replaced"))
         folder = change.notes["source_folder"] = f"sources/{uuid.uuid4().hex}"
-        chosen = uploads.join(change.read(ACCEPTED_FILES).select("file_id"), "file_id", "left_semi")
-        write_site_folders(chosen, f"{landing.root}/{folder}")
+        change.replace(ACCEPTED_FILES, write_site_folders(accepted, f"{landing.root}/{folder}", described))
     return landing.read(ACCEPTED_FILES)
 
 

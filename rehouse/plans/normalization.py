@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from graphlib import TopologicalSorter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rehouse.functions.conditions import any_of
+from rehouse.operators.dimensions import Dimension
 from rehouse.operators.entities import Entity
 from rehouse.operators.foreign_keys import ForeignKey, with_verdicts
-from rehouse.operators.frames import empty_frame, stack
+from rehouse.operators.frames import empty_frame, stack, union_all
 from rehouse.plans.writes import rejects_of, replace_with_rejects
 from rehouse.session import side_by_side, together
-from rehouse.storage.scratch import materialize
+from rehouse.storage.scratch import materialize, scratch_scope
 from rehouse.storage.store import Snapshot, Store, Transaction
 
 
@@ -28,18 +30,43 @@ def normalize(
     a missing column as null.
     """
     entities = {entity.name: entity for entity in design}
-    with target.transaction() as change:
+    sources = {entity: _source(target.spark, entity, tables, order) for entity in design}
+
+    def fill(entity: Entity) -> None:
+        parents = {key.parent: change.read(key.parent) for key in entity.foreign_keys}
+        validated = entity.validate(sources[entity], parents)
+        if parents:
+            validated = materialize(validated)
+        together(
+            target.spark,
+            lambda: store_entity(change, entity, validated, order),
+            lambda: change.replace(rejects_of(entity.name), entity.skipped(validated, order)),
+        )
+
+    with scratch_scope(target.spark), target.transaction() as change:
+        store_masters(change, sources, order)
         for level in parents_first({entity.name: entity.foreign_keys for entity in design}):
-            own = [entities[name] for name in level if name in entities]
-            side_by_side(target.spark, lambda entity: _fill(change, entity, tables, order), own)
+            side_by_side(target.spark, fill, [entities[name] for name in level if name in entities])
+
+
+def store_masters(change: Transaction, sources: Mapping[Entity, DataFrame], order: str | None) -> None:
+    """Replace each master table from all the staged rows, valid or not, of the entities that link to it."""
+    mentions = defaultdict(list)
+    for entity, rows in sources.items():
+        for dimension in entity.dimensions:
+            mentions[dimension].append(rows.select(dimension.column, *([order] if order else [])))
+
+    def store(dimension: Dimension) -> None:
+        change.replace(dimension.name, dimension.extract(union_all(mentions[dimension]), order).drop("n_rows"))
+
+    side_by_side(change.spark, store, mentions)
 
 
-def store_entity(change: Transaction, entity: Entity, rows: DataFrame, validated: DataFrame, order: str | None) -> None:
-    """Replace an entity's master tables from all its staged ``rows``, and its own table from the ``validated`` ones."""
-    accepted = entity.accepted(validated, order).select(*(field.name for field in entity.fields))
+def store_entity(change: Transaction, entity: Entity, validated: DataFrame, order: str | None) -> None:
+    """Replace an entity's table by its accepted rows, linked to the stored master tables."""
+    accepted = entity.accepted(validated, order).select(*entity.columns)
     for dimension in entity.dimensions:
-        change.replace(dimension.name, dimension.extract(rows, order).drop("n_rows"))
-        accepted = dimension.link(accepted, change.read(dimension.name), like=rows)
+        accepted = dimension.link(accepted, change.read(dimension.name), like=validated)
     change.replace(entity.name, accepted)
 
 
@@ -98,7 +125,7 @@ def enforce_foreign_keys(
 
 
 def parents_first(foreign_keys: Mapping[str, Sequence[ForeignKey]]) -> Iterator[tuple[str, ...]]:
-    """Table names in groups, each of which refers only to earlier ones. Raises ``CycleError`` if there are none."""
+    """Table names in groups that refer only to earlier groups. Keys that form a loop raise ``CycleError``."""
     sorter = TopologicalSorter({name: {key.parent for key in keys} for name, keys in foreign_keys.items()})
     sorter.prepare()
     while level := sorter.get_ready():
@@ -106,17 +133,10 @@ def parents_first(foreign_keys: Mapping[str, Sequence[ForeignKey]]) -> Iterator[
         sorter.done(*level)
 
 
-def _fill(change: Transaction, entity: Entity, tables: Mapping[str, DataFrame], order: str | None) -> None:
+def _source(spark: SparkSession, entity: Entity, tables: Mapping[str, DataFrame], order: str | None) -> DataFrame:
     needed = entity.columns | ({order: "bigint"} if order else {})
-    rows = tables[entity.source] if entity.source in tables else empty_frame(change.spark, needed)
-    absent = {name: F.lit(None).cast(type_) for name, type_ in needed.items() if name not in rows.columns}
-    rows = rows.withColumns(absent)
-    validated = entity.validate(rows, {key.parent: change.read(key.parent) for key in entity.foreign_keys})
-    if entity.foreign_keys:
-        validated = materialize(validated)
-
-    def store_skipped() -> None:
-        invalid = validated.where("reason IS NOT NULL").selectExpr("*", "1L AS n_skipped")
-        change.replace(rejects_of(entity.name), invalid if order is None else entity.skipped(validated, order))
-
-    together(change.spark, lambda: store_entity(change, entity, rows, validated, order), store_skipped)
+    if entity.source not in tables:
+        return empty_frame(spark, needed)
+    rows = tables[entity.source]
+    present = {name.lower() for name in rows.columns}
+    return rows.withColumns({name: F.lit(None).cast(needed[name]) for name in needed if name.lower() not in present})

@@ -96,7 +96,7 @@ def convert_hex_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replace_site_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the DBF files of each site's latest upload its source folder; gives the accepted files."""
-    return accept_uploads(read_table(spark, data_dir, "dbf_files"), new_store(spark, "landing"))
+    return accept_uploads(read_table(spark, data_dir, "dbf_files"), new_store(spark, "landing")).drop("path")
 
 
 def export_sql_script(spark: SparkSession, data_dir: str) -> DataFrame:

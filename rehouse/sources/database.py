@@ -44,7 +44,7 @@ class Database:
         all of the change or none.
         """
         transfer = f"{_plain_name(table)}_{uuid.uuid4().hex[:12]}"
-        writer = rows.write.options(numPartitions=self.max_connections, batchsize=ROWS_PER_TRIP)
+        writer = rows.repartition(self.max_connections, key).write.option("batchsize", ROWS_PER_TRIP)
         writer.jdbc(self.url, transfer, properties=dict(self.properties))
         with self._connection() as connection:
             mark = connection.getMetaData().getIdentifierQuoteString()

@@ -7,6 +7,7 @@ Any folder tree can be read. Files that this library lays out stand alone in a f
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,10 +38,10 @@ def shelved(file_id: str, path: Column) -> Column:
     return F.concat(F.expr(f"concat('shelf=', pmod(hash({file_id}), {SHELVES}), '/')"), path)
 
 
-def write_site_folders(uploads: DataFrame, root: str) -> DataFrame:
-    """Lay uploaded files out under one folder per site, bytes unchanged, and return their paths."""
+def write_site_folders(uploads: DataFrame, root: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Lay uploaded files out under one folder per site, bytes unchanged, and return what :func:`write_files` does."""
     path = F.concat(F.expr("concat('site=', site_id, '/')"), file_path("file_id", "file_name", "uploaded_at"))
-    return write_files(uploads, root, path, F.col("content"))
+    return write_files(uploads, root, path, F.col("content"), keep)
 
 
 def find_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:

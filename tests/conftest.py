@@ -15,6 +15,7 @@ from tests.helpers import NO_BROADCAST, settings
 SESSION_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.stage.maxConsecutiveAttempts": "100",
 }
 

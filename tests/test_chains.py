@@ -29,7 +29,7 @@ def test_components_of_a_long_path_a_hub_and_noise(spark, edges_per_chunk):
         assert_rows(connected_components(edges, edges_per_chunk), expected)
 
 
-def test_a_rejection_runs_down_a_long_chain_but_not_round_a_loop(spark):
+def test_a_rejection_runs_down_a_long_chain_but_not_around_a_loop(spark):
     chain = [(0, None, "gone"), *((number, number - 1, None) for number in range(1, 700))]
     sound = [(1000, None, None), (1001, 1000, None)]
     loops = [(2000, 2000, None), (2001, 2002, None), (2002, 2003, None), (2003, 2001, None), (2004, 2001, None)]

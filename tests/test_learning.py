@@ -1,4 +1,4 @@
-"""Learned models, judged on data that they have not seen. The damaged amounts are made up."""
+"""Learned models, judged on data that they have not seen. The phone numbers and damaged amounts are made up."""
 
 from __future__ import annotations
 

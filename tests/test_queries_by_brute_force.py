@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import math
 import re
+import sqlite3
 from collections import Counter, defaultdict
+from contextlib import closing
 from datetime import datetime
 
 from rehouse.queries import estimates, legacy_files, normal_forms, predictions, quality, sql
@@ -225,3 +227,12 @@ def test_sampled_rates(spark, data_dir):
         if n_sampled:
             truth = sum((table, row["rec_seq"], name) in breaches for row in rows) / len(rows)
             assert abs(rate - truth) <= 5 * math.sqrt(truth * (1 - truth) / n_sampled) + 5 / n_sampled
+
+
+def test_table_definitions_take_the_inserts_of_every_file(spark, data_dir):
+    definitions = legacy_files.staging_table_definitions(spark, data_dir).collect()
+    _, inserts = run_sql(data_dir, sql.statement("export_sql_script"))
+    with closing(sqlite3.connect(":memory:")) as database:
+        for statement in [row.statement for row in definitions] + [statement for *_, statement in inserts]:
+            database.execute(statement)
+        assert database.total_changes == sum(n_rows for *_, n_rows, _ in inserts)
