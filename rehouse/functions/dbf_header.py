@@ -1,12 +1,14 @@
-"""The DBF file header as a Spark SQL expression.
+"""The DBF file header as Spark SQL expressions.
 
 A header is 32 bytes about the file, then one 32-byte descriptor per field, closed by the byte 0x0D.
 """
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
+
 from rehouse.functions.dbf_values import printable
-from rehouse.functions.sql_text import let
+from rehouse.functions.sql_text import quoted
 
 MAX_HEADER_BYTES = 0xFFFF
 
@@ -19,54 +21,55 @@ FILE_NUMBERS = {
     "code_page_mark": (29, 1),
 }
 
+# A descriptor starts with the field's name. These are the offsets of its single bytes.
+NAME_BYTES = 11
+DESCRIPTOR_BYTES = {"_letters": 11, "_lengths": 16, "_decimals": 17}
 
-def header(content: str) -> str:
-    """A struct of the ``FILE_NUMBERS`` and ``fields``, from the first bytes of a file. It never raises.
+_FIELDS = """transform(_names, (name, place) -> struct(
+    place + 1 AS field_no,
+    name AS field_name,
+    char(_letters[place] - IF(_letters[place] BETWEEN ascii('a') AND ascii('z'), 32, 0)) AS type_letter,
+    _lengths[place] AS field_length,
+    _decimals[place] AS decimals,
+    aggregate(filter(_lengths, (size, other) -> other < place), 1, (taken, size) -> taken + size) AS byte_offset,
+    name != '' AND array_position(reverse(_names), name) = size(_names) - place AS is_column))"""
+
+_PROBLEM = """CASE
+    WHEN n_bytes < greatest(header_length, 32) THEN 'the file ends inside its header'
+    WHEN fields IS NULL THEN 'the list of fields has no end mark'
+    WHEN NOT exists(fields, field -> field.is_column) THEN 'no field has a name'
+    WHEN exists(fields, field -> field.byte_offset + field.field_length > record_length)
+        THEN 'the fields do not fit the record length'
+END"""
 
-    ``fields`` is null if the descriptors are not closed within the header. Otherwise each has ``field_no``,
-    ``field_name``, ``type_letter``, ``field_length``, ``decimals``, its ``byte_offset`` in a record, and
-    ``is_column``: false if it has no name or a later field has the same one, though it still takes up its bytes.
-    """
-    numbers = ", ".join(f"{_unsigned('head', *place)} AS {name}" for name, place in FILE_NUMBERS.items())
-    first_bytes = f"substring({content}, 1, {MAX_HEADER_BYTES})"
-    return let("head", first_bytes, f"struct({numbers}, {_fields('head')} AS fields)")
 
+def with_header(files: DataFrame) -> DataFrame:
+    """Add the ``FILE_NUMBERS``, ``fields`` and any ``problem`` to rows with ``n_bytes`` and the start of ``content``.
 
-def problem(n_bytes: str) -> str:
-    """Why a file with the columns of :func:`header` cannot be read, or null if it can."""
-    return f"""CASE
-        WHEN {n_bytes} < greatest(header_length, 32) THEN 'the file ends inside its header'
-        WHEN fields IS NULL THEN 'the list of fields has no end mark'
-        WHEN NOT exists(fields, field -> field.is_column) THEN 'no field has a name'
-        WHEN exists(fields, field -> field.byte_offset + field.field_length > record_length)
-            THEN 'the fields do not fit the record length'
-    END"""
+    Each field has ``field_no``, ``field_name``, ``type_letter``, ``field_length``, ``decimals``, its ``byte_offset``
+    in a record, and ``is_column``: false if it has no name or a later field has the same one, though it still takes
+    up its bytes. No content, however damaged, raises an error.
+    """
+    descriptors = r"regexp_extract_all(hex(substring(_head, 33, header_length - 32)), r'\G(?!0D).{64}', 0)"
+    name = printable(rf"substring_index(CAST(unhex(left(digits, {2 * NAME_BYTES})) AS string), '\0', 1)")
+    single_bytes = [
+        f"transform(_descriptors, digits -> int(conv(substring(digits, {2 * offset + 1}, 2), 16, 10))) AS {alias}"
+        for alias, offset in DESCRIPTOR_BYTES.items()
+    ]
+    end = "33 + 32 * size(_descriptors)"
+    fields = f"IF({end} <= header_length AND substring(_head, {end}, 1) = X'0D', {_FIELDS}, NULL) AS fields"
+    # The result comes out of a generator because Catalyst copies a plain expression into every filter on it.
+    header = f"inline(array(struct({', '.join(FILE_NUMBERS)}, {fields})))"
+    return (
+        files.selectExpr("*", f"substring(content, 1, {MAX_HEADER_BYTES}) AS _head")
+        .selectExpr("*", *(f"{_unsigned('_head', *place)} AS {alias}" for alias, place in FILE_NUMBERS.items()))
+        .selectExpr("*", f"{descriptors} AS _descriptors")
+        .selectExpr("*", f"transform(_descriptors, digits -> {name}) AS _names", *single_bytes)
+        .selectExpr(*map(quoted, files.columns), header)
+        .selectExpr("*", f"{_PROBLEM} AS problem")
+    )
 
 
 def _unsigned(data: str, offset: int, size: int) -> str:
     digits = ", ".join(f"hex(substring({data}, {offset + place}, 1))" for place in range(size, 0, -1))
     return f"CAST(conv(concat('0', {digits}), 16, 10) AS {'int' if size < 4 else 'bigint'})"
-
-
-def _fields(head: str) -> str:
-    own_bytes = f"substring({head}, 1, {_unsigned(head, *FILE_NUMBERS['header_length'])})"
-    slots = let("own", own_bytes, "transform(sequence(0, length(own), 32), start -> substring(own, start + 33, 32))")
-    end_mark = "array_position(transform(slots, slot -> substring(slot, 1, 1) = X'0D'), true)"
-    n_fields = f"CAST(nullif({end_mark}, 0) AS int) - 1"
-    name = printable(r"substring_index(CAST(substring(slot, 1, 11) AS string), '\0', 1)")
-    letter = let("code", _unsigned("slot", 11, 1), "char(IF(code BETWEEN ascii('a') AND ascii('z'), code - 32, code))")
-    described = f"""transform(slice(slots, 1, {n_fields}), slot -> struct(
-        {name} AS name,
-        {letter} AS letter,
-        {_unsigned("slot", 16, 1)} AS size,
-        {_unsigned("slot", 17, 1)} AS decimals))"""
-    placed = """transform(described, (this, place) -> struct(
-        place + 1 AS field_no,
-        this.name AS field_name,
-        this.letter AS type_letter,
-        this.size AS field_length,
-        this.decimals AS decimals,
-        aggregate(slice(described, 1, place), 1, (taken, earlier) -> taken + earlier.size) AS byte_offset,
-        this.name != '' AND NOT exists(slice(described, place + 2, size(described)), later -> later.name = this.name)
-            AS is_column))"""
-    return let("slots", slots, let("described", described, placed))

@@ -54,7 +54,7 @@ class DbfFiles:
     def from_frame(cls, files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DbfFiles:
         """Files from rows with a unique ``file_id``, a ``file_name`` and the bytes in ``content``."""
         described = with_table_names(files).selectExpr("*", "bigint(length(content)) AS n_bytes", "false AS is_large")
-        return cls(_with_headers(described), block_bytes)
+        return cls(_cataloged(described), block_bytes)
 
     @classmethod
     def from_folder(
@@ -73,7 +73,7 @@ class DbfFiles:
         listing = choose(found).withColumn("is_large", F.col("n_bytes") > block_bytes)
         by_table = spread(listing, "file_id").sortWithinPartitions("table_name")
         length = F.expr(f"IF(is_large, least(n_bytes, {dbf_header.MAX_HEADER_BYTES}), n_bytes)")
-        opened = _with_headers(read_ranges(by_table, root, F.lit(0), length, into="content"))
+        opened = _cataloged(read_ranges(by_table, root, F.lit(0), length, into="content"))
         held = opened.withColumn("content", F.when(~F.col("is_large"), F.col("content")))
         gathered, seen = materialize_measuring(held, block_bytes, n_large=F.count_if("is_large"))
         return cls(gathered, block_bytes, root, has_large_files=seen["n_large"] > 0)
@@ -189,7 +189,7 @@ class DbfFiles:
             blocks = spread(cut("true"), *_BLOCK)
         else:
             # Scanning the table twice costs less than shuffling all its bytes for the sake of its longest files.
-            is_long = f"n_records > {BLOCKS_AT_ONCE} * per_block"
+            is_long = f"n_bytes > {BLOCKS_AT_ONCE * self.block_bytes}"
             blocks = cut(f"NOT {is_long}").union(spread(cut(is_long), *_BLOCK))
         if not self.has_large_files:
             return blocks
@@ -213,18 +213,13 @@ def with_table_names(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", f"IF({has_suffix('file_name', '.dbf')}, {stem}, NULL) AS table_name")
 
 
-def _with_headers(files: DataFrame) -> DataFrame:
+def _cataloged(files: DataFrame) -> DataFrame:
     status = "CASE WHEN table_name IS NULL THEN 'ignored' WHEN problem IS NULL THEN 'readable' ELSE 'broken' END"
-    # The header comes out of a generator because Catalyst copies a plain expression into every filter on it.
-    return (
-        files.selectExpr("*", f"inline(array({dbf_header.header('content')}))")
-        .selectExpr("*", f"{dbf_header.problem('n_bytes')} AS problem")
-        .selectExpr(
-            "*",
-            f"{status} AS status",
-            "filter(fields, field -> field.is_column) AS columns",
-            "(n_bytes - header_length) div nullif(record_length, 0) AS n_records",
-        )
+    return dbf_header.with_header(files).selectExpr(
+        "*",
+        f"{status} AS status",
+        "filter(fields, field -> field.is_column) AS columns",
+        "(n_bytes - header_length) div nullif(record_length, 0) AS n_records",
     )
 
 
