@@ -73,7 +73,9 @@ def _normalize(spark: SparkSession, given: Namespace) -> DataFrame:
 
 def _inspect(spark: SparkSession, given: Namespace) -> DataFrame:
     """Show the row count and the first rows of each DBF file in a folder."""
-    return preview(DbfFiles.from_folder(spark, given.source)).orderBy("table_name", "file_id", "preview_no")
+    files = DbfFiles.from_folder(spark, given.source)
+    named = preview(files).join(files.catalog().select("file_id", "path"), "file_id")
+    return named.orderBy("path", "preview_no").select("path", "total_rows", "rec_no", "row_text")
 
 
 def _export_sql(spark: SparkSession, given: Namespace) -> DataFrame:

@@ -30,8 +30,8 @@ def scan_quality(
     A check that cannot run is logged as an error and does not stop the others. Key and rule checks read different
     columns, so they are separate jobs that run side by side.
     """
-    problems = ((rule, rule.problem(tables)) for rule in rules if not rule.is_ignored)
-    run.log_errors((f"Quality-{rule.table_name}", problem) for rule, problem in problems if problem)
+    problems = dict.fromkeys((rule.table_name, rule.problem(tables)) for rule in rules if not rule.is_ignored)
+    run.log_errors((f"Quality-{name}", problem) for name, problem in problems if problem)
 
     def check_key(name: str) -> list[tuple]:
         n = repeated_keys(tables[name], [keys[name]]).count()

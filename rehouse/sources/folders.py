@@ -48,15 +48,15 @@ def find_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
     """The files below ``root`` whose names end in ``suffix``, in any case.
 
     Columns: ``file_id``, ``file_name``, ``uploaded_at``, ``site_id``, the relative ``path`` and ``n_bytes``. Unless
-    the folder names say otherwise, the id is a hash of the path, the upload time is the modification time and the
-    site is null.
+    the folder names say otherwise, the upload time is the modification time, the site is null, and the id is a hash
+    of path and time, so a file that is sent again under the same name is a new file.
     """
     own_id, own_time = (f"try_cast(regexp_extract(path, {_OWN_FOLDER}, {group}) AS bigint)" for group in (1, 2))
     listed = list_files(spark, root).selectExpr(
         "*", f"{own_id} AS own_id", f"{own_time} AS own_time", "substring_index(path, '/', -1) AS name"
     )
     return listed.selectExpr(
-        "coalesce(own_id, xxhash64(path)) AS file_id",
+        "coalesce(own_id, xxhash64(path, modified_at)) AS file_id",
         "coalesce(IF(own_id IS NULL, NULL, try_url_decode(name)), name) AS file_name",
         f"coalesce({_EPOCH} + own_time * INTERVAL 1 MICROSECOND, modified_at) AS uploaded_at",
         r"try_cast(regexp_extract(path, r'(?:^|/)site=(-?\d+)/', 1) AS bigint) AS site_id",

@@ -129,16 +129,19 @@ def test_a_stopped_incremental_load_resumes(spark, store, monkeypatch):
     assert_rows(fresh().contributions(), [(2, 1, 2, 1), (1, 2, 2, 1), (3, 2, 2, 1)])
 
 
-def test_an_incremental_load_takes_up_new_files_in_a_folder(spark, store, tmp_path):
+def test_an_incremental_load_takes_up_new_and_changed_files_in_a_folder(spark, store, tmp_path):
     load = IncrementalLoad(store, "t", "id", {"id": "bigint"})
     for number in (1, 2):
         assert load.run_on_folder(write_tree(tmp_path / "in", {f"{number}/t.dbf": dbf("ID:N:2", [[number]])})) == 1
-    assert_rows(store.read("t").select("id"), [(1,), (2,)])
+    assert load.run_on_folder(write_tree(tmp_path / "in", {"1/t.dbf": dbf("ID:N:2", [[3]])})) == 1
+    assert_rows(store.read("t").select("id"), [(1,), (2,), (3,)])
 
 
 def test_the_steps_run_alone_from_the_command_line(spark, source, tmp_path, capsys):
     warehouse, rules = str(tmp_path / "warehouse"), tmp_path / "rules.yaml"
     rules.write_text("daybook:\n  NOTE:\n    - type: enum\n      values: [b]\n      msg: Odd note\n")
+    assert main(["inspect", source]) == 0
+    assert "x/ORDERS.DBF" in capsys.readouterr().out
     assert main(["load", source, warehouse, "--key", "daybook=NOTE"]) == 0
     assert main(["check", warehouse, "--rules", str(rules)]) == 0
     assert "Odd note (1 rows)" in capsys.readouterr().out
