@@ -28,7 +28,7 @@ BLOCK_TAGS = frozenset(
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 
 # How pages name their furniture and their article: by element, and by the words in a class, id or role.
@@ -40,6 +40,7 @@ FURNITURE_WORDS = frozenset(
     side sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
+WORD_JOINT = re.compile(r"(?<=[a-z])(?=[A-Z]|(?:area|block|box|item|list|wrap|wrapper)\b)")
 # A class such as "has-sidebar" or "tag-cookies" says something about an element, but not what it is.
 QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -59,14 +60,19 @@ FEATURES = (
 
 
 class Element(NamedTuple):
-    """An open element, with what it inherits from those around it."""
+    """An open element, with what it inherits from those around it.
+
+    ``furniture`` is the place in the page of the nearest element that is named like some, or 0. That one ``may_wrap``
+    the whole page if it is a form, or has the name only as part of a longer one such as "content-sidebar-wrap".
+    """
 
     name: str = ""
     block: str = ""
     is_unseen: bool = False
     in_link: bool = False
-    in_furniture: bool = False
     in_article: bool = False
+    furniture: int = 0
+    may_wrap: bool = False
 
 
 def text_blocks(page: str) -> tuple[list[str], list[tuple[float, ...]]]:
@@ -81,14 +87,24 @@ def text_blocks(page: str) -> tuple[list[str], list[tuple[float, ...]]]:
             texts.append(" ".join(words))
             places.append(max(runs, key=lambda run: len(run[0].strip()))[1])
             shapes.append((min(n_linked / len(words), 1.0), len(words)))
-    has_article = any(place.in_article and not place.in_furniture for place in places)
+    free = {0, _wrapper(places, [n_words for _, n_words in shapes])}
+    has_article = any(place.in_article and place.furniture in free for place in places)
     padded, features = [(0.0, 0), *shapes, (0.0, 0)], []
     for place, own, previous, following in zip(places, shapes, padded, padded[2:]):
-        zone = place.in_furniture, place.in_article, has_article and not place.in_article
+        zone = place.furniture not in free, place.in_article, has_article and not place.in_article
         features.append((*zone, place.block in PROSE_TAGS, place.block == "h1", *own, *previous, *following))
     return texts, features
 
 
+def _wrapper(places: list[Element], sizes: list[int]) -> int:
+    """The seeming furniture, if any, that holds the headline and more words than lie outside all furniture."""
+    n_words = Counter()
+    for place, size in zip(places, sizes):
+        n_words[place.furniture] += size
+    holders = {place.furniture for place in places if place.block == "h1" and (place.may_wrap or not place.furniture)}
+    return 0 if 0 in holders else max([0, *holders], key=n_words.__getitem__)
+
+
 def _runs_by_block(page: str) -> Iterator[list[tuple[str, Element]]]:
     """For each block, its stretches of text between tags, with the element that holds each."""
     stack, n_open, runs, position, follows_break = [Element()], Counter(), [], 0, False
@@ -100,7 +116,8 @@ def _runs_by_block(page: str) -> Iterator[list[tuple[str, Element]]]:
         if runs and (name in BLOCK_TAGS or name == "br" and follows_break):
             yield runs
             runs = []
-        follows_break = name == "br"
+        if follows_break := name == "br":
+            runs.append((" ", stack[-1]))
 
         # A block ends an open paragraph, and a link or an item ends the one before it.
         implied = "p" if name in BLOCK_TAGS else name if name == "a" else None
@@ -110,27 +127,31 @@ def _runs_by_block(page: str) -> Iterator[list[tuple[str, Element]]]:
         while n_open[ended] > n_left:
             n_open[stack.pop().name] -= 1
         if name and not tag["closing"] and name not in VOID_TAGS and not (name in UNSEEN_TAGS and tag[0][-2:] == "/>"):
-            stack.append(_opened(stack[-1], name, tag["attributes"]))
+            stack.append(_opened(stack[-1], name, tag["attributes"], position))
             n_open[name] += 1
     yield runs if stack[-1].is_unseen else [*runs, (_decoded(page[position:]), stack[-1])]
 
 
-def _opened(parent: Element, name: str, attribute_text: str) -> Element:
-    attributes = {key: value.strip("\"'") for key, value in ATTRIBUTE.findall(attribute_text.lower())}
+def _opened(parent: Element, name: str, attribute_text: str, position: int) -> Element:
+    attributes = {key.lower(): value.strip("\"'") for key, value in ATTRIBUTE.findall(attribute_text)}
     is_hidden = name in UNSEEN_TAGS or "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
     labels = " ".join(attributes.get(key, "") for key in ("class", "id", "role"))
-    parts = (re.findall("[a-z0-9]+", label) for label in labels.split() if name not in ("html", "body"))
+    parted = WORD_JOINT.sub("-", labels).lower().split() if name not in ("html", "body") else ()
+    parts = (re.findall("[a-z0-9]+", label) for label in parted)
     words = {name}.union(*(part for part in parts if QUALIFIERS.isdisjoint(part)))
     is_page_header = "header" in words and not parent.in_article
-    is_furniture = name in FURNITURE_TAGS or bool(words & FURNITURE_WORDS) or is_page_header
-    is_main = "main" in (name, attributes.get("role"))
+    furniture = parent.furniture, parent.may_wrap
+    if "main" in (name, attributes.get("role")):
+        furniture = 0, False
+    elif name in FURNITURE_TAGS or words & FURNITURE_WORDS or is_page_header:
+        furniture = position, name == "form" or not is_page_header and bool(words & ARTICLE_WORDS)
     return Element(
         name,
         name if name in BLOCK_TAGS else parent.block,
         parent.is_unseen or is_hidden,
         parent.in_link or name == "a" and "href" in attributes,
-        (parent.in_furniture or is_furniture) and not is_main,
         parent.in_article or bool(words & ARTICLE_WORDS),
+        *furniture,
     )
 
 
