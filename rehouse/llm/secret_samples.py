@@ -50,10 +50,12 @@ STYLES = (
     ("upper", ""),
     ("upper", "_"),
 )
+# Characters that are repeated to draw a line or to blank something out.
+RULERS = "-_+/xX0"
 
 
 def labelled_samples(spark: SparkSession, n_samples: int = N_SAMPLES) -> DataFrame:
-    """``n_samples`` random keys and as many identifiers of four words or numbers, as ``sample`` and ``is_random``."""
+    """``n_samples`` random keys and as many ordinary strings, mostly identifiers, as ``sample`` and ``is_random``."""
 
     def pick(choices: list[str], *seeds: str) -> str:
         return f"array({', '.join(choices)})[pmod(hash({', '.join(seeds)}), {len(choices)})]"
@@ -63,9 +65,11 @@ def labelled_samples(spark: SparkSession, n_samples: int = N_SAMPLES) -> DataFra
     number = pick(["pmod(hash(id), 10)", "pmod(hash(id), 300)", "1990 + pmod(hash(id), 40)"], "place", "id")
     word = f"IF(pmod(hash(id, place, 0), 12) = 0, string({number}), {pick(list(map(literal, WORDS)), 'id', 'place')})"
     spelled = [f"array_join(transform(words, word -> {case}(word)), '{joiner}')" for case, joiner in STYLES]
+    ruler = f"repeat({pick(list(map(literal, RULERS)), 'id', '0')}, 30)"
+    ordinary = f"IF(id % 50 = 0, {ruler}, {pick(spelled, 'id')})"
     drawn = spark.range(n_samples, numPartitions=1).selectExpr(
         "id",
         f"{pick(list(map(literal, KEY_ALPHABETS)), 'id')} AS alphabet",
         f"transform(sequence(1, 4), place -> {word}) AS words",
     )
-    return drawn.selectExpr(f"stack(2, {key}, true, {pick(spelled, 'id')}, false) AS (sample, is_random)")
+    return drawn.selectExpr(f"stack(2, {key}, true, {ordinary}, false) AS (sample, is_random)")
