@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ from rehouse.llm.arrays import pieces
 from rehouse.storage.scratch import materialize
 
 PIECE_BYTES = 4 << 20
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,6 +34,7 @@ def annotate(
     rows: DataFrame, source: Column, compute: Callable[[pa.Array], Sequence], schema: str, max_bytes: int = PIECE_BYTES
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for slices of ``source`` of at most ``max_bytes``."""
+    bound_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     arrow_type = to_arrow_type(struct)
 
@@ -47,6 +49,12 @@ def annotate(
     return with_fields(rows, F.arrow_udf(run, struct)(source))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in small batches, unless the session has a limit of its own."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, PIECE_BYTES * 3 // 4)
+
+
 def valid_text(name: str) -> Column:
     """A text column in which bytes that are not UTF-8 have become replacement characters."""
     return F.make_valid_utf8(F.col(name).cast("string"))
