@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rehouse.functions.conditions import any_of
 from rehouse.functions.sql_text import column, lower_case, quoted
 from rehouse.operators.joins import lookup
-from rehouse.operators.ordering import number_rows
+from rehouse.operators.ordering import number_in_order, number_rows
 
 
 @dataclass(frozen=True)
@@ -18,6 +18,7 @@ class Dimension:
     """A master table of the values in one text column. Null, empty and over-long values get no row.
 
     With ``ignore_case``, spellings that are equal in lower case are one member, as in a case-insensitive database.
+    With ``in_name_order``, ids rise with the names by code point, which costs a sort.
     """
 
     name: str
@@ -26,6 +27,7 @@ class Dimension:
     name_column: str
     max_length: int | None = None
     ignore_case: bool = False
+    in_name_order: bool = False
 
     def members(self, rows: DataFrame, order: str | None = None) -> DataFrame:
         """The member names in ``rows``, with their ``n_rows``. A member is spelled as in its first row by ``order``."""
@@ -37,13 +39,13 @@ class Dimension:
 
     def extract(self, rows: DataFrame, order: str | None = None) -> DataFrame:
         """The members with ids from 1, and their ``n_rows``."""
-        return number_rows(self.members(rows, order), self.id_column, [self.name_column])
+        return self._numbered(self.members(rows, order), 0)
 
     def additions(self, rows: DataFrame, master: DataFrame, last_id: int, order: str | None = None) -> DataFrame:
         """The members in ``rows`` that ``master`` lacks, with the ids that follow ``last_id``."""
         found = self.members(rows, order).withColumn("_identity", self._identity(self.name_column))
         new = found.join(master.select(self._identity(self.name_column).alias("_identity")), "_identity", "left_anti")
-        return number_rows(new.select(column(self.name_column)), self.id_column, [self.name_column], last_id)
+        return self._numbered(new.select(column(self.name_column)), last_id)
 
     def link(self, rows: DataFrame, master: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """``rows`` with the member's id in place of its name, null where there is no such member."""
@@ -55,6 +57,11 @@ class Dimension:
         linked = lookup(identified(rows), ids, "_identity", like=None if like is None else identified(like))
         return linked.select(*(quoted(self.id_column if name == self.column else name) for name in rows.columns))
 
+    def _numbered(self, members: DataFrame, last_id: int) -> DataFrame:
+        if self.in_name_order:
+            return number_in_order(members, self.id_column, self.name_column, last_id)
+        return number_rows(members, self.id_column, [self.name_column], last_id)
+
     def _identity(self, name: str) -> Column:
         text = f"CAST({quoted(name)} AS string)"
         return F.expr(lower_case(text) if self.ignore_case else text)

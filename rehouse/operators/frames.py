@@ -73,12 +73,6 @@ def spread(frame: DataFrame, *columns: str) -> DataFrame:
     return frame.repartition(shuffle_partitions(frame.sparkSession), F.xxhash64(*map(quoted, columns)))
 
 
-def by_key_range(frame: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Arrange rows so that each file written from them covers a narrow range of the key."""
-    columns = [quoted(name) for name in key]
-    return frame.repartitionByRange(*columns).sortWithinPartitions(*columns)
-
-
 def of_unknown_size(frame: DataFrame) -> DataFrame:
     """Keep Spark from broadcasting a frame that may be far larger than the rows it was made from.
 

@@ -1,4 +1,4 @@
-"""Merging rows by key, and showing what a merge changes."""
+"""Showing what merging rows by key changes."""
 
 from __future__ import annotations
 
@@ -8,24 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehouse.functions.conditions import all_labels, any_of, first_label
-from rehouse.functions.sql_text import quoted
 from rehouse.operators.frames import as_rows
-from rehouse.operators.joins import lookup
-from rehouse.operators.keys import keep_last
 from rehouse.operators.ordering import with_previous
 from rehouse.storage.scratch import materialize
 
 
-def upserted(stored: DataFrame, incoming: DataFrame, key: Sequence[str], order: Sequence[str] = ()) -> DataFrame:
-    """``stored`` with each key's row replaced by its one ``incoming`` row, in every column and also by null.
-
-    With an ``order``, a stored row that is later in it stays, so batches may arrive in any sequence.
-    """
-    if order:
-        return keep_last(stored.unionByName(incoming), key, order)
-    return lookup(stored, incoming.select(*map(quoted, key)), key, "left_anti").unionByName(incoming)
-
-
 def upsert_effects(stored: DataFrame, incoming: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """What an upsert would do to each key; both sides have one row per key.
 

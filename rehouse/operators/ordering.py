@@ -19,19 +19,27 @@ from rehouse.storage.scratch import materialize
 NUMBERING_SLOTS = 2048
 
 
-def number_rows(rows: DataFrame, id_column: str, by: Sequence[str], after: int = 0) -> DataFrame:
-    """Lead each row with an id, from ``after`` + 1 without gaps. The columns ``by`` must identify a row.
+def number_rows(rows: DataFrame, id_column: str, by: Sequence[str] = (), after: int = 0) -> DataFrame:
+    """Lead each row with an id, from ``after`` + 1 without gaps.
 
-    Ids follow a hash of those columns, so the same rows get the same ids on any cluster and after any retry.
+    If the columns ``by`` identify a row, ids follow a hash of them, so the same rows get the same ids on any cluster.
+    Without them, ids follow where the rows came to lie in a scratch table.
     """
-    names = ", ".join(map(quoted, by))
-    slotted = rows.selectExpr("*", f"CAST(pmod(xxhash64({names}), {NUMBERING_SLOTS}) AS int) AS _slot")
+    identity = ", ".join(map(quoted, by)) or "_metadata.file_name, _metadata.row_index"
+    slot = f"CAST(pmod(xxhash64({identity}), {NUMBERING_SLOTS}) AS int) AS _slot"
+    slotted = materialize(rows).selectExpr("*", slot, f"struct({identity}) AS _own")
     sizes = dict(slotted.groupBy("_slot").count().collect())
     starts = list(itertools.accumulate((sizes.get(slot, 0) for slot in range(NUMBERING_SLOTS)), initial=after))
-    number = f"from_json('{starts}', 'array<bigint>')[_slot] + row_number() OVER (PARTITION BY _slot ORDER BY {names})"
+    number = f"from_json('{starts}', 'array<bigint>')[_slot] + row_number() OVER (PARTITION BY _slot ORDER BY _own)"
     return slotted.selectExpr(f"{number} AS {quoted(id_column)}", *map(quoted, rows.columns))
 
 
+def number_in_order(rows: DataFrame, id_column: str, order: str, after: int = 0) -> DataFrame:
+    """Lead each row with its place in a unique ``order``, counted from ``after`` + 1."""
+    totals = with_running_total(rows.selectExpr("*", "0 AS _all", "1L AS _one"), ["_all"], order, "_one")
+    return totals.selectExpr(f"running_total + {after} AS {quoted(id_column)}", *map(quoted, rows.columns))
+
+
 def with_previous(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """Add ``previous``: the row before in the same group, as a struct. ``order`` is unique within a group."""
     sliced = _sliced(rows, group, order)

@@ -1,12 +1,12 @@
 """Keyed changes to a stored table.
 
-Each rewrites only the files that hold a key it touches. Keyed rows are filed by ranges of their key, so a batch of
-recent keys leaves most of a large table alone.
+Keyed rows are filed by ranges of their key, and a change rewrites only the ranges that it touches, so a batch of recent
+keys leaves most of a large table alone. The rows of those ranges are read once, shuffled once and written once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +15,12 @@ from rehouse.functions.sql_text import column, quoted
 from rehouse.operators.constraints import Field
 from rehouse.operators.dimensions import Dimension
 from rehouse.operators.entities import Entity
-from rehouse.operators.frames import by_key_range
 from rehouse.operators.joins import lookup
-from rehouse.operators.merging import upserted
+from rehouse.operators.keys import keep_last
 from rehouse.operators.unique_insertion import insertion_outcomes
 from rehouse.session import together
-from rehouse.storage.scratch import materialize, materialize_counting
+from rehouse.storage.key_ranges import PLACE, Refiling, is_filed_by
+from rehouse.storage.scratch import materialize
 from rehouse.storage.store import Transaction
 
 
@@ -43,37 +43,43 @@ def upsert(change: Transaction, name: str, rows: DataFrame, key: Sequence[str],
 
     With an ``order``, a stored row that is later in it stays.
     """
-    merge(change, name, rows, key, lambda stored, incoming: upserted(stored, incoming, key, order))
+    rows = materialize(rows)
+    merge(change, name, rows, rows.select(*map(quoted, key)), [column(field) for field in order])
 
 
-def merge(
-    change: Transaction,
-    name: str,
-    rows: DataFrame,
-    key: Sequence[str],
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-) -> None:
-    """Store ``combine(stored, rows)`` in place of the files that share a key with ``rows``.
+def merge(change: Transaction, name: str, rows: DataFrame, keys: DataFrame, rank: Sequence[Column] = ()) -> None:
+    """Of each key's row in ``rows`` and its stored one, keep that with the higher ``rank``; in a tie, the new one.
 
-    The table is created, and its columns are added or widened, as the rows need.
+    ``keys`` has the key columns of the rows, in any number of copies, and should be cheap to read. The table is
+    created, and its columns are added or widened, as the rows need.
     """
-    if not change.count(name):
-        change.append(name, by_key_range(rows, key))
-        return
-    rows, n_rows = materialize_counting(rows)
+    change.create(name, {})
     change.widen(name, dict(rows.dtypes))
-    if not n_rows:
-        return
+    rows = change.with_generated(name, rows)
     table = change.tables[name]
-    incoming = rows.selectExpr(*table.projection(rows.columns, table.defaults))
-    keys = incoming.select(*map(quoted, key))
-    change.rewrite(name, keys, lambda stored: by_key_range(combine(stored, incoming), key))
+    incoming = rows.selectExpr(*table.projection(rows.columns, table.defaults), "true AS _is_new")
+
+    def winners(stored: DataFrame, plan: Refiling) -> DataFrame:
+        if not plan.stale:
+            return plan.dealt(incoming.drop("_is_new"))
+        both = plan.dealt(stored.withColumn("_is_new", F.lit(False)).union(incoming))
+        ranked = both.withColumn("_rank", F.struct(*rank, "_is_new"))
+        return keep_last(ranked, [*PLACE, *map(table.column_named, keys.columns)], ["_rank"]).drop("_is_new", "_rank")
+
+    change.rewrite(name, keys, winners)
 
 
 def delete(change: Transaction, name: str, keys: DataFrame) -> DataFrame:
     """Delete the rows that match one of ``keys`` in all its columns, and return them."""
     before = change.read(name)
-    change.rewrite(name, keys, lambda stored: lookup(stored, keys, keys.columns, "left_anti"))
+
+    def others(stored: DataFrame) -> DataFrame:
+        return lookup(stored, keys, keys.columns, "left_anti")
+
+    if is_filed_by(change.tables[name], keys.columns):
+        change.rewrite(name, keys, lambda stored, plan: plan.dealt(others(stored)))
+    else:
+        change.refill(name, others(before))
     return lookup(before, keys, keys.columns, "left_semi")
 
 

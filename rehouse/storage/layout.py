@@ -1,4 +1,4 @@
-"""Which Parquet files make up a stored table, and how their columns map to the table's present ones."""
+"""Which folders make up a stored table, and how their columns map to the table's present ones."""
 
 from __future__ import annotations
 
@@ -8,29 +8,49 @@ from dataclasses import dataclass, field, replace
 from rehouse.functions.sql_text import literal, quoted
 from rehouse.functions.types import wider_type
 
+# The defaults that are worked out anew at each load: the next unused number, and the time of the load.
+SERIAL, LOAD_TIME = "serial", "load time"
+
 
 @dataclass(frozen=True)
 class Part:
-    """Folders or files written with the same columns. ``fill`` has the values, as text, of columns added later."""
+    """A folder of Parquet files. ``fill`` has the values, as text, of the table's columns that they lack.
+
+    In a table that is filed by key, a part has the keys from the position ``start`` (null: the lowest) up to the next
+    part's, and ``marks`` are evenly spaced among them.
+    """
 
-    paths: list[str]
+    path: str
     columns: dict[str, str]
+    n_rows: int
     fill: dict[str, str] = field(default_factory=dict)
+    start: int | None = None
+    marks: list[int] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns with their types and defaults, its files and its number of rows."""
+    """A table's columns and parts.
+
+    A column that a load leaves out takes its constant in ``defaults``, or is ``generated``. If the parts divide the
+    rows by key, ``filed_by`` is the SQL for a key's position.
+    """
 
     columns: dict[str, str] = field(default_factory=dict)
     parts: list[Part] = field(default_factory=list)
     defaults: dict[str, str] = field(default_factory=dict)
-    n_rows: int = 0
+    generated: dict[str, str] = field(default_factory=dict)
+    last_serial: int = 0
+    filed_by: str | None = None
 
     @classmethod
     def from_dict(cls, described: Mapping) -> Table:
         return cls(**{**described, "parts": [Part(**part) for part in described["parts"]]})
 
+    @property
+    def n_rows(self) -> int:
+        return sum(part.n_rows for part in self.parts)
+
     def column_named(self, name: str) -> str | None:
         """The table's own spelling of a column name that is given in any case."""
         return next((own for own in self.columns if own.lower() == name.lower()), None)
@@ -52,26 +72,28 @@ class Table:
         return replace(self, columns=types)
 
     def with_rows(self, path: str, columns: Mapping[str, str], n_rows: int) -> Table:
-        """The table with the rows that were written to ``path``."""
+        """The table with the rows that were written to ``path``, which may have any keys."""
         table = self.widened(columns)
         if not n_rows:
             return table
         written = {table.column_named(name): type_ for name, type_ in columns.items()}
         fill = {name: value for name, value in self.defaults.items() if name not in written}
-        alike = next((part for part in self.parts if (part.columns, part.fill) == (written, fill)), Part([], {}))
-        parts = [*(part for part in self.parts if part is not alike), Part([*alike.paths, path], written, fill)]
-        return replace(table, parts=parts, n_rows=self.n_rows + n_rows)
+        return replace(table, parts=[*self.parts, Part(path, written, n_rows, fill)], filed_by=None)
 
-    def with_column(self, name: str, type_: str, default: str | None) -> Table:
+    def with_column(self, name: str, type_: str, backfill: str | None, generated: str | None) -> Table:
+        """The table with a column that stored rows read as ``backfill``. So do later ones, unless it is generated."""
         if self.column_named(name):
             return self
-        fill = {} if default is None else {name: default}
+        fill = {} if backfill is None else {name: backfill}
+        default = {"generated": self.generated | {name: generated}} if generated else {"defaults": self.defaults | fill}
         parts = [replace(part, fill=part.fill | fill) for part in self.parts]
-        return Table(self.columns | {name: type_}, parts, self.defaults | fill, self.n_rows)
+        return replace(self, columns=self.columns | {name: type_}, parts=parts, **default)
 
     def without_column(self, name: str) -> Table:
         def without(entries: dict[str, str]) -> dict[str, str]:
             return {own: value for own, value in entries.items() if own.lower() != name.lower()}
 
-        parts = [Part(part.paths, without(part.columns), without(part.fill)) for part in self.parts]
-        return Table(without(self.columns), parts, without(self.defaults), self.n_rows)
+        parts = [replace(part, columns=without(part.columns), fill=without(part.fill)) for part in self.parts]
+        filed_by = None if quoted(name).lower() in (self.filed_by or "").lower() else self.filed_by
+        described = {entry: without(getattr(self, entry)) for entry in ("columns", "defaults", "generated")}
+        return replace(self, parts=parts, filed_by=filed_by, **described)

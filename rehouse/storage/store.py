@@ -1,23 +1,26 @@
 """A folder of Parquet tables that change together or not at all.
 
 Spark cannot replace, upsert or alter a plain Parquet table safely. So it writes every result to a new folder, and
-a small JSON manifest says which files make up each table; a change takes effect when the next manifest appears.
+a small JSON manifest says which folders make up each table; a change takes effect when the next manifest appears.
 Readers never see half a load, and a job that dies leaves the tables as they were. Nothing is overwritten or deleted.
 
-One application at a time may write to a store.
+The manifest stays small however large or old a table is: keyed writes file their rows in a bounded number of key
+ranges, and appends merge the smallest folders once there are many. One application at a time may write to a store.
 """
 
 from __future__ import annotations
 
+import bisect
 import json
 import re
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, replace
+from datetime import datetime, timezone
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +28,18 @@ from pyspark.sql.types import StructType
 
 from rehouse.functions.sql_text import column, ddl, quoted
 from rehouse.operators.frames import empty_frame, union_all
-from rehouse.operators.joins import lookup
-from rehouse.storage.layout import Part, Table
+from rehouse.operators.ordering import number_rows
+from rehouse.storage.key_ranges import PLACE, Refiling, lowest_first, marks_of, plan_refiling
+from rehouse.storage.layout import LOAD_TIME, SERIAL, Part, Table
 from rehouse.storage.paths import Folder
 
+MAX_APPENDED_PARTS = 32
+
+
+def now() -> str:
+    """The present time in UTC, as ISO text."""
+    return datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="microseconds")
+
 
 class ConcurrentChange(RuntimeError):
     """Someone else changed a table after this transaction had begun."""
@@ -53,20 +64,26 @@ class Snapshot:
             raise KeyError(f"No table {name} in {self.root}")
         return self._scan(self.tables[name])
 
-    def _scan(self, table: Table, *extra: str) -> DataFrame:
-        if not table.parts:
-            return empty_frame(self.spark, table.columns)
-        return union_all(
-            self._open(part).selectExpr(*table.projection(part.columns, part.fill), *extra) for part in table.parts
-        )
-
-    def _open(self, part: Part) -> DataFrame:
-        reader = self.spark.read.schema(ddl(part.columns) or StructType())
-        return reader.parquet(*(f"{self.root}/{path}" for path in part.paths))
+    def _scan(self, table: Table) -> DataFrame:
+        alike = defaultdict(list)
+        for part in table.parts:
+            alike[ddl(part.columns), *table.projection(part.columns, part.fill)].append(f"{self.root}/{part.path}")
+        scans = [
+            self.spark.read.schema(schema or StructType()).parquet(*paths).selectExpr(*projection)
+            for (schema, *projection), paths in alike.items()
+        ]
+        return union_all(scans) if scans else empty_frame(self.spark, table.columns)
 
 
 class Transaction(Snapshot):
-    """Changes that no one else sees until they are committed. Threads may change different tables at once."""
+    """Changes that no one else sees until they are committed. Threads may change different tables at once.
+
+    ``time`` is what columns that default to the time of the load get.
+    """
+
+    def __init__(self, base: Snapshot, time: str):
+        super().__init__(base.spark, base.root, dict(base.tables), dict(base.notes))
+        self.time = time
 
     def create(self, name: str, columns: Mapping[str, str]) -> None:
         """Create an empty table unless it exists."""
@@ -80,9 +97,15 @@ class Transaction(Snapshot):
         """Add or widen columns so that the table can hold values of the given types."""
         self.tables[name] = self.tables[name].widened(columns)
 
-    def add_column(self, name: str, column_name: str, type_: str, default: str | None = None) -> None:
-        """Add a column unless it exists. Stored rows read as ``default``, given as text; no data is rewritten."""
-        self.tables[name] = self.tables[name].with_column(column_name, type_, default)
+    def add_column(
+        self, name: str, column_name: str, type_: str, default: str | None = None, generated: str | None = None
+    ) -> None:
+        """Add a column unless it exists, with a constant ``default`` given as text or a ``generated`` one.
+
+        Stored rows read as the default of this moment; no data is rewritten.
+        """
+        backfill = self.time if generated == LOAD_TIME else default
+        self.tables[name] = self.tables[name].with_column(column_name, type_, backfill, generated)
 
     def drop_column(self, name: str, column_name: str) -> None:
         """Drop a column if it exists. Its values do not come back if a column of that name is added again."""
@@ -95,9 +118,25 @@ class Transaction(Snapshot):
     def append(self, name: str, rows: DataFrame) -> int:
         """Add rows and return their number.
 
-        The table is created, and its columns are added or widened, as the rows need. Names match in any case.
+        The table is created, and its columns are added or widened, as the rows need. Names match in any case, and
+        columns that the rows lack take their defaults.
         """
-        return self._write(name, rows, onto=self.tables.get(name, Table()))
+        rows = self.with_generated(name, rows)
+        n_rows = self._write(name, rows, onto=self.tables.get(name, Table()))
+        self._merge_small_parts(name)
+        return n_rows
+
+    def with_generated(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add the table's generated columns that the rows lack. Serial numbers are used up and never given again."""
+        table, given = self.tables.get(name, Table()), {given.lower() for given in rows.columns}
+        lacking = {own: kind for own, kind in table.generated.items() if own.lower() not in given}
+        if SERIAL in lacking.values():
+            rows = number_rows(rows, "_serial", after=table.last_serial)
+            self.tables[name] = replace(table, last_serial=table.last_serial + rows.count())
+        for own, kind in lacking.items():
+            value = F.col("_serial") if kind == SERIAL else F.lit(self.time)
+            rows = rows.withColumn(own, value.cast(table.columns[own]))
+        return rows.drop("_serial") if lacking else rows
 
     def append_split(self, rows: DataFrame, by: str, passed: str, failed: str, findings: Sequence[str] = ()) -> None:
         """Append each row to one of two tables, by a boolean column, in a single pass.
@@ -111,23 +150,34 @@ class Transaction(Snapshot):
         for name, route, stored in ((passed, "passed", rows.drop(by, *findings)), (failed, "failed", rows.drop(by))):
             table = self.tables.get(name, Table())
             self.tables[name] = table.with_rows(f"{folder}/_route={route}", dict(stored.dtypes), counts.get[route])
+            self._merge_small_parts(name)
+
+    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame, Refiling], DataFrame]) -> None:
+        """Replace the key ranges that hold any of ``keys`` by ``change`` of all their rows; the others stay untouched.
 
-    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the files that hold any of ``keys`` by ``change`` of all their rows; other files stay untouched."""
+        ``change`` must deal its rows out through the plan that it is given, and may add rows only with these keys.
+        """
         table = self.tables[name]
-        touched, stale, kept = self._files_holding(table, keys), [], []
-        for part in table.parts:
-            paths = self._single_out(part, touched)
-            for parts, chosen in ((stale, paths & touched), (kept, paths - touched)):
-                if chosen:
-                    parts.append(replace(part, paths=sorted(chosen)))
-        old_rows = self._scan(replace(table, parts=stale))
-        n_kept = table.n_rows - old_rows.count() if kept else 0
-        self._write(name, change(old_rows), onto=replace(table, parts=kept, n_rows=n_kept))
+        if (plan := plan_refiling(table, keys)) is None:
+            return
+        rows, folder = change(self._scan(replace(table, parts=plan.stale)), plan), _new_folder(name)
+        in_order = rows.sortWithinPartitions(*PLACE, *map(quoted, plan.key)).drop("_slot")
+        in_order.write.partitionBy("_range").parquet(f"{self.root}/{folder}")
+
+        written = self.spark.read.schema(in_order.schema).parquet(f"{self.root}/{folder}")
+        ranges = written.groupBy("_range").agg(F.count("*"), marks_of(plan.position)).collect()
+        columns = dict(rows.drop(*PLACE).dtypes)
+        parts = [Part(f"{folder}/_range={at}", columns, n, {}, plan.starts[at], marks) for at, n, marks in ranges]
+        parts = sorted(plan.kept + parts, key=lambda part: lowest_first(part.start))
+        self.tables[name] = replace(table, parts=parts, filed_by=plan.position)
+
+    def refill(self, name: str, rows: DataFrame) -> int:
+        """Replace all rows of a table, keeping its columns and defaults, and return their number."""
+        return self._write(name, rows, onto=replace(self.tables[name], parts=[]))
 
     def compact(self, name: str) -> None:
         """Rewrite a table into evenly sized files that hold just its present columns."""
-        self._write(name, self.read(name).hint("rebalance"), onto=replace(self.tables[name], parts=[], n_rows=0))
+        self.refill(name, self.read(name).hint("rebalance"))
 
     def _write(self, name: str, rows: DataFrame, onto: Table) -> int:
         folder, counts = _new_folder(name), Observation()
@@ -136,21 +186,12 @@ class Transaction(Snapshot):
         self.tables[name] = onto.with_rows(folder, dict(rows.dtypes), n_rows)
         return n_rows
 
-    def _files_holding(self, table: Table, keys: DataFrame) -> set[str]:
-        if not table.parts:
-            return set()
-        # The range reaches the scan, which skips every row group that lies outside it.
-        first = column(keys.columns[0])
-        in_range = first.between(keys.agg(F.min(first)).scalar(), keys.agg(F.max(first)).scalar())
-        located = self._scan(table, "_metadata.file_path AS _file").where(in_range)
-        matches = lookup(located.select(*map(quoted, keys.columns), "_file"), keys, keys.columns, "left_semi")
-        return {_relative(uri) for (uri,) in matches.select("_file").distinct().collect()}
-
-    def _single_out(self, part: Part, files: set[str]) -> set[str]:
-        """The part's paths, with each folder that holds one of ``files`` spelled out file by file."""
-        folders = set(part.paths) & {file.rpartition("/")[0] for file in files}
-        listed = self._open(replace(part, paths=sorted(folders))).inputFiles() if folders else []
-        return set(part.paths) - folders | set(map(_relative, listed))
+    def _merge_small_parts(self, name: str) -> None:
+        table = self.tables[name]
+        if table.filed_by is None and len(table.parts) > MAX_APPENDED_PARTS:
+            parts, n_kept = sorted(table.parts, key=lambda part: -part.n_rows), MAX_APPENDED_PARTS // 2
+            small = self._scan(replace(table, parts=parts[n_kept:]))
+            self._write(name, small.hint("rebalance"), onto=replace(table, parts=parts[:n_kept]))
 
 
 class Store(Snapshot):
@@ -159,9 +200,8 @@ class Store(Snapshot):
     def __init__(self, spark: SparkSession, root: str):
         self._folder = Folder(spark, root)
         self._commit_lock = threading.Lock()
-        manifests = [name for name in self._folder.names("manifests") if name.endswith(".json")]
-        state = json.loads(self._folder.read_text(f"manifests/{manifests[-1]}")) if manifests else {}
-        self.version: int = state.get("version", 0)
+        self.version = _latest_version(self._folder)
+        state = json.loads(self._folder.read_text(_manifest(self.version))) if self.version else {}
         tables = {name: Table.from_dict(table) for name, table in state.get("tables", {}).items()}
         super().__init__(spark, self._folder.uri, tables, state.get("notes", {}))
 
@@ -170,20 +210,21 @@ class Store(Snapshot):
         return Snapshot(self.spark, self.root, self.tables, self.notes)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit everything done inside the block at its end, or nothing if it raises."""
-        tables, notes = self.tables, self.notes
-        draft = Transaction(self.spark, self.root, dict(tables), dict(notes))
+    def transaction(self, time: str | None = None) -> Iterator[Transaction]:
+        """Commit everything done inside the block at its end, or nothing if it raises. Its ``time`` defaults to now."""
+        base = self.snapshot()
+        draft = Transaction(base, time or now())
         yield draft
         with self._commit_lock:
-            self.commit(_carried_over(tables, draft.tables, self.tables), _carried_over(notes, draft.notes, self.notes))
+            tables = _carried_over(base.tables, draft.tables, self.tables)
+            self.commit(tables, _carried_over(base.notes, draft.notes, self.notes))
 
     def commit(self, tables: dict[str, Table], notes: dict[str, Any]) -> None:
         """Publish the next manifest."""
         version = self.version + 1
         state = {"version": version, "tables": {name: asdict(table) for name, table in tables.items()}, "notes": notes}
         try:
-            self._folder.publish_text(f"manifests/{version:012d}.json", json.dumps(state, indent=1))
+            self._folder.publish_text(_manifest(version), json.dumps(state))
         except FileExistsError as clash:
             raise ConcurrentChange(f"{self.root} was changed by another writer") from clash
         self.version, self.tables, self.notes = version, tables, notes
@@ -196,7 +237,7 @@ class Store(Snapshot):
 
     def unused_folders(self) -> list[str]:
         """The data folders that no table needs any more. They are safe to remove once no job is running."""
-        used = {path.split("/")[1] for table in self.tables.values() for part in table.parts for path in part.paths}
+        used = {part.path.split("/")[1] for table in self.tables.values() for part in table.parts}
         return [f"{self.root}/data/{name}" for name in self._folder.names("data") if name not in used]
 
 
@@ -219,5 +260,13 @@ def _new_folder(name: str) -> str:
     return f"data/{re.sub('[^0-9A-Za-z]+', '-', name)[:100]}-{uuid.uuid4().hex}"
 
 
-def _relative(uri: str) -> str:
-    return "data/" + unquote(uri).rpartition("/data/")[2]
+def _manifest(version: int) -> str:
+    return f"manifests/{version:012d}.json"
+
+
+def _latest_version(folder: Folder) -> int:
+    """Versions count from 1 without gaps, so the latest is found by a few probes instead of a listing."""
+    beyond = 1
+    while folder.exists(_manifest(beyond)):
+        beyond *= 2
+    return bisect.bisect(range(1, beyond), False, key=lambda version: not folder.exists(_manifest(version)))

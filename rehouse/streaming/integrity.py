@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from rehouse.operators.entities import Entity
 from rehouse.operators.foreign_keys import ForeignKey
-from rehouse.operators.frames import by_key_range
 from rehouse.operators.joins import flag_matches, lookup
 from rehouse.operators.keys import current_rows
 from rehouse.plans.writes import delete, extend_dimension, merge, upsert
+from rehouse.storage.key_ranges import Refiling
 from rehouse.storage.scratch import materialize
 from rehouse.storage.store import Store, Transaction
 from rehouse.streaming.commits import Feed
@@ -64,12 +64,10 @@ class WaitingRoom:
 
     def _apply(self, change: Transaction, batch: DataFrame) -> None:
         link, batch = self.key.column, materialize(batch)
-
-        def earliest(parents: DataFrame) -> DataFrame:
-            return parents.groupBy(link).agg(F.min("known_at").alias("known_at"))
-
-        arrived = earliest(batch.where("known_at IS NOT NULL"))
-        merge(change, self.known, arrived, [link], lambda stored, incoming: earliest(stored.unionByName(incoming)))
+        parents = batch.where("known_at IS NOT NULL")
+        arrived = parents.groupBy(link).agg(F.min("known_at").alias("known_at"))
+        earliness = F.expr("TIMESTAMP_NTZ '1970-01-01' - known_at")
+        merge(change, self.known, arrived, parents.select(link), [earliness])
         if change.count(self.waiting):
             change.append(self.table, delete(change, self.waiting, arrived.select(link)))
         children = batch.where("known_at IS NULL").drop("known_at")
@@ -99,8 +97,8 @@ def keep_normalized(rows: DataFrame, store: Store, entity: Entity, order: str) -
         replaced = winners.select(entity.key)
         change.create(entity.name, dict(accepted.dtypes))
 
-        def brought_up_to_date(stored: DataFrame) -> DataFrame:
-            return by_key_range(stored.join(replaced, entity.key, "left_anti").unionByName(accepted), [entity.key])
+        def brought_up_to_date(stored: DataFrame, plan: Refiling) -> DataFrame:
+            return plan.dealt(stored.join(replaced, entity.key, "left_anti").unionByName(accepted))
 
         change.rewrite(entity.name, replaced, brought_up_to_date)
 

@@ -13,10 +13,11 @@ from rehouse.operators.frames import literal_frame
 from rehouse.plans import writes
 from rehouse.session import side_by_side
 from rehouse.standard import CITIES, PRODUCTS
+from rehouse.storage import key_ranges
 from rehouse.storage.paths import Folder
 from rehouse.storage.scratch import materialize, scratch_scope
-from rehouse.storage.store import ConcurrentChange, Store
-from tests.helpers import NO_COALESCING, assert_rows, settings
+from rehouse.storage.store import ConcurrentChange, Store, Transaction
+from tests.helpers import assert_rows, final_plan, settings
 
 
 def pairs(spark, *rows):
@@ -102,18 +103,52 @@ def test_columns_come_and_go_without_rewriting_data(spark, store):
     assert len(store.read("t").inputFiles()) == 1
 
 
-def test_an_upsert_rewrites_only_the_files_with_its_keys(spark, store):
-    with settings(spark, NO_COALESCING), store.transaction() as change:
+def test_an_upsert_rewrites_only_the_ranges_with_its_keys(spark, store, monkeypatch):
+    monkeypatch.setattr(key_ranges, "MIN_RANGE_ROWS", 100)
+    with store.transaction() as change:
         writes.upsert(change, "t", spark.range(800).selectExpr("id AS k", "'old' AS v").repartition("k"), ["k"])
-    before, recent = store.read("t").inputFiles(), [(key, None) for key in range(770, 830)]
+    before, recent = store.tables["t"].parts, [(key, None) for key in range(770, 830)]
     with store.transaction() as change:
         writes.upsert(change, "t", pairs(spark, *recent), ["k"])
-    assert len(before) == 8 and len(set(before) & set(store.read("t").inputFiles())) == 7
+    assert len(before) == 8 and store.tables["t"].parts[:7] == before[:7]
     assert_rows(store.read("t").where("v IS DISTINCT FROM 'old'"), recent)
     assert store.count("t") == store.read("t").count() == 830
 
 
-def test_a_series_of_upserts_and_deletes_acts_like_a_dictionary(spark, store, no_broadcast):
+def test_an_upsert_reads_and_shuffles_the_stored_rows_once(spark, store, no_broadcast, monkeypatch):
+    store.save("t", pairs(spark, (1, "a"), (2, "a")))
+    plans, rewrite = [], Transaction.rewrite
+
+    def watched(change, name, keys, combine):
+        def noting(stored, plan):
+            plans.append(final_plan(combine(stored, plan)))
+            return combine(stored, plan)
+
+        rewrite(change, name, keys, noting)
+
+    monkeypatch.setattr(Transaction, "rewrite", watched)
+    with store.transaction() as change:
+        writes.merge(change, "t", pairs(spark, (2, "b")), pairs(spark, (2, "b")).select("k"))
+    assert [(plan.count("FileScan"), plan.count("Exchange")) for plan in plans] == [(1, 1)]
+
+
+def test_the_manifest_does_not_grow_with_the_batches(spark, store, monkeypatch):
+    monkeypatch.setattr(key_ranges, "MIN_RANGE_ROWS", 1)
+    monkeypatch.setattr(key_ranges, "N_RANGES", 2)
+    monkeypatch.setattr("rehouse.storage.store.MAX_APPENDED_PARTS", 4)
+    rows = [(key, str(key)) for key in range(100)]
+    for start in range(0, 100, 10):
+        with store.transaction() as change:
+            change.append("appended", pairs(spark, *rows[start : start + 10]))
+            writes.upsert(change, "keyed", pairs(spark, *rows[start // 2 : start + 10]), ["v"])
+        assert all(len(table.parts) <= 6 for table in store.tables.values())
+    reopened = Store(spark, store.root)
+    assert reopened.version == 10
+    assert_rows(reopened.read("appended").union(reopened.read("keyed")), rows * 2)
+
+
+def test_a_series_of_upserts_and_deletes_acts_like_a_dictionary(spark, store, no_broadcast, monkeypatch):
+    monkeypatch.setattr(key_ranges, "MIN_RANGE_ROWS", 2)
     draw, model = random.Random(3), {key: "start" for key in range(60)}
     store.save("t", pairs(spark, *model.items()))
     for step in range(6):
