@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from rehouse.operators.frames import literal_frame
 from rehouse.operators.ledgers import NO_UNDO_MARK
 from rehouse.plans import schema_statements
-from rehouse.plans.run_log import now
-from rehouse.sources.settings import setting_rows
 from rehouse.storage.paths import Folder
 from rehouse.storage.store import Snapshot, Store, Transaction
 
@@ -53,21 +51,25 @@ def migrations_in_folder(spark: SparkSession, path: str) -> list[SchemaMigration
 
 def migrations_in_table(files: DataFrame) -> list[SchemaMigration]:
     """The ``.sql`` files in a table of ``file_name`` and ``sql_text``."""
-    rows = setting_rows(files.where("endswith(file_name, '.sql')"))
+    rows = files.where("endswith(file_name, '.sql')").collect()
     return [SchemaMigration(row.file_name, row.sql_text) for row in rows]
 
 
-def migrate_schema(store: Store, migrations: Iterable[SchemaMigration]) -> list[Step]:
-    """Apply the versions that the ledger lacks, in name order. A failure changes nothing and ends the run."""
-    done = {entry["version"] for entry in store.notes.get(LEDGER, [])}
+def migrate_schema(store: Store, migrations: Iterable[SchemaMigration], time: str | None = None) -> list[Step]:
+    """Apply the files that the ledger lacks, in name order, as of ``time``. A failure changes nothing and ends the run.
+
+    Several files may share a version. A ledger entry that names no file stands for all those of its version.
+    """
+    entries = store.notes.get(LEDGER, [])
+    done = {entry["description"] if entry["description"].endswith(".sql") else entry["version"] for entry in entries}
     steps, has_failed = [], False
     for migration in sorted(migrations):
-        if migration.version in done:
+        if migration.file_name in done or migration.version in done:
             status = "skipped"
         elif has_failed:
             status = "pending"
         else:
-            has_failed = not _try_to_apply(store, migration)
+            has_failed = not _try_to_apply(store, migration, time)
             status = "failed" if has_failed else "applied"
         steps.append(Step(migration, status, store.snapshot()))
     return steps
@@ -90,7 +92,7 @@ def roll_back(store: Store) -> str | None:
 
 def record_version(change: Transaction, version: str, rollback_sql: str | None, description: str = "") -> None:
     """Add an entry to the ledger, as for a migration that was applied elsewhere."""
-    entry = dict(zip(_LEDGER_COLUMNS, (version, now(), description, rollback_sql)))
+    entry = dict(zip(_LEDGER_COLUMNS, (version, change.time, description, rollback_sql)))
     change.notes[LEDGER] = [*change.notes.get(LEDGER, []), entry]
 
 
@@ -106,9 +108,9 @@ def ledger(stored: Snapshot) -> DataFrame:
     return entries.withColumn("applied_at", entries.applied_at.cast("timestamp_ntz"))
 
 
-def _try_to_apply(store: Store, migration: SchemaMigration) -> bool:
+def _try_to_apply(store: Store, migration: SchemaMigration, time: str | None) -> bool:
     try:
-        with store.transaction() as change:
+        with store.transaction(time) as change:
             rollback_sql = schema_statements.execute(change, migration.sql_text)
             record_version(change, migration.version, rollback_sql, migration.file_name)
     except schema_statements.StatementFailed as failure:

@@ -1,17 +1,15 @@
-"""Hand-written configuration: rule files, and small tables of settings."""
+"""Hand-written configuration: quality rules in files and in small tables."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from rehouse.functions.sql_text import ddl
 from rehouse.operators.frames import literal_frame
 from rehouse.operators.rules import Rule
 
-MAX_SETTING_ROWS = 100_000
-
 RULE_COLUMNS = {
     "rule_id": "bigint",
     "table_name": "string",
@@ -25,17 +23,9 @@ RULE_COLUMNS = {
 }
 
 
-def setting_rows(table: DataFrame) -> list[Row]:
-    """All rows of a table of settings. A table too large to be one is refused, never cut short."""
-    rows = table.take(MAX_SETTING_ROWS + 1)
-    if len(rows) > MAX_SETTING_ROWS:
-        raise ValueError(f"A table of settings may have at most {MAX_SETTING_ROWS} rows")
-    return rows
-
-
 def rules_from_table(table: DataFrame) -> list[Rule]:
     """Rules from a table whose columns are named like the attributes of :class:`Rule`."""
-    return [Rule(**row.asDict()) for row in setting_rows(table)]
+    return [Rule(**row.asDict()) for row in table.collect()]
 
 
 def rules_to_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -42,6 +43,30 @@ def test_a_second_run_skips_what_is_applied_and_retries_the_failure(spark, users
     assert [entry.version for entry in ledger(reopened).orderBy("applied_at").collect()] == ["0", "1", "2"]
 
 
+def test_a_failed_file_is_retried_although_its_version_has_an_applied_one(users):
+    texts = {"1.a.sql": "ALTER TABLE users ADD CHECK (id >= 0);", "1.b.sql": "ALTER TABLE users ADD CHECK (age >= 0);"}
+    migrations = [SchemaMigration(*file) for file in {**texts, "2.sql": texts["1.a.sql"]}.items()]
+    for first in ("applied", "skipped"):
+        assert [step.status for step in migrate_schema(users, migrations)] == [first, "failed", "pending"]
+
+
+def test_left_out_columns_take_their_declared_defaults_as_of_each_load(spark, store):
+    create = """CREATE TABLE IF NOT EXISTS t (id SERIAL PRIMARY KEY, k INT, n INT NOT NULL DEFAULT 7,
+        note TEXT CHECK (note != ' DEFAULT (') DEFAULT 'a, b', made TIMESTAMP DEFAULT CURRENT_TIMESTAMP);"""
+    extend = """ALTER TABLE t ADD COLUMN IF NOT EXISTS seen TIMESTAMP DEFAULT CURRENT_TIMESTAMP;
+        ALTER TABLE t ADD COLUMN IF NOT EXISTS since DATE DEFAULT DATE '2024-01-01';"""
+    january, february, march = (datetime(2025, month, 1) for month in (1, 2, 3))
+    migrate_schema(store, [SchemaMigration("1.sql", create)])
+    with store.transaction(str(january)) as change:
+        change.append("t", literal_frame(spark, [(1,), (1,)], "k int"))
+    migrate_schema(store, [SchemaMigration("2.sql", extend)], str(february))
+    with Store(spark, store.root).transaction(str(march)) as change:
+        change.append("t", literal_frame(spark, [(2, None)], "k int, n int"))
+    earlier, since = (1, 7, "a, b", january, february), date(2024, 1, 1)
+    expected = [(1, *earlier, since), (2, *earlier, since), (3, 2, None, "a, b", march, march, since)]
+    assert_rows(Store(spark, store.root).read("t"), expected)
+
+
 @pytest.mark.parametrize(
     "statement",
     [
@@ -66,7 +91,7 @@ def test_created_tables_have_the_declared_columns(store):
     columns = """id SERIAL PRIMARY KEY, sum DECIMAL(10, 2) CHECK (sum IN (1, 2)),
         s TEXT DEFAULT 'a, (b', UNIQUE (id, sum)"""
     assert apply(store, f"CREATE TABLE IF NOT EXISTS t ({columns});") == ["applied"]
-    assert store.read("t").dtypes == [("id", "int"), ("sum", "decimal(10,2)"), ("s", "string")]
+    assert store.read("t").dtypes == [("id", "bigint"), ("sum", "decimal(10,2)"), ("s", "string")]
 
 
 def test_rolling_back_undoes_only_what_a_migration_did(users):
