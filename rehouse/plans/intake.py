@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehouse.operators.joins import lookup
+from rehouse.plans.writes import delete, merge
+from rehouse.sources.dbf import DbfFiles
 from rehouse.sources.folders import file_path, has_suffix, shelved, write_site_folders
 from rehouse.sources.hex_dumps import decode_dumps
 from rehouse.storage.files import write_files
@@ -18,32 +20,53 @@ from rehouse.storage.store import Store
 log = logging.getLogger(__name__)
 
 ACCEPTED_FILES = "accepted_files"
+CURRENT_UPLOADS = "current_uploads"
 
 
 def accept_uploads(uploads: DataFrame, landing: Store) -> DataFrame:
-    """Make each site's latest upload its source folder, accepting only DBF files, and return those files.
+    """Make each site's latest upload its source folder, accepting only DBF files; returns all sites' current files.
 
-    The site folders are written afresh, and :func:`source_folder` switches to them once they are complete. So no
-    file of an older upload ever shows in them, and a load that is under way keeps its files.
+    Sites that send nothing, or nothing newer than before, keep their folders. A new folder is written in full before
+    its site points to it, so no file of an older upload ever shows in it, and a load under way keeps its files.
+    ``n_replaced`` counts a site's files in the other uploads of the same call.
     """
-    is_dbf = has_suffix("file_name", ".dbf")
+    is_dbf, intake = has_suffix("file_name", ".dbf"), uuid.uuid4().hex
     per_upload = uploads.groupBy("site_id", "upload_id").agg(
         F.expr("max(struct(uploaded_at, file_id)) AS newest"), F.expr(f"count_if({is_dbf}) AS n_files")
     )
-    current = per_upload.groupBy("site_id").agg(
-        F.expr("max_by(upload_id, newest) AS upload_id"), F.expr("sum(n_files) - max_by(n_files, newest) AS n_replaced")
+    latest = per_upload.groupBy("site_id").agg(
+        F.expr("max_by(upload_id, newest) AS upload_id"),
+        F.expr("max(newest) AS newest"),
+        F.expr("sum(n_files) - max_by(n_files, newest) AS n_replaced"),
+        F.lit(intake).alias("intake"),
     )
-    accepted = lookup(uploads.where(is_dbf), materialize(current), ["site_id", "upload_id"], "inner")
+    if CURRENT_UPLOADS in landing:
+        known = landing.read(CURRENT_UPLOADS).selectExpr("site_id", "newest AS known")
+        latest = latest.join(known, "site_id", "left").where("known IS NULL OR newest > known").drop("known")
+    latest = materialize(latest)
+    accepted = lookup(uploads.where(is_dbf), latest, ["site_id", "upload_id"], "inner")
     described = ("file_id", "site_id", "upload_id", "file_name", "bigint(length(content)) AS n_bytes", "n_replaced")
+    files = write_site_folders(accepted, f"{landing.root}/sources/{intake}", described)
     with landing.transaction() as change:
-        folder = change.notes["source_folder"] = f"sources/{uuid.uuid4().hex}"
-        change.replace(ACCEPTED_FILES, write_site_folders(accepted, f"{landing.root}/{folder}", described))
+        merge(change, CURRENT_UPLOADS, latest, latest.select("site_id"))
+        if ACCEPTED_FILES in change:
+            delete(change, ACCEPTED_FILES, latest.select("site_id"))
+        change.append(ACCEPTED_FILES, files.withColumn("path", F.concat(F.lit(f"{intake}/"), "path")))
     return landing.read(ACCEPTED_FILES)
 
 
-def source_folder(landing: Store) -> str:
-    """The folder that holds the current folder of every site."""
-    return f"{landing.root}/{landing.notes['source_folder']}"
+def source_folder(landing: Store, site_id: int) -> str:
+    """The folder with the files of a site's latest upload. It does not exist if that had none."""
+    current = landing.read(CURRENT_UPLOADS).where(F.col("site_id") == site_id).first()
+    if current is None:
+        raise KeyError(f"Site {site_id} has sent nothing")
+    return f"{landing.root}/sources/{current.intake}/site={site_id}"
+
+
+def current_files(landing: Store) -> DbfFiles:
+    """The files in the source folders of all sites, ready to be loaded."""
+    root, paths = f"{landing.root}/sources", landing.read(ACCEPTED_FILES).select("path")
+    return DbfFiles.from_folder(landing.spark, root, lambda found: found.join(paths, "path", "left_semi"))
 
 
 def convert_dumps(dumps: DataFrame, target: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rehouse.session import side_by_side
 from rehouse.sources.folders import write_site_folders
 from rehouse.sources.tables import read_table
-from rehouse.storage.scratch import new_folder
+from rehouse.storage.scratch import new_folder, scratch_folder
 from rehouse.storage.store import Store
 
 
@@ -22,8 +22,8 @@ def new_store(spark: SparkSession, purpose: str, tables: Mapping[str, DataFrame]
     return store
 
 
-def unpack_uploads(spark: SparkSession, data_dir: str) -> str:
-    """Lay all uploaded files out in a new folder tree, and return its root."""
-    root = new_folder(spark, "uploads")
-    write_site_folders(read_table(spark, data_dir, "dbf_files"), root)
+def unpack_uploads(spark: SparkSession, data_dir: str, table: str = "dbf_files") -> str:
+    """Lay all files of a table of uploads out in a scratch folder tree, and return its root."""
+    root = scratch_folder(spark)
+    write_site_folders(read_table(spark, data_dir, table), root)
     return root

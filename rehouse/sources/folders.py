@@ -1,7 +1,7 @@
 """Folders of uploaded files.
 
-Any folder tree can be read. Files that this library lays out stand alone in a folder ``file=<id>``, or
-``file=<id>@<upload time>``, so that equal names do not collide and both facts are known when they are read back.
+Any folder tree can be read. The name of a file that this library lays out begins with ``file=<id>_``, or with
+``file=<id>@<upload time>_``, so that equal names do not collide and both facts are known when it is read back.
 """
 
 from __future__ import annotations
@@ -12,25 +12,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rehouse.functions.sql_text import let
 from rehouse.operators.frames import spread
+from rehouse.operators.joins import lookup
 from rehouse.storage.files import list_files, read_ranges, write_files
+from rehouse.storage.scratch import materialize
 
 SHELVES = 1024
+FILES_PER_SHELF = 5_000
+# File systems allow 255 bytes, and the prefix takes up to 47.
+MAX_NAME_BYTES = 200
 
 # Characters that are percent-encoded in file names: those of the encoding itself, and those that paths reserve.
 _ESCAPED = "%+/\\:\0"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
-_OWN_FOLDER = r"r'(?:^|/)file=(-?\d+)(?:@(-?\d+))?/[^/]*\z'"
+_OWN_NAME = r"r'(?:^|/)file=(-?\d+)(?:@(-?\d+))?[_/]([^/]*)\z'"
 
 
 def file_path(file_id: str, file_name: str, uploaded_at: str = "NULL") -> Column:
-    """A file's own folder and name, from SQL expressions. The name is escaped so that it cannot leave the folder."""
-    folder = f"concat_ws('@', concat('file=', {file_id}), ({uploaded_at} - {_EPOCH}) div INTERVAL 1 MICROSECOND)"
+    """A file's unique name, from SQL expressions. It is escaped so that it cannot leave its folder.
+
+    Only a name that is too long to take the prefix gets that as a folder of its own.
+    """
+    prefix = f"concat_ws('@', concat('file=', {file_id}), ({uploaded_at} - {_EPOCH}) div INTERVAL 1 MICROSECOND)"
     name = file_name
     for character in _ESCAPED:
         name = f"replace({name}, char({ord(character)}), '%{ord(character):02X}')"
     name = rf"regexp_replace({name}, r'^\.', '%2E')"
-    return F.expr(f"concat({folder}, '/', coalesce(nullif({name}, ''), 'unnamed'))")
+    joined = f"concat({prefix}, IF(octet_length(escaped) > {MAX_NAME_BYTES}, '/', '_'), escaped)"
+    return F.expr(let("escaped", f"coalesce(nullif({name}, ''), 'unnamed')", joined))
 
 
 def shelved(file_id: str, path: Column) -> Column:
@@ -39,21 +49,30 @@ def shelved(file_id: str, path: Column) -> Column:
 
 
 def write_site_folders(uploads: DataFrame, root: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Lay uploaded files out under one folder per site, bytes unchanged, and return what :func:`write_files` does."""
-    path = F.concat(F.expr("concat('site=', site_id, '/')"), file_path("file_id", "file_name", "uploaded_at"))
-    return write_files(uploads, root, path, F.col("content"), keep)
+    """Lay uploaded files out under one folder per site, bytes unchanged, and return what :func:`write_files` does.
+
+    A site with more files than one task should list gets as many shelves as it needs.
+    """
+    sizes = uploads.groupBy("site_id").agg(F.ceil(F.count("*") / FILES_PER_SHELF).alias("_n_shelves"))
+    placed = lookup(uploads, materialize(sizes.where("_n_shelves > 1")), "site_id")
+    folder = F.expr("concat_ws('/', 'site=' || site_id, 'shelf=' || pmod(hash(file_id), _n_shelves), '')")
+    path = F.concat(folder, file_path("file_id", "file_name", "uploaded_at"))
+    return write_files(placed, root, path, F.col("content"), keep, like=uploads)
 
 
 def find_files(spark: SparkSession, root: str, suffix: str) -> DataFrame:
     """The files below ``root`` whose names end in ``suffix``, in any case.
 
     Columns: ``file_id``, ``file_name``, ``uploaded_at``, ``site_id``, the relative ``path`` and ``n_bytes``. Unless
-    the folder names say otherwise, the upload time is the modification time, the site is null, and the id is a hash
+    the path says otherwise, the upload time is the modification time, the site is null, and the id is a hash
     of path and time, so a file that is sent again under the same name is a new file.
     """
-    own_id, own_time = (f"try_cast(regexp_extract(path, {_OWN_FOLDER}, {group}) AS bigint)" for group in (1, 2))
+    own_id, own_time, own_name = (f"regexp_extract(path, {_OWN_NAME}, {group})" for group in (1, 2, 3))
     listed = list_files(spark, root).selectExpr(
-        "*", f"{own_id} AS own_id", f"{own_time} AS own_time", "substring_index(path, '/', -1) AS name"
+        "*",
+        f"try_cast({own_id} AS bigint) AS own_id",
+        f"try_cast({own_time} AS bigint) AS own_time",
+        f"IF(own_id IS NULL, substring_index(path, '/', -1), {own_name}) AS name",
     )
     return listed.selectExpr(
         "coalesce(own_id, xxhash64(path, modified_at)) AS file_id",

@@ -8,6 +8,7 @@ everything that interprets the bytes is a column expression.
 from __future__ import annotations
 
 import functools
+import itertools
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
@@ -18,9 +19,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehouse.operators.frames import is_small, literal_frame, of_unknown_size, spread
+from rehouse.operators.frames import is_small, literal_frame, of_unknown_size, spread, union_all
 from rehouse.storage.paths import Folder
-from rehouse.storage.scratch import materialize
+from rehouse.storage.scratch import materialize, materialize_measuring
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -36,18 +37,20 @@ _ENTRY_ARROW_SCHEMA = pa.schema(
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root``: its relative ``path``, ``n_bytes`` and ``modified_at`` (UTC).
 
-    The folders of the first two levels are shared out among tasks, so one crowded subtree is listed by many.
+    The tree is listed level by level, with the folders of each level shared out among the tasks.
     """
     folder = Folder(spark, root)
     if not folder.is_folder():
         raise FileNotFoundError(f"No such folder: {folder.uri}")
-
-    def descend(entries: DataFrame, recursive: bool) -> DataFrame:
-        return entries.mapInArrow(functools.partial(_list_folders, folder.uri, recursive), _ENTRY_SCHEMA)
-
-    top = descend(literal_frame(spark, [("", True, None, None)], _ENTRY_SCHEMA), recursive=False)
-    second = descend(spread(top, "path"), recursive=False)
-    return of_unknown_size(descend(spread(second, "path"), recursive=True).drop("is_folder"))
+    descend = functools.partial(_list_folders, folder.uri)
+    level, levels = literal_frame(spark, [("", True, None, None)], _ENTRY_SCHEMA).mapInArrow(descend, _ENTRY_SCHEMA), []
+    while True:
+        listed = spread(level, "path").mapInArrow(descend, _ENTRY_SCHEMA)
+        entries, seen = materialize_measuring(listed, n_folders=F.count_if("is_folder"))
+        levels.append(entries.where("NOT is_folder").drop("is_folder"))
+        if not seen["n_folders"]:
+            return union_all(levels)
+        level = entries.where("is_folder")
 
 
 def read_ranges(rows: DataFrame, root: str, offset: Column, length: Column, into: str) -> DataFrame:
@@ -58,16 +61,18 @@ def read_ranges(rows: DataFrame, root: str, offset: Column, length: Column, into
     return of_unknown_size(wanted.mapInArrow(read, schema))
 
 
-def write_files(rows: DataFrame, root: str, path: Column, content: Column, keep: Sequence[str] = ()) -> DataFrame:
+def write_files(
+    rows: DataFrame, root: str, path: Column, content: Column, keep: Sequence[str] = (), like: DataFrame | None = None
+) -> DataFrame:
     """Write one file per row at its relative ``path``, and return the paths with the SQL expressions ``keep``.
 
     Text is written as UTF-8, and null content gives no file. A file takes its name only once it is complete, so a
-    retried or lost task leaves no half-written one.
+    retried or lost task leaves no half-written one. ``like`` is a frame of the same size that Spark can estimate.
     """
     folder = Folder(rows.sparkSession, root)
     folder.create()
     files = rows.select(path.alias("path"), content.cast("binary").alias("_content"), *map(F.expr, keep))
-    if is_small(files):
+    if is_small(files if like is None else like):
         files = spread(files, "path")
     return materialize(files.mapInArrow(functools.partial(_write, folder.uri), files.drop("_content").schema))
 
@@ -77,30 +82,26 @@ def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
 
 
-def _list_folders(uri: str, recursive: bool, batches: Batches) -> Batches:
+def _list_folders(uri: str, batches: Batches) -> Batches:
+    """Put the entries of each folder in its place. Files pass through."""
     filesystem, base = _connect(uri)
-    found: list[dict] = []
-    for batch in batches:
-        for entry in batch.to_pylist():
-            if not entry["is_folder"]:
-                found.append(entry)
-                continue
-            selector = fs.FileSelector(posixpath.join(base, entry["path"]), recursive=recursive)
-            found += [
-                {
+
+    def contents(entry: dict) -> Iterator[dict]:
+        if not entry["is_folder"]:
+            yield entry
+            return
+        for info in filesystem.get_file_info(fs.FileSelector(posixpath.join(base, entry["path"]))):
+            if info.is_file or info.type == fs.FileType.Directory:
+                yield {
                     "path": info.path[len(base) :].lstrip("/"),
                     "is_folder": not info.is_file,
                     "n_bytes": info.size,
                     "modified_at": info.mtime_ns // 1000 if info.is_file else None,
                 }
-                for info in filesystem.get_file_info(selector)
-                if info.is_file or (info.type == fs.FileType.Directory and not recursive)
-            ]
-            if len(found) >= MAX_LISTED_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(found, _ENTRY_ARROW_SCHEMA)
-                found = []
-        yield pa.RecordBatch.from_pylist(found, _ENTRY_ARROW_SCHEMA)
-        found = []
+
+    found = (inner for batch in batches for entry in batch.to_pylist() for inner in contents(entry))
+    while entries := list(itertools.islice(found, MAX_LISTED_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY_ARROW_SCHEMA)
 
 
 def _read(uri: str, into: str, batches: Batches) -> Batches:
@@ -122,6 +123,7 @@ def _read(uri: str, into: str, batches: Batches) -> Batches:
 
 def _write(uri: str, batches: Batches) -> Batches:
     filesystem, base = _connect(uri)
+    create_once = functools.lru_cache(MAX_LISTED_PER_BATCH)(filesystem.create_dir)
     for batch in batches:
         filled = batch.filter(batch["_content"].is_valid())
         for path, content in zip(filled["path"].to_pylist(), filled["_content"]):
@@ -129,7 +131,7 @@ def _write(uri: str, batches: Batches) -> Batches:
                 raise ValueError(f"{path} lies outside the target folder")
             folder = posixpath.dirname(f"{base}/{path}")
             draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-            filesystem.create_dir(folder)
+            create_once(folder)
             with filesystem.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())
             filesystem.move(draft, f"{base}/{path}")

@@ -42,6 +42,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/rehouse/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path that is removed with the present scope, or else when the application ends."""
+    return f"{_scope.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(frame: DataFrame, max_row_bytes: int | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
@@ -49,7 +54,7 @@ def materialize(frame: DataFrame, max_row_bytes: int | None = None) -> DataFrame
     keeps the groups so small that this fits into memory.
     """
     spark = frame.sparkSession
-    path = f"{_scope.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
+    path = scratch_folder(spark)
     limit = {"parquet.block.row.count.limit": max(ROW_GROUP_BYTES // max_row_bytes, 1)} if max_row_bytes else {}
     frame.write.options(**limit).parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
