@@ -36,6 +36,10 @@ def unpadded(raw: str) -> str:
     return f"trim(CAST({raw} AS string))"
 
 
+# The entry of a ``field`` descriptor in a ``record``.
+FIELD_ENTRY = unpadded("substring(record, field.byte_offset + 1, field.field_length)")
+
+
 def ascii_text(entry: str) -> str:
     """The printable ASCII characters of an entry, trimmed of spaces; null if there are none."""
     return f"IF({entry} = '', NULL, IF({entry} RLIKE '[^ -~]', {_salvaged(entry, str)}, {entry}))"
@@ -89,7 +93,7 @@ def value_text(entry: str, type_letter: str, decimals: str) -> str:
 
 
 def type_letter_for(type_: str) -> str:
-    """The type letter of the fields that can be read as ``type_``. C stands for all that hold text."""
+    """The type letter of the fields that can be read as ``type_``."""
     letter = "N" if digits(type_) else {"string": "C", "date": "D", "boolean": "L"}.get(type_)
     if letter is None:
         raise ValueError(f"A DBF field cannot be read as {type_}")

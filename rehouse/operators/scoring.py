@@ -8,12 +8,12 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehouse.functions.sql_text import quoted
-from rehouse.operators.frames import cells, columns_of_type, literal_frame
+from rehouse.functions.dbf_values import FIELD_ENTRY, value_text
+from rehouse.functions.sql_text import let, quoted
+from rehouse.operators.frames import cells, columns_of_type, literal_frame, spread
 from rehouse.operators.sketches import distinct_estimate
 from rehouse.session import side_by_side
 from rehouse.sources.dbf import DbfFiles
-from rehouse.sources.dbf_rows import field_values
 
 # The score's thresholds, and the points for passing each.
 ROWS_PER_REDUNDANT_VALUE = 10
@@ -88,26 +88,25 @@ def score_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFr
 
 def score_files(files: DbfFiles, head_rows: int = HEAD_ROWS) -> DataFrame:
     """Score each file that has live records on its first ``head_rows``."""
-    head = files.beginnings(head_rows).numbered_records("file_id", "table_name", "columns", first=head_rows)
     # Numbers are never redundant, so only their presence matters.
-    value = "IF(field.type_letter = 'N', left(text, 0), value_text) AS value"
-    per_column = (
-        field_values(head.where("live_no > 0"))
-        .selectExpr("file_id", "table_name", "field.field_no", "field.field_name", "field.type_letter", value)
-        .groupBy("file_id", "table_name", "field_no", "field_name", "type_letter")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.expr("count(*) - count(value) AS n_null"),
-            F.count_distinct("value").alias("n_distinct"),
-        )
-    )
-    redundant = is_redundant(F.col("n_distinct"), F.col("n_rows")) & F.expr("type_letter != 'L' OR n_null > 0")
-    in_header_order = F.sort_array(F.collect_list(F.when(redundant, F.struct("field_no", "field_name"))))
-    shapes = per_column.groupBy("file_id", "table_name").agg(
-        F.max("n_rows").alias("n_rows"),
-        F.count("*").alias("n_columns"),
-        F.sum("n_null").alias("n_null"),
-        in_header_order["field_name"].alias("redundant"),
+    text = value_text("entry", "field.type_letter", "field.decimals")
+    value = f"IF(field.type_letter = 'N', IF(entry RLIKE '[!-~]', '', NULL), {text})"
+    filled = f"array_compact(transform(transform(records, record -> {FIELD_ENTRY}), entry -> {value}))"
+    counts = "size(records) - size(filled) AS n_null, size(array_distinct(filled)) AS n_distinct"
+    profile = let("filled", filled, f"struct(field.field_name AS name, field.type_letter AS letter, {counts})")
+    heads = spread(files.heads(head_rows, "file_id", "table_name", "columns"), "file_id")
+    profiled = heads.selectExpr("*", "size(records) AS n_rows", f"transform(columns, field -> {profile}) AS profiles")
+
+    def repeats(found: Column) -> Column:
+        return is_redundant(found["n_distinct"], F.col("n_rows")) & ((found["letter"] != "L") | (found["n_null"] > 0))
+
+    shapes = profiled.select(
+        "file_id",
+        "table_name",
+        F.col("n_rows").cast("bigint"),
+        F.size("columns").cast("bigint").alias("n_columns"),
+        F.expr("aggregate(profiles, 0L, (total, found) -> total + found.n_null) AS n_null"),
+        F.filter("profiles", repeats)["name"].alias("redundant"),
     )
     return with_score(shapes)
 

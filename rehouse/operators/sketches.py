@@ -66,10 +66,15 @@ def quantile_bounds(rows: DataFrame, name: str, per_milles: Sequence[int]) -> tu
 
 
 def key_overlap(staged: DataFrame, incoming: DataFrame) -> DataFrame:
-    """One row with the estimated distinct keys of two one-column frames, of their union and of their intersection."""
-    sides = staged.toDF("staged").unionByName(incoming.toDF("incoming"), allowMissingColumns=True)
-    sketches = sides.agg(*(F.theta_sketch_agg(side, LOG2_SKETCH_SIZE).alias(side) for side in sides.columns))
-    return sketches.selectExpr(
+    """Per table, the estimated distinct keys on each side, in their union and in their intersection.
+
+    Both frames have two columns: the name of a table, and a key.
+    """
+    sides = staged.toDF("table_name", "staged").unionByName(incoming.toDF("table_name", "incoming"), True)
+    sketches = (F.theta_sketch_agg(side, LOG2_SKETCH_SIZE).alias(side) for side in ("staged", "incoming"))
+    per_table = sides.groupBy("table_name").agg(*sketches)
+    return per_table.selectExpr(
+        "table_name",
         "theta_sketch_estimate(staged) AS est_staged",
         "theta_sketch_estimate(incoming) AS est_incoming",
         f"theta_sketch_estimate(theta_union(staged, incoming, {LOG2_SKETCH_SIZE})) AS est_after",
@@ -77,11 +82,13 @@ def key_overlap(staged: DataFrame, incoming: DataFrame) -> DataFrame:
     ).withColumn("est_matched", F.least("est_matched", "est_staged", "est_incoming"))
 
 
-def repeatable_sample(stored: DataFrame, share: float, seed: int = 0) -> DataFrame:
+def repeatable_sample(stored: DataFrame, folder_name: str, share: float, seed: int = 0) -> DataFrame:
     """Each row of a table read from Parquet with probability ``share``, equal rows independently.
 
     The draw depends on a row's place in its file, so unlike ``DataFrame.sample`` it is the same on any cluster.
+    A file is known by its path below the table's ``folder_name``, since files in different partitions share names.
     """
     steps = 1 << 32
-    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(steps))
+    file = F.substring_index("_metadata.file_path", f"/{folder_name}", -1)
+    draw = F.pmod(F.xxhash64(F.lit(seed), file, "_metadata.row_index"), F.lit(steps))
     return stored.where(draw < int(share * steps))

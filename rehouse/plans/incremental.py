@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from rehouse.plans.loading import upsert_records
 from rehouse.session import together
-from rehouse.sources.dbf import DbfFiles, with_table_names
+from rehouse.sources.dbf import BLOCK_BYTES, DbfFiles, with_table_names
 from rehouse.sources.dbf_rows import typed_rows
-from rehouse.storage.scratch import materialize_measuring, scratch_scope
+from rehouse.storage.scratch import materialize, materialize_measuring, scratch_scope
 from rehouse.storage.store import Store
 
 
@@ -50,7 +50,9 @@ class IncrementalLoad:
         )
         # The range reaches the scan, which then skips the stored contents of older files.
         recent = uploads.where(F.col("file_id").between(ids["low"], ids["high"]))
-        return self._load(DbfFiles.from_frame(recent.join(pending, "file_id", "left_semi")))
+        chosen = DbfFiles.from_frame(recent).of_table(self.table).among(pending)
+        with scratch_scope(self.store.spark):
+            return self._load(DbfFiles(materialize(chosen.files, BLOCK_BYTES)))
 
     def contributions(self) -> DataFrame:
         """The ledger, with the rows of the table that now come from each file (``n_current``)."""

@@ -10,7 +10,7 @@ from rehouse.operators.frames import columns_of_type, literal_frame, stack
 from rehouse.operators.rules import by_table, violation_rates
 from rehouse.operators.scoring import is_redundant
 from rehouse.session import side_by_side
-from rehouse.sources.dbf_rows import typed_rows
+from rehouse.sources.dbf_rows import integer_keys
 from rehouse.sources.tables import staged_data, staging, uploaded_files
 from rehouse.standard import KEYS, RULES
 
@@ -57,19 +57,16 @@ def approx_range_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the coming upsert: about how many keys are staged, incoming, in both, and there afterwards."""
-    files, overlaps = uploaded_files(spark, data_dir), {}
-    for name, key in KEYS.items():
-        incoming = typed_rows(files.of_table(name), {key: "bigint"}, keep=[])
-        overlaps[name] = sketches.key_overlap(staging(spark, data_dir, name).select(key), incoming.select(key))
-    return stack(overlaps)
+    staged = stack({name: staging(spark, data_dir, name).selectExpr(f"{key} AS key") for name, key in KEYS.items()})
+    every_table = literal_frame(spark, [(name, None) for name in KEYS], "table_name string, key bigint")
+    return sketches.key_overlap(staged.union(every_table), integer_keys(uploaded_files(spark, data_dir), KEYS))
 
 
 def sampled_violation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violation rates of the standard rules in a random tenth of staging."""
-    rates = stack(
-        {
-            name: violation_rates(sketches.repeatable_sample(staging(spark, data_dir, name), SAMPLE_SHARE), own)
-            for name, own in by_table(RULES).items()
-        }
-    )
+
+    def sample(name: str) -> DataFrame:
+        return sketches.repeatable_sample(staging(spark, data_dir, name), f"stg_{name}.parquet", SAMPLE_SHARE)
+
+    rates = stack({name: violation_rates(sample(name), own) for name, own in by_table(RULES).items()})
     return rates.selectExpr("table_name", "column_name", "n_rows AS n_sampled", "n_violations", "rate AS est_rate")

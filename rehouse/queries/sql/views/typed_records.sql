@@ -7,7 +7,7 @@ WITH by_name AS (
                AS cents,
            map_from_entries(list(cell) FILTER (type_letter = 'D')) AS dates,
            map_from_entries(list(cell) FILTER (type_letter = 'L')) AS logicals,
-           map_from_entries(list(cell) FILTER (type_letter NOT IN ('N', 'D', 'L'))) AS texts
+           map_from_entries(list(cell) FILTER (type_letter = 'C')) AS texts
     FROM (SELECT *, (field_name, value_text) AS cell FROM record_cells)
     GROUP BY ALL
 )

@@ -7,25 +7,28 @@ any size is decoded by many tasks.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rehouse.functions import dbf_header
 from rehouse.functions.dbf_values import is_deleted
 from rehouse.functions.sql_text import let, lower_case
-from rehouse.operators.frames import is_small, spread
+from rehouse.operators.frames import spread
 from rehouse.sources.folders import find_files, has_suffix
 from rehouse.storage.files import read_ranges
-from rehouse.storage.scratch import materialize, materialize_measuring
+from rehouse.storage.scratch import materialize, materialize_measuring, new_folder
+
+log = logging.getLogger(__name__)
 
 # The order in which records were written: of two with the same key, the later one is the newer.
 FILE_ORDER = ("uploaded_at", "file_id", "rec_no")
 
 BLOCK_BYTES = 256 << 10
-# So many blocks are read from a file in one request, or decoded by the task that finds them in a binary column.
+# So many blocks are read from a file in one request.
 BLOCKS_AT_ONCE = 16
 
 # Where a file's blocks lie. The last one also has whatever bytes follow the last whole record.
@@ -88,6 +91,11 @@ class DbfFiles:
     def where(self, condition: Column | str) -> DbfFiles:
         return replace(self, files=self.files.where(condition))
 
+    def with_fields(self, condition: str) -> DbfFiles:
+        """The files that have a ``field`` which meets a SQL condition, each with only those as its columns."""
+        narrowed = self.files.withColumn("columns", F.expr(f"filter(columns, field -> {condition})"))
+        return replace(self, files=narrowed.where("size(columns) > 0"))
+
     def among(self, chosen: DataFrame) -> DbfFiles:
         """The files whose ``file_id`` stands in ``chosen``."""
         return replace(self, files=self.files.join(chosen.select("file_id"), "file_id", "left_semi"))
@@ -122,6 +130,14 @@ class DbfFiles:
         path = ["path"] if "path" in self.files.columns else []
         return self.catalog().where("status = 'broken'").select("file_id", "table_name", "file_name", *path, "problem")
 
+    def report_broken(self, target: str | None = None) -> DbfFiles:
+        """Write all broken files as JSON into a new folder, by default a shared one, and warn of their number."""
+        target, seen = target or new_folder(self.spark, "broken-files"), Observation()
+        self.broken().observe(seen, F.count("*").alias("n"), F.min("path").alias("first")).write.json(target)
+        if seen.get["n"]:
+            log.warning("Skipping %d broken files, such as %s. All are listed in %s", *seen.get.values(), target)
+        return self
+
     def fields(self) -> DataFrame:
         """One row per field descriptor of each readable file."""
         return self.readable().selectExpr("* EXCEPT (fields)", "inline(fields)")
@@ -169,6 +185,26 @@ class DbfFiles:
             .drop("live_before", "first_rec_no", "_place", "_found")
         )
 
+    def heads(self, n_live: int, *per_file: str) -> DataFrame:
+        """One row per file with live records: the columns ``per_file``, and the first so many in ``records``.
+
+        The rest of a file is looked at only if its beginning has too few.
+        """
+
+        def live_in(n_bytes: str) -> str:
+            data = f"substring(content, header_length + 1, int(least({n_bytes}, n_bytes)))"
+            return f"slice(filter({_each_record(data, _RECORD)}, record -> NOT {is_deleted('record')}), 1, {n_live})"
+
+        n_tried = n_live + n_live // 4
+        enough = f"IF(size(early) = {n_live} OR n_records <= {n_tried}, early, {live_in('n_bytes')})"
+        held = self.files.where("status = 'readable' AND NOT is_large")
+        records = let("early", live_in(f"{n_tried}L * record_length"), enough)
+        heads = held.selectExpr(*per_file, f"explode(array({records})) AS records").where("size(records) > 0")
+        if not self.has_large_files:
+            return heads
+        large = self.beginnings(n_live).where("is_large").numbered_records(*per_file, first=n_live).where("live_no > 0")
+        return heads.union(large.groupBy(*per_file).agg(F.collect_list("record")))
+
     def _to_cut(self) -> DataFrame:
         n_bytes = f"{self.block_bytes} * IF(is_large, {BLOCKS_AT_ONCE}, 1)"
         per_block = f"greatest({n_bytes} div record_length, 1) AS per_block"
@@ -179,18 +215,9 @@ class DbfFiles:
 
         Numbered blocks know the live records in their file (``n_live``) and in its earlier blocks (``live_before``).
         """
-
-        def cut(condition: str) -> DataFrame:
-            return _cut(self._to_cut().where(condition), numbered).where(wanted)
-
-        if self.root is not None or not balance:
-            blocks = cut("NOT is_large")
-        elif is_small(self.files):
-            blocks = spread(cut("true"), *_BLOCK)
-        else:
-            # Scanning the table twice costs less than shuffling all its bytes for the sake of its longest files.
-            is_long = f"n_bytes > {BLOCKS_AT_ONCE * self.block_bytes}"
-            blocks = cut(f"NOT {is_long}").union(spread(cut(is_long), *_BLOCK))
+        blocks = _cut(self._to_cut().where("NOT is_large"), numbered).where(wanted)
+        if balance and self.root is None:
+            blocks = spread(blocks, *_BLOCK)
         if not self.has_large_files:
             return blocks
         large = self._to_cut().where("is_large").drop("content")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +10,10 @@ from pyspark.sql import functions as F
 from rehouse.functions import dbf_values as values
 from rehouse.functions.sql_text import let, literal, quoted, upper_case
 from rehouse.sources.dbf import DbfFiles
-from rehouse.sources.dbf_schemas import OTHER_TYPE, header_schemas
+from rehouse.sources.dbf_schemas import KEPT_AS_TEXT, header_schemas
 
-log = logging.getLogger(__name__)
+LEGACY = "legacy_"
 
-MAX_FILES_NAMED_IN_WARNING = 100
-
-_ENTRY = values.unpadded("substring(record, field.byte_offset + 1, field.field_length)")
 _FOUND_FIELDS = """struct(found.byte_offset AS _offsets, found.field_length AS _lengths,
     found.type_letter AS _letters, found.decimals AS _decimals)"""
 _VALUE_TEXT = values.value_text("entry", "field.type_letter", "field.decimals")
@@ -36,24 +32,19 @@ def read_dbf(
     """The live records of all files of one table below a folder, with ``file_id``, ``path`` and ``rec_no``.
 
     Without ``columns`` the schema comes from the headers and holds every value of every file. Broken files are
-    passed over. Warnings name the first of them, and a JSON list in the new folder ``broken_files_to`` names all.
+    passed over, and all of them are listed as JSON in a new folder: ``broken_files_to``, or one that a warning names.
     """
     files = DbfFiles.from_folder(spark, root, lambda found: found.where(F.col("table_name") == table.lower()))
-    broken = files.broken()
-    if broken_files_to is not None:
-        broken.write.json(broken_files_to)
-        broken = spark.read.schema(broken.schema).json(broken_files_to)
-    for file in broken.take(MAX_FILES_NAMED_IN_WARNING):
-        log.warning("Skipping %s: %s", file.path, file.problem)
+    files.report_broken(broken_files_to)
     lossless = columns is None
     if lossless:
-        columns = header_schemas(files).get(table.lower(), {})
+        columns = header_schemas(files, strict=strict).get(table.lower(), {})
     return typed_rows(files, columns, ["file_id", "path"], lossless=lossless, strict=strict, code_pages=code_pages)
 
 
 def read_dbf_folder(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """Every table that has a readable file below a folder, as :func:`read_dbf` gives it, from one listing."""
-    files = DbfFiles.from_folder(spark, root)
+    files = DbfFiles.from_folder(spark, root).report_broken()
     return {
         table: typed_rows(files.of_table(table), columns, ["file_id", "path"], lossless=True)
         for table, columns in header_schemas(files).items()
@@ -74,10 +65,11 @@ def typed_rows(
 
     A column is read from the field of its name in capitals, as found in each file's own header. It is null if
     that field is blank, absent or of another type, or if the value does not fit exactly. A column whose name is
-    already taken in the result gets the prefix ``legacy_``.
+    already taken in the result, or begins with an underscore as working columns do, gets the prefix ``legacy_``.
 
     :param with_deleted: also return deleted records, and the column ``is_deleted``.
-    :param lossless: read a schema from :func:`header_schemas`: names match in any case, and text takes any type.
+    :param lossless: read a schema from :func:`header_schemas`: names match in any case, and a value that its
+        column cannot take goes into ``<name>_kept_as_text``. A text column without that one takes fields of any type.
     :param strict: give null for a malformed number instead of salvaging its digits.
     :param code_pages: read text in the file's code page instead of keeping only its ASCII characters.
     """
@@ -88,15 +80,33 @@ def typed_rows(
         value = values.typed_value(entry, decimals, type_)
         if code_pages and type_ == "string":
             value = values.code_page_text(entry, "code_page_mark")
+        if lossless and name.endswith(KEPT_AS_TEXT):
+            typed.append(f"{value} AS _value{place}")
+            continue
         if lossless and type_ == "string":
             value = f"IF({letter} IN ('N', 'D', 'L'), _as_text[{place}], {value})"
         if strict:
             value = f"IF({values.is_well_formed(entry, letter, decimals)}, {value}, NULL)"
-        if lossless and name.endswith(OTHER_TYPE):
-            value = f"_as_text[{list(columns).index(name.removesuffix(OTHER_TYPE))}]"
-        typed.append(f"{value} AS {quoted(f'legacy_{name}' if name in identity else name)}")
+        typed.append(f"{value} AS _value{place}")
     entries = _entries(files, columns, keep, lossless)
-    return (entries if with_deleted else entries.where("NOT is_deleted")).selectExpr(*identity, *typed)
+    decoded = (entries if with_deleted else entries.where("NOT is_deleted")).selectExpr(*identity, *typed)
+
+    places, named = {name: f"_value{place}" for place, name in enumerate(columns)}, []
+    for name, value in places.items():
+        if lossless and name.endswith(KEPT_AS_TEXT):
+            value = f"IF({places[name.removesuffix(KEPT_AS_TEXT)]} IS NULL, {value}, NULL)"
+        named.append(f"{value} AS {quoted(LEGACY + name if name in identity or name.startswith('_') else name)}")
+    return decoded.selectExpr(*identity, *named)
+
+
+def integer_keys(files: DbfFiles, keys: Mapping[str, str]) -> DataFrame:
+    """The ``table_name`` and integer ``key`` of the live records of several tables, from one pass over their files."""
+    wanted = " OR ".join(
+        f"table_name = {literal(table)} AND field.field_name = {literal(key.upper())}" for table, key in keys.items()
+    )
+    records = files.with_fields(f"field.type_letter = 'N' AND ({wanted})").records("table_name", "columns")
+    key = values.typed_value("entry", "field.decimals", "bigint")
+    return field_values(records.where("NOT is_deleted")).selectExpr("table_name", f"{key} AS key")
 
 
 def recovered_texts(files: DbfFiles, key: str, names: Sequence[str]) -> DataFrame:
@@ -126,14 +136,14 @@ def field_values(records: DataFrame) -> DataFrame:
     """
     return (
         records.selectExpr("* EXCEPT (columns)", "explode_outer(columns) AS field")
-        .selectExpr("* EXCEPT (record)", f"{_ENTRY} AS entry")
+        .selectExpr("* EXCEPT (record)", f"{values.FIELD_ENTRY} AS entry")
         .selectExpr("*", f"{values.ascii_text('entry')} AS text", f"{_VALUE_TEXT} AS value_text")
     )
 
 
 def each_field(body: str = _VALUE_TEXT, fields: str = "columns") -> str:
     """SQL over a record: the array of ``body``, by default the value as text, for each ``field`` and its ``entry``."""
-    return f"zip_with({fields}, transform({fields}, field -> {_ENTRY}), (field, entry) -> {body})"
+    return f"zip_with({fields}, transform({fields}, field -> {values.FIELD_ENTRY}), (field, entry) -> {body})"
 
 
 def _entries(files: DbfFiles, columns: Mapping[str, str], keep: Sequence[str], lossless: bool = False) -> DataFrame:
@@ -142,19 +152,21 @@ def _entries(files: DbfFiles, columns: Mapping[str, str], keep: Sequence[str], l
     Fields are looked up once per block. A lossless read also gets ``_as_text``, the values of the fields whose type
     is not their column's; it is null, and costs nothing, for files that have no such field.
     """
-    wanted = ", ".join(
-        f"struct({literal(name.upper())} AS name, '{values.type_letter_for(type_)}' AS letter)"
-        for name, type_ in (columns or {"": "string"}).items()
-    )
+
+    def want(name: str, type_: str) -> str:
+        takes_any = lossless and type_ == "string" and name + KEPT_AS_TEXT not in columns
+        field_name, letter = literal(name.removesuffix(KEPT_AS_TEXT).upper()), values.type_letter_for(type_)
+        return f"struct({field_name} AS name, '{letter}' AS letter, {takes_any} AS takes_any)"
+
+    wanted = ", ".join(want(*column) for column in (columns or {"": "string"}).items())
     name = upper_case("field.field_name") if lossless else "field.field_name"
-    is_own_type = "want.letter = IF(field.type_letter IN ('N', 'D', 'L'), field.type_letter, 'C')"
 
     def fields_that(suit: str) -> str:
         matching = f"filter(columns, field -> {name} = want.name AND ({suit}))"
         return f"transform(array({wanted}), want -> try_element_at({matching}, -1))"
 
-    found = fields_that(f"{is_own_type} OR want.letter = 'C'" if lossless else is_own_type)
-    retyped = fields_that(f"NOT {is_own_type}")
+    found = fields_that("want.takes_any OR field.type_letter = want.letter")
+    retyped = fields_that("want.takes_any AND field.type_letter IN ('N', 'D', 'L')")
     records = files.records(
         *keep,
         "code_page_mark",

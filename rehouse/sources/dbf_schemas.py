@@ -2,50 +2,99 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from rehouse.functions.dbf_values import type_letter_for
+from rehouse.functions.dbf_values import FIELD_ENTRY, number_text, type_letter_for
+from rehouse.functions.sql_text import literal
 from rehouse.functions.target_sql import MAX_BIGINT_DIGITS
-from rehouse.functions.types import decimal_or_text, wider_type
+from rehouse.functions.types import MAX_DECIMAL_DIGITS, digits, wider_type
 from rehouse.sources.dbf import DbfFiles
 
-# The suffix of a text column for the values that a declared column cannot take. No field's name is that long.
-OTHER_TYPE = "_of_other_type"
+# The suffix of a column that keeps the values which the one it is named after cannot take. No field's name is so long.
+KEPT_AS_TEXT = "_kept_as_text"
+# dBase and FoxPro themselves write no number field wider than this.
+USUAL_NUMBER_LENGTH = 20
 
 Schemas = Mapping[str, Mapping[str, str]]
 
 
-def header_schemas(files: DbfFiles, declared: Schemas | None = None) -> dict[str, dict[str, str]]:
+def header_schemas(files: DbfFiles, declared: Schemas | None = None, strict: bool = False) -> dict[str, dict[str, str]]:
     """For each table, the lower-case columns and types that can hold the values of all its readable files.
 
-    A column whose type varies between files becomes text. One that is ``declared`` as a number, date or logical
-    stays that, so that a single odd file cannot change how a key compares or a rule applies; such a file's values
-    get a column ``<name>_of_other_type``.
+    A ``declared`` column is always there and stays a number, text, date or logical whatever the headers say, so that
+    one odd file cannot change how a key compares or a rule applies. Any other column becomes text if its type varies.
+    Where values may not fit, being of another type, beyond any decimal type or, if ``strict``, malformed, there is
+    also a column ``<name>_kept_as_text``.
     """
     definitions = (
         files.fields()
         .where("is_column")
-        .groupBy("table_name", "field_name", "type_letter")
+        .groupBy("table_name", "field_name", "type_letter", F.col("field_length") > USUAL_NUMBER_LENGTH)
         .agg(F.min("field_no").alias("place"), F.max("field_length").alias("size"), F.max("decimals").alias("decimals"))
     )
-    schemas: dict[str, dict[str, str]] = defaultdict(dict)
+    by_column = defaultdict(list)
     for field in sorted(definitions.collect(), key=lambda field: (field.place, field.field_name)):
-        columns, name = schemas[field.table_name], field.field_name.lower()
-        type_ = field_type(field.type_letter, field.size, field.decimals)
-        expected = (declared or {}).get(field.table_name, {}).get(name, "string")
-        if expected != "string" and field.type_letter != type_letter_for(expected):
-            type_, columns[name + OTHER_TYPE] = expected, "string"
-        columns[name] = wider_type(columns.get(name, type_), type_)
-    return dict(schemas)
-
-
-def field_type(type_letter: str, field_length: int, decimals: int) -> str:
-    """The Spark type for a field. A number may fill its whole field with digits, decimal point or not."""
-    if type_letter != "N":
-        return {"D": "date", "L": "boolean"}.get(type_letter, "string")
-    if decimals == 0 and field_length <= MAX_BIGINT_DIGITS:
-        return "bigint"
-    return decimal_or_text(field_length, decimals)
+        by_column[field.table_name, field.field_name.lower()].append(field)
+
+    schemas = {table: dict((declared or {}).get(table, {})) for table, _ in by_column}
+    for (table, name), fields in by_column.items():
+        columns, letters = schemas[table], {field.type_letter for field in fields}
+        if name not in columns and letters not in ({"N"}, {"D"}, {"L"}):
+            columns[name] = "string"
+            continue
+        letter, holds_all = type_letter_for(columns[name]) if name in columns else min(letters), True
+        if letter == "N":
+            numbers = [field for field in fields if field.type_letter == "N"]
+            columns[name], holds_all = _number_type(files.of_table(table), numbers, columns.get(name))
+        else:
+            columns[name] = {"C": "string", "D": "date", "L": "boolean"}[letter]
+        if letters != {letter} or not holds_all or strict and letter != "C":
+            columns[name + KEPT_AS_TEXT] = "string"
+    return schemas
+
+
+def _number_type(files: DbfFiles, fields: Sequence[Row], declared: str | None) -> tuple[str, bool]:
+    """A number type at least as wide as the declared one, and whether it holds all values of these fields.
+
+    A number may fill its whole field with digits, decimal point or not. Fields of the usual widths get room for that,
+    while wider ones are measured. If no decimal type has that much room, the one that holds the most values is chosen.
+    """
+    floor = digits(declared) if declared else (1, 0)
+    sizes = [(field.size, field.decimals) for field in fields if field.size <= USUAL_NUMBER_LENGTH]
+    if len(sizes) < len(fields):
+        sizes += _value_sizes(files, fields, wider_than=USUAL_NUMBER_LENGTH)
+    holds_all = True
+    if sum(_covering([floor, *sizes])) > MAX_DECIMAL_DIGITS:
+        counts = _value_sizes(files, fields, wider_than=0)
+        options = (
+            [size for size in counts if size[1] <= scale <= MAX_DECIMAL_DIGITS - size[0]]
+            for scale in range(floor[1], MAX_DECIMAL_DIGITS - floor[0] + 1)
+        )
+        sizes = max(options, key=lambda held: sum(map(counts.get, held)))
+        holds_all = len(sizes) == len(counts)
+    whole, fraction = _covering([(1, floor[1]), *sizes])
+    type_ = "bigint" if not fraction and whole <= MAX_BIGINT_DIGITS else f"decimal({whole + fraction},{fraction})"
+    return wider_type(type_, declared or type_), holds_all
+
+
+def _value_sizes(files: DbfFiles, fields: Sequence[Row], wider_than: int) -> Counter:
+    """How many live values need so many digits before and after the point, in the fields above a width."""
+    names = ", ".join(literal(field.field_name) for field in fields)
+    chosen = f"field.field_name IN ({names}) AND field.type_letter = 'N' AND field.field_length > {wider_than}"
+    records = files.with_fields(chosen).records("columns").where("NOT is_deleted")
+    entries = records.selectExpr("record", "explode(columns) AS field").selectExpr("field", f"{FIELD_ENTRY} AS entry")
+    sizes = entries.selectExpr(f"{number_text('entry', 'field.decimals')} AS text").selectExpr(
+        r"length(regexp_extract(text, r'^-?(\d+)')) AS whole",
+        r"length(regexp_extract(text, r'\.(\d*[1-9])')) AS fraction",
+    )
+    counted = sizes.groupBy("whole", "fraction").count().collect()
+    return Counter({(whole, fraction): n for whole, fraction, n in counted if whole is not None})
+
+
+def _covering(sizes: Iterable[tuple[int, int]]) -> tuple[int, int]:
+    wholes, fractions = zip(*sizes)
+    return max(wholes), max(fractions)

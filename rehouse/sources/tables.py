@@ -16,8 +16,9 @@ LOAD_COLUMNS = {"rec_seq": "bigint", "site_id": "bigint", "loaded_at": "timestam
 
 SCHEMAS = {
     **{f"stg_{name}": ddl(LOAD_COLUMNS | columns) for name, columns in DATA_COLUMNS.items()},
-    "dbf_files": (
-        "file_id bigint, upload_id bigint, site_id bigint, file_name string, uploaded_at timestamp_ntz, content binary"
+    **dict.fromkeys(
+        ("dbf_files", "dbf_altered_files"),
+        "file_id bigint, upload_id bigint, site_id bigint, file_name string, uploaded_at timestamp_ntz, content binary",
     ),
     "hex_dumps": "dump_id bigint, file_name string, hex_text string",
     "run_reports": "report_id bigint, site_id bigint, saved_at timestamp_ntz, body string",

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import os
+import re
 from datetime import datetime
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from rehouse.cli import main
 from rehouse.operators.frames import is_small, literal_frame
 from rehouse.operators.inspection import decoded_values, preview, reconcile_counts
-from rehouse.plans.intake import accept_uploads, convert_dumps, source_folder
+from rehouse.plans.intake import accept_uploads, convert_dumps, current_files, source_folder
 from rehouse.sources.dbf import BLOCKS_AT_ONCE, DbfFiles
 from rehouse.sources.dbf_rows import read_dbf, read_dbf_folder
 from rehouse.sources.folders import find_files, write_site_folders
@@ -99,11 +101,22 @@ def test_a_folder_is_read_with_the_schema_of_its_headers(spark, tmp_path, caplog
     assert {name: rows.count() for name, rows in tables.items()} == {"stock": 2, "other": 1}
 
 
-def test_all_broken_files_can_be_listed(spark, tmp_path):
+def test_every_reader_lists_all_broken_files(spark, tmp_path, caplog):
     names = [f"{number}/t.dbf" for number in range(150)]
     root = write_tree(tmp_path / "in", dict.fromkeys(names, b""))
     assert read_dbf(spark, root, "t", broken_files_to=str(tmp_path / "broken")).isEmpty()
     assert_rows(spark.read.json(str(tmp_path / "broken")).select("path"), zip(names))
+    assert read_dbf_folder(spark, root) == {}
+    assert main(["inspect", root]) == main(["export-sql", root, str(tmp_path / "script")]) == 0
+    lists = re.findall(r"Skipping 150 broken files.* listed in (\S+)", caplog.text)
+    assert_rows(spark.read.json(lists).select("path"), zip(names * 4))
+
+
+def test_only_a_crowded_site_gets_shelves(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rehouse.sources.folders.FILES_PER_SHELF", 10)
+    sent = [upload(number, "t.dbf", b"", site_id=1 + (number >= 30)) for number in range(35)]
+    paths = write_site_folders(uploads(spark, *sent), str(tmp_path)).collect()
+    assert {os.path.dirname(path) for (path,) in paths} == {"site=2", *(f"site=1/shelf={n}" for n in range(3))}
 
 
 def test_a_missing_folder_is_an_error_and_an_empty_one_is_not(spark, tmp_path):
@@ -134,8 +147,10 @@ def test_no_file_is_written_outside_its_target(spark, tmp_path):
 def test_an_upload_replaces_the_files_of_its_site_only(spark, store):
     older = [upload(1, "a.dbf", b"1"), upload(2, "b.dbf", b"22", site_id=2)]
     accept_uploads(uploads(spark, *older), store)
-    accept_uploads(uploads(spark, *older, upload(3, "c.DBF", b"333"), upload(4, "notes.txt", b"", site_id=3)), store)
-    current = DbfFiles.from_folder(spark, source_folder(store)).files
+    accept_uploads(uploads(spark, upload(3, "c.DBF", b"333"), upload(4, "notes.txt", b"", site_id=3)), store)
+    accept_uploads(uploads(spark, upload(5, "late.dbf", b"", day=0)), store)
+    assert_rows(find_files(spark, source_folder(store, 1), "").select("file_name"), [("c.DBF",)])
+    current = current_files(store).files
     assert_rows(current.select("site_id", "file_name", "content"), [(1, "c.DBF", b"333"), (2, "b.dbf", b"22")])
 
 
@@ -144,5 +159,6 @@ def test_hex_dumps_become_the_files_they_describe(spark, tmp_path):
     dumps = {"x/t.hex": content.hex(" "), "y/t.hex": content.hex("\n", 4).upper(), "empty.HEX": "", "odd.hex": "abc"}
     outcomes = convert_dumps(read_dump_folder(spark, write_tree(tmp_path / "in", dumps)), str(tmp_path / "out"))
     assert_rows(outcomes.where("status = 'invalid'").select("file_name"), [("odd.dbf",)])
-    written = [(path.name, path.read_bytes()) for path in (tmp_path / "out").rglob("*") if path.is_file()]
+    files = [path for path in (tmp_path / "out").rglob("*") if path.is_file()]
+    written = [(path.name.partition("_")[2], path.read_bytes()) for path in files]
     assert_rows(written, [("t.dbf", content), ("t.dbf", content), ("empty.dbf", b"")])
