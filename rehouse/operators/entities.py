@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehouse.functions.conditions import any_of, first_label
+from rehouse.functions.sql_text import quoted
 from rehouse.operators.constraints import Field
 from rehouse.operators.dimensions import Dimension
 from rehouse.operators.foreign_keys import ForeignKey
@@ -57,7 +58,7 @@ class Entity:
             "overflow": any_of(field.is_too_big(rows) for field in self.fields if field.max_length is None),
             "orphan": any_of(F.isnotnull(key.column) & ~F.col(f"_has_{key.column}") for key in self.foreign_keys),
         }
-        return validated.select(*rows.columns, first_label(reasons).alias("reason"))
+        return validated.select(*map(quoted, rows.columns), first_label(reasons).alias("reason"))
 
     def valid(self, rows: DataFrame, parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
         return self.validate(rows, parents).where("reason IS NULL").drop("reason")
@@ -84,11 +85,11 @@ class Entity:
         records = (
             lookup(validated, contested, self.key)
             .where(f"reason IS NOT NULL OR {kept} IS NOT NULL")
-            .groupBy(*validated.columns, kept)
+            .groupBy(*map(quoted, validated.columns), kept)
             .agg(F.count("*").alias("_copies"))
         )
         return records.selectExpr(
-            *validated.drop("reason").columns,
+            *map(quoted, validated.drop("reason").columns),
             f"coalesce(reason, IF({order} = {kept}, 'repeated_row', 'duplicate_key')) AS reason",
             kept,
             f"_copies - IF({order} <=> {kept}, 1, 0) AS n_skipped",

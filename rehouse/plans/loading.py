@@ -12,20 +12,24 @@ from rehouse.functions.sql_text import column
 from rehouse.functions.types import digits, misfits, wider_type
 from rehouse.operators.keys import current_rows, keep_last
 from rehouse.operators.scoring import score_files
-from rehouse.plans.run_log import Run, now
-from rehouse.plans.writes import rejects_of, upsert
+from rehouse.plans.run_log import LOG_TABLES, Run
+from rehouse.plans.writes import merge, rejects_of
 from rehouse.session import side_by_side, together
 from rehouse.sources.dbf import FILE_ORDER, DbfFiles
 from rehouse.sources.dbf_rows import typed_rows
 from rehouse.sources.dbf_schemas import Schemas, header_schemas
 from rehouse.sources.run_reports import SCORE_ISSUE
 from rehouse.storage.scratch import materialize, materialize_measuring
-from rehouse.storage.store import Store, Transaction
+from rehouse.storage.store import Store, Transaction, now
 
 # The status of a table after a load.
 LOADED = "INCREMENTAL_SYNC"
 FAILED = "FAILED"
 
+# How the errors of a load begin: their context, before the table's name, and the text of one about a broken file.
+LOAD_CONTEXT = "Migration-"
+BROKEN_FILE = "Broken file "
+
 # What a staged row says about the file it came from, besides its rec_no.
 LINEAGE = ("site_id", "file_id", "uploaded_at")
 
@@ -36,45 +40,69 @@ class Loaded(NamedTuple):
 
 
 def load_tables(
-    files: DbfFiles, staging: Store, run: Run, keys: Mapping[str, str], declared: Schemas | None = None
+    files: DbfFiles,
+    staging: Store,
+    run: Run,
+    keys: Mapping[str, str],
+    declared: Schemas | None = None,
+    *,
+    code_pages: bool = False,
+    strict: bool = False,
+    error_per_file: bool = False,
 ) -> DataFrame:
     """Load every table among the files: upsert those that have one of ``keys``, and append the others.
 
-    Normalization scores and broken files are logged first. Each table is loaded in a transaction of its own, so
-    one that fails is logged and left as it was while the others go on. Returns the run's figures per table.
+    Normalization scores and broken files are logged first. The run gets one error per table with broken files, which
+    keeps its report small, or else an ``error_per_file``. Each table is loaded in a transaction of its own, so one
+    that fails is logged and left as it was while the others go on. Returns the run's figures per table.
     """
+    as_stored = {table: _as_stored(columns, staging, table) for table, columns in (declared or {}).items()}
     catalog = files.catalog().where("table_name IS NOT NULL")
     per_table = catalog.groupBy("table_name").agg(F.expr("count(*) AS n_files"), F.expr("count(problem) AS n_broken"))
     tables, schemas, *_ = together(
         files.spark,
         per_table.collect,
-        lambda: header_schemas(files, declared),
+        lambda: header_schemas(files, as_stored, strict),
         lambda: run.record("broken_files", files.broken()),
         lambda: log_scores(files, run),
     )
-    run.log_errors(
-        (f"Migration-{table.table_name}", f"Skipped {table.n_broken} broken files, named in the log's broken_files")
-        for table in tables
-        if table.n_broken
-    )
+    if error_per_file:
+        context, error = f"'{LOAD_CONTEXT}' || table_name", f"'{BROKEN_FILE}' || path || ': ' || problem"
+        errors = run.entries("broken_files").selectExpr(context, error, f"'{now()}'")
+        run.record("errors", errors.toDF(*LOG_TABLES["errors"]))
+    else:
+        run.log_errors(
+            (LOAD_CONTEXT + name, f"Skipped {n_broken} broken files, named in the log's broken_files")
+            for name, _, n_broken in tables
+            if n_broken
+        )
 
     def load(table: Row) -> tuple:
         name = table.table_name
         n_before, outcome = staging.count(name), None
         if name in schemas:
-            with run.surviving(f"Migration-{name}"):
-                outcome = load_table(files.of_table(name), staging, name, schemas[name], keys.get(name))
+            with run.surviving(LOAD_CONTEXT + name):
+                own = files.of_table(name)
+                outcome = load_table(own, staging, name, schemas[name], keys.get(name), code_pages, strict)
         return *table, *(outcome or Loaded(0, 0)), n_before, staging.count(name), LOADED if outcome else FAILED, now()
 
     run.record_rows("loads", side_by_side(files.spark, load, tables))
     return run.entries("loads")
 
 
-def load_table(files: DbfFiles, staging: Store, name: str, columns: Mapping[str, str], key: str | None) -> Loaded:
+def load_table(
+    files: DbfFiles,
+    staging: Store,
+    name: str,
+    columns: Mapping[str, str],
+    key: str | None,
+    code_pages: bool = False,
+    strict: bool = False,
+) -> Loaded:
     """Load one table's files, whose headers have ``columns``, without losing any value."""
     if key is not None:
         columns = {key: "bigint", **columns}
-    records = typed_rows(files, columns, LINEAGE, lossless=True)
+    records = typed_rows(files, columns, LINEAGE, lossless=True, code_pages=code_pages, strict=strict)
     with staging.transaction() as change:
         if key is None:
             return Loaded(change.append(name, records), 0)
@@ -89,12 +117,14 @@ def upsert_records(change: Transaction, name: str, records: DataFrame, key: str,
     records, seen = materialize_measuring(records, n_processed=F.count("*"), n_keyed=F.count(column(key)))
     if name in change:
         records = _narrowed(records, change.tables[name].columns)
-    together(
-        change.spark,
-        lambda: upsert(change, name, current_rows(records, key, FILE_ORDER), [key], FILE_ORDER if may_be_late else ()),
-        lambda: upsert(change, rejects_of(name), records.where(column(key).isNull()), ["file_id", "rec_no"]),
-    )
-    return Loaded(seen["n_processed"], seen["n_processed"] - seen["n_keyed"])
+    keyed, keyless = records.where(column(key).isNotNull()), records.where(column(key).isNull())
+    newest, rank = keep_last(keyed, [key], FILE_ORDER), [F.col(field) for field in FILE_ORDER if may_be_late]
+    writes = [lambda: merge(change, name, newest, keyed.select(column(key)), rank)]
+    if n_rejected := seen["n_processed"] - seen["n_keyed"]:
+        writes.append(lambda: merge(change, rejects_of(name), keyless, keyless.select("file_id", "rec_no")))
+    change.create(rejects_of(name), dict(records.dtypes))
+    together(change.spark, *writes)
+    return Loaded(seen["n_processed"], n_rejected)
 
 
 def refresh_from_newest(files: DbfFiles, staging: Store, name: str, columns: Mapping[str, str]) -> DataFrame:
@@ -117,6 +147,13 @@ def log_scores(files: DbfFiles, run: Run) -> None:
     run.record_rows("issues", ((file.table_name, SCORE_ISSUE, file.score, file.details, now()) for file in worst))
 
 
+def _as_stored(columns: Mapping[str, str], staging: Store, name: str) -> dict[str, str]:
+    """Declared columns, with the numbers as wide as earlier loads have made them."""
+    stored = staging.tables[name].columns if name in staging else {}
+    numbers = {own: type_ for own, type_ in stored.items() if digits(type_) and digits(columns.get(own, ""))}
+    return {**columns, **numbers}
+
+
 def _narrowed(records: DataFrame, stored: Mapping[str, str]) -> DataFrame:
     """Give numbers their stored type where all of them fit it, however many digits the headers have declared."""
     too_big = {

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rehouse import standard
 from rehouse.operators.entities import Entity
-from rehouse.operators.frames import literal_frame
+from rehouse.operators.frames import empty_frame, literal_frame
 from rehouse.operators.rules import ISSUE_TYPES, Rule
 from rehouse.plans.loading import load_tables
 from rehouse.plans.normalization import normalization_summary, normalize
@@ -18,7 +18,7 @@ from rehouse.plans.reporting import publish_run
 from rehouse.plans.run_log import Run, describe
 from rehouse.sources.dbf import DbfFiles
 from rehouse.storage.scratch import scratch_scope
-from rehouse.storage.store import Store
+from rehouse.storage.store import Store, now
 
 # The context under which a run report lists the error that ended the run.
 FATAL_CONTEXT = "MAIN_CRASH"
@@ -27,7 +27,8 @@ FATAL_CONTEXT = "MAIN_CRASH"
 class Migration:
     """One run against a warehouse folder, which holds ``staging``, ``normalized``, ``log`` and ``reports``.
 
-    The steps pass their work on through the stored tables, so each can also run alone.
+    The steps pass their work on through the stored tables, so each can also run alone. With ``resume`` they add to
+    the latest run and its report instead of starting a new one.
     """
 
     def __init__(
@@ -37,19 +38,30 @@ class Migration:
         keys: Mapping[str, str] = standard.KEYS,
         rules: Sequence[Rule] = standard.RULES,
         design: Sequence[Entity] = standard.DESIGN,
+        resume: bool = False,
     ):
         self.spark, self.keys, self.rules, self.design = spark, keys, rules, design
         self.staging = Store(spark, f"{warehouse}/staging")
         self.normalized = Store(spark, f"{warehouse}/normalized")
         self.reports = f"{warehouse}/reports"
-        self.run = Run(Store(spark, f"{warehouse}/log"))
+        self.run = Run(Store(spark, f"{warehouse}/log"), resume)
+        self.report_path: str | None = None
         self.audit_text: str | None = None
 
-    def load(self, source: str) -> DataFrame:
-        """Score and load all DBF files below ``source``; returns the figures per table."""
-        declared = {entity.source: entity.columns for entity in self.design}
+    def load(
+        self, source: str, *, code_pages: bool = False, strict: bool = False, error_per_file: bool = False
+    ) -> DataFrame:
+        """Score and load all DBF files below ``source``; returns the figures per table.
+
+        :param code_pages: read text in each file's code page instead of keeping only its ASCII characters.
+        :param strict: set malformed values aside, as text beside a null, instead of salvaging their digits.
+        :param error_per_file: name every broken file in the report, and not only in the stored log.
+        """
+        declared = {entity.source: entity.columns for entity in self.design} | standard.DATA_COLUMNS
+        options = {"code_pages": code_pages, "strict": strict, "error_per_file": error_per_file}
         with scratch_scope(self.spark):
-            return load_tables(DbfFiles.from_folder(self.spark, source), self.staging, self.run, self.keys, declared)
+            files = DbfFiles.from_folder(self.spark, source)
+            return load_tables(files, self.staging, self.run, self.keys, declared, **options)
 
     def check(self) -> DataFrame:
         """Check staging for duplicate keys and against the rules; returns the run's issues."""
@@ -58,6 +70,8 @@ class Migration:
     def normalize(self) -> DataFrame:
         """Replace the normalized tables; returns the figures per table."""
         normalize(self._staged(), self.normalized, self.design)
+        names = {table.name for entity in self.design for table in (*entity.dimensions, entity)}
+        self.run.record_rows("normalized", ((name, self.normalized.count(name), now()) for name in names))
         return normalization_summary(self.normalized, self.design)
 
     @contextmanager
@@ -69,7 +83,7 @@ class Migration:
             self.run.log_errors([(FATAL_CONTEXT, describe(failure))])
             raise
         finally:
-            self.audit_text = publish_run(self.run, self.reports)
+            self.report_path, self.audit_text = publish_run(self.run, self.reports)
 
     def totals(self) -> DataFrame:
         """A count ``n`` per table at each ``stage``: broken (files), read, staged, violations and normalized (rows)."""
@@ -87,7 +101,10 @@ class Migration:
         return literal_frame(self.spark, counts, "stage string, table_name string, n bigint")
 
     def _staged(self) -> dict[str, DataFrame]:
-        return {name: self.staging.read(name) for name in self.staging.tables if "/" not in name}
+        """The staging tables. One that the design needs but no file has brought counts as empty."""
+        staged = {name: self.staging.read(name) for name in self.staging.tables if "/" not in name}
+        missing = (entity for entity in self.design if entity.source not in staged)
+        return staged | {entity.source: empty_frame(self.spark, entity.columns) for entity in missing}
 
 
 def migrate(
@@ -97,10 +114,14 @@ def migrate(
     keys: Mapping[str, str] = standard.KEYS,
     rules: Sequence[Rule] = standard.RULES,
     design: Sequence[Entity] = standard.DESIGN,
+    *,
+    code_pages: bool = False,
+    strict: bool = False,
+    error_per_file: bool = False,
 ) -> Migration:
-    """Load, check and normalize the DBF files below ``source``, and report on it."""
+    """Load, check and normalize the DBF files below ``source``, and report on it. See :meth:`Migration.load`."""
     with Migration(spark, warehouse, keys, rules, design).reported() as migration:
-        migration.load(source)
+        migration.load(source, code_pages=code_pages, strict=strict, error_per_file=error_per_file)
         migration.check()
         migration.normalize()
     return migration

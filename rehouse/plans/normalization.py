@@ -16,6 +16,7 @@ from rehouse.operators.foreign_keys import ForeignKey, with_verdicts
 from rehouse.operators.frames import empty_frame, stack, union_all
 from rehouse.plans.writes import rejects_of, replace_with_rejects
 from rehouse.session import side_by_side, together
+from rehouse.sources.dbf_rows import LEGACY
 from rehouse.storage.scratch import materialize, scratch_scope
 from rehouse.storage.store import Snapshot, Store, Transaction
 
@@ -27,7 +28,7 @@ def normalize(
 
     Of the valid rows with one key the first by ``order`` is kept; without an order, keys are taken to be unique.
     Rows that are left out go to each table's rejects with a reason. A missing staging table counts as empty, and
-    a missing column as null.
+    a missing column as null; a staged column named like one that the rejects add gets the prefix ``legacy_``.
     """
     entities = {entity.name: entity for entity in design}
     sources = {entity: _source(target.spark, entity, tables, order) for entity in design}
@@ -137,6 +138,7 @@ def _source(spark: SparkSession, entity: Entity, tables: Mapping[str, DataFrame]
     needed = entity.columns | ({order: "bigint"} if order else {})
     if entity.source not in tables:
         return empty_frame(spark, needed)
-    rows = tables[entity.source]
+    rows, findings = tables[entity.source], ("reason", "n_skipped", f"kept_{order}")
+    rows = rows.toDF(*(LEGACY + name if name.lower() in findings else name for name in rows.columns))
     present = {name.lower() for name in rows.columns}
     return rows.withColumns({name: F.lit(None).cast(needed[name]) for name in needed if name.lower() not in present})

@@ -12,10 +12,10 @@ from rehouse.operators.foreign_keys import ForeignKey
 from rehouse.operators.joins import flag_matches, lookup
 from rehouse.operators.keys import repeated_keys
 from rehouse.operators.rules import Rule, by_table, check_rules
-from rehouse.plans.run_log import Run, now
+from rehouse.plans.run_log import Run
 from rehouse.plans.writes import replace_with_rejects
 from rehouse.session import side_by_side
-from rehouse.storage.store import Store
+from rehouse.storage.store import Store, now
 
 # The type and wording under which duplicate keys are logged.
 DUPLICATE_ISSUE = "DUPLICATE_PK"

@@ -2,33 +2,43 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehouse.functions.sql_text import literal
 from rehouse.operators.frames import spread, stack, union_all
-from rehouse.operators.reports import audit_texts
-from rehouse.plans.loading import LOADED
+from rehouse.operators.keys import keep_last
+from rehouse.operators.reports import RUN_STATUS, audit_texts
+from rehouse.plans.loading import BROKEN_FILE, LOAD_CONTEXT, LOADED
 from rehouse.plans.quality import DUPLICATE_DETAILS, DUPLICATE_ISSUE
-from rehouse.plans.run_log import Run, now
+from rehouse.plans.run_log import Run
 from rehouse.sources.folders import shelved
-from rehouse.sources.run_reports import parse_reports, report_body
+from rehouse.sources.run_reports import SCORE_ISSUE, parse_reports, report_body
 from rehouse.storage.files import write_files
 from rehouse.storage.paths import Folder
 from rehouse.storage.scratch import materialize_counting
+from rehouse.storage.store import now
 
 log = logging.getLogger(__name__)
 
 _AUDIT_TEXT = r"concat(array_join(lines, '\n'), '\n')"
 
 
-def publish_run(run: Run, target: str) -> str:
-    """Write a run's JSON report and its audit text into a folder, and return the text.
+class Published(NamedTuple):
+    report_path: str
+    audit_text: str
 
-    The report has a line per table and check; findings per file or row stay in the stored log.
+
+def publish_run(run: Run, target: str) -> Published:
+    """Write the JSON report and the audit text of all that a run has logged so far into a folder.
+
+    The report has a line per table and check; findings per row stay in the stored log. Files are never replaced, so
+    the later saves of a run are numbered: ``run-000001.json``, then ``run-000001.2.json``.
     """
     sections = {
         "loads": run.entries("loads")
@@ -36,6 +46,7 @@ def publish_run(run: Run, target: str) -> str:
         .selectExpr("time", "table_name", "n_processed AS n_rows", "status"),
         "errors": run.entries("errors").select("time", "context", "error"),
         "issues": run.entries("issues").select("time", "table_name", "issue_type", "details"),
+        "normalized": keep_last(run.entries("normalized"), ["table_name"], ["time"]).drop("time"),
     }
     entries = union_all((rows.select(F.struct("*").alias(name)) for name, rows in sections.items()), fill_missing=True)
     report = entries.agg(*(F.sort_array(F.collect_list(name)).alias(name) for name in sections))
@@ -44,9 +55,36 @@ def publish_run(run: Run, target: str) -> str:
     written = run.spark.range(1).select(F.lit(run.run_id).alias("report_id"), F.lit(body).alias("body"))
     text = audit_texts(parse_reports(written)).selectExpr(_AUDIT_TEXT).first()[0]
     folder = Folder(run.spark, target)
-    folder.publish_text(f"run-{run.run_id:06d}.json", body)
-    folder.publish_text(f"run-{run.run_id:06d}.txt", text)
-    return text
+    names = (f"run-{run.run_id:06d}" + f".{number}" * (number > 1) for number in itertools.count(1))
+    name = next(name for name in names if not folder.exists(f"{name}.json"))
+    folder.publish_text(f"{name}.json", body)
+    folder.publish_text(f"{name}.txt", text)
+    return Published(f"{folder.uri}/{name}.json", text)
+
+
+def table_summaries(reports: DataFrame) -> DataFrame:
+    """What each of this library's own reports, as parsed, says about each table that it loaded or found broken.
+
+    ``n_broken`` counts the errors about single files, ``issues`` lists the findings of the checks, and
+    ``n_normalized`` is the size of the table ``<name>_norm``, once there is one.
+    """
+    is_about_file = f"startswith(it.context, '{LOAD_CONTEXT}') AND startswith(it.error, '{BROKEN_FILE}')"
+    broken = f"transform(filter(errors, it -> {is_about_file}), it -> substring(it.context, {len(LOAD_CONTEXT) + 1}))"
+    findings = f"filter(issues, it -> it.table_name = name AND it.issue_type != '{SCORE_ISSUE}')"
+    return (
+        reports.selectExpr("*", f"{broken} AS broken")
+        .selectExpr("*", "explode(array_union(loads.table_name, broken)) AS name")
+        .selectExpr(
+            "report_id",
+            "name AS table_name",
+            "coalesce(get(filter(loads, it -> it.table_name = name), 0).n_rows, 0) AS n_rows",
+            "bigint(size(filter(broken, it -> it = name))) AS n_broken",
+            f"exists(issues, it -> it.table_name = name AND it.issue_type = '{SCORE_ISSUE}') AS scored",
+            f"array_join(sort_array(transform({findings}, it -> it.issue_type || ': ' || it.details)), '; ') AS issues",
+            f"{RUN_STATUS} AS run_status",
+            "get(filter(normalized, it -> it.table_name = name || '_norm'), 0).n_rows AS n_normalized",
+        )
+    )
 
 
 def write_audit_texts(reports: DataFrame, target: str) -> DataFrame:
@@ -77,6 +115,7 @@ def write_site_reports(tables: Mapping[str, DataFrame], keys: Mapping[str, str],
     reports = figures.groupBy("site_id").agg(
         F.expr(f"sort_array(collect_list({load})) AS loads"), F.expr(f"sort_array(collect_list({issue})) AS issues")
     )
-    reports = reports.withColumns({"errors": F.array(), "start_time": F.lit(start_time), "end_time": F.lit(now())})
+    unused = {"errors": F.array(), "normalized": F.slice("loads", 1, 0)}
+    reports = reports.withColumns({**unused, "start_time": F.lit(start_time), "end_time": F.lit(now())})
     path = F.expr("concat('site=', site_id, '/run_report.json')")
     return write_files(spread(reports, "site_id"), target, path, report_body())

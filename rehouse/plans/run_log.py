@@ -7,14 +7,13 @@ import threading
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehouse.functions.sql_text import ddl
 from rehouse.operators.frames import literal_frame
-from rehouse.storage.store import Store
+from rehouse.storage.store import Store, now
 
 log = logging.getLogger(__name__)
 
@@ -32,22 +31,21 @@ LOG_TABLES = {
     },
     "issues": {"table_name": "string", "issue_type": "string", "n": "bigint", "details": "string", "time": "string"},
     "errors": {"context": "string", "error": "string", "time": "string"},
+    "normalized": {"table_name": "string", "n_rows": "bigint", "time": "string"},
 }
 
 
-def now() -> str:
-    """The present time in UTC, as ISO text."""
-    return datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="microseconds")
-
-
 class Run:
-    """A new run in the log. Its methods may be called from several threads."""
+    """A new run in the log, or with ``resume`` the latest one, if any. Its methods may be called from many threads."""
 
-    def __init__(self, store: Store):
-        self.store, self.spark, self.start_time = store, store.spark, now()
+    def __init__(self, store: Store, resume: bool = False):
+        self.store, self.spark, self.is_resumed = store, store.spark, resume and "last_run" in store.notes
         self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
+        self.run_id, self.start_time = store.notes.get("last_run", (0, None))
+        if self.is_resumed:
+            return
         with store.transaction() as change:
-            self.run_id = change.notes["last_run_id"] = change.notes.get("last_run_id", 0) + 1
+            self.run_id, self.start_time = change.notes["last_run"] = [self.run_id + 1, now()]
             for name, columns in LOG_TABLES.items():
                 change.create(name, {"run_id": "bigint", **columns})
 
@@ -57,9 +55,12 @@ class Run:
             change.append(name, rows.selectExpr(f"{self.run_id}L AS run_id", "*"))
 
     def record_rows(self, name: str, rows: Iterable[tuple]) -> None:
-        """Append a few rows to one of ``LOG_TABLES``."""
+        """Append a few rows to one of ``LOG_TABLES``. A resumed run does not log an issue or error a second time."""
         if rows := list(rows):
-            self.record(name, literal_frame(self.spark, rows, ddl(LOG_TABLES[name])).coalesce(1))
+            new = literal_frame(self.spark, rows, ddl(LOG_TABLES[name]))
+            if self.is_resumed and name in ("issues", "errors"):
+                new = new.join(self.entries(name), new.drop("time").columns, "left_anti")
+            self.record(name, new.coalesce(1))
 
     def log_errors(self, errors: Iterable[tuple[str, str]]) -> None:
         """Log pairs of a context and a message."""

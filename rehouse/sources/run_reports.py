@@ -12,6 +12,7 @@ REPORT_SCHEMA = """struct<
     start_time: variant,
     end_time: variant,
     migration_stats: map<string, struct<rows: bigint, status: variant, timestamp: variant>>,
+    normalization_stats: map<string, variant>,
     errors: array<struct<context: variant, error: variant, time: variant>>,
     data_quality_issues: array<struct<table: variant, type: variant, details: variant>>>"""
 
@@ -31,15 +32,18 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     """Replace each ``body``, a JSON document of any number of lines, by what it says.
 
     The columns are ``is_readable`` (it is one object of the right shape), ``start_time``, ``end_time`` and the
-    arrays ``loads`` (table_name, n_rows, status), ``errors`` (context, error, time) and ``issues`` (table_name,
-    issue_type, details), in document order. Any member may be missing or null.
+    arrays ``loads`` (table_name, n_rows, status), ``normalized`` (table_name, n_rows), ``errors`` (context, error,
+    time) and ``issues`` (table_name, issue_type, details), in document order. Any member may be missing or null.
     """
-    # The parser stops at the end of the first value. Inside an envelope it has to read past anything that follows.
-    envelope = F.concat(F.lit('{"values": ['), "body", F.lit('], "is_whole": true}'))
-    parsed = F.from_json(envelope, f"values array<{REPORT_SCHEMA}>, is_whole boolean, fault string", STRICT_JSON)
+    # The parser stops at the end of the first value, so the body is put between two others, which it must leave intact.
+    # They hold the body's own hash, so no body can bring its own copies of them.
+    digest = "string(xxhash64(body))"
+    seal = f"""concat('{{"start_time": "', {digest}, '"}}')"""
+    envelope = F.expr(f"""concat('{{"values": [', {seal}, ',', body, ',', {seal}, ']}}')""")
+    parsed = F.from_json(envelope, f"values array<{REPORT_SCHEMA}>, fault string", STRICT_JSON)
+    is_sealed = " AND ".join(f"string(get(values, {place}).start_time) = {digest}" for place in (0, 2))
     opened = reports.select("*", F.inline(F.array(parsed))).selectExpr(
-        "* EXCEPT (body, values, is_whole, fault)",
-        "IF(is_whole AND fault IS NULL AND size(values) = 1, values[0], NULL) AS report",
+        "* EXCEPT (body, values, fault)", f"IF(fault IS NULL AND {is_sealed}, values[1], NULL) AS report"
     )
 
     is_readable = f"""(report IS NOT NULL
@@ -52,6 +56,8 @@ def parse_reports(reports: DataFrame) -> DataFrame:
     loads = f"""transform(filter({entries}, it -> it.value IS NOT NULL),
         it -> struct(it.key AS table_name, coalesce(it.value.rows, 0) AS n_rows,
             coalesce(string(it.value.status), '{DEFAULT_STATUS}') AS status))"""
+    normalized = """transform(map_entries(report.normalization_stats),
+        it -> struct(it.key AS table_name, try_variant_get(it.value, '$.rows', 'bigint') AS n_rows))"""
     errors = """transform(report.errors,
         it -> struct(string(it.context) AS context, string(it.error) AS error, string(it.time) AS time))"""
     issues = """transform(report.data_quality_issues,
@@ -62,6 +68,7 @@ def parse_reports(reports: DataFrame) -> DataFrame:
         "string(report.start_time) AS start_time",
         "string(report.end_time) AS end_time",
         f"coalesce({loads}, array()) AS loads",
+        f"coalesce({normalized}, array()) AS normalized",
         f"coalesce({errors}, array()) AS errors",
         f"coalesce({issues}, array()) AS issues",
     )
@@ -70,11 +77,12 @@ def parse_reports(reports: DataFrame) -> DataFrame:
 def report_body() -> Column:
     """The JSON document for a row with the columns of :func:`parse_reports`; its loads have a ``time`` as well."""
     load = "struct(it.table_name, struct(it.n_rows AS rows, it.status, it.time AS timestamp))"
+    size = "struct(it.table_name, struct(it.n_rows AS rows))"
     issue = "struct(it.table_name AS table, it.issue_type AS type, it.details)"
     document = F.struct(
         "start_time",
         F.expr(f"map_from_entries(transform(loads, it -> {load}))").alias("migration_stats"),
-        F.struct().alias("normalization_stats"),
+        F.expr(f"map_from_entries(transform(normalized, it -> {size}))").alias("normalization_stats"),
         "errors",
         F.expr(f"transform(issues, it -> {issue})").alias("data_quality_issues"),
         "end_time",

@@ -120,6 +120,7 @@ class _Builder(random.Random):
                 (self.key() or 1, self.key(), self.key(), pick([None, 1, 2]), pick([None, 1.0, float("nan")]))
                 for _ in range(600)
             ],
+            "dbf_altered_files": self.uploads(),
         }
 
     def key(self) -> int | None:

@@ -6,6 +6,8 @@ import math
 import re
 import struct
 from collections.abc import Hashable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
+from datetime import date
 from fractions import Fraction
 
 
@@ -20,15 +22,38 @@ def ascii_text(raw: bytes) -> str | None:
     return bytes(byte for byte in raw if 32 <= byte <= 126).decode().strip(" ") or None
 
 
-def live_records(content: bytes) -> Iterator[tuple[int, dict[str, tuple[str, int, bytes]]]]:
-    """Each live record's number, and by field name its type letter, decimals and bytes. None for a broken file."""
+def value(letter: str, decimals: int, raw: bytes, strict: bool = False, code_page: str | None = None) -> object:
+    text = ascii_text(raw)
+    if letter == "C" and code_page:
+        return bytes(byte for byte in raw if byte >= 32 and byte != 127).decode(code_page, "replace").strip(" ") or None
+    if letter == "N" and text:
+        is_sound = re.fullmatch(rf"[+-]?(?=\.?\d)\d*(\.\d{{0,{decimals}}})?", text)
+        return Fraction(number_text(text, decimals)) if is_sound or not strict else None
+    if letter == "D" and text:
+        with suppress(ValueError):
+            return date.fromisoformat(text) if re.fullmatch(r"\d{8}", text) else None
+        return None
+    if letter == "L" and text:
+        return (dict.fromkeys("YT1", True) | dict.fromkeys("NF0", False)).get(text.upper())
+    return text
+
+
+def descriptors(content: bytes) -> list[tuple[bytes, bytes, int, int]]:
+    """The name, type letter, size and decimals of each field. A broken file has none."""
     header_length, record_length = struct.unpack("<HH", content[8:12].ljust(4, b"\0"))
     ends = [start for start in range(32, header_length, 32) if content[start : start + 1] == b"\r"]
     if header_length > len(content) or not ends:
-        return
+        return []
     fields = list(struct.iter_unpack("<11sc4xBB14x", content[32 : ends[0]]))
-    if record_length <= sum(size for _, _, size, _ in fields):
+    is_sound = record_length > sum(size for _, _, size, _ in fields) and any(name[0] for name, *_ in fields)
+    return fields if is_sound else []
+
+
+def live_records(content: bytes) -> Iterator[tuple[int, dict[str, tuple[str, int, bytes]]]]:
+    """Each live record's number, and by field name its type letter, decimals and bytes. None for a broken file."""
+    if not (fields := descriptors(content)):
         return
+    header_length, record_length = struct.unpack("<HH", content[8:12])
     for number, start in enumerate(range(header_length, len(content) - record_length + 1, record_length), start=1):
         flag, *pieces = struct.unpack_from("c" + "".join(f"{size}s" for _, _, size, _ in fields), content, start)
         if flag != b"*":

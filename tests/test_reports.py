@@ -11,6 +11,7 @@ READABLE = ["{}", ' {\n"errors": null, "more": [1]\n}\n', '{"start_time": null,
 UNREADABLE = [
     *(None, "", " ", "null", "[]", "[{}]", '"text"', "{", "{} {}", "{}}", '{}, "more": 1', "{'errors': []}"),
     *('{"start_time": 5}', '{"errors": {}}', '{"errors": [7]}', '{"data_quality_issues": [{"table": {}}]}'),
+    *('{}], "x": [1', '{}], "is_whole": true} junk', '{}], "values": [{}, {}', "{}, {}", '{"normalization_stats": 5}'),
     '{"migration_stats": []}',
     '{"migration_stats": {"t": {"rows": "7"}}}',
     '{"migration_stats": {"t": {"rows": 0.5}}}',
