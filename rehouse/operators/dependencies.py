@@ -1,69 +1,20 @@
-"""Discovering keys, functional dependencies and foreign keys from the data."""
+"""Discovering keys and foreign keys from the data."""
 
 from __future__ import annotations
 
 import itertools
 import math
-from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehouse.functions.sql_text import literal, quoted
-from rehouse.operators.frames import literal_frame, spread, union_all
-from rehouse.operators.profiling import filled_counts
-from rehouse.session import together
+from rehouse.operators.frames import literal_frame, union_all
 
 BITS_PER_MASK = 63
 
 
-def functional_dependencies(rows: DataFrame) -> DataFrame:
-    """For each ordered pair of columns, how nearly the ``determinant`` fixes the ``dependent``.
-
-    ``n_records`` rows have a determinant, in ``n_values`` values. ``n_exceptions`` is the fewest of them to remove
-    for the dependency to hold; a null dependent is a value like any other.
-
-    Each determinant value keeps its largest group of equal dependents, which has at least one row. So only groups
-    of several rows matter, and all others are dropped as soon as they are counted. Each two filled columns are
-    counted once, for both directions; groups of null dependents come from per-value totals.
-    """
-    names, places = rows.columns, range(len(rows.columns))
-    texts = ", ".join(f"CAST({quoted(name)} AS string)" for name in names)
-    distinct_rows = rows.groupBy(F.expr(f"array({texts}) AS texts")).agg(F.count("*").alias("n"))
-    filled = spread(distinct_rows, "texts").selectExpr("*", "posexplode(texts) AS (own, value)")
-    filled = filled.where("value IS NOT NULL")
-
-    of_values = (
-        filled.selectExpr("*", f"posexplode(slice(texts, own + 2, {len(names)})) AS (gap, beside)")
-        .where("beside IS NOT NULL")
-        .groupBy("own", "value", F.expr("own + gap + 1 AS other"), "beside")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 1")
-        .selectExpr("n", "stack(2, own, value, other, other, beside, own) AS (own, value, other)")
-    )
-    # A column's group with itself is the whole value, which gives the rows that repeat one.
-    sizes = ", ".join(f"sum(IF(own = {place} OR texts[{place}] IS NULL, n, 0))" for place in places)
-    of_nulls = (
-        filled.groupBy("own", "value")
-        .agg(F.expr(f"array({sizes}) AS sizes"))
-        .selectExpr("own", "value", "posexplode_outer(sizes) AS (other, n)")
-        .where("n > 1")
-    )
-    largest = of_values.unionByName(of_nulls).groupBy("own", "other", "value").agg(F.max("n").alias("n"))
-    per_pair = largest.groupBy("own", "other").agg(F.sum(F.col("n") - 1))
-    n_filled, found = together(rows.sparkSession, lambda: filled_counts(rows), per_pair.collect)
-
-    agreeing = Counter({(own, other): n for own, other, n in found})
-    measured = []
-    for own, other in itertools.permutations(places, 2):
-        n_records, n_repeats = n_filled[names[own]], agreeing[own, own]
-        measured.append((names[own], names[other], n_records, n_records - n_repeats, n_repeats - agreeing[own, other]))
-    schema = "determinant string, dependent string, n_records bigint, n_values bigint, n_exceptions bigint"
-    holds = F.expr("n_records > 0 AND n_exceptions = 0")
-    return literal_frame(rows.sparkSession, measured, schema).withColumn("holds", holds)
-
-
 def near_keys(rows: DataFrame, min_share: float) -> DataFrame:
     """The smallest sets of columns that tell at least ``min_share`` of a table's distinct rows apart.
 

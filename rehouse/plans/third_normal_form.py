@@ -2,11 +2,14 @@
 
 Legacy data breaks its own dependencies now and then, so a dependency may have a few exceptions. The lookup tables
 hold the usual values, and the records that disagree keep theirs in a table of exceptions, so nothing is lost.
-Determinants are single columns.
+
+Minimal determinants of any size are searched level by level. A set of columns is tried only if all its subsets still
+repeat often enough to be worth a table, and none of its columns follows from the others.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from graphlib import TopologicalSorter
@@ -16,32 +19,33 @@ from pyspark.sql import functions as F
 
 from rehouse.functions.conditions import commonest
 from rehouse.functions.sql_text import column, quoted
-from rehouse.operators.dependencies import functional_dependencies
+from rehouse.operators.determinants import Places, agreeing_repeats, functional_dependencies, spreads, value_ids
 from rehouse.operators.frames import literal_frame
 from rehouse.operators.joins import lookup
 from rehouse.operators.profiling import column_profile
 from rehouse.session import side_by_side, together
 from rehouse.storage.store import Snapshot, Store
 
-# A table of its own pays only if this share of a determinant's records repeat an earlier value, and at least so many.
+# A table of its own pays only if this share of a determinant's records repeat an earlier value.
 MIN_REPEAT_SHARE = 0.1
-MIN_REPEATS = 10
 # Of those repeats, this share may disagree, but no more than this part of what would disagree by chance.
 MAX_EXCEPTION_SHARE = 0.05
 MAX_PART_OF_CHANCE = 0.1
 # A determinant must be filled about as often as the column that is to be looked up through it.
 MIN_COVERAGE = 0.9
+# The probability that any of the dependencies found at one level is mere coincidence.
+MAX_COINCIDENCE = 0.01
 
 
 @dataclass(frozen=True)
 class Relation:
-    """A lookup table: the ``attributes`` that depend on ``key`` and on no coarser column."""
+    """A lookup table: the ``attributes`` that depend on the columns ``key`` and on no smaller or coarser set."""
 
-    key: str
+    key: tuple[str, ...]
     attributes: tuple[str, ...]
 
     def table(self, name: str) -> str:
-        return f"{name}_by_{self.key}"
+        return f"{name}_by_{'_and_'.join(self.key)}"
 
 
 def exceptions_of(name: str) -> str:
@@ -49,28 +53,20 @@ def exceptions_of(name: str) -> str:
 
 
 def derive_design(records: DataFrame) -> list[Relation]:
-    """The lookup tables for a table's data columns, each after the one that holds its key."""
-    measured, profile = together(
-        records.sparkSession, functional_dependencies(records).collect, column_profile(records).collect
-    )
-    columns = {row.column_name: row for row in profile}
-    holding = {(row.determinant, row.dependent) for row in measured if _is_dependency(row, columns[row.dependent])}
-    # Of columns that determine each other, such as a code and its name, the first stands for all.
-    names = records.columns
-    keys = [
-        name
-        for place, name in enumerate(names)
-        if not any({(name, earlier), (earlier, name)} <= holding for earlier in names[:place])
+    """The lookup tables for a table's data columns, each after those that hold its key."""
+    names, holding = records.columns, _minimal_dependencies(records)
+    # Hanging a column on its smallest, then coarsest determinant leaves out the dependencies that follow from others.
+    owners: dict[int, Places] = {}
+    for key, place in sorted(holding, key=lambda found: (len(found[0]), holding[found], found)):
+        # Of columns that determine each other, such as a code and its name, the first stands for all.
+        is_alias = any((key, earlier) in holding and ((earlier,), *key) in holding for earlier in range(key[0]))
+        if place not in owners and not is_alias and place not in _lineage(key, owners):
+            owners[place] = key
+    rank = {place: at for at, place in enumerate(TopologicalSorter(owners).static_order())}
+    return [
+        Relation(tuple(names[at] for at in key), tuple(names[at] for at in sorted(owners) if owners[at] == key))
+        for key in sorted(set(owners.values()), key=lambda key: (max(map(rank.get, key)), key))
     ]
-    # Hanging a column on its coarsest determinant leaves out the dependencies that follow from others.
-    owners: dict[str, str] = {}
-    for name in names:
-        options = [key for key in keys if (key, name) in holding and name not in _lineage(key, owners)]
-        if options:
-            owners[name] = min(options, key=lambda key: columns[key].n_distinct)
-    ordered = TopologicalSorter({name: [owner] for name, owner in owners.items()}).static_order()
-    relations = [Relation(key, tuple(name for name in names if owners.get(name) == key)) for key in ordered]
-    return [relation for relation in relations if relation.attributes]
 
 
 def decompose(records: DataFrame, target: Store, name: str, record_id: str, design: Sequence[Relation]) -> None:
@@ -96,29 +92,83 @@ def recompose(stored: Snapshot, name: str, record_id: str, design: Sequence[Rela
 
 def describe(stored: Snapshot, name: str, record_id: str, design: Sequence[Relation]) -> DataFrame:
     """One row per stored column: its ``role``, the table it ``refers_to``, and the ``n_rows`` of its own table."""
-    homes = {record_id: name} | {relation.key: relation.table(name) for relation in design}
-    keys = {table: key for key, table in homes.items()} | {exceptions_of(name): record_id}
+    homes = {(record_id,): name} | {relation.key: relation.table(name) for relation in design}
+    keys = {table: key for key, table in homes.items()} | {exceptions_of(name): (record_id,)}
     described = []
     for table, key in keys.items():
-        for number, field in enumerate(stored.tables[table].columns, start=1):
-            role = "key" if field == key else "attribute"
-            refers_to = None if homes.get(field) == table else homes.get(field)
+        columns = stored.tables[table].columns
+        links = [link for link in sorted(homes, key=len) if homes[link] != table and columns.keys() >= set(link)]
+        for number, field in enumerate(columns, start=1):
+            role = "key" if field in key else "attribute"
+            refers_to = next((homes[link] for link in links if field in link), None)
             described.append((table, number, field, role, refers_to, stored.count(table)))
     schema = "table_name string, column_no int, column_name string, role string, refers_to string, n_rows bigint"
     return literal_frame(stored.spark, described, schema)
 
 
-def _is_dependency(measured: Row, dependent: Row) -> bool:
-    n_repeats = measured.n_records - measured.n_values
-    if n_repeats < max(MIN_REPEATS, MIN_REPEAT_SHARE * measured.n_records) or dependent.n_distinct < 2:
-        return False
+def _minimal_dependencies(records: DataFrame) -> dict[tuple[Places, int], int]:
+    """Each determinant and column that depends on it but on none of its parts, with the determinant's values."""
+    names, encoded = records.columns, value_ids(records)
+    pairs, profile = together(
+        records.sparkSession,
+        lambda: functional_dependencies(records, encoded).collect(),
+        column_profile(records).collect,
+    )
+    columns = sorted(profile, key=lambda row: names.index(row.column_name))
+    holding, undetermined = {}, {}
+    for pair in pairs:
+        key, place = (names.index(pair.determinant),), names.index(pair.dependent)
+        allowed = _allowed_exceptions(pair.n_records, pair.n_values, columns[place], len(pairs))
+        if pair.n_exceptions <= allowed:
+            holding[key, place] = pair.n_values
+        elif allowed >= 0:
+            undetermined.setdefault(key, set()).add(place)
+
+    while candidates := _extensions(undetermined, holding):
+        measured, n_tried = spreads(encoded, list(candidates), len(names)), sum(map(len, candidates.values()))
+        limits = {
+            (key, place): _allowed_exceptions(found.n_records, found.n_values, columns[place], n_tried)
+            for key, found in measured.items()
+            for place in candidates[key]
+        }
+        likely = [(key, place) for key, place in limits if measured[key].least_exceptions[place] <= limits[key, place]]
+        agreeing, undetermined = agreeing_repeats(encoded, likely), {}
+        for (key, place), allowed in limits.items():
+            if measured[key].n_records - measured[key].n_values - agreeing[key, place] <= allowed:
+                holding[key, place] = measured[key].n_values
+            elif allowed >= 0:
+                undetermined.setdefault(key, set()).add(place)
+    return holding
+
+
+def _extensions(undetermined: Mapping[Places, set[int]], holding: Mapping) -> dict[Places, set[int]]:
+    """The determinants of one more column that are worth trying, with the columns that each might determine."""
+    extended = {}
+    for first, second in itertools.combinations(sorted(undetermined), 2):
+        key = (*first, second[-1])
+        if first[:-1] != second[:-1] or any({*part, place} <= set(key) for part, place in holding):
+            continue
+        parts = itertools.combinations(key, len(first))
+        if places := set.intersection(*(undetermined.get(part, set()) for part in parts)):
+            extended[key] = places
+    return extended
+
+
+def _allowed_exceptions(n_records: int, n_values: int, dependent: Row, n_tried: int) -> float:
+    """How many exceptions a dependency may have; negative if it would not count even without any."""
+    n_repeats = n_records - n_values
+    if n_repeats < MIN_REPEAT_SHARE * n_records or dependent.n_distinct < 2:
+        return -1
     by_chance = 1 - max(dependent.top_count, dependent.n_null) / dependent.n_rows
-    is_covered = measured.n_records >= MIN_COVERAGE * (dependent.n_rows - dependent.n_null)
-    return is_covered and measured.n_exceptions <= n_repeats * min(MAX_EXCEPTION_SHARE, MAX_PART_OF_CHANCE * by_chance)
+    is_covered = n_records >= MIN_COVERAGE * (dependent.n_rows - dependent.n_null)
+    if not is_covered or n_tried * (1 - by_chance) ** n_repeats > MAX_COINCIDENCE:
+        return -1
+    return n_repeats * min(MAX_EXCEPTION_SHARE, MAX_PART_OF_CHANCE * by_chance)
 
 
-def _lineage(name: str, owners: Mapping[str, str]) -> list[str]:
-    return [name, *_lineage(owners[name], owners)] if name in owners else [name]
+def _lineage(key: Places, owners: Mapping[int, Places]) -> set[int]:
+    """The columns of a key, and all those through which they are looked up."""
+    return set(key).union(*(_lineage(owners[place], owners) for place in key if place in owners))
 
 
 def _moved(design: Sequence[Relation]) -> list[str]:
@@ -126,10 +176,10 @@ def _moved(design: Sequence[Relation]) -> list[str]:
 
 
 def _usual_values(records: DataFrame, relation: Relation) -> DataFrame:
-    key = column(relation.key)
-    counted = records.where(key.isNotNull()).groupBy(key, F.struct(*map(quoted, relation.attributes)).alias("_values"))
+    key = list(map(quoted, relation.key))
+    counted = records.dropna(subset=key).groupBy(*key, F.struct(*map(quoted, relation.attributes)).alias("_values"))
     usual = commonest(F.col("_values"), F.col("_n")).alias("_usual")
-    return counted.agg(F.count("*").alias("_n")).groupBy(key).agg(usual).select(key, "_usual.*")
+    return counted.agg(F.count("*").alias("_n")).groupBy(*key).agg(usual).select(*key, "_usual.*")
 
 
 def _look_up(rows: DataFrame, stored: Snapshot, name: str, design: Sequence[Relation]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rehouse.operators import dependencies, profiling, scoring
+from rehouse.operators import dependencies, determinants, profiling, scoring
 from rehouse.operators.frames import columns_of_type, stack
 from rehouse.session import side_by_side
 from rehouse.sources.tables import LOAD_COLUMNS, staged_data, staging, staging_records, uploaded_files
@@ -39,7 +39,7 @@ def null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def functional_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How nearly each shipment column determines each other one."""
-    return dependencies.functional_dependencies(staging_records(spark, data_dir, "shipments").drop(*LOAD_COLUMNS))
+    return determinants.functional_dependencies(staging_records(spark, data_dir, "shipments").drop(*LOAD_COLUMNS))
 
 
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,35 @@ from pyspark.sql import functions as F
 
 from rehouse.plans import splitting
 from rehouse.plans.third_normal_form import Relation, decompose, derive_design, exceptions_of, recompose
+from rehouse.queries.normal_forms import design_invoice_tables
 from rehouse.sources.tables import LOAD_COLUMNS, staging, staging_records
 from tests.helpers import assert_rows
 
 
+def relation(key: str, attributes: str) -> Relation:
+    return Relation(tuple(key.split()), tuple(attributes.split()))
+
+
+def test_determinants_of_several_columns_get_their_own_tables(spark, store):
+    records = spark.range(3000).selectExpr(
+        "id",
+        *(f"pmod(hash(id, '{name}'), {size}) AS {name}" for name, size in (("a", 12), ("b", 7), ("c", 4), ("d", 30))),
+        "IF(id = 9, NULL, pmod(hash(a, b), 5)) AS tariff",
+        "pmod(hash(a, b, c), 6) AS fee",
+    )
+    design = derive_design(records.drop("id"))
+    assert set(design) == {relation("a b", "tariff"), relation("a b c", "fee")}
+    decompose(records, store, "t", "id", design)
+    assert store.count("t_by_a_and_b") == 84 and store.count(exceptions_of("t")) == 1
+    assert_rows(recompose(store, "t", "id", design).select(records.columns), records.collect())
+
+
+def test_the_invoice_lines_need_tables_with_several_key_columns(spark, larger_sample_dir):
+    described = design_invoice_tables(spark, larger_sample_dir).collect()
+    homes = {row.column_name: row.table_name for row in described if row.table_name != exceptions_of("invoices")}
+    assert homes["cust_name"] == "invoices_by_cust_id" and "_and_" in homes["tariff"] and "_and_" in homes["handling"]
+
+
 def test_planted_dependencies_are_found_despite_a_few_exceptions(spark, store):
     records = spark.range(3000).selectExpr(
         "id",
@@ -24,7 +49,7 @@ def test_planted_dependencies_are_found_despite_a_few_exceptions(spark, store):
         "'same' AS constant",
     )
     design = derive_design(records.drop("id"))
-    assert set(design) == {Relation("buyer", ("town",)), Relation("town", ("region",)), Relation("code", ("carrier",))}
+    assert set(design) == {relation("buyer", "town"), relation("town", "region"), relation("code", "carrier")}
     decompose(records, store, "t", "id", design)
     assert store.read("t").columns == ["id", "buyer", "code", "weight", "remark", "constant"]
     assert_rows(store.read(exceptions_of("t")).select("id"), [(5,), (17,)])
@@ -34,7 +59,7 @@ def test_planted_dependencies_are_found_despite_a_few_exceptions(spark, store):
 @pytest.mark.parametrize("folder", ["larger_sample_dir", "awkward_dir"])
 def test_a_derived_design_loses_nothing_even_on_data_that_defies_it(spark, store, larger_sample_dir, request, folder):
     design = derive_design(staging_records(spark, larger_sample_dir, "shipments").drop(*LOAD_COLUMNS))
-    assert {Relation("city", ("province",)), Relation("carrier", ("carrier_nm",))} <= set(design)
+    assert {relation("city", "province"), relation("carrier", "carrier_nm")} <= set(design)
     records = staging_records(spark, request.getfixturevalue(folder), "shipments")
     decompose(records, store, "t", "rec_seq", design)
     assert_rows(recompose(store, "t", "rec_seq", design).select(records.columns), records.collect())
