@@ -19,6 +19,7 @@ from rehouse.plans import schema_migrations
 from rehouse.plans.intake import convert_dumps
 from rehouse.plans.migration import Migration, migrate
 from rehouse.plans.reporting import write_audit_texts
+from rehouse.plans.schema_export import export_schema, staging_script
 from rehouse.plans.sql_export import export_script
 from rehouse.queries import jobs
 from rehouse.session import build_session
@@ -31,6 +32,12 @@ from rehouse.storage.store import Store
 
 FAILURE = 1
 
+READING_OPTIONS = {
+    "code_pages": "keep accented letters, by reading text in each file's code page",
+    "strict": "set malformed values aside instead of salvaging their digits",
+    "error_per_file": "name every broken file in the run report",
+}
+
 Command = Callable[[SparkSession, Namespace], DataFrame | int | None]
 
 
@@ -48,42 +55,50 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _migrate(spark: SparkSession, given: Namespace) -> DataFrame:
     """Load, check and normalize a folder of DBF files, and report on it."""
-    migration = migrate(spark, given.source, given.warehouse, _keys(given), _rules(given))
+    migration = migrate(spark, given.source, given.warehouse, _keys(given), _rules(given), **_reading(given))
     print(migration.audit_text)
     return migration.totals()
 
 
 def _load(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Only load a folder of DBF files into staging."""
+    """Start a run by loading a folder of DBF files into staging."""
     with Migration(spark, given.warehouse, _keys(given)).reported() as migration:
-        return migration.load(given.source)
+        return migration.load(given.source, **_reading(given))
 
 
 def _check(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Only check staging for duplicate keys and against the rules."""
-    with Migration(spark, given.warehouse, _keys(given), _rules(given)).reported() as migration:
+    """Go on with the latest run: check staging for duplicate keys and against the rules."""
+    with Migration(spark, given.warehouse, _keys(given), _rules(given), resume=True).reported() as migration:
         return migration.check()
 
 
 def _normalize(spark: SparkSession, given: Namespace) -> DataFrame:
-    """Only rebuild the normalized tables from staging."""
-    with Migration(spark, given.warehouse).reported() as migration:
+    """Go on with the latest run: rebuild the normalized tables from staging."""
+    with Migration(spark, given.warehouse, resume=True).reported() as migration:
         return migration.normalize()
 
 
 def _inspect(spark: SparkSession, given: Namespace) -> DataFrame:
     """Show the row count and the first rows of each DBF file in a folder."""
-    files = DbfFiles.from_folder(spark, given.source)
+    files = DbfFiles.from_folder(spark, given.source).report_broken()
     named = preview(files).join(files.catalog().select("file_id", "path"), "file_id")
     return named.orderBy("path", "preview_no").select("path", "total_rows", "rec_no", "row_text")
 
 
 def _export_sql(spark: SparkSession, given: Namespace) -> DataFrame:
     """Write a folder of DBF files as a SQL script."""
-    inserts = export_script(DbfFiles.from_folder(spark, given.source), given.target, given.database)
+    inserts = export_script(DbfFiles.from_folder(spark, given.source).report_broken(), given.target, given.database)
     return inserts.groupBy("table_name").sum("n_rows").toDF("table_name", "n_rows")
 
 
+def _export_normalized(spark: SparkSession, given: Namespace) -> DataFrame:
+    """Write the normalized tables of a warehouse as a SQL script with their keys and constraints."""
+    stored = Store(spark, f"{given.warehouse}/normalized")
+    staging = staging_script(standard.DATA_COLUMNS, standard.KEYS, given.database)
+    batches = export_schema(stored, standard.DESIGN, given.target, f"{given.database}_norm", staging)
+    return batches.groupBy("table_name").sum("n_rows").toDF("table_name", "n_rows")
+
+
 def _convert_hex(spark: SparkSession, given: Namespace) -> DataFrame:
     """Convert a folder of hex dumps into DBF files."""
     return convert_dumps(read_dump_folder(spark, given.source), given.target)
@@ -151,6 +166,10 @@ def _keys(given: Namespace) -> dict[str, str]:
     return standard.KEYS | {table.lower(): key.lower() for table, key in given.key}
 
 
+def _reading(given: Namespace) -> dict[str, bool]:
+    return {name: getattr(given, name) for name in READING_OPTIONS}
+
+
 def _rules(given: Namespace) -> Sequence[Rule]:
     if given.rules is None:
         return standard.RULES
@@ -192,11 +211,15 @@ def _parser() -> argparse.ArgumentParser:
     check = add("check", _check, "warehouse")
     for own in (whole, load, check):
         own.add_argument("--key", metavar="TABLE=COLUMN", help="another table's key", **pairs)
+    for own in (whole, load):
+        for name, effect in READING_OPTIONS.items():
+            own.add_argument(f"--{name.replace('_', '-')}", action="store_true", help=effect)
     for own in (whole, check):
         own.add_argument("--rules", type=Path, help="a YAML or JSON file of rules to use instead of the standard ones")
     add("normalize", _normalize, "warehouse")
     add("inspect", _inspect, "source")
     add("export-sql", _export_sql, "source", "target").add_argument("--database", default="staging")
+    add("export-normalized", _export_normalized, "warehouse", "target").add_argument("--database", default="staging")
     add("convert-hex", _convert_hex, "source", "target")
     add("audit", _audit, "reports", "target")
     add("dashboard", _dashboard, "reports")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from rehouse.functions.dbf_values import ascii_text, date_value, logical_value, number_text
 from rehouse.functions.sql_text import literal
+from rehouse.functions.types import is_number
 
 MAX_INT_DIGITS = 9
 MAX_BIGINT_DIGITS = 18
@@ -36,11 +37,21 @@ def identifier(name: str) -> str:
     return f"concat('`', replace({name}, '`', '``'), '`')"
 
 
+def column_literal(value: str, type_: str) -> str:
+    """The literal for a value of a Spark type: numbers bare, logicals as 1 or 0, all else in single quotes."""
+    text = f"string(int({value}))" if type_ == "boolean" else f"string({value})"
+    return f"coalesce({text if type_ == 'boolean' or is_number(type_) else _in_quotes(text)}, 'NULL')"
+
+
 def value_literal(entry: str, type_letter: str, decimals: str) -> str:
     """The literal for a DBF field: numbers bare, logicals as 1 or 0, dates and text in single quotes."""
     return f"""coalesce(CASE {type_letter}
         WHEN 'N' THEN {number_text(entry, decimals)}
         WHEN 'L' THEN CAST(CAST({logical_value(entry)} AS int) AS string)
         WHEN 'D' THEN concat({_QUOTE}, CAST({date_value(entry)} AS string), {_QUOTE})
-        ELSE concat({_QUOTE}, replace({ascii_text(entry)}, {_QUOTE}, repeat({_QUOTE}, 2)), {_QUOTE})
+        ELSE {_in_quotes(ascii_text(entry))}
     END, 'NULL')"""
+
+
+def _in_quotes(text: str) -> str:
+    return f"concat({_QUOTE}, replace({text}, {_QUOTE}, repeat({_QUOTE}, 2)), {_QUOTE})"

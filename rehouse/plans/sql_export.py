@@ -11,11 +11,20 @@ from rehouse.session import together
 from rehouse.sources.dbf import DbfFiles
 from rehouse.sources.dbf_rows import each_field
 from rehouse.storage.paths import Folder
-from rehouse.storage.scratch import materialize
 
 ROWS_PER_INSERT = 200
-LONG_RECORD_BYTES = 4000
-_SCRIPT_ORDER = ("table_name", "uploaded_at", "file_id", "batch_no")
+# So many consecutive batches of a file are written by one task, into one numbered folder.
+BATCHES_PER_SECTION = 1024
+
+# Only quotes are escaped in the script, so MySQL has to be told that a backslash is an ordinary character.
+_SESSION = """SET NAMES utf8mb4;
+SET SESSION sql_mode = CONCAT_WS(',', NULLIF(@@SESSION.sql_mode, ''), 'NO_BACKSLASH_ESCAPES');
+"""
+
+
+def opening(database: str) -> str:
+    """The statements with which a script begins. All its files must run in the same session after them."""
+    return _SESSION + "CREATE DATABASE IF NOT EXISTS {0} CHARACTER SET utf8mb4;\nUSE {0};\n".format(quoted(database))
 
 
 def export_script(files: DbfFiles, target: str, database: str, rows_per_insert: int = ROWS_PER_INSERT) -> DataFrame:
@@ -24,15 +33,15 @@ def export_script(files: DbfFiles, target: str, database: str, rows_per_insert:
     ``1_database.sql`` comes first, then the parts in ``2_tables`` and ``3_rows``. The target must be a new folder.
     """
     folder = Folder(files.spark, target)
-    folder.publish_text("1_database.sql", "CREATE DATABASE IF NOT EXISTS {0};\nUSE {0};\n".format(quoted(database)))
-
-    def write_rows() -> DataFrame:
-        inserts = materialize(insert_statements(files, rows_per_insert), rows_per_insert * LONG_RECORD_BYTES)
-        inserts.orderBy(*_SCRIPT_ORDER).select("statement").write.text(f"{folder.uri}/3_rows")
-        return inserts
-
-    tables = table_definitions(files).select("statement")
-    return together(files.spark, write_rows, lambda: tables.write.text(f"{folder.uri}/2_tables"))[0]
+    folder.publish_text("1_database.sql", opening(database))
+    inserts, tables = insert_statements(files, rows_per_insert), table_definitions(files).select("statement")
+    rows = inserts.sortWithinPartitions("section", "file_id", "batch_no").select("section", "statement")
+    together(
+        files.spark,
+        lambda: rows.write.partitionBy("section").text(f"{folder.uri}/3_rows"),
+        lambda: tables.write.text(f"{folder.uri}/2_tables"),
+    )
+    return inserts
 
 
 def table_definitions(files: DbfFiles) -> DataFrame:
@@ -57,20 +66,23 @@ def table_definitions(files: DbfFiles) -> DataFrame:
 
 
 def insert_statements(files: DbfFiles, rows_per_insert: int = ROWS_PER_INSERT) -> DataFrame:
-    """Each file's live records as INSERT statements of up to ``rows_per_insert`` rows, numbered by ``batch_no``."""
+    """Each file's live records as INSERT statements of up to ``rows_per_insert`` rows, numbered by ``batch_no``.
+
+    The text is shuffled once, so that each ``section`` of a file lies in one task.
+    """
     names = f"array_join(transform(columns, field -> {identifier('field.field_name')}), ', ')"
-    opening = f"concat('INSERT INTO ', {identifier('table_name')}, ' (', {names}, ') VALUES')"
+    head = f"concat('INSERT INTO ', {identifier('table_name')}, ' (', {names}, ') VALUES')"
     literals = each_field(value_literal("entry", "field.type_letter", "field.decimals"))
-    lead = f"IF((live_no - 1) % {rows_per_insert} = 0, {opening}, ',')"
+    line = rf"concat('\n  (', array_join({literals}, ', '), ')')"
     return (
-        files.numbered_records("file_id", "table_name", "uploaded_at", "columns")
+        files.numbered_records("file_id", "table_name", "columns")
         .where("live_no > 0")
-        .selectExpr(
-            "*",
-            f"CAST((live_no - 1) div {rows_per_insert} + 1 AS int) AS batch_no",
-            rf"concat({lead}, '\n  (', array_join({literals}, ', '), ')') AS line",
-        )
-        .groupBy("file_id", "batch_no", "table_name", "uploaded_at")
+        .selectExpr("*", f"CAST((live_no - 1) div {rows_per_insert} + 1 AS int) AS batch_no")
+        .selectExpr("*", f"lpad(string((batch_no - 1) div {BATCHES_PER_SECTION}), 7, '0') AS section")
+        .selectExpr("*", f"concat(IF((live_no - 1) % {rows_per_insert} = 0, {head}, ','), {line}) AS line")
+        .drop("columns", "record", "rec_no", "n_live")
+        .repartition("section", "file_id")
+        .groupBy("section", "file_id", "batch_no", "table_name")
         .agg(F.expr("sort_array(collect_list(struct(live_no, line))).line AS lines"))
-        .selectExpr(*_SCRIPT_ORDER, "size(lines) AS n_rows", "concat(array_join(lines, ''), ';') AS statement")
+        .selectExpr("* EXCEPT (lines)", "size(lines) AS n_rows", "concat(array_join(lines, ''), ';') AS statement")
     )

@@ -13,13 +13,23 @@ from rehouse.operators.foreign_keys import ForeignKey
 from rehouse.operators.frames import empty_frame, literal_frame, stack, union_all
 from rehouse.operators.joins import lookup
 from rehouse.operators.profiling import filled_counts
-from rehouse.plans import normalization, splitting, third_normal_form
+from rehouse.plans import normalization, schema_export, splitting, third_normal_form
 from rehouse.plans.writes import extend_dimension
 from rehouse.queries.workspace import new_store
 from rehouse.session import side_by_side
 from rehouse.sources.tables import LOAD_COLUMNS, read_table, staging, staging_records, staging_tables
-from rehouse.standard import CITIES, CUSTOMERS, DEPARTMENTS, DESIGN, EMPLOYEES, KEYS, ORDERS, SHIPMENT_MASTERS
-from rehouse.storage.scratch import materialize
+from rehouse.standard import (
+    CITIES,
+    CUSTOMERS,
+    DATA_COLUMNS,
+    DEPARTMENTS,
+    DESIGN,
+    EMPLOYEES,
+    KEYS,
+    ORDERS,
+    SHIPMENT_MASTERS,
+)
+from rehouse.storage.scratch import materialize, new_folder
 
 TRADE_FOREIGN_KEYS = {
     "nation": (),
@@ -49,6 +59,17 @@ def normalize_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalization.normalization_summary(store, DESIGN)
 
 
+def export_normalized_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the six normalized tables as a SQL script with their constraints; gives its definitions and inserts."""
+    design = [
+        replace(entity, dimensions=tuple(replace(master, in_name_order=True) for master in entity.dimensions))
+        for entity in DESIGN
+    ]
+    store, staged = new_store(spark, "normalized"), schema_export.staging_script(DATA_COLUMNS, KEYS, "staging")
+    normalization.normalize(staging_tables(spark, data_dir, KEYS), store, design, "rec_seq")
+    return schema_export.export_schema(store, design, new_folder(spark, "sql-script"), "staging_norm", staged)
+
+
 def extract_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the master tables of cities and departments; gives their members."""
     sources = {CITIES: staging(spark, data_dir, "customers"), DEPARTMENTS: staging(spark, data_dir, "employees")}
@@ -117,10 +138,12 @@ def normalize_flat_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def design_third_normal_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive a third-normal-form schema for the shipments and fill it; gives one row per stored column."""
-    records, store = materialize(staging_records(spark, data_dir, "shipments")), new_store(spark, "third-normal-form")
-    design = third_normal_form.derive_design(records.drop(*LOAD_COLUMNS))
-    third_normal_form.decompose(records, store, "shipments", "rec_seq", design)
-    return third_normal_form.describe(store, "shipments", "rec_seq", design)
+    return _in_third_normal_form(staging_records(spark, data_dir, "shipments"), "shipments")
+
+
+def design_invoice_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive and fill such a schema for the flat invoice lines, some of whose columns follow only from several."""
+    return _in_third_normal_form(read_table(spark, data_dir, "flat_invoices").distinct(), "invoices")
 
 
 def extract_redundant_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,6 +183,13 @@ def extend_city_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(CITIES.name)
 
 
+def _in_third_normal_form(records: DataFrame, name: str) -> DataFrame:
+    records, store = materialize(records), new_store(records.sparkSession, "third-normal-form")
+    design = third_normal_form.derive_design(records.drop(*LOAD_COLUMNS))
+    third_normal_form.decompose(records, store, name, "rec_seq", design)
+    return third_normal_form.describe(store, name, "rec_seq", design)
+
+
 def _validated(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     """An entity's staged rows, each with the reason why it is invalid."""
     parents = {CUSTOMERS.name: CUSTOMERS.valid(staging(spark, data_dir, "customers"))} if entity.foreign_keys else {}

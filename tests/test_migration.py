@@ -15,8 +15,11 @@ from rehouse.operators.frames import literal_frame
 from rehouse.plans import loading
 from rehouse.plans.incremental import IncrementalLoad
 from rehouse.plans.migration import Migration, migrate
+from rehouse.plans.normalization import normalize
 from rehouse.plans.writes import rejects_of
 from rehouse.sources.dbf import DbfFiles
+from rehouse.sources.tables import staging_tables
+from rehouse.standard import DESIGN, KEYS
 from rehouse.storage.store import Store
 from tests.helpers import Deleted, assert_rows, dbf, upload, uploads, write_tree
 
@@ -92,7 +95,7 @@ def test_a_file_with_other_types_loses_nothing_and_disturbs_no_check(spark, sour
     write_tree(tmp_path / "source", {"z/orders.dbf": retyped})
     migration = migrate(spark, source, str(tmp_path / "warehouse"))
     odd = migration.staging.read("orders").where("order_id = 13")
-    assert_rows(odd.select("cust_id", "amount", "amount_of_other_type"), [(None, None, "a lot")])
+    assert_rows(odd.select("cust_id", "amount", "amount_kept_as_text"), [(None, None, "a lot")])
     assert {("violations", "orders", 3), ("normalized", "orders_norm", 2)} <= set(migration.totals().collect())
 
 
@@ -147,15 +150,20 @@ def test_the_steps_run_alone_from_the_command_line(spark, source, tmp_path, caps
     assert "Odd note (1 rows)" in capsys.readouterr().out
     assert main(["normalize", warehouse]) == main(["tables", f"{warehouse}/normalized"]) == 0
     assert "orders_norm\t1" in capsys.readouterr().out
-    assert main(["dashboard", f"{warehouse}/reports"]) == 0
-    assert "SUCCESS" in capsys.readouterr().out
+    assert main(["check", warehouse, "--rules", str(rules)]) == 0
+    assert main(["dashboard", f"{warehouse}/reports", "--output", str(tmp_path / "dashboard")]) == 0
+    figures = spark.read.parquet(str(tmp_path / "dashboard")).select("labels", "row_counts", "n_errors", "n_issues")
+    assert_rows(figures, [("customers,daybook,orders", "4,2,2", 1, 4)])
+    audit = (tmp_path / "warehouse/reports/run-000001.4.txt").read_text()
+    assert "Status: COMPLETED WITH ERRORS" in audit and audit.count("Odd note (1 rows)") == 1
 
 
 def test_an_exported_script_rebuilds_the_tables(spark, source, tmp_path):
     write_tree(tmp_path / "source", {"z/daybook.dbf": dbf("NOTE:N:4 TILL:N:2", [[number, 1] for number in range(450)])})
     assert main(["export-sql", source, str(tmp_path / "script"), "--database", "legacy"]) == 0
     opening, *parts = sorted(path for path in (tmp_path / "script").rglob("[!._]*") if path.is_file())
-    assert opening.read_text() == "CREATE DATABASE IF NOT EXISTS `legacy`;\nUSE `legacy`;\n"
+    assert opening.read_text().endswith("DATABASE IF NOT EXISTS `legacy` CHARACTER SET utf8mb4;\nUSE `legacy`;\n")
+    assert "NO_BACKSLASH_ESCAPES" in opening.read_text()
     with closing(sqlite3.connect(":memory:")) as database:
         database.executescript("".join(part.read_text() for part in parts))
         assert database.execute("SELECT * FROM orders").fetchall() == [(11, 1, "2024-01-05", 15.5), (12, 2, None, 0)]
@@ -163,3 +171,19 @@ def test_an_exported_script_rebuilds_the_tables(spark, source, tmp_path):
         assert names == ["OLD", "O'HARE", None, "NOBODY"]
         notes = database.execute("SELECT NOTE FROM daybook WHERE TILL = 1").fetchall()
         assert notes == [(str(number),) for number in range(450)]
+
+
+def test_the_normalized_script_runs_under_its_own_constraints(spark, awkward_dir, tmp_path):
+    stored = Store(spark, str(tmp_path / "normalized"))
+    normalize(staging_tables(spark, awkward_dir, KEYS), stored, DESIGN, "rec_seq")
+    assert main(["export-normalized", str(tmp_path), str(tmp_path / "script")]) == 0
+    _, *parts, staging = sorted(path for path in (tmp_path / "script").rglob("[!._]*") if path.is_file())
+    assert staging.read_text().count("PRIMARY KEY") == staging.read_text().count("BIGINT NOT NULL") == 4
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.create_collation("utf8mb4_0900_bin", lambda first, second: (first > second) - (first < second))
+        database.executescript("PRAGMA foreign_keys = ON;" + "".join(part.read_text() for part in parts))
+        for name in ("cities", "departments", "customers_norm"):
+            assert_rows(database.execute(f"SELECT * FROM {name}"), stored.read(name).collect())
+        for table, values in (("orders_norm", "777, 777, NULL, 1"), ("cities", "777, 'PUNE'"), ("cities", "777, NULL")):
+            with pytest.raises(sqlite3.IntegrityError):
+                database.execute(f"INSERT INTO {table} VALUES ({values})")

@@ -229,6 +229,23 @@ def test_sampled_rates(spark, data_dir):
             assert abs(rate - truth) <= 5 * math.sqrt(truth * (1 - truth) / n_sampled) + 5 / n_sampled
 
 
+def test_every_value_fits_the_type_that_its_table_declares(spark, data_dir):
+    for table, _, statement in legacy_files.staging_table_definitions(spark, data_dir).collect():
+        types = {name.lower(): rest for name, *rest in re.findall(r"  `(.*)` (\w+)(?:\((\d+),?(\d*)\))?", statement)}
+        records = (record for file in files_of(data_dir, table) for record in brute_force.live_records(file["content"]))
+        for name, field in {cell for _, fields in records for cell in fields.items() if cell[0]}:
+            (kind, size, scale), value = types[name.lower()], brute_force.value(*field)
+            if value is None or kind == "TEXT":
+                continue
+            if field[0] == "N":
+                limit = {"INT": 2**31, "BIGINT": 2**63, "DECIMAL": 10 ** int(size or 0)}[kind]
+                scaled = value * 10 ** int(scale or 0)
+                assert scaled.denominator == 1 and abs(scaled) < limit
+            else:
+                assert kind == {"D": "DATE", "L": "BOOLEAN"}.get(field[0], "VARCHAR")
+                assert kind != "VARCHAR" or len(value) <= int(size)
+
+
 def test_table_definitions_take_the_inserts_of_every_file(spark, data_dir):
     definitions = legacy_files.staging_table_definitions(spark, data_dir).collect()
     _, inserts = run_sql(data_dir, sql.statement("export_sql_script"))
