@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rehouse.functions.sql_text import quoted
 from rehouse.operators.joins import lookup
+from rehouse.storage.scratch import materialize
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -38,12 +39,9 @@ def duplicate_records(rows: DataFrame, key: str, record: str) -> DataFrame:
     """The repeated keys of a staging table, telling harmless reloads from conflicting versions.
 
     ``n_records`` counts the distinct ``record`` numbers of a key, from ``first_record`` to ``last_record``, and
-    ``n_variants`` the distinct contents of all other columns. The repeated keys are found first, from the key
-    column alone, so that only their rows go through the distinct counts.
+    ``n_variants`` the distinct contents of all other columns.
     """
-    suspects = lookup(rows, repeated_keys(rows, [key]).select(key), key, "left_semi")
-    suspects = suspects.unionByName(rows.where(F.isnull(key)))
-    variants = suspects.groupBy(*(quoted(name) for name in rows.columns if name != record)).agg(
+    variants = rows.groupBy(*(quoted(name) for name in rows.columns if name != record)).agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(record).alias("n_records"),
         F.min(record).alias("first_record"),
@@ -63,10 +61,16 @@ def duplicate_records(rows: DataFrame, key: str, record: str) -> DataFrame:
 
 
 def primary_key_breaches(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that are partly null or repeated, with ``n_rows``, distinct ``n_variants`` and the ``problem``."""
+    """The keys that are partly null or repeated, with ``n_rows``, distinct ``n_variants`` and the ``problem``.
+
+    The offending keys are found from the key columns alone. If they are few, no other row is shuffled whole.
+    """
     has_null = " OR ".join(f"{quoted(name)} IS NULL" for name in key)
+    keyed = rows.selectExpr("*", f"xxhash64({', '.join(map(quoted, key))}) AS _key")
+    counted = keyed.groupBy("_key").agg(F.expr(f"count(*) > 1 OR any({has_null}) AS offends"))
     return (
-        rows.groupBy(*map(quoted, rows.columns))
+        lookup(keyed, materialize(counted.where("offends").select("_key")), "_key", "left_semi")
+        .groupBy(*map(quoted, rows.columns))
         .agg(F.count("*").alias("_copies"))
         .groupBy(*map(quoted, key))
         .agg(F.sum("_copies").alias("n_rows"), F.count("*").alias("n_variants"))

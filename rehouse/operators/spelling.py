@@ -2,19 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rehouse.functions.sql_text import column, upper_case
-from rehouse.operators.frames import spread
 from rehouse.operators.joins import lookup
+from rehouse.session import shuffle_partitions
 from rehouse.storage.scratch import materialize
 
-# Every way to see a text as a head, one unknown character and a tail: with that character standing in for one of
-# the text's own (skip 1) or slipped in between two (skip 0).
-_GAPS = """flatten(transform(array(0, 1), skip -> transform(sequence(0, length(folded) - skip),
-    place -> struct(left(folded, place) AS head, substring(folded, place + skip + 1) AS tail))))"""
-
 
 def spelling_suggestions(rows: DataFrame, name: str) -> DataFrame:
     """For each ``spelling`` in a column, the commonest close one, if that has more rows.
@@ -27,23 +22,36 @@ def spelling_suggestions(rows: DataFrame, name: str) -> DataFrame:
         .agg(F.count("*").alias("n_rows"))
         .selectExpr("*", f"{upper_case('trim(spelling)')} AS folded")
         .where("folded != ''")
+        .orderBy(F.desc("n_rows"), "spelling")
+        .withColumn("rank", F.monotonically_increasing_id())
     )
-    patterns = spread(spellings, "spelling").selectExpr("*", f"inline({_GAPS})")
-    best = (
-        patterns.groupBy("head", "tail")
-        .agg(F.expr("min(struct(-n_rows AS rank, spelling, folded)) AS best"), F.min("n_rows").alias("fewest_rows"))
-        .where("-best.rank > fewest_rows")
+    patterns = materialize(_gap_patterns(spellings))
+    shared = patterns.groupBy("head", "tail").agg(F.expr("nullif(min(rank), max(rank)) AS best")).dropna()
+    close = lookup(patterns, materialize(shared), ["head", "tail"], "inner")
+    closest = close.groupBy("rank").agg(F.min("best").alias("best"))
+    matched = materialize(spellings.join(closest.where("best < rank"), "rank"))
+    suggested = lookup(matched, spellings.toDF("suggestion", "suggestion_rows", "other", "best"), "best", "inner")
+    return suggested.selectExpr(
+        "spelling", "n_rows", "suggestion", "suggestion_rows", "levenshtein(folded, other, 1) AS distance"
+    ).where("suggestion_rows > n_rows AND distance >= 0")
+
+
+def _gap_patterns(spellings: DataFrame) -> DataFrame:
+    """Every way to see a text as a ``head``, one unknown character and a ``tail``, both given by hashes.
+
+    That character is slipped in before one of the text's own or its end mark, or stands in for it. The hashes are
+    running ones, so the work for a text grows only with its length.
+    """
+    marked = spellings.selectExpr("rank", "folded || '$' AS text", "length(folded) AS size")
+    characters = marked.repartition(shuffle_partitions(spellings.sparkSession), "rank").selectExpr(
+        "rank", "size", "posexplode(split(text, '')) AS (place, character)"
     )
-    return (
-        lookup(patterns, materialize(best), ["head", "tail"], "inner")
-        .where("-best.rank > n_rows")
-        .groupBy("spelling", "n_rows", "folded")
-        .agg(F.min("best").alias("best"))
-        .selectExpr(
-            "spelling",
-            "n_rows",
-            "best.spelling AS suggestion",
-            "-best.rank AS suggestion_rows",
-            "IF(best.folded = folded, 0, 1) AS distance",
-        )
+    in_text = Window.partitionBy("rank")
+    from_start, from_end = F.xxhash64("character", "place"), F.xxhash64("character", F.col("size") - F.col("place"))
+    hashed = characters.select(
+        "rank",
+        F.bit_xor(from_start).over(in_text.orderBy("place")).bitwiseXOR(from_start).alias("head"),
+        F.bit_xor(from_end).over(in_text.orderBy(F.desc("place"))).alias("rest"),
+        from_end.alias("own"),
     )
+    return hashed.selectExpr("rank", "head", "explode(array(rest, rest ^ own)) AS tail").where("tail != 0")

@@ -4,9 +4,9 @@ With one unique column the first row per value wins. With several, a refused row
 can hang on a chain of earlier ones of any length.
 
 Joins settle nearly all rows: one that is the first with each of its values is inserted, and one that clashes with
-such a row is refused. What is left are the deeper links of chains. They are cut into blocks of bounded size, in
-order; each task walks through its block and decides every row that does not hang on an earlier block, and the rest
-goes into the next pass. If that proves slow, rows are regrouped so that each chain lies in as few blocks as it can.
+such a row is refused. What is left are the deeper links of chains. They are grouped into connected components, and
+each task walks through a block of whole components. Only a component that is too large for one block is cut, in
+order; its rows that hang on an earlier block go into the next pass.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from rehouse.operators.joins import lookup
 from rehouse.storage.scratch import materialize, materialize_counting, materialize_measuring
 
 ROWS_PER_BLOCK = 250_000
+MIN_BLOCKS = 4
 
 
 def insertion_outcomes(
@@ -52,8 +53,10 @@ def _inserted(offered: DataFrame, unique: Sequence[str], rows_per_block: int) ->
     flagged = materialize(_with_waits(offered, unique, "_turn"))
     inserted = [flagged.where("NOT _waits").drop("_waits")]
     undecided, n_undecided = _still_open(flagged.where("_waits").drop("_waits"), inserted[-1], unique)
+    if n_undecided:
+        undecided = materialize(with_clusters(undecided, "_turn", [F.col(name) for name in unique]))
     while n_undecided:
-        blocks = _in_blocks(undecided, unique, n_blocks=math.ceil(n_undecided / rows_per_block))
+        blocks = _in_blocks(undecided, unique, n_undecided, rows_per_block)
         schema = blocks.withColumn("_is_inserted", F.lit(None).cast("boolean")).schema
         walked, counts = materialize_measuring(
             blocks.groupBy("_block").applyInArrow(lambda block: _walk(block, unique), schema),
@@ -62,20 +65,18 @@ def _inserted(offered: DataFrame, unique: Sequence[str], rows_per_block: int) ->
         inserted.append(walked.where("_is_inserted").select(offered.columns))
         if not counts["waiting"]:
             break
-        n_before, waiting = n_undecided, walked.where("NOT _is_inserted").select(undecided.columns)
+        waiting = walked.where("NOT _is_inserted").select(undecided.columns)
         undecided, n_undecided = _still_open(waiting, inserted[-1], unique)
-        if n_undecided > max(n_before / 2, rows_per_block) and "cluster" not in undecided.columns:
-            undecided = materialize(with_clusters(undecided, "_turn", [F.col(name) for name in unique]))
     return union_all(inserted)
 
 
-def _in_blocks(rows: DataFrame, unique: Sequence[str], n_blocks: int) -> DataFrame:
+def _in_blocks(rows: DataFrame, unique: Sequence[str], n_rows: int, rows_per_block: int) -> DataFrame:
     """Add ``_block``, and ``_waits``: whether a row shares a value with a row of an earlier block."""
-    if n_blocks == 1:
-        return rows.selectExpr("*", "0 AS _block", "false AS _waits")
-    order = [name for name in ("cluster", "_turn") if name in rows.columns]
-    blocks = materialize(rows.repartitionByRange(n_blocks, *order).withColumn("_block", F.spark_partition_id()))
-    return _with_waits(blocks, unique, "_block")
+    oversized = materialize(rows.groupBy("cluster").count().where(F.col("count") > rows_per_block))
+    order = F.col("cluster"), F.when(F.col("count").isNotNull(), F.col("_turn"))
+    n_blocks = max(math.ceil(n_rows / rows_per_block), MIN_BLOCKS)
+    ranged = lookup(rows, oversized, "cluster").repartitionByRange(n_blocks, *order).drop("count")
+    return _with_waits(materialize(ranged.withColumn("_block", F.spark_partition_id())), unique, "_block")
 
 
 def _with_waits(rows: DataFrame, unique: Sequence[str], place: str) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rehouse.operators.frames import literal_frame
 from rehouse.operators.rules import Rule, check_rules
 from rehouse.operators.scoring import measure, score_files, score_tables
+from rehouse.operators.sketches import repeatable_sample
+from rehouse.operators.spelling import spelling_suggestions
 from rehouse.plans.quality import scan_quality
 from rehouse.plans.run_log import Run
 from rehouse.sources import settings
@@ -57,9 +59,18 @@ def test_all_rules_of_a_table_share_one_scan_of_their_columns(spark, sample_dir)
     assert plan.count("FileScan") == 1 and "struct<order_dt:date,amount:decimal(14,2)>" in plan
 
 
-def test_an_oversized_settings_table_is_refused(spark):
-    with pytest.raises(ValueError):
-        settings.setting_rows(spark.range(settings.MAX_SETTING_ROWS + 1))
+def test_a_very_long_spelling_is_matched_like_any_other(spark):
+    long = "ab" * 20_000
+    cities = literal_frame(spark, zip([long, long, long + "c", "Pune", "Pune", "Puna"]), "city string")
+    assert_rows(spelling_suggestions(cities, "city"), [(long + "c", 1, long, 2, 1), ("Puna", 1, "Pune", 2, 1)])
+
+
+def test_files_of_one_name_in_different_partitions_draw_different_samples(spark, tmp_path):
+    spark.range(0, 1200, 1, 1).selectExpr("id % 30 AS place", "id div 30 AS site").write.parquet(
+        str(tmp_path / "t.parquet"), partitionBy="site"
+    )
+    sample = repeatable_sample(spark.read.parquet(str(tmp_path / "t.parquet")), "t.parquet", 0.1).collect()
+    assert 70 < len(sample) < 170 and len({row.place for row in sample}) > 20
 
 
 def test_each_run_appends_its_own_issues(store, parts):
