@@ -88,7 +88,7 @@ def text_blocks(page: str) -> tuple[list[str], list[tuple[float, ...]]]:
             places.append(max(runs, key=lambda run: len(run[0].strip()))[1])
             shapes.append((min(n_linked / len(words), 1.0), len(words)))
     free = {0, _wrapper(places, [n_words for _, n_words in shapes])}
-    has_article = any(place.in_article and place.furniture in free for place in places)
+    has_article = any(place.in_article and place.furniture in free and place.block in PROSE_TAGS for place in places)
     padded, features = [(0.0, 0), *shapes, (0.0, 0)], []
     for place, own, previous, following in zip(places, shapes, padded, padded[2:]):
         zone = place.furniture not in free, place.in_article, has_article and not place.in_article
