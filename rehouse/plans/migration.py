@@ -57,11 +57,11 @@ class Migration:
         :param strict: set malformed values aside, as text beside a null, instead of salvaging their digits.
         :param error_per_file: name every broken file in the report, and not only in the stored log.
         """
-        declared = {entity.source: entity.columns for entity in self.design} | standard.DATA_COLUMNS
+        own = {entity.source: entity.columns for entity in self.design if entity not in standard.DESIGN}
         options = {"code_pages": code_pages, "strict": strict, "error_per_file": error_per_file}
         with scratch_scope(self.spark):
             files = DbfFiles.from_folder(self.spark, source)
-            return load_tables(files, self.staging, self.run, self.keys, declared, **options)
+            return load_tables(files, self.staging, self.run, self.keys, standard.DATA_COLUMNS | own, **options)
 
     def check(self) -> DataFrame:
         """Check staging for duplicate keys and against the rules; returns the run's issues."""

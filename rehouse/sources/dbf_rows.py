@@ -156,7 +156,8 @@ def _entries(files: DbfFiles, columns: Mapping[str, str], keep: Sequence[str], l
     def want(name: str, type_: str) -> str:
         takes_any = lossless and type_ == "string" and name + KEPT_AS_TEXT not in columns
         field_name, letter = literal(name.removesuffix(KEPT_AS_TEXT).upper()), values.type_letter_for(type_)
-        return f"struct({field_name} AS name, '{letter}' AS letter, {takes_any} AS takes_any)"
+        flags = f"{takes_any} AS takes_any, {takes_any and not name.endswith(KEPT_AS_TEXT)} AS decodes_any"
+        return f"struct({field_name} AS name, '{letter}' AS letter, {flags})"
 
     wanted = ", ".join(want(*column) for column in (columns or {"": "string"}).items())
     name = upper_case("field.field_name") if lossless else "field.field_name"
@@ -166,7 +167,7 @@ def _entries(files: DbfFiles, columns: Mapping[str, str], keep: Sequence[str], l
         return f"transform(array({wanted}), want -> try_element_at({matching}, -1))"
 
     found = fields_that("want.takes_any OR field.type_letter = want.letter")
-    retyped = fields_that("want.takes_any AND field.type_letter IN ('N', 'D', 'L')")
+    retyped = fields_that("want.decodes_any AND field.type_letter IN ('N', 'D', 'L')")
     records = files.records(
         *keep,
         "code_page_mark",

@@ -84,11 +84,15 @@ def lowest_first(start: int | None) -> float:
 
 
 def _position(table: Table, key: Sequence[str]) -> str:
-    """SQL: a number that equal keys share. Number keys keep their order, so recent ones lie together."""
-    first = table.column_named(key[0])
-    if digits(table.columns[first]):
-        return f"coalesce(floor(double({quoted(first)})), 0)"
-    return f"shiftright(xxhash64({', '.join(f'string({quoted(table.column_named(name))})' for name in key)}), 12)"
+    """SQL: a number that equal keys share. Number keys keep their order, so recent ones lie together.
+
+    Widening a number leaves positions as they are. Any other change of type changes this text, and so ends the filing.
+    """
+    types = {own: table.columns[own] for own in map(table.column_named, key)}
+    values = [f"CAST({quoted(own)} AS {'double' if digits(type_) else type_})" for own, type_ in types.items()]
+    if digits(types[table.column_named(key[0])]):
+        return f"coalesce(floor({values[0]}), 0)"
+    return f"shiftright(xxhash64({', '.join(values)}), 12)"
 
 
 def _range_of(position: str, starts: Sequence[int | None]) -> str:
