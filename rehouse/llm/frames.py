@@ -16,7 +16,8 @@ from rehouse.llm.arrays import pieces
 from rehouse.storage.scratch import materialize
 
 PIECE_BYTES = 4 << 20
-BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 16 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -50,9 +51,9 @@ def annotate(
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python in small batches, unless the session has a limit of its own."""
-    if spark.conf.get(BATCH_BYTES, None) is None:
-        spark.conf.set(BATCH_BYTES, PIECE_BYTES * 3 // 4)
+    """Have Spark hand texts to Python in moderate batches, unless the session has a limit of its own."""
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, BATCH_BYTES)
 
 
 def valid_text(name: str) -> Column:

@@ -11,6 +11,7 @@ buckets that still span several components go through an exact prefix filter, wh
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,6 +27,8 @@ from rehouse.operators.clusters import connected_components
 from rehouse.operators.joins import lookup
 
 WORD_BYTES = rb"[^\x20\x09-\x0D]"
+# Shingling takes some twenty times the size of its texts, and a Python worker keeps the memory it has once needed.
+TEXT_BYTES_PER_STEP = 1 << 20
 IS_MIXED = "min(component) < max(component) AS is_mixed"
 
 
@@ -79,7 +82,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     Rows with the same id are one document, which has the links of all their texts.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("node"), F.col("text").cast("string").alias("text"))
-    sketched = annotate(texts, F.col("text"), similarity.sketches, "size bigint, digest binary, halves array<bigint>")
+    sketched = _from_texts(texts, similarity.sketches, "size bigint, digest binary, halves array<bigint>")
     linkable_digest = "IF(size > 0 AND node IS NOT NULL, digest, NULL) AS digest"
     sketches = settle(sketched.selectExpr("node", "size", linkable_digest, "halves"))
     classes = settle(sketches.where("digest IS NOT NULL").groupBy("digest", "halves").agg(F.min("node").alias("node")))
@@ -87,7 +90,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     followers = _bucket_followers(classes)
     candidates = followers.selectExpr("explode(array(node, pivot)) AS node").distinct()
     sets = texts.join(candidates.hint("shuffle_hash"), "node", "left_semi")
-    sets = settle(annotate(sets, F.col("text"), similarity.shingle_sets, "shingles array<bigint>").drop("text"))
+    sets = settle(_from_texts(sets, similarity.shingle_sets, "shingles array<bigint>"))
 
     closest = followers.groupBy("node").agg(F.expr("max_by(pivot, struct(n_tables, pivot)) AS other"))
     cores = settle(connected_components(_confirmed(closest, sets, similarity.percent)))
@@ -117,6 +120,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return named.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
+def _from_texts(rows: DataFrame, compute: Callable[[pa.Array], tuple], schema: str) -> DataFrame:
+    return annotate(rows, F.col("text"), compute, schema, TEXT_BYTES_PER_STEP).drop("text")
+
+
 def _bucket_followers(classes: DataFrame) -> DataFrame:
     """In how many tables each ``node`` shares a bucket that another one, the ``pivot``, leads.
 
