@@ -12,7 +12,7 @@ from rehouse.llm.near_duplicates import Similarity, near_duplicate_groups
 from rehouse.llm.repeated_spans import remove_repeated_spans
 from rehouse.llm.secret_samples import labelled_samples
 from rehouse.llm.secret_scan import KINDS, find_secrets, train_randomness_model
-from rehouse.llm.sentence_pieces import decode_pieces, encode_pieces, load_piece_model
+from rehouse.llm.sentence_pieces import encode_and_verify, load_piece_model
 from rehouse.llm.top_k import quantize, top_inner_products
 from rehouse.llm.toxicity import labelled_sample, score_toxicity, train_toxicity_model
 from rehouse.sources.tables import read_table
@@ -65,14 +65,9 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token ids of each document, and whether decoding them gives its text back."""
-    model = load_piece_model()
-    encoded = encode_pieces(read_table(spark, data_dir, "documents"), model)
-    return decode_pieces(encoded, model).selectExpr(
-        "doc_id",
-        "token_ids",
-        "bigint(coalesce(array_size(token_ids), 0)) AS n_tokens",
-        "decoded <=> text AS round_trip",
-    )
+    encoded = encode_and_verify(read_table(spark, data_dir, "documents"), load_piece_model())
+    n_tokens = "bigint(coalesce(array_size(token_ids), 0)) AS n_tokens"
+    return encoded.selectExpr("doc_id", "token_ids", n_tokens, "round_trip")
 
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:

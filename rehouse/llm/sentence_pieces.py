@@ -147,6 +147,19 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     return annotate(docs, valid_text("text"), model.encode, "token_ids array<int>")
 
 
+def encode_and_verify(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Like :func:`encode_pieces`, also adding ``round_trip``: whether decoding the ids gives the text back.
+
+    Both happen in one visit to Python, so the ids cross between the processes only once.
+    """
+
+    def both_ways(texts: pa.Array) -> tuple[pa.ListArray, list[bool]]:
+        (ids,) = model.encode(texts)
+        return ids, [decoded == text for decoded, text in zip(*model.decode(ids), texts.to_pylist())]
+
+    return annotate(docs, valid_text("text"), both_ways, "token_ids array<int>, round_trip boolean")
+
+
 def decode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``decoded``, the text of ``token_ids``: null for null, and empty for no ids.
 
