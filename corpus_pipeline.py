@@ -20,7 +20,7 @@ from rehouse.llm.language_id import identify_languages, train_language_model
 from rehouse.llm.near_duplicates import drop_near_duplicates
 from rehouse.llm.secret_samples import labelled_samples
 from rehouse.llm.secret_scan import find_secrets, redacted, train_randomness_model
-from rehouse.llm.sentence_pieces import encode_pieces, load_piece_model
+from rehouse.llm.sentence_pieces import encode_and_verify, load_piece_model
 from rehouse.session import build_session
 from rehouse.sources.tables import read_table
 
@@ -54,8 +54,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text by its ``token_ids`` and their number. A null text has null ids and counts 0."""
-    encoded = encode_pieces(docs, load_piece_model()).drop("text")
+    """Replace the text by its ``token_ids``, whether they decode to it (``round_trip``), and their number.
+
+    A null text has null ids and counts 0.
+    """
+    encoded = encode_and_verify(docs, load_piece_model()).drop("text")
     return encoded.withColumn("n_tokens", F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("bigint"))
 
 
