@@ -39,11 +39,19 @@ def with_clusters(
     return rows.join(roots, row_id, "left").withColumn("cluster", F.coalesce("cluster", row_id))
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
-    """Turn edges from a ``node`` to a ``lower`` one into one edge per node, to the lowest of its component."""
+def connected_components(
+    edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK, max_edges: int | None = None
+) -> DataFrame:
+    """Turn edges from a ``node`` to a ``lower`` one into one edge per node, to the lowest of its component.
+
+    Given a bound ``max_edges``, no more tasks are used than there are chunks, so each joins up as much as it can.
+    """
     join_up = functools.partial(_join_up_chunks, edges_per_chunk)
     while True:
-        edges = materialize(edges.hint("rebalance", "lower").mapInArrow(join_up, "node bigint, lower bigint"))
+        dealt = edges.hint("rebalance", "lower")
+        if max_edges is not None:
+            dealt = dealt.coalesce(max_edges // edges_per_chunk + 1)
+        edges = materialize(dealt.mapInArrow(join_up, "node bigint, lower bigint"))
         if _is_settled(edges):
             return edges.distinct()
         edges = _small_star(materialize(_large_star(edges)))
