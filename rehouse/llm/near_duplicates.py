@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rehouse.llm.arrays import GOLDEN, mix, offsets_of, sorted_set
+from rehouse.llm.arrays import GOLDEN, mix, offsets_of, owners_of, sorted_set
 from rehouse.llm.frames import annotate, settle
 from rehouse.llm.words import split_words
 from rehouse.operators.clusters import connected_components
@@ -29,6 +29,7 @@ from rehouse.operators.joins import lookup
 WORD_BYTES = rb"[^\x20\x09-\x0D]"
 # Shingling takes some twenty times the size of its texts, and a Python worker keeps the memory it has once needed.
 TEXT_BYTES_PER_STEP = 1 << 20
+PARITY_BITS = 1024
 IS_MIXED = "min(component) < max(component) AS is_mixed"
 
 
@@ -45,7 +46,7 @@ class Similarity:
     n_half_keys: int = 20
     hashes_per_half: int = 3
 
-    def shingle_sets(self, texts: pa.Array) -> tuple[pa.ListArray]:
+    def shingle_sets(self, texts: pa.Array) -> pa.ListArray:
         """The distinct shingles of each text as 64-bit hashes. A text of fewer words, but not none, has one."""
         words, offsets = split_words(texts, WORD_BYTES)
         numbered, sizes, gap = words.dictionary_encode(), np.diff(offsets), self.shingle_words - 1
@@ -58,11 +59,20 @@ class Similarity:
         starts, counts = offsets[:-1] + gap * np.arange(len(sizes)), np.maximum(sizes - gap, sizes > 0)
         sets = [sorted_set(shingles[start : start + count]) for start, count in zip(starts, counts)]
         bounds = offsets_of([len(found) for found in sets]).astype(np.int32)
-        return (pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64)),)
+        return pa.ListArray.from_arrays(bounds, np.concatenate(sets).view(np.int64))
+
+    def sets_and_parities(self, texts: pa.Array) -> tuple[pa.ListArray, list[np.ndarray]]:
+        """Each text's set, and bits of which each shingle flips one. Sets differ at least as much as their bits do."""
+        sets = self.shingle_sets(texts)
+        bits = owners_of(sets.offsets.to_numpy()) * PARITY_BITS + sets.values.to_numpy() % PARITY_BITS
+        flipped, n_flips = np.unique(bits, return_counts=True)
+        is_odd = np.zeros(len(texts) * PARITY_BITS, bool)
+        is_odd[flipped] = n_flips % 2
+        return sets, list(np.packbits(is_odd).view(np.int64).reshape(len(texts), -1))
 
     def sketches(self, texts: pa.Array) -> tuple[np.ndarray, list[bytes], list[np.ndarray]]:
         """The size of each text's set, a 128-bit digest of the set, and its half keys."""
-        (sets,) = self.shingle_sets(texts)
+        sets = self.shingle_sets(texts)
         shingles, bounds = sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy()
         filled = np.flatnonzero(np.diff(bounds))
         digests, halves = np.zeros((len(texts), 2), np.uint64), np.zeros((len(texts), self.n_half_keys), np.uint64)
@@ -90,15 +100,17 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     followers = _bucket_followers(classes)
     candidates = followers.selectExpr("explode(array(node, pivot)) AS node").distinct()
     sets = texts.join(candidates.hint("shuffle_hash"), "node", "left_semi")
-    sets = settle(_from_texts(sets, similarity.shingle_sets, "shingles array<bigint>"))
+    sets = settle(_from_texts(sets, similarity.sets_and_parities, "shingles array<bigint>, parity array<bigint>"))
 
     closest = followers.groupBy("node").agg(F.expr("max_by(pivot, struct(n_tables, pivot)) AS other"))
-    cores = settle(connected_components(_confirmed(closest, sets, similarity.percent)))
+    n_candidates = sets.count()
+    cores = connected_components(_confirmed(closest, sets, similarity.percent), max_edges=n_candidates)
     unsettled = _with_component(sets.join(_in_mixed_buckets(followers, cores), "node", "left_semi"), cores)
-    links = _confirmed(_pairs_across_components(settle(unsettled), similarity.percent), sets, similarity.percent)
-    roots = connected_components(cores.union(links))
+    pairs = settle(_pairs_across_components(settle(unsettled), similarity.percent))
+    links = cores.union(_confirmed(pairs, sets, similarity.percent))
+    roots = connected_components(links, max_edges=n_candidates + pairs.count())
 
-    components = settle(_with_component(classes, roots).select("digest", "component"))
+    components = _with_component(classes, roots).select("digest", "component")
     component = F.coalesce("component", "node")
     return lookup(sketches.drop("halves"), components, "digest").select(
         F.col("node").alias("doc_id"),
@@ -147,7 +159,7 @@ def _bucket_followers(classes: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those pairs of ``node`` and ``other`` whose full sets are similar enough, as edges to the ``lower`` id."""
-    pairs = settle(pairs)
+    sets = sets.select("node", "shingles")
     both = lookup(lookup(pairs, sets, "node", "inner"), sets.toDF("other", "others"), "other", "inner", like=pairs)
     n_common = F.size(F.array_intersect("shingles", "others")).cast("bigint")
     n_both = F.size("shingles").cast("bigint") + F.size("others")
@@ -163,7 +175,7 @@ def _in_mixed_buckets(followers: DataFrame, roots: DataFrame) -> DataFrame:
     """The pivots that lead documents of several components, and all their followers."""
     members = followers.selectExpr("explode(array(node, pivot)) AS node", "pivot").distinct()
     spans = _with_component(members, roots).groupBy("pivot").agg(F.expr(IS_MIXED))
-    mixed = settle(spans.where("is_mixed").select("pivot"))
+    mixed = spans.where("is_mixed").select("pivot")
     return lookup(followers, mixed, "pivot", "left_semi").select("node").union(mixed).distinct()
 
 
@@ -173,7 +185,8 @@ def _pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
     Only shingles that occur in several components can be common to such a pair. Given the rarest one that a pair
     has in common, its overlap is at most the number of shingles that either document has from there on. That bounds
     the size of a partner, and mostly rules out every partner: documents that merely share a passage never meet, and
-    neither do the members of a shingle's main component.
+    neither do the members of a shingle's main component. Those that do meet form a pair only if their parities agree
+    well enough.
     """
     occurrences = sets.selectExpr("node", "component", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle")
     counted = occurrences.groupBy("shingle").agg(F.count("*").alias("n"), F.expr(IS_MIXED))
@@ -192,9 +205,13 @@ def _pairs_across_components(sets: DataFrame, percent: int) -> DataFrame:
         F.max("room").alias("most_room"),
         F.count("*").alias("n_components"),
     )
-    viable = lookup(prefixes, settle(limits.where("n_components > 1")), "shingle", "inner")
-    viable = settle(viable.where("room >= least_size AND size <= most_room").select(*prefixes.columns, "main"))
-    outsiders = viable.where("component != main").select("shingle", F.struct(*prefixes.columns).alias("other"))
-    met = lookup(viable, outsiders, "shingle", "inner")
-    fitting = met.where("component != other.component AND size <= other.room AND other.size <= room")
+    viable = lookup(prefixes, limits.where("n_components > 1"), "shingle", "inner")
+    viable = viable.where("room >= least_size AND size <= most_room").select(*prefixes.columns, "main")
+    viable = settle(viable.join(sets.select("node", "parity"), "node"))
+    outsiders = viable.where("component != main").select("shingle", F.struct("*").alias("other"))
+    n_unlike = " + ".join(f"bit_count(parity[{word}] ^ other.parity[{word}])" for word in range(PARITY_BITS // 64))
+    fitting = lookup(viable, outsiders, "shingle", "inner").where(
+        f"""component != other.component AND size <= other.room AND other.size <= room
+        AND {100 + percent} * ({n_unlike}) <= {100 - percent} * (size + other.size)"""
+    )
     return fitting.selectExpr("greatest(node, other.node) AS node", "least(node, other.node) AS other").distinct()
