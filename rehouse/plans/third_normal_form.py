@@ -39,7 +39,7 @@ MAX_COINCIDENCE = 0.01
 
 @dataclass(frozen=True)
 class Relation:
-    """A lookup table: the ``attributes`` that depend on the columns ``key`` and on no smaller or coarser set."""
+    """A lookup table: the ``attributes`` that depend on the columns ``key`` and on no coarser set of columns."""
 
     key: tuple[str, ...]
     attributes: tuple[str, ...]
@@ -55,9 +55,9 @@ def exceptions_of(name: str) -> str:
 def derive_design(records: DataFrame) -> list[Relation]:
     """The lookup tables for a table's data columns, each after those that hold its key."""
     names, holding = records.columns, _minimal_dependencies(records)
-    # Hanging a column on its smallest, then coarsest determinant leaves out the dependencies that follow from others.
+    # Hanging a column on its coarsest determinant leaves out the dependencies that follow from others.
     owners: dict[int, Places] = {}
-    for key, place in sorted(holding, key=lambda found: (len(found[0]), holding[found], found)):
+    for key, place in sorted(holding, key=lambda found: (holding[found], len(found[0]), found)):
         # Of columns that determine each other, such as a code and its name, the first stands for all.
         is_alias = any((key, earlier) in holding and ((earlier,), *key) in holding for earlier in range(key[0]))
         if place not in owners and not is_alias and place not in _lineage(key, owners):
