@@ -33,6 +33,8 @@ EPOCHS, MIN_STEPS, LEARNING_RATE = 3, 4_000, 1.0
 CALIBRATION_SHARE = 0.2
 TEMPERATURES = np.geomspace(0.25, 8, 31)
 TARGET_PRECISION = 0.95
+# Below this calibrated probability, a prediction is more likely wrong than right.
+MIN_SCORE = 0.5
 # A text is foreign if it has less than this share of the familiar subwords that all but 1% of the passages have.
 FAMILIARITY_MARGIN = 0.5
 
@@ -46,7 +48,7 @@ class LanguageModel:
     embeddings: np.ndarray
     weights: np.ndarray
     temperature: float = 1.0
-    min_score: float = 0.0
+    min_score: float = MIN_SCORE
     min_familiarity: float = 0.0
 
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +87,7 @@ def train_language_model(
     """Learn from ``text`` and ``lang``. Rows with a null in either, or without a letter, are ignored.
 
     About ``max_passages`` passages are drawn, equally many per language, from anywhere in the texts. The threshold on
-    the score is the lowest at which the accepted calibration passages reach ``precision``.
+    the score is the lowest at which the accepted calibration passages reach ``precision``, but at least a half.
     """
     passages = _sample_passages(labelled, max_passages)
     is_spare = passages["draw"].to_numpy() < CALIBRATION_SHARE
@@ -161,7 +163,7 @@ def _calibrated(model: LanguageModel, texts: pa.Array, labels: np.ndarray, preci
     return dataclasses.replace(
         model,
         temperature=temperature,
-        min_score=scores[order[n_accepted - 1]] if n_accepted < len(order) else 0.0,
+        min_score=max(scores[order[n_accepted - 1]] if n_accepted < len(order) else 0, MIN_SCORE),
         min_familiarity=FAMILIARITY_MARGIN * np.quantile(familiarity, 0.01),
     )
 
