@@ -47,12 +47,13 @@ class ToxicityModel:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """The ``text`` and ``toxic`` of at most ``max_examples`` labelled ids, drawn by a hash of ``doc_id``.
 
-    Labels with a null are ignored, and an id with several labels is toxic if any says so. The bound is what allows
-    the labels to be broadcast, so that the documents need not be shuffled.
+    Labels with a null are ignored. An id that stands in several rows gives its least text, and is toxic if any label
+    says so. The bound is what allows the labels to be broadcast, so that the documents need not be shuffled.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").drop("doc_id")
+    found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    return found.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
 
 
 def train_toxicity_model(examples: DataFrame, max_features: int = MAX_FEATURES) -> ToxicityModel:

@@ -40,7 +40,7 @@ def test_training_without_both_classes(spark, rows, predicted):
 
 
 def test_the_sample_is_bounded_and_skips_null_labels(spark):
-    docs = documents(spark, ["a", "b", "c", "d"])
+    docs = documents(spark, ["a", "b", "c", "d", "e"], [0, 1, 2, 3, 0])
     labels = literal_frame(spark, [(0, 0), (0, 1), (1, None), (None, 1), (2, 0), (2, 0)], "doc_id bigint, toxic int")
     assert_rows(labelled_sample(docs, labels), [("a", 1), ("c", 0)])
     assert labelled_sample(docs, labels, max_examples=1).count() == 1
