@@ -49,7 +49,7 @@ def top_inner_products(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    queries, candidates = _usable(queries), _usable(candidates)
+    queries, candidates = settle(_usable(queries)), _usable(candidates)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     results = []
     for block in blocks(queries, 8 * (F.size("vector") + 2 * k), block_bytes):
