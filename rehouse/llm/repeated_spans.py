@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rehouse.llm.anchored_suffixes import Layout
 from rehouse.llm.arrays import flat_bytes, mix, pieces, run_starts
-from rehouse.llm.frames import annotate, settle
+from rehouse.llm.frames import annotate, bound_batches, settle
 from rehouse.operators.frames import union_all
 from rehouse.storage.scratch import materialize_counting
 
@@ -53,6 +53,7 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
+    bound_batches(docs.sparkSession)
     text = F.col("text").cast("string").cast("binary")
     origin = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(0)), F.xxhash64(text)
     layout = Layout(min_length, min_length - min(LEAD_BYTES, math.ceil(min_length / 2)))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from rehouse.operators.frames import literal_frame
 
-ODD_TEXTS = [None, "", " \t\r\n", "\0", "1234 !?", "x", "Größe 𝔘𝔫𝔦 😀 漢字 ﻿▁", "<s> </s> <unk>"]
+ODD_TEXTS = [None, "", " \t\r\n", "\0", "1234 !?", "x", "Größe 𝔘𝔫𝔦 😀 漢字 \ufeff▁", "<s> </s> <unk>"]
 LOWER_CASE = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

@@ -45,7 +45,7 @@ def pages(spark, sources):
         ('<title>t</title><script>"</p>x"</script><!-- <p>y --><style>p{}</STYLE >z', ["z"]),
         ('<p title="a > b">1 < 2</p><svg/>seen<svg><text>unseen</text></svg>', ["1 < 2", "seen"]),
         ("</div></p>stray<p>cut <a href='", ["stray", "cut"]),
-        ("<p>&#" + "9" * 5000 + ";<!-- never closed <p>x", ["�"]),
+        ("<p>&#" + "9" * 5000 + ";<!-- never closed <p>x", ["\ufffd"]),
     ],
 )
 def test_blocks_of_tricky_markup(page, blocks):

@@ -34,7 +34,7 @@ def test_patterns_match_plain_python_on_odd_long_and_repeated_texts(spark, model
     draw = random.Random(1)
     parts = ["Token", "api_key", "PASSWD", "=", " : ", '"', "AKIA", "ABCDEFGH1234567", HEX, "secret", "😀", " ", "\n"]
     texts = ODD_TEXTS + ["".join(draw.choices(parts, k=30)) for _ in range(200)]
-    texts += ['token=secret: "abcdefghijklmnop"', "toKen=abcdefghijklmnop", f"é {HEX} " * 30_000, HEX, HEX]
+    texts += ['token=secret: "abcdefghijklmnop"', "to\u212aen=abcdefghijklmnop", f"é {HEX} " * 30_000, HEX, HEX]
     found = by_id(find_secrets(with_clashes(documents(spark, texts), "SECRETS", "start"), model))
     assert [[tuple(span) for span in row.secrets if span.kind != "random"] for row in found] == [
         pattern_spans(text) for text in texts
@@ -53,9 +53,9 @@ def test_chains_tell_unseen_keys_from_unseen_identifiers(spark, model):
 
 
 def test_redaction_masks_overlapping_spans_once(spark, model):
-    texts = [f'😀 token = "{HEX}{HEX}"﻿ and {KEY}﻿.', f"{KEY} {HEX}", "nothing to hide", "", None]
+    texts = [f'😀 token = "{HEX}{HEX}"\ufeff and {KEY}\ufeff.', f"{KEY} {HEX}", "nothing to hide", "", None]
     masked = find_secrets(documents(spark, texts), model).withColumn("text", redacted(F.col("text"), F.col("secrets")))
-    expected = ['😀 token = "[SECRET]"﻿ and [SECRET]﻿.', "[SECRET] [SECRET]", *texts[2:]]
+    expected = ['😀 token = "[SECRET]"\ufeff and [SECRET]\ufeff.', "[SECRET] [SECRET]", *texts[2:]]
     assert [row.text for row in by_id(masked)] == expected
 
 

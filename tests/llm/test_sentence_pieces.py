@@ -79,7 +79,7 @@ def test_odd_long_and_repeated_texts_come_back_exactly(spark, model):
 
 def test_special_and_invalid_ids_and_empty_tables(spark, model):
     ids = literal_frame(spark, [([1, 22557, 2],), ([None, -1, 32_000],), ([258],)], "token_ids array<int>")
-    assert [row.decoded for row in decode_pieces(ids, model).collect()] == ["Hello", "⁇  ⁇  ⁇ ", "�"]
+    assert [row.decoded for row in decode_pieces(ids, model).collect()] == ["Hello", "⁇  ⁇  ⁇ ", "\ufffd"]
     assert encode_pieces(documents(spark, []), model).count() == 0
 
 
