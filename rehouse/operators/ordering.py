@@ -7,9 +7,9 @@ runs inside each slice, and one summary row per slice carries the result across
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rehouse.functions.sql_text import quoted
@@ -18,6 +18,8 @@ from rehouse.storage.scratch import materialize
 
 NUMBERING_SLOTS = 2048
 
+Aggregate = Callable[[Column], Column]
+
 
 def number_rows(rows: DataFrame, id_column: str, by: Sequence[str] = (), after: int = 0) -> DataFrame:
     """Lead each row with an id, from ``after`` + 1 without gaps.
@@ -60,32 +62,48 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: str) -> DataFram
 
 def with_running_total(rows: DataFrame, group: Sequence[str], order: str, weight: str) -> DataFrame:
     """Add ``running_total``: the sum of ``weight`` in the group up to this row. ``order`` is unique within it."""
-    sliced = _sliced(rows, group, order)
+    return _accumulated(rows.withColumn("running_total", F.col(weight)), group, order, "running_total", F.sum, F.sum)
+
+
+def filled_forward(rows: DataFrame, group: Sequence[str], order: str, name: str) -> DataFrame:
+    """Give each null in a column the last value before it in its group. ``order`` is unique within a group."""
+
+    def last_of_slice(value: Column) -> Column:
+        return F.max_by(value, F.when(value.isNotNull(), F.col(order)))
+
+    return _accumulated(rows, group, order, name, last_of_slice, lambda value: F.last(value, ignorenulls=True))
+
+
+def exact_quantiles(counted: DataFrame, group: Sequence[str], per_milles: Sequence[int]) -> DataFrame:
+    """Per group, the ``bounds``: for each per mille, the lowest value with that share of the rows at or below it.
+
+    ``counted`` has each distinct ``value`` once, with its rows in ``n`` and its group's rows in ``n_values``.
+    """
+    bounds = ", ".join(f"min(IF(running_total * 1000 >= n_values * {share}, value, NULL))" for share in per_milles)
+    return with_running_total(counted, group, "value", "n").groupBy(*group).agg(F.expr(f"array({bounds}) AS bounds"))
+
+
+def _accumulated(
+    rows: DataFrame, group: Sequence[str], order: str, name: str, summary: Aggregate, running: Aggregate
+) -> DataFrame:
+    """Replace a column by a ``running`` aggregate, which starts each slice from the ``summary`` of the earlier ones."""
+    sliced, value = _sliced(rows, group, order), F.col(name)
     earlier_slices = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*group, "_slice")
-        .agg(F.sum(weight).alias(weight))
-        .select(*group, "_slice", F.sum(weight).over(earlier_slices).alias(weight), F.lit(True).alias("_is_carried"))
-        .where(F.col(weight).isNotNull())
+        .agg(summary(value).alias(name))
+        .select(*group, "_slice", running(value).over(earlier_slices).alias(name), F.lit(True).alias("_is_carried"))
+        .where(value.isNotNull())
     )
     in_slice = Window.partitionBy("_slice", *group).orderBy(F.desc("_is_carried"), order)
     return (
         _one_task_per_slice(sliced.unionByName(carried, allowMissingColumns=True))
-        .withColumn("running_total", F.sum(weight).over(in_slice))
+        .withColumn(name, running(value).over(in_slice))
         .where("_is_carried IS NULL")
         .drop("_slice", "_is_carried")
     )
 
 
-def exact_quantiles(counted: DataFrame, group: Sequence[str], per_milles: Sequence[int]) -> DataFrame:
-    """Per group, the ``bounds``: for each per mille, the lowest value with that share of the rows at or below it.
-
-    ``counted`` has each distinct ``value`` once, with its rows in ``n`` and its group's rows in ``n_values``.
-    """
-    bounds = ", ".join(f"min(IF(running_total * 1000 >= n_values * {share}, value, NULL))" for share in per_milles)
-    return with_running_total(counted, group, "value", "n").groupBy(*group).agg(F.expr(f"array({bounds}) AS bounds"))
-
-
 def _sliced(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
     """The rows with ``_slice``, which rises with group and order. Only the last slice can be empty.
 
