@@ -1,17 +1,20 @@
 """Judging captured URLs by a block list as it stood when each was fetched, in DataFrame operations alone.
 
 The list is a log of dated entries. Each entry holds for its pattern until the next one, which makes it a validity
-interval. Both the intervals and the as-of join are worked out day by day, so a capture meets only the intervals that
-touch its own day, and neither a much-fetched host nor a much-edited pattern ends up in one task.
+interval. For the as-of join, intervals and captures are sorted together by pattern and time and cut into even slices,
+and each capture takes the last interval before it. So a capture meets one interval per pattern, and neither a
+much-fetched host nor a much-edited pattern ends up in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehouse.llm.frames import settle
 from rehouse.operators.joins import lookup
+from rehouse.operators.keys import keep_last
+from rehouse.operators.ordering import filled_forward, with_previous
 
 # In the order in which they take effect within one instant.
 ACTIONS = ("remove", "allow", "block")
@@ -34,17 +37,14 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.lower("action").alias("action"),
         F.col("category").cast("string").alias("category"),
         F.col("effective_at").alias("valid_from"),
-        F.to_date("effective_at").alias("day"),
+        F.array_position(F.lit(list(ACTIONS)), F.lower("action")).alias("precedence"),
     )
-    changes = changes.where(F.col("action").isin(*ACTIONS) & F.col("day").isNotNull()).distinct()
-
-    days = changes.groupBy("pattern", "day").agg(F.min("valid_from").alias("opening"))
-    days = days.withColumn("next", F.lead("opening").over(Window.partitionBy("pattern").orderBy("day"))).drop("opening")
-    precedence = F.array_position(F.lit(list(ACTIONS)), F.col("action"))
-    within_day = Window.partitionBy("pattern", "day").orderBy("valid_from", precedence, "category")
-    valid_to = F.coalesce(F.lead("valid_from").over(within_day), "next")
-    intervals = changes.join(days, ["pattern", "day"]).withColumn("valid_to", valid_to).drop("day", "next")
-    return intervals.where("action != 'remove' AND (valid_to IS NULL OR valid_to > valid_from)")
+    end = _end_of_time(changes)
+    changes = changes.where((F.col("precedence") > 0) & (F.col("valid_from") < end))
+    changes = settle(keep_last(changes, ["pattern", "valid_from"], ["precedence", "category"]).drop("precedence"))
+    closing = changes.select("pattern", end.alias("valid_from")).distinct()
+    paired = with_previous(changes.unionByName(closing, allowMissingColumns=True), ["pattern"], "valid_from")
+    return paired.select("previous.*", F.nullif("valid_from", end).alias("valid_to")).where("action != 'remove'")
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
@@ -58,13 +58,12 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     One without a time is judged by the list's final state. URLs may be of any length, and repeated rows all stay.
     """
     intervals = settle(validity_intervals(entries))
-    moment = F.coalesce("fetched_at", F.lit(END_OF_TIME).cast(intervals.schema["valid_from"].dataType))
+    moment = F.coalesce("fetched_at", _end_of_time(intervals))
     rows = captures.select(F.col("url").cast("string"), moment, F.struct("*")).toDF("url", "moment", "row")
 
     depths = intervals.agg(*(F.coalesce(F.max(F.size(part)), F.lit(0)) for part in _parts(F.col("pattern")))).first()
     probes = settle(_covering_patterns(rows.select("url", "moment").distinct(), *depths))
-    met = lookup(probes, settle(_by_day(intervals, probes.select("pattern", "day"))), ["pattern", "day"], "inner")
-    valid = met.where("valid_from <= moment AND (valid_to IS NULL OR moment < valid_to)")
+    valid = _as_of(lookup(probes, intervals.select("pattern").distinct(), "pattern", "left_semi"), intervals)
     deciding = F.expr("max_by(struct(action, pattern, category, valid_from), struct(n_labels, n_segments)) AS entry")
     judged = lookup(rows, settle(valid.groupBy("url", "moment").agg(deciding)), ["url", "moment"])
 
@@ -74,6 +73,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     return judged.select(*others, blocked, *(f"entry.{name}" for name in reasons))
 
 
+def _end_of_time(dated: DataFrame) -> Column:
+    return F.lit(END_OF_TIME).cast(dated.schema["valid_from"].dataType)
+
+
 def _parts(url: Column) -> tuple[Column, Column]:
     """The labels of a URL's host and the segments of its path."""
     labels = F.split(F.lower(F.regexp_extract(url, URL, 1)), r"\.")
@@ -88,17 +91,15 @@ def _covering_patterns(fetches: DataFrame, max_labels: int, max_segments: int) -
     return (
         parsed.selectExpr("*", f"explode(sequence(1, least(size(labels), {max(max_labels, 1)}))) AS n_labels")
         .selectExpr("*", f"explode(sequence(0, least(size(segments), {max_segments}))) AS n_segments")
-        .selectExpr("*", f"concat_ws('/', {host}, slice(segments, 1, n_segments)) AS pattern", "date(moment) AS day")
+        .selectExpr("*", f"concat_ws('/', {host}, slice(segments, 1, n_segments)) AS pattern")
         .drop("labels", "segments")
     )
 
 
-def _by_day(intervals: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each interval under the day it starts, and under each wanted day of its pattern that it may last into."""
-    started = intervals.withColumn("day", F.to_date("valid_from"))
-    overnight = started.where("valid_to IS NULL OR date(valid_to) > day")
-    timeline = overnight.select("pattern", "day", F.struct(*intervals.columns).alias("interval"))
-    timeline = timeline.unionByName(wanted.distinct(), allowMissingColumns=True)
-    earlier = Window.partitionBy("pattern").orderBy("day", F.col("interval").isNotNull())
-    carried = timeline.withColumn("carried", F.last("interval", ignorenulls=True).over(earlier))
-    return started.unionByName(carried.where("`interval` IS NULL AND carried IS NOT NULL").select("carried.*", "day"))
+def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each probe with the interval of its pattern that holds its moment, if there is one."""
+    openings = intervals.select("pattern", F.col("valid_from").alias("moment"), F.struct("*").alias("entry"))
+    # An opening has no URL, so it sorts before the captures of its own instant.
+    timeline = openings.unionByName(probes, allowMissingColumns=True).withColumn("turn", F.struct("moment", "url"))
+    met = filled_forward(timeline, ["pattern"], "turn", "entry").where("url IS NOT NULL AND entry IS NOT NULL")
+    return met.select(*probes.drop("pattern").columns, "entry.*").where("valid_to IS NULL OR moment < valid_to")

@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from rehouse.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 from rehouse.operators.frames import literal_frame
-from tests.helpers import NEW_YEAR, assert_rows, final_plan
+from tests.helpers import NEW_YEAR, NO_COALESCING, assert_rows, final_plan, settings
 from tests.llm.corpus import with_clashes
 
 ENTRIES = "pattern string, action string, category string, effective_at timestamp_ntz"
@@ -44,7 +44,8 @@ def test_verdicts_match_a_replay_of_the_list(spark, no_broadcast):
         expected.append((f"https://{host}{path}", time, *verdict))
     entries = [(host + path, ACTIONS[action], category, time) for time, action, category, host, path in listed]
     captures = literal_frame(spark, [row[:2] for row in expected], CAPTURES)
-    judged = judge_captures(captures, literal_frame(spark, entries, ENTRIES))
+    with settings(spark, NO_COALESCING):
+        judged = judge_captures(captures, literal_frame(spark, entries, ENTRIES))
     assert_rows(judged, expected)
     assert not any(node in final_plan(judged) for node in ("Python", "Cartesian", "NestedLoop"))
 
