@@ -1,16 +1,14 @@
 """Encoding text as the ids of a SentencePiece vocabulary by streaming Viterbi search, and decoding them.
 
 The encoder finds the cheapest way to spell a text in pieces. For a unigram model a piece costs its negative log
-probability, which gives SentencePiece's own segmentation. A BPE model has only merge ranks, so a piece's probability
-is taken from its rank by Zipf's law. Any SentencePiece decoder reads those ids, but they are not always the ones that
-merging pairs would give.
+probability. For a BPE model a piece is free after one that merging would leave apart from it, and forbidden after any
+other. Both give SentencePiece's own segmentation.
 """
 
 from __future__ import annotations
 
-import math
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from itertools import pairwise
 from pathlib import Path
 
@@ -24,7 +22,8 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from rehouse.llm.arrays import flat_bytes, offsets_of
 from rehouse.llm.frames import annotate, valid_text
-from rehouse.llm.viterbi import CODE_POINT_BITS, Segmenter
+from rehouse.llm.merge_path import MergePath
+from rehouse.llm.viterbi import CODE_POINT_BITS, CheapestPath, Segmenter
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
@@ -36,9 +35,16 @@ UNITS_PER_NAT = 1 << 20
 UNKNOWN_PENALTY = 10 * UNITS_PER_NAT
 
 
+def unigram_search(costs: Mapping[str, float]) -> Segmenter:
+    """The search for the likeliest pieces, given their costs in nats."""
+    units = [round(cost * UNITS_PER_NAT) for cost in costs.values()]
+    return CheapestPath(list(costs), units, max(units) + UNKNOWN_PENALTY)
+
+
 class PieceModel:
-    """A vocabulary: the bytes that each id spells, and the ``costs`` in nats of those ids that are pieces of text.
+    """A vocabulary: the bytes that each id spells, and the ``costs`` of those ids that are pieces of text.
 
+    The ``search`` is made from the pieces and their costs: nats by default, and ranks for :class:`MergePath`.
     Before a text is searched it is rewritten by the ``normalizer``, or else only given the ``prefix``.
     """
 
@@ -50,10 +56,10 @@ class PieceModel:
         unknown_id: int,
         prefix: str = " ",
         normalizer: SentencePieceProcessor | None = None,
+        search: Callable[[Mapping[str, float]], Segmenter] = unigram_search,
     ):
         self.spellings, self.unknown_id, self.prefix, self.normalizer = spellings, unknown_id, prefix, normalizer
-        units = [round(cost * UNITS_PER_NAT) for cost in costs.values()]
-        self.segmenter = Segmenter([spellings[id_].decode() for id_ in costs], units, max(units) + UNKNOWN_PENALTY)
+        self.segmenter = search({spellings[id_].decode(): cost for id_, cost in costs.items()})
         self.piece_ids = np.array([*costs, -1], np.int32)
         stand_ins = np.where(_starts_character(np.arange(256)), unknown_id, -1)
         self.fallback_ids = np.array([byte_ids.get(byte, id_) for byte, id_ in enumerate(stand_ins)], np.int32)
@@ -127,22 +133,21 @@ def load_piece_model(path: str | None = None) -> PieceModel:
             spellings.append(stand_ins.get(entry.type, entry.piece.replace(SPACE_MARK, " ")).encode())
         if entry.type in (kinds.NORMAL, kinds.USER_DEFINED):
             costs[number] = -entry.score
-    if proto.trainer_spec.model_type == TrainerSpec.BPE:
-        total = sum(1 / rank for rank in range(1, len(costs) + 1))
-        costs = {number: math.log(rank * total) for rank, number in enumerate(sorted(costs, key=costs.get), 1)}
 
-    rules = proto.normalizer_spec
+    rules, training = proto.normalizer_spec, proto.trainer_spec
+    search = MergePath if training.model_type == TrainerSpec.BPE else unigram_search
     rewrites = rules.precompiled_charsmap or rules.remove_extra_whitespaces
     normalizer = SentencePieceProcessor(model_proto=serialized) if rewrites else None
-    return PieceModel(spellings, costs, byte_ids, proto.trainer_spec.unk_id, " " * rules.add_dummy_prefix, normalizer)
+    return PieceModel(spellings, costs, byte_ids, training.unk_id, " " * rules.add_dummy_prefix, normalizer, search)
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``token_ids``, the pieces of the whole ``text``: null for a null text and none for an empty one.
 
-    The names of special tokens are ordinary text. A character outside the vocabulary becomes its bytes, or the unknown
-    id if the model has none; with bytes and a model that does not normalize, decoding gives every text back exactly.
-    Of equally cheap segmentations, that with the longer last piece is taken. Repeated rows get the same ids.
+    The names of special tokens are ordinary text, and user-defined pieces get no precedence. A character outside the
+    vocabulary, or a literal ``SPACE_MARK``, becomes its bytes, or the unknown id if the model has none; with bytes and
+    a model that does not normalize, decoding gives every text back exactly. Of equally likely segmentations, that with
+    the longer last piece is taken, and of merges of equal rank the leftmost. Repeated rows get the same ids.
     """
     return annotate(docs, valid_text("text"), model.encode, "token_ids array<int>")
 

@@ -1,7 +1,8 @@
-"""Streaming Viterbi search for the cheapest way to spell strings in pieces, with many strings side by side."""
+"""Streaming Viterbi search for the best way to spell strings in pieces, with many strings side by side."""
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
@@ -9,15 +10,16 @@ import numpy as np
 CODE_POINT_BITS = 21
 
 
-class Segmenter:
-    """Distinct ``pieces`` with whole-number ``costs``. The number after theirs, ``unknown``, is any one character.
+class Segmenter(ABC):
+    """A search over distinct ``pieces``. The number after theirs, ``unknown``, is any one character.
 
-    The state of a search is its window: the longest end of the input so far that begins a piece.
+    The state of a search is its window: the longest end of the input so far that begins a piece. The best path to
+    each boundary is summed up in one whole number, its mark, which is 0 for the empty path.
     """
 
-    def __init__(self, pieces: Sequence[str], costs: Sequence[int], unknown_cost: int):
+    def __init__(self, pieces: Sequence[str]):
         self.unknown, self.longest = len(pieces), max(map(len, pieces))
-        self.lengths, self.costs = np.array([*map(len, pieces), 1]), np.array([*costs, unknown_cost], np.int64)
+        self.lengths = np.array([*map(len, pieces), 1])
         beginnings = {piece[:end] for piece in pieces for end in range(len(piece) + 1)}
         windows = sorted(beginnings, key=lambda window: (len(window), window))
         states, numbers = ({text: number for number, text in enumerate(texts)} for texts in (windows, pieces))
@@ -36,19 +38,18 @@ class Segmenter:
     def stream(self, steps: Iterable[np.ndarray], n_lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Read one code point per lane and step, and give out lanes, end positions and pieces as they become final.
 
-        Only the boundaries inside a lane's window can still be built on, so only their costs are kept. Where their
-        paths back have all met, everything earlier is committed and forgotten. In a tie the longer last piece wins.
+        Only the boundaries inside a lane's window can still be built on, so only their marks are kept. Where their
+        paths back have all met, everything earlier is committed and forgotten.
         """
         lanes, states, committed = np.arange(n_lanes), np.zeros(n_lanes, np.int64), np.zeros(n_lanes, np.int64)
-        totals = np.zeros((1 << self.longest.bit_length(), n_lanes), np.int64)
-        back, n_forgotten, n_to_hold, ring = [], 0, self.longest, len(totals) - 1
+        marks = np.zeros((1 << self.longest.bit_length(), n_lanes), np.int64)
+        back, n_forgotten, n_to_hold, ring = [], 0, self.longest, len(marks) - 1
         for boundary, codes in enumerate(steps, 1):
             states = self._advance(states, codes)
             options = self.endings[states, : self.n_endings[states].max() + 1]
             starts = (boundary - self.lengths.take(options)) & ring
-            sums = totals.take(starts * n_lanes + lanes[:, None]) + self.costs.take(options)
-            best = sums.argmin(axis=1)
-            totals[boundary & ring] = sums[lanes, best]
+            best, extended = self._choose(marks.take(starts * n_lanes + lanes[:, None]), options)
+            marks[boundary & ring] = extended[lanes, best]
             back.append(options[lanes, best])
             if len(back) > n_to_hold:
                 meetings = self._meeting_points(np.array(back), self.depths[states])
@@ -58,6 +59,14 @@ class Segmenter:
                 n_to_hold = self.longest + 2 * len(back)
         yield from self._trace(np.array(back), committed, np.full(n_lanes, len(back)), n_forgotten)
 
+    @abstractmethod
+    def _choose(self, marks: np.ndarray, options: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each lane's best option, and the marks of the paths that the options extend.
+
+        A lane's options are the pieces that end here, longest first, and then ``unknown``. ``marks`` are those of the
+        boundaries where they start.
+        """
+
     def _advance(self, states: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Extend each window by a character, shortening it from the left until it begins a piece again."""
         following, lanes = np.zeros_like(states), np.arange(len(states))
@@ -85,3 +94,15 @@ class Segmenter:
             pieces = back[lasts - 1, lanes]
             yield lanes, origin + lasts, pieces
             lasts = lasts - self.lengths[pieces]
+
+
+class CheapestPath(Segmenter):
+    """The path whose pieces have the least sum of whole-number ``costs``. In a tie the longer last piece wins."""
+
+    def __init__(self, pieces: Sequence[str], costs: Sequence[int], unknown_cost: int):
+        super().__init__(pieces)
+        self.costs = np.array([*costs, unknown_cost], np.int64)
+
+    def _choose(self, marks: np.ndarray, options: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        sums = marks + self.costs.take(options)
+        return sums.argmin(axis=1), sums

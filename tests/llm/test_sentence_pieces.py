@@ -10,9 +10,11 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
+from rehouse.llm import merge_path
+from rehouse.llm.merge_path import MergePath
 from rehouse.llm.queries import piece_round_trip
 from rehouse.llm.sentence_pieces import DEFAULT_MODEL, PieceModel, decode_pieces, encode_pieces, load_piece_model
-from rehouse.llm.viterbi import Segmenter
+from rehouse.llm.viterbi import CheapestPath
 from rehouse.operators.frames import literal_frame
 from tests.helpers import table_rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
@@ -38,6 +40,15 @@ def cheapest(text: str, costs: dict[str, int], unknown_cost: int) -> list[str]:
     return best[-1][1]
 
 
+def merged(text: str, ranks: dict[str, int]) -> list[str]:
+    """The segmentation found by merging the best pair of the whole text again and again."""
+    symbols = list(text)
+    while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(symbols, symbols[1:])) if a + b in ranks]:
+        at = min(pairs)[1]
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return symbols
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_streaming_finds_what_the_whole_lattice_does_even_in_ties(seed):
     draw = random.Random(seed)
@@ -50,10 +61,40 @@ def test_streaming_finds_what_the_whole_lattice_does_even_in_ties(seed):
     assert small.encode(pa.array(texts))[0].to_pylist() == ids
 
 
-def test_pieces_are_committed_while_the_input_is_still_coming():
+@pytest.mark.parametrize("seed", range(12))
+def test_streaming_finds_what_merging_does_with_tied_unordered_and_unreachable_pieces(seed, monkeypatch):
+    monkeypatch.setattr(merge_path, "MAX_REMEMBERED", 50)
+    draw = random.Random(seed)
+    ranks = {"".join(draw.choices("abé", k=draw.randint(2, 5))): draw.randint(1, 2 + seed) for _ in range(60)}
+    ranks |= dict.fromkeys("abé", 99)
+    pieces = ["?", *ranks]
+    spellings, numbered = [piece.encode() for piece in pieces], dict(enumerate(ranks.values(), 1))
+    small = PieceModel(spellings, numbered, {}, 0, prefix="", search=MergePath)
+    texts = ["".join(draw.choices("abé漢", [9, 9, 9, 0.2], k=draw.randrange(100))) for _ in range(40)] + ["a" * 301]
+    ids = [[pieces.index(piece) if piece in ranks else 0 for piece in merged(text, ranks)] for text in texts]
+    assert small.encode(pa.array(texts))[0].to_pylist() == ids
+    assert len(small.segmenter.transitions) <= 50
+
+
+def test_a_bpe_model_gives_the_ids_of_sentencepiece_itself(model, model_file):
+    processor, draw = SentencePieceProcessor(model_file=str(model_file)), random.Random(0)
+    pieces = [model.spellings[id_].decode() for id_ in model.piece_ids[:-1]]
+    texts = [*pieces, *("".join(draw.choices(pieces, k=6)) for _ in range(2_000)), "  Größe   😀 漢字\n", ""]
+    texts += [f"a{character * n}b" for character in " =-*." for n in range(70)]
+    assert model.encode(pa.array(texts))[0].to_pylist() == processor.encode(texts)
+
+
+@pytest.mark.parametrize(
+    "search",
+    [
+        CheapestPath(["a", "b", "c", "ab", "bc", "ca"], [3, 3, 3, 1, 5, 5], 99),
+        MergePath({"ab": 1, "bc": 2, "ca": 3, "a": 4, "b": 5, "c": 6}),
+    ],
+)
+def test_pieces_are_committed_while_the_input_is_still_coming(search):
     characters = iter("abc" * 1000)
     steps = (np.array([ord(character)]) for character in characters)
-    next(Segmenter(["a", "b", "c", "ab", "bc", "ca"], [3, 3, 3, 1, 5, 5], 99).stream(steps, 1))
+    next(search.stream(steps, 1))
     assert len(list(characters)) > 2990
 
 
@@ -83,9 +124,9 @@ def test_special_and_invalid_ids_and_empty_tables(spark, model):
     assert encode_pieces(documents(spark, []), model).count() == 0
 
 
-def test_sentencepiece_decodes_the_ids_of_the_corpus(spark, sample_dir, model_file):
+def test_the_corpus_gets_the_ids_of_sentencepiece_itself(spark, sample_dir, model_file):
     texts = [doc["text"] for doc in table_rows(sample_dir, "documents")]
     found, processor = by_id(piece_round_trip(spark, sample_dir)), SentencePieceProcessor(model_file=str(model_file))
     assert processor.decode([row.token_ids for row in found]) == texts
     assert all(row.round_trip for row in found)
-    assert sum(row.n_tokens for row in found) < 1.05 * sum(map(len, processor.encode(texts)))
+    assert [(row.token_ids, row.n_tokens) for row in found] == [(ids, len(ids)) for ids in processor.encode(texts)]
