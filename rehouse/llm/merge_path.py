@@ -7,6 +7,7 @@ path leads to each boundary. The search finds it from left to right, and never h
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Mapping
 from itertools import pairwise
@@ -16,8 +17,8 @@ import numpy as np
 
 from rehouse.llm.viterbi import Segmenter
 
-# So many verdicts take about 40 MB. Beyond that they are forgotten, and worked out again when needed.
-MAX_REMEMBERED = 500_000
+# A prime number of slots, 16 MB in all. A verdict that loses its slot to another is worked out again when needed.
+MAX_REMEMBERED = 2_000_003
 
 
 class Stage(NamedTuple):
@@ -39,28 +40,37 @@ class MergePath(Segmenter):
         self.transitions = _Transitions(ranks)
 
     def _choose(self, marks: np.ndarray, options: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        steps, is_free = marks * (self.unknown + 1) + options, self.transitions.__getitem__
+        steps = marks * (self.unknown + 1) + options
         best, lanes = np.zeros(len(options), np.int64), np.arange(len(options))
         while len(lanes):
-            lanes = lanes[~np.fromiter(map(is_free, steps[lanes, best[lanes]].tolist()), bool, len(lanes))]
+            lanes = lanes[~self.transitions.are_free(steps[lanes, best[lanes]])]
             best[lanes] += 1
         return best, np.where(options == self.unknown, 0, options + 1)
 
 
-class _Transitions(dict[int, bool]):
+class _Transitions:
     """Whether the step from a mark to a piece is free, worked out when it is first asked for."""
 
     def __init__(self, ranks: Mapping[str, float]):
-        super().__init__()
         self.ranks, self.pieces = dict(ranks), list(ranks)
         self.stages: dict[str, list[Stage]] = {}
 
-    def __missing__(self, step: int) -> bool:
-        if len(self) >= MAX_REMEMBERED:
-            self.clear()
-        return self.setdefault(step, self._is_free(*divmod(step, len(self.pieces) + 1)))
-
-    def _is_free(self, mark: int, number: int) -> bool:
+    @functools.cached_property
+    def remembered(self) -> np.ndarray:
+        """In each slot, twice a step plus its verdict. Made on first use, so that it is not sent to the tasks."""
+        return np.full(MAX_REMEMBERED, -1, np.int64)
+
+    def are_free(self, steps: np.ndarray) -> np.ndarray:
+        slots = steps % len(self.remembered)
+        entries = self.remembered.take(slots)
+        if len(missed := np.flatnonzero(entries >> 1 != steps)):
+            asked = steps[missed].tolist()
+            found = {step: 2 * step + self._is_free(step) for step in set(asked)}
+            entries[missed] = self.remembered[slots[missed]] = [found[step] for step in asked]
+        return entries & 1 == 1
+
+    def _is_free(self, step: int) -> bool:
+        mark, number = divmod(step, len(self.pieces) + 1)
         if number == len(self.pieces):
             return True
         piece = self.pieces[number]

@@ -73,7 +73,7 @@ def test_streaming_finds_what_merging_does_with_tied_unordered_and_unreachable_p
     texts = ["".join(draw.choices("abé漢", [9, 9, 9, 0.2], k=draw.randrange(100))) for _ in range(40)] + ["a" * 301]
     ids = [[pieces.index(piece) if piece in ranks else 0 for piece in merged(text, ranks)] for text in texts]
     assert small.encode(pa.array(texts))[0].to_pylist() == ids
-    assert len(small.segmenter.transitions) <= 50
+    assert len(small.segmenter.transitions.remembered) == 50
 
 
 def test_a_bpe_model_gives_the_ids_of_sentencepiece_itself(model, model_file):
