@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Sequence
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ MAX_HOT_KEYS = 200
 # Salts are hashed to tasks, so it takes several per task to load them evenly.
 SALTS_PER_TASK = 16
 
+_known_salts: WeakKeyDictionary[DataFrame, dict[str, str]] = WeakKeyDictionary()
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", like: DataFrame | None = None
@@ -31,13 +34,32 @@ def lookup(
     copy of the matching table row. The sample steers placement only and never affects the result. Whatever skew
     remains is split by adaptive execution, which can do so because both sides are shuffled afresh.
 
-    ``like`` is a cheaper frame with the same keys as ``rows``, to take the sample from.
+    ``like`` is a cheaper frame with the same keys as ``rows``, to take the sample from. A frame is sampled once per
+    key, however often it is looked up.
     """
     keys = [on] if isinstance(on, str) else list(on)
     fingerprint = _fingerprint(rows, table, keys)
     if is_small(table):
         return rows.join(table, keys, how)
-    n_salts = _salts_per_key(rows if like is None else like, fingerprint)
+    return _salted_join(rows, table, keys, how, rows if like is None else like, fingerprint)
+
+
+def shuffled_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A salted :func:`lookup` for large rows and a table that grows with them: nothing is broadcast or sorted."""
+    return _salted_join(rows, table.hint("shuffle_hash"), keys, how, rows, _fingerprint(rows, table, keys))
+
+
+def flag_matches(rows: DataFrame, on: str, values: DataFrame, flag: str, like: DataFrame | None = None) -> DataFrame:
+    """Add a boolean ``flag``: whether the column ``on`` stands in the only column of ``values``. Null never does."""
+    known = values.toDF(on).distinct().withColumn(flag, F.lit(True))
+    return lookup(rows, known, on, like=like).withColumn(flag, F.col(flag).isNotNull())
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, sampled: DataFrame, fingerprint: str
+) -> DataFrame:
+    known = _known_salts.setdefault(sampled, {})
+    n_salts = known.get(fingerprint) or known.setdefault(fingerprint, _salts_per_key(sampled, fingerprint))
     # A retried task must send each row where it went before, so the salt cannot be random. The task's own number
     # parts even identical rows, and one further column parts the rows within a task.
     others = [quoted(name) for name, type_ in rows.dtypes if name not in keys and not re.search("map<|variant", type_)]
@@ -47,12 +69,6 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def flag_matches(rows: DataFrame, on: str, values: DataFrame, flag: str, like: DataFrame | None = None) -> DataFrame:
-    """Add a boolean ``flag``: whether the column ``on`` stands in the only column of ``values``. Null never does."""
-    known = values.toDF(on).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, known, on, like=like).withColumn(flag, F.col(flag).isNotNull())
-
-
 def _fingerprint(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> str:
     """SQL: a hash of the key that is the same on both sides wherever they match, even if their number types differ."""
     types, values = [{name.lower(): type_ for name, type_ in side.dtypes} for side in (rows, table)], []

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rehouse.operators.joins import lookup
+from rehouse.operators.joins import lookup, shuffled_lookup
 from rehouse.operators.ordering import number_rows, with_previous, with_running_total
 from tests.helpers import NO_COALESCING, assert_rows, final_plan, settings
 
@@ -47,6 +49,20 @@ def test_a_salted_lookup_spreads_identical_rows(spark, skewed, parents, no_broad
     assert max(row["count"] for row in per_task) < N_ROWS / 4
 
 
+def test_a_shuffled_lookup_spreads_hot_keys_however_small_the_table_is(skewed, parents):
+    joined = shuffled_lookup(skewed, parents, ["k"])
+    assert_rows(joined, skewed.join(parents, "k", "left").collect())
+    assert "ShuffledHashJoin" in final_plan(joined)
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < N_ROWS / 6
+
+
+def test_a_frame_is_sampled_once_per_key(skewed, parents, no_broadcast):
+    skewed.selectExpr = Mock(wraps=skewed.selectExpr)
+    for table, key in ((parents, "k"), (parents.where("v < -9"), "k"), (parents.toDF("id", "v"), "id")):
+        lookup(skewed.where("id > 0"), table, key, like=skewed)
+    assert skewed.selectExpr.call_count == 2
+
+
 def test_a_small_table_is_looked_up_without_a_shuffle(skewed, parents):
     assert "hashpartitioning" not in final_plan(lookup(skewed, parents, "k"))
 
