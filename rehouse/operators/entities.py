@@ -13,8 +13,10 @@ from rehouse.functions.sql_text import quoted
 from rehouse.operators.constraints import Field
 from rehouse.operators.dimensions import Dimension
 from rehouse.operators.foreign_keys import ForeignKey
+from rehouse.operators.frames import is_small
 from rehouse.operators.joins import flag_matches, lookup
 from rehouse.operators.keys import keep_first
+from rehouse.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -65,11 +67,9 @@ class Entity:
 
     def accepted(self, validated: DataFrame, order: str | None) -> DataFrame:
         """The first valid row per key, in the fields' types. Without an ``order``, keys are taken to be unique."""
-        typed = [f"CAST({field.name} AS {field.spark_type}) AS {field.name}" for field in self.fields]
-        valid = validated.where("reason IS NULL")
         if order is None:
-            return valid.selectExpr(*typed)
-        return keep_first(valid.selectExpr(*typed, order), [self.key], [order])
+            return self._typed(validated)
+        return keep_first(self._typed(validated, order), [self.key], [order])
 
     def skipped(self, validated: DataFrame, order: str | None) -> DataFrame:
         """The records that are left out, each once, with the ``reason`` and the number of rows (``n_skipped``).
@@ -79,21 +79,23 @@ class Entity:
         """
         if order is None:
             return validated.where("reason IS NOT NULL").selectExpr("*", "1L AS n_skipped")
-        kept = f"kept_{order}"
-        first_valid = F.min(F.when(F.isnull("reason"), F.col(order))).alias(kept)
-        contested = validated.groupBy(self.key).agg(first_valid, F.count("*").alias("_n")).where("_n > 1").drop("_n")
-        records = (
-            lookup(validated, contested, self.key)
-            .where(f"reason IS NOT NULL OR {kept} IS NOT NULL")
-            .groupBy(*map(quoted, validated.columns), kept)
-            .agg(F.count("*").alias("_copies"))
-        )
-        return records.selectExpr(
-            *map(quoted, validated.drop("reason").columns),
-            f"coalesce(reason, IF({order} = {kept}, 'repeated_row', 'duplicate_key')) AS reason",
-            kept,
-            f"_copies - IF({order} <=> {kept}, 1, 0) AS n_skipped",
-        ).where("n_skipped > 0")
+        return _losers(lookup(validated, self._contested_keys(validated, order), self.key), validated, order)
+
+    def split(self, validated: DataFrame, order: str | None) -> tuple[DataFrame, DataFrame]:
+        """Both :meth:`accepted` and :meth:`skipped`, from one decision per key.
+
+        Winners are found from the key and the order alone. If few keys are contested, only their rows and the invalid
+        ones are shuffled whole; otherwise all rows are shuffled once, for both results.
+        """
+        if order is None:
+            return self.accepted(validated, order), self.skipped(validated, order)
+        contested = materialize(self._contested_keys(validated, order))
+        judged = lookup(validated, contested, self.key)
+        if not is_small(contested):
+            judged = materialize(judged)
+        unrivalled = self._typed(judged.where("_n_rivals IS NULL"), order)
+        winners = self.accepted(judged.where(f"_n_rivals IS NOT NULL AND {order} <=> kept_{order}"), order)
+        return unrivalled.union(winners), _losers(judged, validated, order)
 
     def control_totals(self, validated: DataFrame, order: str, period: str, measure: str) -> DataFrame:
         """Rows and the ``total`` of a measure per ``period`` and ``bucket``: invalid, orphan, kept or duplicate.
@@ -113,3 +115,28 @@ class Entity:
             .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
             .where("n_rows > 0")
         )
+
+    def _typed(self, validated: DataFrame, *further: str) -> DataFrame:
+        typed = [f"CAST({field.name} AS {field.spark_type}) AS {field.name}" for field in self.fields]
+        return validated.where("reason IS NULL").selectExpr(*typed, *further)
+
+    def _contested_keys(self, validated: DataFrame, order: str) -> DataFrame:
+        """The keys that stand in several rows, with the order of the first valid one."""
+        first_valid = F.min(F.when(F.isnull("reason"), F.col(order))).alias(f"kept_{order}")
+        return validated.groupBy(self.key).agg(first_valid, F.count("*").alias("_n_rivals")).where("_n_rivals > 1")
+
+
+def _losers(judged: DataFrame, validated: DataFrame, order: str) -> DataFrame:
+    """The skipped records among ``validated`` rows that have been ``judged`` against the contested keys."""
+    kept = f"kept_{order}"
+    records = (
+        judged.where(f"reason IS NOT NULL OR {kept} IS NOT NULL")
+        .groupBy(*map(quoted, validated.columns), kept)
+        .agg(F.count("*").alias("_copies"))
+    )
+    return records.selectExpr(
+        *map(quoted, validated.drop("reason").columns),
+        f"coalesce(reason, IF({order} = {kept}, 'repeated_row', 'duplicate_key')) AS reason",
+        kept,
+        f"_copies - IF({order} <=> {kept}, 1, 0) AS n_skipped",
+    ).where("n_skipped > 0")

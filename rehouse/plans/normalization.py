@@ -38,10 +38,11 @@ def normalize(
         validated = entity.validate(sources[entity], parents)
         if parents:
             validated = materialize(validated)
+        accepted, skipped = entity.split(validated, order)
         together(
             target.spark,
-            lambda: store_entity(change, entity, validated, order),
-            lambda: change.replace(rejects_of(entity.name), entity.skipped(validated, order)),
+            lambda: store_entity(change, entity, accepted, like=validated),
+            lambda: change.replace(rejects_of(entity.name), skipped),
         )
 
     with scratch_scope(target.spark), target.transaction() as change:
@@ -63,11 +64,14 @@ def store_masters(change: Transaction, sources: Mapping[Entity, DataFrame], orde
     side_by_side(change.spark, store, mentions)
 
 
-def store_entity(change: Transaction, entity: Entity, validated: DataFrame, order: str | None) -> None:
-    """Replace an entity's table by its accepted rows, linked to the stored master tables."""
-    accepted = entity.accepted(validated, order).select(*entity.columns)
+def store_entity(change: Transaction, entity: Entity, accepted: DataFrame, like: DataFrame) -> None:
+    """Replace an entity's table by its accepted rows, linked to the stored master tables.
+
+    ``like`` is a cheaper frame with about the same rows, in which to look for much-used members.
+    """
+    accepted = accepted.select(*entity.columns)
     for dimension in entity.dimensions:
-        accepted = dimension.link(accepted, change.read(dimension.name), like=validated)
+        accepted = dimension.link(accepted, change.read(dimension.name), like=like)
     change.replace(entity.name, accepted)
 
 

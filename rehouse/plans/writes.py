@@ -72,14 +72,11 @@ def merge(change: Transaction, name: str, rows: DataFrame, keys: DataFrame, rank
 def delete(change: Transaction, name: str, keys: DataFrame) -> DataFrame:
     """Delete the rows that match one of ``keys`` in all its columns, and return them."""
     before = change.read(name)
-
-    def others(stored: DataFrame) -> DataFrame:
-        return lookup(stored, keys, keys.columns, "left_anti")
-
     if is_filed_by(change.tables[name], keys.columns):
-        change.rewrite(name, keys, lambda stored, plan: plan.dealt(others(stored)))
-    else:
-        change.refill(name, others(before))
+        # Rows with one key are filed together anyway, so there is nothing for salting to spread.
+        change.rewrite(name, keys, lambda stored, plan: plan.dealt(stored.join(keys, keys.columns, "left_anti")))
+        return before.join(keys, keys.columns, "left_semi")
+    change.refill(name, lookup(before, keys, keys.columns, "left_anti"))
     return lookup(before, keys, keys.columns, "left_semi")
 
 
@@ -97,10 +94,11 @@ def insert_ignore(change: Transaction, entity: Entity, batch: DataFrame, order:
         taken = change.read(entity.name).selectExpr(entity.key, "'already_stored' AS _taken")
         validated = lookup(validated, taken, entity.key, like=batch)
         validated = materialize(validated.withColumn("reason", F.coalesce("reason", "_taken")).drop("_taken"))
+    accepted, skipped = entity.split(validated, order)
     together(
         change.spark,
-        lambda: change.append(entity.name, entity.accepted(validated, order)),
-        lambda: change.append(rejects_of(entity.name), entity.skipped(validated, order)),
+        lambda: change.append(entity.name, accepted),
+        lambda: change.append(rejects_of(entity.name), skipped),
     )
 
 

@@ -200,6 +200,6 @@ def _stored_with_names(spark: SparkSession, data_dir: str, entity: Entity) -> Da
     rows, store = staging(spark, data_dir, entity.source), new_store(spark, "normalized")
     with store.transaction() as change:
         normalization.store_masters(change, {entity: rows}, "rec_seq")
-        normalization.store_entity(change, entity, entity.validate(rows), "rec_seq")
+        normalization.store_entity(change, entity, entity.accepted(entity.validate(rows), "rec_seq"), like=rows)
     (dimension,) = entity.dimensions
     return lookup(store.read(entity.name), store.read(dimension.name), dimension.id_column)

@@ -14,7 +14,7 @@ from rehouse.operators.foreign_keys import ForeignKey
 from rehouse.operators.frames import literal_frame
 from rehouse.plans.normalization import normalize, parents_first
 from rehouse.plans.writes import rejects_of
-from tests.helpers import assert_rows
+from tests.helpers import NO_BROADCAST, assert_rows, final_plan, settings
 
 TOWNS = Dimension("towns", "town", "town_id", "town_name")
 FIELDS = (Field("id", "INT", required=True), Field("town", "VARCHAR(5)"))
@@ -47,6 +47,22 @@ def test_a_rebuild_replaces_all_tables_or_none(store, staged):
     assert all(store.read(name).isEmpty() for name in store.tables)
 
 
+@pytest.mark.parametrize("session_settings", [{}, NO_BROADCAST])
+def test_one_decision_per_key_serves_the_kept_and_the_skipped_rows(spark, session_settings):
+    rows = [(1, "alone", 1), (2, "far too long", 2), (2, "first", 3), (2, "first", 3), (2, "later", 4)]
+    rows += [(None, "lost", 5), (None, "lost", 5), (3, "any", None)]
+    validated = DEPOTS.validate(literal_frame(spark, rows, "id bigint, town string, seq bigint"))
+    with settings(spark, session_settings):
+        accepted, skipped = DEPOTS.split(validated, "seq")
+        assert_rows(accepted, [(1, "alone", 1), (2, "first", 3), (3, "any", None)])
+        assert_rows(
+            skipped.select("seq", "reason", "kept_seq", "n_skipped"),
+            [(2, "too_long", 3, 1), (3, "repeated_row", 3, 1), (4, "duplicate_key", 3, 1), (5, "null_key", None, 2)],
+        )
+        for plan in map(final_plan, (accepted, skipped)):
+            assert "partial_min(" not in plan and "SortMergeJoin" not in plan
+
+
 def test_foreign_keys_in_a_loop_are_refused():
     with pytest.raises(CycleError):
         list(parents_first({"a": [ForeignKey("b_id", "b", "id")], "b": [ForeignKey("a_id", "a", "id")]}))
