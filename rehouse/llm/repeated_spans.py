@@ -25,6 +25,7 @@ from rehouse.llm.anchored_suffixes import Layout
 from rehouse.llm.arrays import flat_bytes, mix, pieces, run_starts
 from rehouse.llm.frames import annotate, bound_batches, settle
 from rehouse.operators.frames import union_all
+from rehouse.operators.joins import shuffled_lookup
 from rehouse.storage.scratch import materialize_counting
 
 MIN_LENGTH = 200
@@ -68,9 +69,9 @@ def remove_repeated_spans(docs: DataFrame, min_length: int = MIN_LENGTH, bucket_
         source, cut = findings.where("id IS NULL").select("undecided"), functools.partial(_cut_undecided, layout)
         layout = layout.narrower()
 
-    found = union_all(spans).groupBy("id", "digest").agg(F.collect_list(F.array("start", "end")).alias("spans"))
+    found = union_all(spans).groupBy("id", "digest").agg(F.collect_set(F.array("start", "end")).alias("spans"))
     rows = docs.select(F.struct("*"), *origin).toDF("row", "id", "digest")
-    joined = rows.join(found.hint("shuffle_hash"), ["id", "digest"], "left")
+    joined = shuffled_lookup(rows, found, ["id", "digest"])
     cleaned = annotate(
         joined,
         F.struct(F.col("row.text").cast("string").cast("binary").alias("text"), "spans"),

@@ -64,3 +64,10 @@ def test_report_matches_plain_python(spark, sample_dir):
     for row, doc, spans in zip(by_id(repeated_span_report(spark, sample_dir)), docs, ranges, strict=True):
         sizes = len(doc["text"].encode()), sum(end - start for start, end in spans), len(spans)
         assert tuple(row) == (doc["doc_id"], *sizes, sha256(without(doc["text"], spans)))
+
+
+def test_much_repeated_rows_share_their_spans(spark):
+    repeated, other = prose("repeated", 60), prose("other", 60)
+    copies = documents(spark, [repeated], [None]).selectExpr("*", "explode(sequence(1, 20000)) AS copy").drop("copy")
+    cleaned = remove_repeated_spans(copies.union(documents(spark, [other])))
+    assert {bytes(kept): n for kept, n in cleaned.groupBy("kept").count().collect()} == {b"": 20_000, other.encode(): 1}
