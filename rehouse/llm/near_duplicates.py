@@ -24,7 +24,7 @@ from rehouse.llm.arrays import GOLDEN, mix, offsets_of, owners_of, sorted_set
 from rehouse.llm.frames import annotate, settle
 from rehouse.llm.words import split_words
 from rehouse.operators.clusters import connected_components
-from rehouse.operators.joins import lookup
+from rehouse.operators.joins import lookup, shuffled_lookup
 
 WORD_BYTES = rb"[^\x20\x09-\x0D]"
 # Shingling takes some twenty times the size of its texts, and a Python worker keeps the memory it has once needed.
@@ -99,7 +99,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     followers = _bucket_followers(classes)
     candidates = followers.selectExpr("explode(array(node, pivot)) AS node").distinct()
-    sets = texts.join(candidates.hint("shuffle_hash"), "node", "left_semi")
+    sets = shuffled_lookup(texts, candidates, ["node"], "left_semi").distinct()
     sets = settle(_from_texts(sets, similarity.sets_and_parities, "shingles array<bigint>, parity array<bigint>"))
 
     closest = followers.groupBy("node").agg(F.expr("max_by(pivot, struct(n_tables, pivot)) AS other"))
@@ -125,11 +125,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without an id all stay.
     """
-    kept = near_duplicate_groups(docs, similarity).where("kept").select("doc_id")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"))
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text")) == 1
-    named = rows.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").withColumn("is_first", first).where("is_first")
-    return named.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    kept = near_duplicate_groups(docs, similarity).where("kept").select("doc_id").distinct()
+    without_text = F.struct("*").dropFields("text")
+    rows = docs.select(without_text.alias("row"), "text", F.col("doc_id").cast("bigint").alias("doc_id"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    # Ranking comes first, so that each task thins out a much-repeated id before the one shuffle that both steps share.
+    named = rows.withColumn("place", place).where("place = 1").join(kept.hint("shuffle_hash"), "doc_id")
+    return docs.where(F.col("doc_id").isNull()).unionByName(named.select("row.*", "text"))
 
 
 def _from_texts(rows: DataFrame, compute: Callable[[pa.Array], tuple], schema: str) -> DataFrame:

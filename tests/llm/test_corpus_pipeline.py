@@ -10,7 +10,7 @@ from tests.helpers import assert_rows
 from tests.llm.corpus import prose, with_clashes
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-CLASHES = ("row", "score", "rejected", "kept", "is_first", "contaminated", "matches", "secrets")
+CLASHES = ("row", "score", "rejected", "kept", "place", "contaminated", "matches", "secrets")
 SYLLABLES = "ka to mi ra su ne lo ve".split()
 # A made-up credential.
 PASSWORD = "n0t-a-real-passw0rd"

@@ -4,9 +4,9 @@ import random
 
 import pyarrow as pa
 
-from rehouse.llm.near_duplicates import Similarity, near_duplicate_groups
+from rehouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from rehouse.llm.queries import near_duplicate_report
-from tests.helpers import assert_rows, table_rows
+from tests.helpers import assert_rows, final_plan, table_rows
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, shingles, with_clashes, words
 
 
@@ -52,6 +52,15 @@ def test_odd_long_and_repeated_rows(spark):
     assert_rows(found, [*expected_rows(dict(enumerate(texts)), 5), *expected, (91, 1, 90, False)])
 
 
+def test_much_repeated_rows_are_not_compared_with_each_other(spark):
+    original = words("repeated", 40)
+    texts = [" ".join(original), " ".join(original[:-1]), prose("other", 40)]
+    docs = documents(spark, texts).selectExpr("*", "explode(sequence(1, 20000)) AS copy").drop("copy")
+    kept = drop_near_duplicates(docs)
+    assert_rows(kept, [(0, texts[0]), (2, texts[2])])
+    assert "row_number(), 1, Partial" in final_plan(kept)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
