@@ -1,13 +1,15 @@
 """Scoring toxicity with a linear model over character n-grams scaled by naive Bayes ratios (Wang and Manning, 2012).
 
 A feature says whether a text has an n-gram at all, so a few abusive words count as much in a long text as in a short
-one. Spark counts the n-grams of each class in a bounded sample. Those that tell the classes apart best are scaled by
-their log-count ratios and weighed by logistic regression.
+one. Every n-gram of the labelled sample is scaled by its log-count ratio and weighed by logistic regression.
+
+The L1 penalty leaves most weights at zero, so the fit works on a growing set of n-grams. Spark takes the gradient for
+all n-grams, and the fit ends only when none outside the set could lower the loss: the optimum is that over all of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,22 +18,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rehouse.llm.arrays import offsets_of, owners_of, pieces, ranges, sorted_set
+from rehouse.llm.descent import TOLERANCE, minimize
 from rehouse.llm.frames import annotate, settle, valid_text
 from rehouse.llm.words import subwords
 
 NGRAM_SIZES = (4, 5, 6, 7)
 HASH_BITS = 23
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 1_024
 # Each n-gram's counts start at this many documents, shared between the classes by their size.
 PRIOR_COUNT = 8
-L1_PENALTY, L2_PENALTY, N_ITERATIONS = 1.0, 1.0, 400
+L1_PENALTY, L2_PENALTY = 1.0, 1.0
 COUNTING_BYTES = 1 << 20
+# A pass lets so many n-grams join the fit, or doubles their number. This sets the number of passes, not the optimum.
+LEAST_GROWTH = 8_192
+# Multiples of this add up exactly, in whatever order the tasks return.
+ERROR_UNIT = 2.0**-30
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The n-gram ``buckets`` in use, with their log-count ``ratios`` and the ``weights`` of the scaled features."""
+    """The ``buckets`` of the n-grams, with their log-count ``ratios`` and the ``weights`` of the scaled features."""
 
     buckets: np.ndarray
     ratios: np.ndarray
@@ -43,37 +49,54 @@ class ToxicityModel:
         scores = _sigmoid(np.bincount(rows, (self.ratios * self.weights)[features], len(texts)) + self.bias)
         return scores, (scores >= 0.5).astype(np.int32)
 
+    def without_zeros(self) -> ToxicityModel:
+        """A model that gives the same scores and is cheaper to send to tasks."""
+        used = self.weights != 0
+        return ToxicityModel(self.buckets[used], self.ratios[used], self.weights[used], self.bias)
+
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """The ``text`` and ``toxic`` of at most ``max_examples`` labelled ids, drawn by a hash of ``doc_id``.
 
     Labels with a null are ignored. An id that stands in several rows gives its least text, and is toxic if any label
-    says so. The bound is what allows the labels to be broadcast, so that the documents need not be shuffled.
+    says so. Ids with equal texts count as one, so copies do not crowd other texts out. The bound is what allows the
+    labels to be broadcast, so that the documents need not be shuffled.
     """
     known = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    hashed = docs.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.xxhash64("text"))).alias("hashes"))
+    copies = hashed.join(known, "doc_id").groupBy("hashes")
+    originals = copies.agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")).drop("hashes")
+    drawn = originals.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     found = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     return found.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("text", "toxic")
 
 
-def train_toxicity_model(examples: DataFrame, max_features: int = MAX_FEATURES) -> ToxicityModel:
+def train_toxicity_model(examples: DataFrame) -> ToxicityModel:
     """Learn from a bounded set of ``text`` and ``toxic``, such as :func:`labelled_sample` draws.
 
-    Rows without a label are ignored, and a null text counts as empty. Unless both classes have n-grams, every text
-    gets the same score; without any examples that score is below a half.
+    Rows without a label are ignored, and a null text counts as empty. Equal texts count once, as toxic if any label
+    says so. Unless both classes have n-grams, every text gets the same score; without any examples that score is below
+    a half.
     """
-    toxic = F.col("toxic").cast("boolean").cast("int")
-    examples = settle(examples.select(valid_text("text").alias("text"), toxic.alias("toxic")).dropna(subset="toxic"))
-    buckets, ratios = _telling_ngrams(examples, max_features)
-
-    def feature_lists(texts: pa.Array) -> tuple[list[np.ndarray]]:
-        rows, features = _present(texts, buckets)
-        return (np.split(features, np.searchsorted(rows, np.arange(1, len(texts)))),)
-
-    rows = annotate(examples, F.col("text"), feature_lists, "features array<bigint>").drop("text").toArrow()
-    # Sorted, so that rounding does not depend on the order in which the tasks returned.
-    ordered = sorted(zip(rows["toxic"].to_pylist(), rows["features"].to_pylist()))
-    return ToxicityModel(buckets, ratios, *_logistic_regression(ordered, ratios))
+    text, toxic = F.coalesce(valid_text("text"), F.lit("")), F.col("toxic").cast("boolean").cast("int")
+    texts = examples.groupBy(text.alias("text")).agg(F.max(toxic).alias("toxic")).dropna(subset="toxic")
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    rows = settle(annotate(keyed, F.col("text"), _bucket_lists, "buckets array<int>", COUNTING_BYTES).drop("text"))
+
+    buckets, n_toxic, n_clean = _sums_by_bucket(rows, lambda _, labels: (labels, 1 - labels), "toxic", "clean")
+    if not n_toxic.any() or not n_clean.any():
+        return _refitted(ToxicityModel(buckets[:0], np.empty(0), np.empty(0), 0.0), rows, np.empty(0, bool))
+    share = n_toxic.sum() / (n_toxic.sum() + n_clean.sum())
+    ratios = np.log((n_toxic / share + PRIOR_COUNT) / (n_clean / (1 - share) + PRIOR_COUNT))
+
+    model, is_fitted = ToxicityModel(buckets, ratios, np.zeros(len(buckets)), 0.0), np.zeros(len(buckets), bool)
+    joining = _steepest(ratios * (share * (n_toxic + n_clean) - n_toxic), is_fitted)
+    while True:
+        is_fitted[joining] = True
+        model = _refitted(model, rows, is_fitted)
+        joining = _steepest(ratios * _error_sums(model.without_zeros(), rows), is_fitted)
+        if not len(joining):
+            return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -81,7 +104,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts get the score of any text without telling n-grams. Repeated rows get the same score.
     """
-    return annotate(docs, valid_text("text"), model.predict, "score double, predicted int")
+    return annotate(docs, valid_text("text"), model.without_zeros().predict, "score double, predicted int")
 
 
 def _present(texts: pa.Array, buckets: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -97,47 +120,84 @@ def _present(texts: pa.Array, buckets: np.ndarray | None = None) -> tuple[np.nda
     return pairs >> HASH_BITS, pairs & (1 << HASH_BITS) - 1
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for piece in pieces(batch, COUNTING_BYTES):
-            rows, found = _present(piece["text"])
-            marked, counts = np.unique(2 * found + piece["toxic"].to_numpy()[rows], return_counts=True)
-            buckets, is_toxic = np.divmod(marked, 2)
-            yield pa.record_batch({"bucket": buckets, "toxic": counts * is_toxic, "clean": counts * (1 - is_toxic)})
-
-
-def _telling_ngrams(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets with the highest chi-squared statistic, in order, and their log-count ratios."""
-    partial = examples.mapInArrow(_count_ngrams, "bucket bigint, toxic bigint, clean bigint")
-    counts = settle(partial.groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    n_toxic, n_clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not n_toxic or not n_clean:
-        return np.empty(0, np.int64), np.empty(0)
-    toxic, clean, share = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
-    ratio = F.log((toxic / share + PRIOR_COUNT) / (clean / (1 - share) + PRIOR_COUNT))
-    surprise = (toxic - share * (toxic + clean)) ** 2 / (toxic + clean + PRIOR_COUNT)
-    best = counts.orderBy(surprise.desc(), "bucket").limit(max_features).select("bucket", ratio.alias("ratio"))
-    return tuple(column.to_numpy() for column in best.toArrow().sort_by("bucket").columns)
-
-
-def _logistic_regression(examples: list[tuple[int, list[int]]], ratios: np.ndarray) -> tuple[np.ndarray, float]:
-    """Weights and bias under an elastic-net penalty, by accelerated proximal gradient descent."""
-    # Three imagined empty texts keep the bias finite whatever the labels are. Its feature is the last one.
-    labels, lists = zip((0, []), (0, []), (1, []), *examples)
-    features = np.concatenate([[*found, len(ratios)] for found in lists])
-    rows, scales = owners_of(offsets_of([len(found) + 1 for found in lists])), np.append(ratios, 1.0)
-    labels, is_penalized = np.array(labels), np.arange(len(scales)) < len(ratios)
-
-    # Row sums of the largest possible Hessian give each weight a step that cannot overshoot.
-    curvatures = np.abs(scales) * np.bincount(features, np.bincount(rows, np.abs(scales)[features])[rows]) / 4
-    steps = 1 / (curvatures + L2_PENALTY * is_penalized)
-    weights = ahead = np.zeros(len(scales))
-    for number in range(N_ITERATIONS):
-        errors = _sigmoid(np.bincount(rows, (scales * ahead)[features])) - labels
-        moved = ahead - steps * (scales * np.bincount(features, errors[rows]) + L2_PENALTY * is_penalized * ahead)
-        shrunk = np.sign(moved) * np.maximum(np.abs(moved) - steps * L1_PENALTY * is_penalized, 0)
-        weights, ahead = shrunk, shrunk + number / (number + 3) * (shrunk - weights)
-    return weights[:-1], float(weights[-1])
+def _bucket_lists(texts: pa.Array) -> tuple[pa.ListArray]:
+    rows, buckets = _present(texts)
+    offsets = offsets_of(np.bincount(rows, minlength=len(texts)))
+    return (pa.ListArray.from_arrays(offsets.astype(np.int32), buckets.astype(np.int32)),)
+
+
+def _places(lists: pa.ListArray, buckets: np.ndarray) -> pa.ListArray:
+    """For each list, the places among ``buckets`` of those that it has."""
+    found = lists.flatten().to_numpy()
+    used = np.flatnonzero(np.isin(found, buckets, kind="table"))
+    offsets = np.searchsorted(used, offsets_of(lists.value_lengths().to_numpy()))
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.searchsorted(buckets, found[used]).astype(np.int32))
+
+
+def _sums_by_bucket(
+    rows: DataFrame, compute: Callable[[pa.ListArray, np.ndarray], Sequence[np.ndarray]], *names: str
+) -> list[np.ndarray]:
+    """All buckets in order, then for each name a sum over their rows of what ``compute`` makes of lists and labels."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        is_seen, sums = np.zeros(1 << HASH_BITS, bool), np.zeros((len(names), 1 << HASH_BITS))
+        for batch in batches:
+            for piece in pieces(batch, COUNTING_BYTES):
+                lists = piece["buckets"]
+                found, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+                is_seen[found] = True
+                for total, values in zip(sums, compute(lists, piece["toxic"].to_numpy().astype(float))):
+                    np.add.at(total, found, np.repeat(values, lengths))
+        seen = np.flatnonzero(is_seen).astype(np.int32)
+        yield pa.record_batch([seen, *(total[seen] for total in sums)], ["bucket", *names])
+
+    partial = rows.mapInArrow(add_up, ", ".join(["bucket int", *(f"{name} double" for name in names)]))
+    return [column.to_numpy() for column in partial.groupBy("bucket").sum(*names).toArrow().sort_by("bucket").columns]
+
+
+def _error_sums(model: ToxicityModel, rows: DataFrame) -> np.ndarray:
+    """For all buckets in order, by how much the scores of their rows exceed the labels."""
+
+    def errors(lists: pa.ListArray, labels: np.ndarray) -> tuple[np.ndarray]:
+        places = _places(lists, model.buckets)
+        terms = (model.ratios * model.weights)[places.values.to_numpy()]
+        scores = _sigmoid(np.bincount(owners_of(places.offsets.to_numpy()), terms, len(lists)) + model.bias)
+        return (np.round((scores - labels) / ERROR_UNIT) * ERROR_UNIT,)
+
+    return _sums_by_bucket(rows, errors, "error")[1]
+
+
+def _steepest(gradient: np.ndarray, is_fitted: np.ndarray) -> np.ndarray:
+    """The n-grams that join the fit next. There are none only if no further weight would be worth its penalty."""
+    waiting = np.flatnonzero(~is_fitted & (np.abs(gradient) > L1_PENALTY + TOLERANCE))
+    return waiting[np.argsort(-np.abs(gradient[waiting]), kind="stable")[: max(LEAST_GROWTH, is_fitted.sum())]]
+
+
+def _refitted(model: ToxicityModel, rows: DataFrame, is_fitted: np.ndarray) -> ToxicityModel:
+    """The model with the bias and the marked weights that are best under an elastic-net penalty."""
+    buckets, ratios = model.buckets[is_fitted], model.ratios[is_fitted]
+    placed = annotate(rows, F.col("buckets"), lambda lists: (_places(lists, buckets),), "features array<int>")
+    # Sorted, so that rounding does not depend on the order in which the tasks returned.
+    table = placed.drop("buckets").toArrow().sort_by("key")
+    lists = table["features"].combine_chunks()
+    features = lists.flatten().to_numpy().astype(np.intp)
+    # Three imagined empty texts keep the bias finite whatever the labels are.
+    labels = np.append(table["toxic"].to_numpy(), [0, 0, 1])
+    lengths = np.append(lists.value_lengths().to_numpy(), [0, 0, 0])
+    starts = offsets_of(lengths)[:-1][lengths > 0]
+
+    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
+        weights, logits = point[:-1], np.full(len(labels), point[-1])
+        logits[lengths > 0] += np.add.reduceat((ratios * weights)[features], starts)
+        errors = _sigmoid(logits) - labels
+        loss = (np.logaddexp(0, logits) - labels * logits).sum() + L2_PENALTY * (weights**2).sum() / 2
+        gradient = ratios * np.bincount(features, np.repeat(errors, lengths), len(ratios)) + L2_PENALTY * weights
+        return loss, np.append(gradient, errors.sum())
+
+    weights, penalties = model.weights.copy(), np.append(np.full(len(ratios), L1_PENALTY), 0)
+    best = minimize(loss_and_gradient, np.append(weights[is_fitted], model.bias), penalties)
+    weights[is_fitted] = best[:-1]
+    return ToxicityModel(model.buckets, model.ratios, weights, float(best[-1]))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -2,13 +2,17 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from rehouse.llm import toxicity
 from rehouse.llm.queries import toxicity_scores
 from rehouse.llm.toxicity import labelled_sample, score_toxicity, train_toxicity_model
+from rehouse.llm.words import subwords
 from rehouse.operators.frames import literal_frame
 from tests.helpers import assert_rows, table_rows
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words
 
 # The abusive texts are made up for the tests.
 INSULTS = ["nincompoop", "blockhead", "dunderpate"]
@@ -46,6 +50,44 @@ def test_the_sample_is_bounded_and_skips_null_labels(spark):
     assert labelled_sample(docs, labels, max_examples=1).count() == 1
 
 
+def test_copies_take_one_place_in_the_sample(spark):
+    docs = documents(spark, ["copy"] * 98 + ["a", "b"])
+    labels = spark.range(100).selectExpr("id AS doc_id", "int(id = 7) AS toxic")
+    assert_rows(labelled_sample(docs, labels, max_examples=3), [("copy", 1), ("a", 0), ("b", 0)])
+
+
+def test_equal_texts_count_once(spark):
+    rows = [(f"{prose(n, 10)} {INSULTS[0] * (n % 2)}", n % 2) for n in range(40)]
+    once, often = (train_toxicity_model(literal_frame(spark, rows + [rows[1]] * n, SCHEMA)) for n in (0, 50))
+    assert once.weights.any() and np.array_equal(once.weights, often.weights) and once.bias == often.bias
+
+
+def test_the_fit_is_the_optimum_over_all_ngrams(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "LEAST_GROWTH", 600)
+    insults = ["".join(words((n, "insult"), 3)) for n in range(60)]
+    texts = [f"{prose(n, 10)} {insults[n // 2 % 60] * (n % 2)}" for n in range(1_200)]
+    labels = [n % 2 for n in range(1_200)]
+    model = train_toxicity_model(literal_frame(spark, zip(texts, labels), SCHEMA))
+    own = [np.unique(subwords(pa.array([text]), toxicity.NGRAM_SIZES, toxicity.HASH_BITS).buckets) for text in texts]
+    assert np.array_equal(model.buckets, np.unique(np.concatenate(own))) and np.count_nonzero(model.weights) > 1_500
+
+    gradient = toxicity.L2_PENALTY * model.weights
+    for buckets, error in zip(own, model.predict(pa.array(texts))[0] - labels):
+        places = np.searchsorted(model.buckets, buckets)
+        gradient[places] += error * model.ratios[places]
+    assert np.abs(gradient).max() < toxicity.L1_PENALTY + 0.01
+    assert np.abs(gradient + toxicity.L1_PENALTY * np.sign(model.weights))[model.weights != 0].max() < 0.01
+
+
+def test_held_out_recall_when_toxic_copies_hold_a_third_of_the_rows(spark):
+    rows = [(f"{prose(n, 40)} {INSULTS[n % 3] * (n % 4 == 0)}", int(n % 4 == 0)) for n in range(500)]
+    original = f"{prose('original', 400)} ninnyhammer"
+    copies = [(f"{original} {prose((n, 'edit'), 3 * (n % 2))}", 1) for n in range(200)]
+    model = train_toxicity_model(literal_frame(spark, rows[:400] + copies, SCHEMA))
+    held_out = score_toxicity(literal_frame(spark, rows[400:], SCHEMA), model)
+    assert_rows(held_out.groupBy("toxic", "predicted").count(), [(1, 1, 25), (0, 0, 75)])
+
+
 def test_held_out_accuracy(spark, larger_sample_dir):
     labels = {row["doc_id"]: row["toxic"] for row in table_rows(larger_sample_dir, "labels")}
     held_out = [row for row in toxicity_scores(spark, larger_sample_dir).collect() if row.held_out]
