@@ -103,12 +103,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     sets = settle(_from_texts(sets, similarity.sets_and_parities, "shingles array<bigint>, parity array<bigint>"))
 
     closest = followers.groupBy("node").agg(F.expr("max_by(pivot, struct(n_tables, pivot)) AS other"))
-    n_candidates = sets.count()
-    cores = connected_components(_confirmed(closest, sets, similarity.percent), max_edges=n_candidates)
+    cores = connected_components(_confirmed(closest, sets, similarity.percent))
     unsettled = _with_component(sets.join(_in_mixed_buckets(followers, cores), "node", "left_semi"), cores)
     pairs = settle(_pairs_across_components(settle(unsettled), similarity.percent))
     links = cores.union(_confirmed(pairs, sets, similarity.percent))
-    roots = connected_components(links, max_edges=n_candidates + pairs.count())
+    roots = connected_components(links)
 
     components = _with_component(classes, roots).select("digest", "component")
     component = F.coalesce("component", "node")

@@ -6,7 +6,8 @@ import pyarrow as pa
 
 from rehouse.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from rehouse.llm.queries import near_duplicate_report
-from tests.helpers import assert_rows, final_plan, table_rows
+from rehouse.operators import clusters
+from tests.helpers import NO_COALESCING, assert_rows, final_plan, settings, table_rows
 from tests.llm.corpus import ODD_TEXTS, components, documents, prose, shingles, with_clashes, words
 
 
@@ -61,6 +62,20 @@ def test_much_repeated_rows_are_not_compared_with_each_other(spark):
     assert "row_number(), 1, Partial" in final_plan(kept)
 
 
+def test_links_stay_spread_over_tasks(spark, monkeypatch):
+    n_tasks, materialize = [], clusters.materialize
+
+    def watched(edges):
+        n_tasks.append(edges.rdd.getNumPartitions())
+        return materialize(edges)
+
+    monkeypatch.setattr(clusters, "materialize", watched)
+    texts = [" ".join(words(n, 40)[:size]) for n in range(30) for size in (40, 39)]
+    with settings(spark, NO_COALESCING):
+        assert_rows(near_duplicate_groups(documents(spark, texts)), expected_rows(dict(enumerate(texts)), 5))
+    assert min(n_tasks) > 1
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).count() == 0
 
