@@ -31,7 +31,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    return find_secrets(read_table(spark, data_dir, "documents"), model).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), model, with_names=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS[:-1]),
         F.sha2(listed(of_kinds(*KINDS[:-1])), 256).alias("base_sha256"),

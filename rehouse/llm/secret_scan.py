@@ -63,18 +63,21 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(tuple(math.log2(one / other) for one, other in zip(random, ordinary)))
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_bits: float = MIN_BITS) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, min_bits: float = MIN_BITS, *, with_names: bool = False
+) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each secret in ``text``.
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start, then by kind as in
-    ``KINDS``; those of different kinds may overlap. The span of an assignment is its value. Null and empty texts
-    have none, texts of any length are scanned whole, and repeated rows get the same spans.
+    ``KINDS``; those of different kinds may overlap. The span of an assignment is its value, which is what a mask
+    should hide, or ``with_names`` the whole match from the name on. Null and empty texts have none, texts of any length
+    are scanned whole, and repeated rows get the same spans.
     """
     text = F.coalesce(valid_text("text"), F.lit(""))
 
     def assigned_value(match: Column) -> Column:
         value = F.regexp_extract(match, ASSIGNMENT, 2)
-        return F.when(F.length(value) >= MIN_ASSIGNED_LENGTH, value)
+        return F.when(F.length(value) >= MIN_ASSIGNED_LENGTH, match if with_names else value)
 
     def random_token(match: Column) -> Column:
         return F.when(model.bits(match) >= min_bits, match)

@@ -69,7 +69,16 @@ def test_report_is_exact_and_runs_no_python(spark, sample_dir):
     report = secret_report(spark, sample_dir)
     assert not any(node in final_plan(report) for node in ("Python", "Arrow", "Exchange"))
     for row, doc in zip(by_id(report), table_rows(sample_dir, "documents"), strict=True):
-        spans = [":".join(map(str, span)) for span in pattern_spans(doc["text"])]
+        spans = [":".join(map(str, span)) for span in pattern_spans(doc["text"], with_names=True)]
         assert row.base_sha256 == sha256(",".join(spans))
         assert row[1:4] == tuple(sum(span.startswith(kind) for span in spans) for kind in ("assign", "access", "hex"))
         assert set(spans) <= set(row.spans.split(",")) and bool(spans) == bool(row.spans)
+
+
+def test_a_reported_assignment_begins_at_its_name(spark, tmp_path):
+    texts = [f'😀 Token = "{HEX}"', "password: tooshort", None]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    assert [row[1:5] for row in by_id(secret_report(spark, str(tmp_path)))] == [
+        (1, 0, 1, sha256("assign:2:27,hex:11:27")),
+        *[(0, 0, 0, sha256(""))] * 2,
+    ]
