@@ -7,7 +7,7 @@ import re
 from collections.abc import Sequence
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rehouse.functions.sql_text import quoted
@@ -55,6 +55,16 @@ def flag_matches(rows: DataFrame, on: str, values: DataFrame, flag: str, like: D
     return lookup(rows, known, on, like=like).withColumn(flag, F.col(flag).isNotNull())
 
 
+def has_hot_key(like: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is among the commonest in a sample of ``like``, of which there are ``MAX_HOT_KEYS`` at most.
+
+    It is for choosing between two ways to the same result, so that only these rows need take the costlier one.
+    """
+    fingerprint = f"xxhash64({', '.join(map(quoted, keys))})"
+    hot = _hot_keys(like, fingerprint)
+    return F.expr(f"{fingerprint} IN ({', '.join(f'{key}L' for key in hot)})" if hot else "false")
+
+
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, sampled: DataFrame, fingerprint: str
 ) -> DataFrame:
@@ -82,11 +92,16 @@ def _fingerprint(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> str:
 
 def _salts_per_key(rows: DataFrame, fingerprint: str) -> str:
     """SQL: the number of salts for a key. The hot keys share out a fixed number by their size; others have one."""
-    sample = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(HOT_SAMPLE_FRACTION, seed=0)
-    counted = sample.groupBy("fingerprint").count().where(F.col("count") >= MIN_HOT_SAMPLE_ROWS)
-    hot = dict(counted.orderBy(F.desc("count")).take(MAX_HOT_KEYS))
+    hot = _hot_keys(rows, fingerprint)
     if not hot:
         return "1"
     per_row = SALTS_PER_TASK * shuffle_partitions(rows.sparkSession) / sum(hot.values())
     salts = ", ".join(f"{key}L, {math.ceil(n * per_row)}" for key, n in hot.items())
     return f"IF({fingerprint} IN ({', '.join(f'{key}L' for key in hot)}), map({salts})[{fingerprint}], 1)"
+
+
+def _hot_keys(rows: DataFrame, fingerprint: str) -> dict[int, int]:
+    """The fingerprints of the commonest keys, with their rows in a sample."""
+    sample = rows.selectExpr(f"{fingerprint} AS fingerprint").sample(HOT_SAMPLE_FRACTION, seed=0)
+    counted = sample.groupBy("fingerprint").count().where(F.col("count") >= MIN_HOT_SAMPLE_ROWS)
+    return dict(counted.orderBy(F.desc("count")).take(MAX_HOT_KEYS))

@@ -118,8 +118,8 @@ def upsert_records(change: Transaction, name: str, records: DataFrame, key: str,
     if name in change:
         records = _narrowed(records, change.tables[name].columns)
     keyed, keyless = records.where(column(key).isNotNull()), records.where(column(key).isNull())
-    newest, rank = keep_last(keyed, [key], FILE_ORDER), [F.col(field) for field in FILE_ORDER if may_be_late]
-    writes = [lambda: merge(change, name, newest, keyed.select(column(key)), rank)]
+    rank = [F.col(field) for field in FILE_ORDER if may_be_late]
+    writes = [lambda: merge(change, name, keyed, keyed.select(column(key)), rank, last_by=FILE_ORDER)]
     if n_rejected := seen["n_processed"] - seen["n_keyed"]:
         writes.append(lambda: merge(change, rejects_of(name), keyless, keyless.select("file_id", "rec_no")))
     change.create(rejects_of(name), dict(records.dtypes))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rehouse.functions.sql_text import column, quoted
@@ -16,7 +16,7 @@ from rehouse.operators.constraints import Field
 from rehouse.operators.dimensions import Dimension
 from rehouse.operators.entities import Entity
 from rehouse.operators.joins import lookup
-from rehouse.operators.keys import keep_last
+from rehouse.operators.keys import keep_last, thin_hot_keys
 from rehouse.operators.unique_insertion import insertion_outcomes
 from rehouse.session import together
 from rehouse.storage.key_ranges import PLACE, Refiling, is_filed_by
@@ -47,24 +47,38 @@ def upsert(change: Transaction, name: str, rows: DataFrame, key: Sequence[str],
     merge(change, name, rows, rows.select(*map(quoted, key)), [column(field) for field in order])
 
 
-def merge(change: Transaction, name: str, rows: DataFrame, keys: DataFrame, rank: Sequence[Column] = ()) -> None:
+def merge(
+    change: Transaction,
+    name: str,
+    rows: DataFrame,
+    keys: DataFrame,
+    rank: Sequence[Column] = (),
+    last_by: Sequence[str] = (),
+) -> None:
     """Of each key's row in ``rows`` and its stored one, keep that with the higher ``rank``; in a tie, the new one.
 
     ``keys`` has the key columns of the rows, in any number of copies, and should be cheap to read. The table is
     created, and its columns are added or widened, as the rows need.
+
+    With ``last_by``, a key may have many rows, of which the last in these columns counts. It is chosen in the same
+    shuffle that files the rows, which should then be cheap to read too.
     """
     change.create(name, {})
     change.widen(name, dict(rows.dtypes))
+    if last_by:
+        # Rows that lose must not use up serial numbers.
+        rows = (keep_last if change.tables[name].generated else thin_hot_keys)(rows, keys.columns, last_by)
     rows = change.with_generated(name, rows)
     table = change.tables[name]
     incoming = rows.selectExpr(*table.projection(rows.columns, table.defaults), "true AS _is_new")
 
     def winners(stored: DataFrame, plan: Refiling) -> DataFrame:
-        if not plan.stale:
+        if not plan.stale and not last_by:
             return plan.dealt(incoming.drop("_is_new"))
         both = plan.dealt(stored.withColumn("_is_new", F.lit(False)).union(incoming))
-        ranked = both.withColumn("_rank", F.struct(*rank, "_is_new"))
-        return keep_last(ranked, [*PLACE, *map(table.column_named, keys.columns)], ["_rank"]).drop("_is_new", "_rank")
+        rivals = Window.partitionBy(*PLACE, *map(column, keys.columns))
+        best_first = rivals.orderBy(*(value.desc() for value in (*rank, F.col("_is_new"), *map(column, last_by))))
+        return both.withColumn("_rank", F.row_number().over(best_first)).where("_rank = 1").drop("_is_new", "_rank")
 
     change.rewrite(name, keys, winners)
 

@@ -43,7 +43,7 @@ class Refiling:
         """Shuffle rows to where they are written. Grouping them by ``PLACE`` and the key needs no further shuffle."""
         n_slots = math.ceil(SLOTS_PER_TASK * shuffle_partitions(rows.sparkSession) / len(self.starts))
         slot = f"pmod(xxhash64({', '.join(map(quoted, self.key))}), {n_slots}) AS _slot"
-        return rows.selectExpr("*", f"{_range_of(self.position, self.starts)} AS _range", slot).repartition(*PLACE)
+        return _with_range(rows, self.position, self.starts).selectExpr("*", slot).repartition(*PLACE)
 
 
 def plan_refiling(table: Table, keys: DataFrame) -> Refiling | None:
@@ -54,9 +54,8 @@ def plan_refiling(table: Table, keys: DataFrame) -> Refiling | None:
     starts = [None, *(group[0].start for group in groups[1:])]
     typed = [f"try_cast({quoted(name)} AS {table.columns[table.column_named(name)]})" for name in keys.columns]
     n_keys, touched, marks = (
-        keys.selectExpr(*typed)
-        .toDF(*keys.columns)
-        .select(F.count("*"), F.expr(f"collect_set({_range_of(position, starts)})"), marks_of(position, 4 * N_RANGES))
+        _with_range(keys.selectExpr(*typed).toDF(*keys.columns), position, starts)
+        .select(F.count("*"), F.collect_set("_range"), marks_of(position, 4 * N_RANGES))
         .first()
     )
     if not n_keys:
@@ -95,14 +94,17 @@ def _position(table: Table, key: Sequence[str]) -> str:
     return f"shiftright(xxhash64({', '.join(values)}), 12)"
 
 
-def _range_of(position: str, starts: Sequence[int | None]) -> str:
-    """SQL: the number of the last start that a position has reached, by bisection."""
-    if len(starts) == 1:
-        return "0"
+def _with_range(rows: DataFrame, position: str, starts: Sequence[int | None]) -> DataFrame:
+    """Add ``_range``: the number of the last start that a row's position has reached, by bisection.
+
+    Each step is a projection of its own, since Spark would interpret a loop instead of compiling it.
+    """
     bounds = f"CAST(split('{','.join(map(str, starts[1:]))}', ',') AS array<bigint>)"
-    steps = ", ".join(str(1 << power) for power in reversed(range(len(starts).bit_length())))
-    has_reached = f"{position} >= get({bounds}, _low + _step - 1)"
-    return f"aggregate(array({steps}), 0, (_low, _step) -> IF({has_reached}, _low + _step, _low))"
+    placed = rows.selectExpr("*", f"{position} AS _position", "0 AS _range")
+    for step in (1 << power for power in reversed(range((len(starts) - 1).bit_length()))):
+        has_reached = f"_position >= get({bounds}, _range + {step - 1})"
+        placed = placed.withColumn("_range", F.expr(f"_range + IF({has_reached}, {step}, 0)"))
+    return placed.drop("_position")
 
 
 def _cuts(weighed: Sequence[tuple[int, float]], range_rows: float) -> list[int]:

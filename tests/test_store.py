@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from rehouse.functions.types import wider_type
 from rehouse.operators.frames import literal_frame
 from rehouse.plans import writes
+from rehouse.plans.loading import upsert_records
 from rehouse.session import side_by_side
 from rehouse.standard import CITIES, PRODUCTS
 from rehouse.storage import key_ranges
 from rehouse.storage.paths import Folder
 from rehouse.storage.scratch import materialize, scratch_scope
 from rehouse.storage.store import ConcurrentChange, Store, Transaction
-from tests.helpers import assert_rows, final_plan, settings
+from tests.helpers import assert_rows, final_plan, settings, shuffled_bytes
 
 
 def pairs(spark, *rows):
@@ -208,3 +209,17 @@ def test_a_scope_removes_just_its_own_scratch_tables(spark):
         assert [table.count() for table in inner] == [3, 3]
     assert outer.count() == 3
     assert not any(Folder(spark, file).exists() for table in inner for file in table.inputFiles())
+
+
+def test_the_last_record_of_each_key_is_chosen_in_the_shuffle_that_files_it(spark, store, monkeypatch):
+    monkeypatch.setattr(key_ranges, "MIN_RANGE_ROWS", 3000)
+    records = spark.range(30_000).selectExpr(
+        "IF(id % 3 = 0, 1, id % 25000) AS k", "sha2(string(id), 256) AS v", "1 AS uploaded_at", "1 AS file_id", "id"
+    )
+    records = records.withColumnRenamed("id", "rec_no")
+    stored = store.save("t", records.where("rec_no < 9").withColumns({"k": F.col("rec_no") - 3, "file_id": F.lit(2)}))
+    once = shuffled_bytes(spark, records.where("k != 1").repartition("k").collect)
+    with store.transaction() as change:
+        used = shuffled_bytes(spark, lambda: upsert_records(change, "t", records, "k"))
+    assert_rows(store.read("t"), {row.k: row for row in stored.collect() + records.collect()}.values())
+    assert once / 2 < used < 1.4 * once
