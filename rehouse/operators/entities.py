@@ -5,16 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rehouse.functions.conditions import any_of, first_label
-from rehouse.functions.sql_text import quoted
+from rehouse.functions.sql_text import column, quoted
 from rehouse.operators.constraints import Field
 from rehouse.operators.dimensions import Dimension
 from rehouse.operators.foreign_keys import ForeignKey
-from rehouse.operators.frames import is_small
-from rehouse.operators.joins import flag_matches, lookup
+from rehouse.operators.joins import flag_matches, has_hot_key, lookup
 from rehouse.operators.keys import keep_first
 from rehouse.storage.scratch import materialize
 
@@ -81,18 +80,22 @@ class Entity:
             return validated.where("reason IS NOT NULL").selectExpr("*", "1L AS n_skipped")
         return _losers(lookup(validated, self._contested_keys(validated, order), self.key), validated, order)
 
-    def split(self, validated: DataFrame, order: str | None) -> tuple[DataFrame, DataFrame]:
+    def split(
+        self, validated: DataFrame, order: str | None, like: DataFrame | None = None
+    ) -> tuple[DataFrame, DataFrame]:
         """Both :meth:`accepted` and :meth:`skipped`, from one decision per key.
 
-        Winners are found from the key and the order alone. If few keys are contested, only their rows and the invalid
-        ones are shuffled whole; otherwise all rows are shuffled once, for both results.
+        The rows are shuffled once, for both results. ``like`` is a cheaper frame with the same keys, in which to look
+        for very common ones.
         """
         if order is None:
             return self.accepted(validated, order), self.skipped(validated, order)
-        contested = materialize(self._contested_keys(validated, order))
-        judged = lookup(validated, contested, self.key)
-        if not is_small(contested):
-            judged = materialize(judged)
+        judged = self._judged(validated, order, validated if like is None else like)
+        # The other columns are needed only in the rejects.
+        needed = {name.lower() for name in (*self.columns, order, "reason")}
+        may_lose = F.expr("reason IS NOT NULL OR _n_rivals IS NOT NULL")
+        blanked = {name: F.when(may_lose, column(name)) for name in validated.columns if name.lower() not in needed}
+        judged = materialize(judged.withColumns(blanked), dense=True)
         unrivalled = self._typed(judged.where("_n_rivals IS NULL"), order)
         winners = self.accepted(judged.where(f"_n_rivals IS NOT NULL AND {order} <=> kept_{order}"), order)
         return unrivalled.union(winners), _losers(judged, validated, order)
@@ -120,10 +123,23 @@ class Entity:
         typed = [f"CAST({field.name} AS {field.spark_type}) AS {field.name}" for field in self.fields]
         return validated.where("reason IS NULL").selectExpr(*typed, *further)
 
+    def _judged(self, validated: DataFrame, order: str, like: DataFrame) -> DataFrame:
+        """The rows with the figures of their key, if it is contested. Those of very common keys stay where they are."""
+        is_hot, rivals = has_hot_key(like, [self.key]), Window.partitionBy(self.key)
+        figures = {name: figure.over(rivals) for name, figure in _rivalry(order).items()}
+        if_contested = {name: F.when(F.col("_n_rivals") > 1, F.col(name)) for name in figures}
+        usual, hot = validated.where(~is_hot).withColumns(figures).withColumns(if_contested), validated.where(is_hot)
+        return usual.unionByName(hot.join(F.broadcast(self._contested_keys(hot, order)), self.key, "left"))
+
     def _contested_keys(self, validated: DataFrame, order: str) -> DataFrame:
         """The keys that stand in several rows, with the order of the first valid one."""
-        first_valid = F.min(F.when(F.isnull("reason"), F.col(order))).alias(f"kept_{order}")
-        return validated.groupBy(self.key).agg(first_valid, F.count("*").alias("_n_rivals")).where("_n_rivals > 1")
+        figures = (figure.alias(name) for name, figure in _rivalry(order).items())
+        return validated.groupBy(self.key).agg(*figures).where("_n_rivals > 1")
+
+
+def _rivalry(order: str) -> dict[str, Column]:
+    """Aggregates over the rows of one key: the order of the first valid one, and their number."""
+    return {f"kept_{order}": F.min(F.when(F.isnull("reason"), F.col(order))), "_n_rivals": F.count("*")}
 
 
 def _losers(judged: DataFrame, validated: DataFrame, order: str) -> DataFrame:

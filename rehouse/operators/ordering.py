@@ -37,9 +37,19 @@ def number_rows(rows: DataFrame, id_column: str, by: Sequence[str] = (), after:
 
 
 def number_in_order(rows: DataFrame, id_column: str, order: str, after: int = 0) -> DataFrame:
-    """Lead each row with its place in a unique ``order``, counted from ``after`` + 1."""
-    totals = with_running_total(rows.selectExpr("*", "0 AS _all", "1L AS _one"), ["_all"], order, "_one")
-    return totals.selectExpr(f"running_total + {after} AS {quoted(id_column)}", *map(quoted, rows.columns))
+    """Lead each row with its place in a unique ``order``, counted from ``after`` + 1.
+
+    The rows are sorted into slices and numbered within each, in one shuffle. They come in runs of consecutive places.
+    """
+    in_order = rows.repartitionByRange(order).sortWithinPartitions(order)
+    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    sliced = materialize(in_order.withColumns(places), dense=True)
+    shifts = {}
+    for number, n_rows, first in sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_row")).collect()):
+        shifts[number], after = after + 1 - first, after + n_rows
+    listed = [shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)]
+    place = f"_row + from_json('{listed}', 'array<bigint>')[_slice]"
+    return sliced.selectExpr(f"{place} AS {quoted(id_column)}", *map(quoted, rows.columns))
 
 
 def with_previous(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:

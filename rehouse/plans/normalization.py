@@ -36,12 +36,12 @@ def normalize(
     def fill(entity: Entity) -> None:
         parents = {key.parent: change.read(key.parent) for key in entity.foreign_keys}
         validated = entity.validate(sources[entity], parents)
-        if parents:
+        if parents and order is None:
             validated = materialize(validated)
-        accepted, skipped = entity.split(validated, order)
+        accepted, skipped = entity.split(validated, order, like=sources[entity])
         together(
             target.spark,
-            lambda: store_entity(change, entity, accepted, like=validated),
+            lambda: store_entity(change, entity, accepted, like=sources[entity]),
             lambda: change.replace(rejects_of(entity.name), skipped),
         )
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +80,7 @@ def export_schema(stored: Snapshot, design: Sequence[Entity], target: str, datab
     folder.publish_text("4_staging.sql", staging)
 
     def write_rows(table: Definition) -> DataFrame:
-        inserts = materialize(_inserts(stored.read(table.name), table), ROWS_PER_INSERT * LONG_RECORD_BYTES)
+        inserts = _inserts(stored.read(table.name), table)
         inserts.select("statement").write.text(f"{folder.uri}/3_rows/{tables.index(table) + 1:03d}_{table.name}")
         return inserts
 
@@ -104,15 +107,30 @@ def _column_line(field: Field) -> str:
 
 
 def _inserts(rows: DataFrame, table: Definition) -> DataFrame:
-    """The rows in key order as INSERT statements, numbered by ``batch_no`` from 1."""
+    """The rows in key order as INSERT statements, numbered by ``batch_no`` from 1.
+
+    Lines are joined where the sort has left them. Only the batches that it has cut in two are shuffled as text.
+    """
     names = [field.name for field in table.fields]
     head = literal(f"INSERT INTO {quoted(table.name)} ({', '.join(map(quoted, names))}) VALUES")
     values = ", ".join(column_literal(quoted(field.name), field.spark_type) for field in table.fields)
     lines = number_in_order(rows.select(*map(quoted, names)), "_place", names[0]).selectExpr(
-        "_place",
-        f"int((_place - 1) div {ROWS_PER_INSERT} + 1) AS batch_no",
-        rf"concat('\n  (', concat_ws(', ', {values}), ')') AS line",
+        "_place - 1 AS place", rf"concat('\n  (', concat_ws(', ', {values}), ')') AS line"
     )
-    batches = lines.groupBy("batch_no").agg(F.expr("sort_array(collect_list(struct(_place, line))).line AS lines"))
-    statement = f"concat({head}, array_join(lines, ','), ';') AS statement"
-    return batches.selectExpr("batch_no", "size(lines) AS n_rows", statement)
+    runs = lines.mapInArrow(_joined_runs, "place bigint, n_rows int, lines string")
+    runs = materialize(runs, ROWS_PER_INSERT * LONG_RECORD_BYTES, dense=True)
+    runs = runs.selectExpr("*", f"int(place div {ROWS_PER_INSERT} + 1) AS batch_no")
+    mended = F.expr("array_join(sort_array(collect_list(struct(place, lines))).lines, ',')")
+    cut = runs.where(F.col("n_rows") < ROWS_PER_INSERT).groupBy("batch_no").agg(F.sum("n_rows").cast("int"), mended)
+    batches = runs.where(F.col("n_rows") == ROWS_PER_INSERT).select("batch_no", "n_rows", "lines").union(cut)
+    return batches.selectExpr("batch_no", "n_rows", f"concat({head}, lines, ';') AS statement")
+
+
+def _joined_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of consecutive lines that belong to one statement."""
+    for batch in batches:
+        places, lines = batch["place"].to_numpy(), batch["line"]
+        starts = np.flatnonzero((np.diff(places, prepend=-2) != 1) | (places % ROWS_PER_INSERT == 0))
+        runs = pa.ListArray.from_arrays(np.append(starts, len(places)).astype(np.int32), lines)
+        joined = pc.binary_join(runs, pa.scalar(",", lines.type))
+        yield pa.record_batch({"place": places[starts], "n_rows": runs.value_lengths(), "lines": joined})

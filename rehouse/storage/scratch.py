@@ -47,16 +47,16 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_scope.get() or _scratch_root(spark)}/{uuid.uuid4().hex}"
 
 
-def materialize(frame: DataFrame, max_row_bytes: int | None = None) -> DataFrame:
+def materialize(frame: DataFrame, max_row_bytes: int | None = None, *, dense: bool = False) -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
     Spark reads thousands of rows of a row group at once, whatever their size. For large rows, ``max_row_bytes``
-    keeps the groups so small that this fits into memory.
+    keeps the groups so small that this fits into memory. A ``dense`` table is compressed harder.
     """
     spark = frame.sparkSession
     path = scratch_folder(spark)
     limit = {"parquet.block.row.count.limit": max(ROW_GROUP_BYTES // max_row_bytes, 1)} if max_row_bytes else {}
-    frame.write.options(**limit).parquet(path)
+    frame.write.options(**limit).parquet(path, compression="zstd" if dense else None)
     return spark.read.schema(frame.schema).parquet(path)
 
 
