@@ -1,130 +1,212 @@
 """Measuring how nearly some columns of a flat table determine another.
 
-Values are first replaced by integer ids, so no text is shuffled more than that once. A value that occurs once can
-neither repeat a determinant nor agree with another row, and is left out before any combinations are formed.
+The rows are dealt into blocks of value ids once (see :mod:`rehouse.operators.value_blocks`). Every group of rows is
+then counted inside one block, unless it has only common values; just the counts of those few groups are shuffled.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rehouse.functions.sql_text import quoted
-from rehouse.operators.frames import literal_frame, spread
-from rehouse.operators.joins import lookup
-from rehouse.operators.profiling import filled_counts
-from rehouse.session import together
+from rehouse.operators.frames import literal_frame
+from rehouse.operators.value_blocks import NO_ANCHOR, Batches, Block, ValueIds, read_blocks, value_ids
 from rehouse.storage.scratch import materialize
 
 # Columns, by their places in the table.
 Places = tuple[int, ...]
 
+SORTED_BITS = 63
+# The last bits of an id are its mark. Rows are compared by the marks of so many columns at once.
+MARK_BITS, MARKS_PER_WORD = 4, 15
+MARK = (1 << MARK_BITS) - 1
+
+_COUNT_SCHEMA = "number bigint, value binary, dependent bigint, n bigint"
+_COUNT_ARROW_SCHEMA = pa.schema({"number": pa.int64(), "value": pa.binary(), "dependent": pa.int64(), "n": pa.int64()})
+
 
 class Spread(NamedTuple):
     """The rows in which a determinant has no null, its values there, and per column a lower bound on the exceptions."""
 
     n_records: int
     n_values: int
-    least_exceptions: list[int]
+    least_exceptions: dict[int, int]
 
 
-def value_ids(rows: DataFrame) -> DataFrame:
-    """The distinct rows, each with its number of copies ``n`` and the ``ids`` of its values.
+class _Groups(NamedTuple):
+    """Groups whose determinant other blocks have too: its ``ids``, and their ``sizes`` here.
 
-    Within a column, equal values have equal ids. The id of null is null, and that of a value in only one row negative.
+    Those that go on in other blocks have the ids of their ``dependents``.
     """
-    texts = ", ".join(f"CAST({quoted(name)} AS string)" for name in rows.columns)
-    counted = rows.groupBy(F.expr(f"array({texts}) AS texts")).agg(F.count("*").alias("n"))
-    numbered = materialize(spread(counted, "texts").withColumn("row", F.monotonically_increasing_id()))
-    cells = numbered.selectExpr("row", "n", "posexplode(texts) AS (place, value)").where("value IS NOT NULL")
-    values = cells.groupBy("place", "value").agg(F.min("row").alias("id"), F.sum("n").alias("n"))
-    named = lookup(cells, materialize(values.where("n > 1").drop("n")), ["place", "value"])
-    ids = ", ".join(f"max(IF(place = {place}, coalesce(id, ~row), NULL))" for place in range(len(rows.columns)))
-    return materialize(spread(named.groupBy("row", "n").agg(F.expr(f"array({ids}) AS ids")), "row").drop("row"))
+
+    ids: list[np.ndarray]
+    sizes: np.ndarray
+    dependents: np.ndarray | None = None
+
+
+_Counts = Iterator[tuple[tuple, int | _Groups]]
 
 
-def functional_dependencies(rows: DataFrame, encoded: DataFrame | None = None) -> DataFrame:
+def functional_dependencies(rows: DataFrame, encoded: ValueIds | None = None) -> DataFrame:
     """For each ordered pair of columns, how nearly the ``determinant`` fixes the ``dependent``.
 
     ``n_records`` rows have a determinant, in ``n_values`` values. ``n_exceptions`` is the fewest of them to remove
     for the dependency to hold; a null dependent is a value like any other. ``encoded`` are the rows' value ids.
-
-    Each determinant value keeps its largest group of equal dependents, which has at least one row. So only groups
-    of several rows matter, and all others are dropped as soon as they are counted. Each two filled columns are
-    counted once, for both directions; groups of null dependents come from per-value totals.
     """
     names, places = rows.columns, range(len(rows.columns))
-    encoded = value_ids(rows) if encoded is None else encoded
-    repeated = encoded.selectExpr("*", "posexplode(ids) AS (own, value)").where("value >= 0")
-
-    of_values = (
-        repeated.selectExpr("*", f"posexplode(slice(ids, own + 2, {len(names)})) AS (gap, beside)")
-        .where("beside >= 0")
-        .groupBy("own", "value", F.expr("own + gap + 1 AS other"), "beside")
-        .agg(F.sum("n").alias("n"))
-        .where("n > 1")
-        .selectExpr("n", "stack(2, own, value, other, other, beside, own) AS (own, value, other)")
-    )
-    # A column's group with itself is the whole value, which gives the rows that repeat one.
-    sizes = ", ".join(f"sum(IF(own = {place} OR ids[{place}] IS NULL, n, 0))" for place in places)
-    of_nulls = (
-        repeated.groupBy("own", "value")
-        .agg(F.expr(f"array({sizes}) AS sizes"))
-        .selectExpr("own", "value", "posexplode_outer(sizes) AS (other, n)")
-        .where("n > 1")
-    )
-    largest = of_values.unionByName(of_nulls).groupBy("own", "other", "value").agg(F.max("n").alias("n"))
-    per_pair = largest.groupBy("own", "other").agg(F.sum(F.col("n") - 1))
-    n_filled, found = together(rows.sparkSession, lambda: filled_counts(rows), per_pair.collect)
-
-    agreeing = Counter({(own, other): n for own, other, n in found})
+    encoded = value_ids(materialize(_as_texts(rows))) if encoded is None else encoded
+    # A column always agrees with itself, which gives the rows that repeat a value.
+    agreeing = agreeing_repeats(encoded, [((own,), other) for own, other in itertools.product(places, places)])
     measured = []
     for own, other in itertools.permutations(places, 2):
-        n_records, n_repeats = n_filled[names[own]], agreeing[own, own]
-        measured.append((names[own], names[other], n_records, n_records - n_repeats, n_repeats - agreeing[own, other]))
+        n_records, n_repeats, n_agreeing = encoded.n_filled[own], agreeing[(own,), own], agreeing[(own,), other]
+        measured.append((names[own], names[other], n_records, n_records - n_repeats, n_repeats - n_agreeing))
     schema = "determinant string, dependent string, n_records bigint, n_values bigint, n_exceptions bigint"
     holds = F.expr("n_records > 0 AND n_exceptions = 0")
     return literal_frame(rows.sparkSession, measured, schema).withColumn("holds", holds)
 
 
-def spreads(encoded: DataFrame, determinants: Sequence[Places], n_columns: int) -> dict[Places, Spread]:
-    """Measure many determinants in one pass over value ids. Those that are null in every row are left out.
+def spreads(encoded: ValueIds, candidates: Mapping[Places, Collection[int]]) -> dict[Places, Spread]:
+    """Measure many determinants and their possible dependents in one pass. Those null in every row are left out.
 
-    Each dependent is reduced to one bit. Of the rows with one determinant value, all with either bit are certainly
-    exceptions, which rules out most dependencies without ever grouping by the dependent.
+    The rows of each value are lined up. Of two neighbours whose dependents differ one is an exception, and no row has
+    more than two neighbours. That rules out most dependencies without ever grouping by the dependent.
     """
-    ones = [F.expr(f"sum(n * (hash(ids[{place}]) & 1)) AS ones{place}") for place in range(n_columns)]
-    groups = _with_values(encoded, determinants).groupBy("number", "value").agg(F.sum("n").alias("n"), *ones)
-    fewer = ", ".join(f"sum(IF(value IS NULL, 0, least(ones{place}, n - ones{place})))" for place in range(n_columns))
-    totals = groups.groupBy("number").agg(F.sum("n"), F.expr("sum(IF(value IS NULL, n, 1))"), F.expr(f"array({fewer})"))
-    return {determinants[number]: Spread(*figures) for number, *figures in totals.collect()}
-
 
-def agreeing_repeats(encoded: DataFrame, dependencies: Sequence[tuple[Places, int]]) -> Counter:
-    """For pairs of a determinant and a dependent, the most rows that can repeat a value and agree with it."""
+    def count(block: Block) -> _Counts:
+        words = _marks(block)
+        for key, dependents in candidates.items():
+            if block.anchor == NO_ANCHOR:
+                is_filled = functools.reduce(np.logical_and, [block.is_filled[place] for place in key])
+                yield (key, "records"), np.count_nonzero(is_filled)
+            if block.anchor not in (NO_ANCHOR, *key) or not (is_own := block.owns(key)).any():
+                continue
+            rows, is_first = _lined_up(block, key, is_own)
+            repeats = np.flatnonzero(~is_first)
+            if block.anchor == NO_ANCHOR:
+                ids, sizes = _groups(block, key, rows, is_first)
+                yield (key, "repeats"), _Groups(ids, sizes, np.zeros_like(sizes))
+            else:
+                yield (key, "repeats"), len(repeats)
+            earlier, later = rows[repeats - 1], rows[repeats]
+            unlike = [word[earlier] ^ word[later] for word in words]
+            for place in dependents:
+                word, at = divmod(place, MARKS_PER_WORD)
+                yield (key, place), np.count_nonzero(unlike[word] & MARK << MARK_BITS * at)
+
+    figures = [(key, figure) for key in candidates for figure in ("records", "repeats", *candidates[key])]
+    totals = _totals(encoded, figures, set().union(*candidates), count)
+    return {
+        key: Spread(n, n - totals[key, "repeats"], {place: (totals[key, place] + 1) // 2 for place in dependents})
+        for key, dependents in candidates.items()
+        if (n := totals[key, "records"])
+    }
+
+
+def agreeing_repeats(encoded: ValueIds, dependencies: Sequence[tuple[Places, int]]) -> Counter:
+    """For distinct pairs of a determinant and a dependent, the most rows that can repeat a value and agree with it.
+
+    Each determinant value keeps its largest group of equal dependents.
+    """
     if not dependencies:
         return Counter()
-    dependent = F.expr(f"ids[from_json('{[place for _, place in dependencies]}', 'array<int>')[number]]")
-    rows = _with_values(encoded, [determinant for determinant, _ in dependencies]).where("value IS NOT NULL")
-    groups = rows.groupBy("number", "value", dependent).agg(F.sum("n").alias("n")).where("n > 1")
+
+    def count(block: Block) -> _Counts:
+        for key, place in dependencies:
+            if block.anchor not in (NO_ANCHOR, *key, place):
+                continue
+            is_own = block.owns(key)
+            if block.anchor == NO_ANCHOR:
+                is_own = is_own & (block.is_common[place] | ~block.is_filled[place])
+            if not is_own.any():
+                continue
+            (*ids, dependents), sizes = _groups(block, (*key, place), *_lined_up(block, (*key, place), is_own))
+            if block.anchor == NO_ANCHOR:
+                yield (key, place), _Groups(ids, sizes, dependents)
+                continue
+            starts = np.flatnonzero(functools.reduce(np.logical_or, map(_is_new, ids)))
+            largest = np.maximum.reduceat(sizes, starts)
+            if block.anchor in key:
+                yield (key, place), largest.sum() - len(largest)
+            else:
+                yield (key, place), _Groups([own[starts] for own in ids], largest)
+
+    return _totals(encoded, dependencies, {own for key, place in dependencies for own in (*key, place)}, count)
+
+
+def _as_texts(rows: DataFrame) -> DataFrame:
+    renamed = rows.toDF(*(f"text{place}" for place in range(len(rows.columns))))
+    return renamed.select(*(F.col(name).cast("string") for name in renamed.columns))
+
+
+def _totals(encoded: ValueIds, figures: Sequence, anchors: set[int], count: Callable[[Block], _Counts]) -> Counter:
+    """Per figure, the sum of the blocks' numbers, and of the repeats in the largest group of each shared value."""
+    numbers, n_common = {figure: number for number, figure in enumerate(figures)}, encoded.n_common
+
+    def run(batches: Batches) -> Batches:
+        settled = np.zeros(len(numbers), np.int64)
+        for block in read_blocks(batches, n_common):
+            for figure, found in count(block):
+                if isinstance(found, _Groups):
+                    yield _count_rows(np.full(len(found.sizes), numbers[figure]), _joined(found.ids), *found[1:])
+                else:
+                    settled[numbers[figure]] += found
+        used = np.flatnonzero(settled)
+        yield _count_rows(used, pa.nulls(len(used), pa.binary()), settled[used], np.zeros_like(used))
+
+    counted = encoded.blocks.where(F.col("anchor").isin(NO_ANCHOR, *anchors)).mapInArrow(run, _COUNT_SCHEMA)
+    groups = counted.groupBy("number", "value", "dependent").agg(F.expr("IF(dependent IS NULL, max(n), sum(n)) AS n"))
     largest = groups.groupBy("number", "value").agg(F.max("n").alias("n"))
-    totals = largest.groupBy("number").agg(F.sum(F.col("n") - 1))
-    return Counter({dependencies[number]: n for number, n in totals.collect()})
+    totals = largest.groupBy("number").agg(F.expr("sum(n) - count(value)"))
+    return Counter({figures[number]: n for number, n in totals.collect()})
 
 
-def _with_values(encoded: DataFrame, determinants: Sequence[Places]) -> DataFrame:
-    """Each row with the ``number`` and ``value`` of each of some determinants of one size that has no null in it.
+def _count_rows(numbers: np.ndarray, values: pa.Array, n: np.ndarray, dependents: np.ndarray | None) -> pa.RecordBatch:
+    dependents = pa.nulls(len(n), pa.int64()) if dependents is None else dependents.astype(np.int64)
+    return pa.record_batch([numbers, values, dependents, n], schema=_COUNT_ARROW_SCHEMA)
 
-    The value is null if it contains one that no other row has.
-    """
-    listed = f"from_json('{[list(determinant) for determinant in determinants]}', 'array<array<int>>')"
-    members = [f"ids[places[{at}]]" for at in range(len(determinants[0]))]
-    rows = encoded.selectExpr("*", f"posexplode({listed}) AS (number, places)")
-    filled = rows.where(" AND ".join(f"{member} IS NOT NULL" for member in members))
-    can_repeat = " AND ".join(f"{member} >= 0" for member in members)
-    return filled.selectExpr("*", f"IF({can_repeat}, struct({', '.join(members)}), NULL) AS value")
+
+def _joined(ids: Sequence[np.ndarray]) -> pa.Array:
+    """The ids of several columns as one binary value per row."""
+    data = pa.py_buffer(np.stack(ids, axis=1).astype("<u4"))
+    return pa.Array.from_buffers(pa.binary(4 * len(ids)), len(ids[0]), [None, data]).cast(pa.binary())
+
+
+def _marks(block: Block) -> list[np.ndarray]:
+    """The marks of each row, packed into words."""
+    shares = (block.ids[first : first + MARKS_PER_WORD] for first in range(0, len(block.ids), MARKS_PER_WORD))
+    return [sum((ids & MARK).astype(np.int64) << MARK_BITS * at for at, ids in enumerate(share)) for share in shares]
+
+
+def _lined_up(block: Block, places: Places, is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The chosen rows in the order of their ids in some columns, and whether each is the first with these ids."""
+    rows = np.flatnonzero(is_chosen)
+    packed, n_bits = np.zeros(len(rows), np.int64), 0
+    for ids in [*(block.ids[place][rows] for place in places), rows]:
+        width = int(ids.max()).bit_length()
+        if n_bits + width > SORTED_BITS:
+            packed, n_bits = np.unique(packed, return_inverse=True)[1], len(rows).bit_length()
+        packed <<= width
+        packed |= ids
+        n_bits += width
+    packed.sort()
+    return packed & (1 << width) - 1, _is_new(packed >> width)
+
+
+def _groups(block: Block, places: Places, rows: np.ndarray, is_first: np.ndarray) -> tuple[list, np.ndarray]:
+    """The ids and the size of each group among rows that are lined up."""
+    starts = np.flatnonzero(is_first)
+    firsts = rows[starts]
+    return [block.ids[place][firsts] for place in places], np.diff(starts, append=len(rows))
+
+
+def _is_new(values: np.ndarray) -> np.ndarray:
+    return np.append(True, values[1:] != values[:-1])

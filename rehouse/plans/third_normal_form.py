@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from rehouse.functions.conditions import commonest
 from rehouse.functions.sql_text import column, quoted
-from rehouse.operators.determinants import Places, agreeing_repeats, functional_dependencies, spreads, value_ids
+from rehouse.operators.determinants import Places, agreeing_repeats, functional_dependencies, spreads
 from rehouse.operators.frames import literal_frame
 from rehouse.operators.joins import lookup
 from rehouse.operators.profiling import column_profile
+from rehouse.operators.value_blocks import value_ids
 from rehouse.session import side_by_side, together
 from rehouse.storage.store import Snapshot, Store
 
@@ -125,7 +126,7 @@ def _minimal_dependencies(records: DataFrame) -> dict[tuple[Places, int], int]:
             undetermined.setdefault(key, set()).add(place)
 
     while candidates := _extensions(undetermined, holding):
-        measured, n_tried = spreads(encoded, list(candidates), len(names)), sum(map(len, candidates.values()))
+        measured, n_tried = spreads(encoded, candidates), sum(map(len, candidates.values()))
         limits = {
             (key, place): _allowed_exceptions(found.n_records, found.n_values, columns[place], n_tried)
             for key, found in measured.items()
