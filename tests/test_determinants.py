@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from rehouse.operators import determinants, value_blocks
+from rehouse.operators.determinants import functional_dependencies
 from rehouse.plans.third_normal_form import derive_design
-from tests.helpers import shuffled_bytes
+from tests.helpers import assert_rows, shuffled_bytes
 
 
 def by_hand(rows: list, key: tuple[int, ...], place: int) -> tuple[int, int, int]:
@@ -56,3 +57,10 @@ def test_counts_are_exact_with_common_rare_and_null_values_in_many_blocks(spark,
 def test_rows_are_not_shuffled_for_each_determinant_that_is_tried(spark):
     records = unrelated_columns(spark, 10_000, 8, 150)
     assert 0 < shuffled_bytes(spark, lambda: derive_design(records)) < 300 * 10_000
+
+
+def test_rows_are_not_shuffled_for_each_pair_of_columns(spark):
+    records, measured = unrelated_columns(spark, 5_000, 20, 1000), []
+    assert 0 < shuffled_bytes(spark, lambda: measured.extend(functional_dependencies(records).collect())) < 1000 * 5_000
+    rows, pairs = records.collect(), itertools.permutations(range(20), 2)
+    assert_rows(measured, [(f"c{own}", f"c{other}", *by_hand(rows, (own,), other), False) for own, other in pairs])
