@@ -29,6 +29,8 @@ MAX_EXAMPLES = 20_000
 PRIOR_COUNT = 8
 L1_PENALTY, L2_PENALTY = 1.0, 1.0
 COUNTING_BYTES = 1 << 20
+# The n-grams of a text take about a hundred times its bytes while they are sorted.
+TEXT_BYTES = 1 << 18
 # A pass lets so many n-grams join the fit, or doubles their number. This sets the number of passes, not the optimum.
 LEAST_GROWTH = 8_192
 # Multiples of this add up exactly, in whatever order the tasks return.
@@ -81,7 +83,7 @@ def train_toxicity_model(examples: DataFrame) -> ToxicityModel:
     text, toxic = F.coalesce(valid_text("text"), F.lit("")), F.col("toxic").cast("boolean").cast("int")
     texts = examples.groupBy(text.alias("text")).agg(F.max(toxic).alias("toxic")).dropna(subset="toxic")
     keyed = texts.withColumn("key", F.xxhash64("text"))
-    rows = settle(annotate(keyed, F.col("text"), _bucket_lists, "buckets array<int>", COUNTING_BYTES).drop("text"))
+    rows = settle(annotate(keyed, F.col("text"), _bucket_lists, "buckets array<int>", TEXT_BYTES).drop("text"))
 
     buckets, n_toxic, n_clean = _sums_by_bucket(rows, lambda _, labels: (labels, 1 - labels), "toxic", "clean")
     if not n_toxic.any() or not n_clean.any():
@@ -104,7 +106,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Null and empty texts get the score of any text without telling n-grams. Repeated rows get the same score.
     """
-    return annotate(docs, valid_text("text"), model.without_zeros().predict, "score double, predicted int")
+    return annotate(docs, valid_text("text"), model.without_zeros().predict, "score double, predicted int", TEXT_BYTES)
 
 
 def _present(texts: pa.Array, buckets: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -138,23 +140,27 @@ def _sums_by_bucket(
     rows: DataFrame, compute: Callable[[pa.ListArray, np.ndarray], Sequence[np.ndarray]], *names: str
 ) -> list[np.ndarray]:
     """All buckets in order, then for each name a sum over their rows of what ``compute`` makes of lists and labels."""
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        is_seen, sums = np.zeros(1 << HASH_BITS, bool), np.zeros((len(names), 1 << HASH_BITS))
-        for batch in batches:
-            for piece in pieces(batch, COUNTING_BYTES):
-                lists = piece["buckets"]
-                found, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-                is_seen[found] = True
-                for total, values in zip(sums, compute(lists, piece["toxic"].to_numpy().astype(float))):
-                    np.add.at(total, found, np.repeat(values, lengths))
-        seen = np.flatnonzero(is_seen).astype(np.int32)
-        yield pa.record_batch([seen, *(total[seen] for total in sums)], ["bucket", *names])
-
-    partial = rows.mapInArrow(add_up, ", ".join(["bucket int", *(f"{name} double" for name in names)]))
+    schema = ", ".join(["bucket int", *(f"{name} double" for name in names)])
+    partial = rows.mapInArrow(lambda batches: [_added_up(batches, compute, names)], schema)
     return [column.to_numpy() for column in partial.groupBy("bucket").sum(*names).toArrow().sort_by("bucket").columns]
 
 
+def _added_up(batches: Iterator[pa.RecordBatch], compute: Callable, names: Sequence[str]) -> pa.RecordBatch:
+    """One task's sums. They are kept only for the buckets that it has seen, which are few among all."""
+    seen, sums = np.empty(0, np.int32), np.empty((len(names), 0))
+    for batch in batches:
+        for piece in pieces(batch, COUNTING_BYTES):
+            lists = piece["buckets"]
+            found, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
+            known, earlier = seen, sums
+            seen = sorted_set(np.append(known, found))
+            sums, places = np.zeros((len(names), len(seen))), np.searchsorted(seen, found)
+            sums[:, np.searchsorted(seen, known)] = earlier
+            for total, values in zip(sums, compute(lists, piece["toxic"].to_numpy().astype(float))):
+                np.add.at(total, places, np.repeat(values, lengths))
+    return pa.record_batch([seen, *sums], ["bucket", *names])
+
+
 def _error_sums(model: ToxicityModel, rows: DataFrame) -> np.ndarray:
     """For all buckets in order, by how much the scores of their rows exceed the labels."""
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -94,3 +95,17 @@ def test_held_out_accuracy(spark, larger_sample_dir):
     toxic, clean = ([row for row in held_out if labels.get(row.doc_id) == label] for label in (1, 0))
     assert sum(row.predicted for row in toxic) >= 0.5 * len(toxic)
     assert sum(row.predicted for row in clean) <= 0.03 * len(clean)
+
+
+def test_a_task_holds_sums_only_for_the_buckets_that_it_has_seen():
+    last = (1 << toxicity.HASH_BITS) - 1
+    schema = pa.schema({"buckets": pa.list_(pa.int32()), "toxic": pa.int32()})
+    batches = [pa.record_batch([lists, [1, 0]], schema=schema) for lists in ([[7, last], []], [[3, 7], [7]])]
+    tracemalloc.start()
+    try:
+        sums = toxicity._added_up(iter(batches), lambda _, labels: (labels, 1 - labels), ["toxic", "clean"])
+        _, most_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sums.to_pydict() == {"bucket": [3, 7, last], "toxic": [1, 2, 1], "clean": [0, 1, 0]}
+    assert most_bytes < 1 << 20
