@@ -5,19 +5,21 @@ several columns thus meet in a block of any of them, and however many sets are t
 
 A common value would overfill its block, and gets none. Groups that have only common values are counted in further
 blocks without an anchor, which have every row once, and Spark adds those counts up.
+
+A row goes to many blocks, so its texts are replaced by numbers first. For that the table is read in chunks, each chunk
+sends its distinct texts to where they are numbered, and only the numbers come back.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,11 @@ COMMON_SHARE = 1 / 64
 MIN_COMMON_SAMPLE_ROWS = 32
 
 _BLOCK_SCHEMA = "anchor bigint, n_rows bigint, ids array<binary>"
+# What a chunk has for one slot of a column's values. Its piece without a slot says which value each row has.
+_PIECE_SCHEMA = "chunk bigint, place bigint, slot bigint, data binary"
+_PIECE_ARROW_SCHEMA = pa.schema({"chunk": pa.int64(), "place": pa.int64(), "slot": pa.int64(), "data": pa.binary()})
+_PIECE_BYTES = 1 << 20
+_NO_SLOT = -1
 
 
 class ValueIds(NamedTuple):
@@ -73,25 +80,23 @@ def value_ids(rows: DataFrame) -> ValueIds:
     common = _common_values(texts, min(COMMON_SHARE * n_rows, block_rows))
 
     n_blocks = [max(math.ceil(n / block_rows), min(n // LEAST_BLOCK_ROWS, LEAST_BLOCKS), 1) for n in n_filled]
-    anchored = (
-        texts.select("*", *(F.pmod(F.hash(name), n).alias(f"slot_{name}") for name, n in zip(names, n_blocks)))
-        .mapInArrow(functools.partial(_deal, common), "anchor bigint, slot bigint, texts binary")
-        .repartition(shuffle_partitions(rows.sparkSession), "anchor", "slot")
-        .groupBy("anchor", "slot")
-        .applyInArrow(lambda parts: _anchored_block(common, parts), _BLOCK_SCHEMA)
-    )
-    plain = texts.mapInArrow(functools.partial(_plain_blocks, common), _BLOCK_SCHEMA)
-    return ValueIds(materialize(plain.union(anchored), ROW_GROUP_BYTES), list(map(len, common)), n_filled)
+    slotted = texts.select("*", *(F.pmod(F.hash(name), n).alias(f"slot_{name}") for name, n in zip(names, n_blocks)))
+    # Stored, because both halves must come from the same chunks even if a task is repeated.
+    pieces, n_common = materialize(slotted.mapInArrow(_cut, _PIECE_SCHEMA), _PIECE_BYTES), list(map(len, common))
+    has_texts = F.col("slot") != _NO_SLOT
+    numbered = _per_group(pieces.where(has_texts), ["place", "slot"], lambda own: _number(common, n_blocks, own))
+    dealt = _per_group(numbered.union(pieces.where(~has_texts)), ["chunk"], lambda own: _deal(n_common, n_blocks, own))
+    blocks = _per_group(dealt, ["place", "slot"], lambda own: _block(n_common, own), _BLOCK_SCHEMA)
+    return ValueIds(materialize(blocks, ROW_GROUP_BYTES), n_common, n_filled)
 
 
 def read_blocks(batches: Batches, n_common: Sequence[int]) -> Iterator[Block]:
     """The blocks that a task has been given."""
     for batch in batches:
-        for anchor, n_rows, stored in zip(batch["anchor"].to_pylist(), batch["n_rows"].to_pylist(), batch["ids"]):
-            if n_rows:
-                ids = [np.frombuffer(data, f"<u{len(data) // n_rows}") for data in stored.as_py()]
-                is_common = [(own > 0) & (own <= n) for own, n in zip(ids, n_common)]
-                yield Block(anchor, ids, [own > 0 for own in ids], is_common)
+        for anchor, stored in zip(batch["anchor"].to_pylist(), batch["ids"]):
+            ids = [_told_apart(n, _values(data)) for n, data in zip(n_common, stored.values)]
+            is_common = [(own > 0) & (own <= n) for own, n in zip(ids, n_common)]
+            yield Block(anchor, ids, [own > 0 for own in ids], is_common)
 
 
 def _common_values(texts: DataFrame, n_rows: float) -> list[pa.Array]:
@@ -116,52 +121,118 @@ def _chunks(batches: Batches) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _deal(common: Sequence[pa.Array], batches: Batches) -> Batches:
-    """For each block, its rows' texts, one column after the other. So they take far fewer bytes than row by row."""
-    for chunk in _chunks(batches):
-        columns, slots = chunk.columns[: len(common)], chunk.columns[len(common) :]
-        cells = pa.concat_arrays([piece for texts in columns for piece in texts.chunks])
-        starts = np.arange(len(columns))[:, None] * len(chunk)
-        for anchor, texts in enumerate(columns):
-            is_dealt = pc.and_not(texts.is_valid(), pc.is_in(texts, common[anchor]))
-            dealt = pa.table({"slot": slots[anchor], "row": np.arange(len(chunk))}).filter(is_dealt)
-            parts = dealt.group_by("slot", use_threads=False).aggregate([("row", "list")])
-            if packed := [_packed(cells.take((starts + rows.values.to_numpy()).ravel())) for rows in parts["row_list"]]:
-                place = {"anchor": [anchor] * len(packed), "slot": parts["slot"].to_pylist()}
-                yield pa.record_batch(place | {"texts": packed})
-
-
-def _packed(texts: pa.Array) -> bytes:
-    sink, bare = pa.BufferOutputStream(), dict.fromkeys(("use_dictionary", "write_statistics", "store_schema"), False)
-    table = pa.table({"text": texts})
-    pq.write_table(table, sink, compression="zstd", column_encoding="DELTA_LENGTH_BYTE_ARRAY", **bare)
+def _per_group(
+    pieces: DataFrame, keys: Sequence[str], step: Callable[[pa.Table], pa.Table], schema: str = _PIECE_SCHEMA
+) -> DataFrame:
+    """Pieces are packed too tightly for Spark to tell from their bytes how many tasks they are worth."""
+    return pieces.repartition(shuffle_partitions(pieces.sparkSession), *keys).groupBy(*keys).applyInArrow(step, schema)
+
+
+def _cut(batches: Batches) -> Batches:
+    """Per chunk and column, the distinct texts slot by slot, and each row's rank among them all (0 for null)."""
+    for number, chunk in enumerate(_chunks(batches), start=TaskContext.get().partitionId() << 32):
+        n_columns = chunk.num_columns // 2
+        for place in range(n_columns):
+            encoded = chunk[place].combine_chunks().dictionary_encode()
+            codes, n_codes = encoded.indices.fill_null(-1).to_numpy() + 1, len(encoded.dictionary) + 1
+            slots, ranks = np.full(n_codes, _NO_SLOT), np.zeros(n_codes, np.uint32)
+            slots[codes] = chunk[n_columns + place].to_numpy()
+            order, spans = _by_slot(slots[1:])
+            ranks[order + 1] = np.arange(1, n_codes)
+            texts, repeats = encoded.dictionary.take(order), np.bincount(codes)[order + 1] > 1
+            packed = [(slot, _packed(text=texts[span], repeats=repeats[span])) for slot, span in spans]
+            packed.append((_NO_SLOT, _packed(value=ranks[codes])))
+            yield from _pieces([(number, place, slot, data) for slot, data in packed]).to_batches()
+
+
+def _number(common: Sequence[pa.Array], n_blocks: Sequence[int], pieces: pa.Table) -> pa.Table:
+    """Replace the texts of a slot by numbers that no other slot gives.
+
+    The common values come first. The next number is shared by all values that occur just once in the table.
+    """
+    place, slot = pieces["place"][0].as_py(), pieces["slot"][0].as_py()
+    known, parts = common[place], list(map(_unpacked, pieces["data"]))
+    codes = pa.concat_arrays([known, *(part["text"] for part in parts)]).dictionary_encode().indices.to_numpy()
+    repeats, codes = np.bincount(codes) > 1, codes[len(known) :]
+    repeats[codes[np.concatenate([np.asarray(part["repeats"]) for part in parts])]] = True
+    repeats, once = repeats[len(known) :], len(known) + 1
+    uncommon = np.where(repeats, once + 1 + slot + n_blocks[place] * (np.cumsum(repeats) - 1), once)
+    numbers = np.split(np.append(np.arange(1, once), uncommon)[codes], np.cumsum(list(map(len, parts)))[:-1])
+    chunks = pieces["chunk"].to_pylist()
+    return _pieces([(chunk, place, slot, _packed(value=own)) for chunk, own in zip(chunks, numbers)])
+
+
+def _deal(n_common: Sequence[int], n_blocks: Sequence[int], pieces: pa.Table) -> pa.Table:
+    """For each block, the numbers of a chunk's rows, one column after the other.
+
+    A row whose anchor value occurs once is in no group, and left out.
+    """
+    chunk, parts = pieces["chunk"][0].as_py(), [[] for _ in n_common]
+    pieces = pieces.sort_by("slot")
+    for place, data in zip(pieces["place"].to_pylist(), pieces["data"]):
+        parts[place].append(_values(data))
+    columns = np.stack([_narrowed(np.concatenate([[0], *numbers]))[ranks] for ranks, *numbers in parts])
+    dealt = [(chunk, NO_ANCHOR, chunk, _packed(value=columns.ravel()))]
+    for anchor, numbers in enumerate(columns):
+        rows = np.flatnonzero(numbers > n_common[anchor] + 1)
+        order, spans = _by_slot(numbers[rows].astype(np.int64) % n_blocks[anchor])
+        lined_up = columns.take(rows[order], axis=1)
+        dealt += [(chunk, anchor, slot, _packed(value=lined_up[:, span].ravel())) for slot, span in spans]
+    return _pieces(dealt)
+
+
+def _block(n_common: Sequence[int], pieces: pa.Table) -> pa.Table:
+    """The rows that were dealt to one block. They lose the table's order."""
+    columns = np.concatenate([_values(data).reshape(len(n_common), -1) for data in pieces["data"]], axis=1)
+    order = np.random.default_rng(0).permutation(columns.shape[1])
+    ids = [_packed(value=_ids(n, numbers)[order]) for n, numbers in zip(n_common, columns)]
+    return pa.table({"anchor": pieces["place"][:1], "n_rows": [len(order)], "ids": [ids]})
+
+
+def _ids(n_common: int, numbers: np.ndarray) -> np.ndarray:
+    """A block's own, smaller numbers for the uncommon values that repeat, where the table's exceed its size."""
+    ids = numbers.copy()
+    if numbers.max() > len(numbers):
+        repeated = np.flatnonzero(numbers > n_common + 1)
+        ids[repeated] = pa.array(numbers[repeated]).dictionary_encode().indices.to_numpy() + n_common + 2
+    return _narrowed(ids)
+
+
+def _told_apart(n_common: int, ids: np.ndarray) -> np.ndarray:
+    """Give an id of its own to each value that occurs once."""
+    single, first = np.flatnonzero(ids == n_common + 1), int(ids.max()) + 1
+    ids = ids.astype(np.min_scalar_type(first + len(single)))
+    ids[single] = np.arange(first, first + len(single))
+    return ids
+
+
+def _narrowed(numbers: np.ndarray) -> np.ndarray:
+    return numbers.astype(np.min_scalar_type(numbers.max()))
+
+
+def _by_slot(slots: np.ndarray) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """The order that sorts some slots, and the span of each slot in it."""
+    sizes = np.bincount(slots)
+    ends = np.cumsum(sizes)
+    order = np.argsort(slots.astype(np.min_scalar_type(len(sizes))), kind="stable")
+    return order, [(slot, slice(ends[slot] - sizes[slot], ends[slot])) for slot in np.flatnonzero(sizes)]
+
+
+def _pieces(rows: Sequence[tuple[int, int, int, bytes]]) -> pa.Table:
+    return pa.table(list(map(list, zip(*rows))), schema=_PIECE_ARROW_SCHEMA)
+
+
+def _packed(**columns: pa.Array | np.ndarray) -> bytes:
+    sink, batch = pa.BufferOutputStream(), pa.record_batch(columns)
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(packed: pa.Buffer, n_columns: int) -> list[pa.Array]:
-    texts = pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)["text"].combine_chunks()
-    n_rows = len(texts) // n_columns
-    return [texts.slice(place * n_rows, n_rows) for place in range(n_columns)]
-
-
-def _anchored_block(common: Sequence[pa.Array], parts: pa.Table) -> pa.Table:
-    """A row whose anchor value occurs once is in no group, and left out. The others lose the table's order."""
-    columns = zip(*(_unpacked(packed.as_buffer(), len(common)) for packed in parts["texts"]))
-    anchor, ids = parts["anchor"][0].as_py(), list(map(_ids, common, columns))
-    repeated = np.random.default_rng(0).permutation(np.flatnonzero(np.bincount(ids[anchor])[ids[anchor]] > 1))
-    return pa.Table.from_batches([_block_row(anchor, [own[repeated] for own in ids])])
-
-
-def _plain_blocks(common: Sequence[pa.Array], batches: Batches) -> Batches:
-    for chunk in _chunks(batches):
-        yield _block_row(NO_ANCHOR, [_ids(known, texts.chunks) for known, texts in zip(common, chunk.columns)])
-
-
-def _ids(common: pa.Array, texts: Sequence[pa.Array]) -> np.ndarray:
-    encoded = pa.concat_arrays([common, *texts]).dictionary_encode()
-    ids = encoded.indices[len(common) :].fill_null(-1).to_numpy() + 1
-    return ids.astype(np.min_scalar_type(len(encoded.dictionary)).newbyteorder("<"))
+def _unpacked(data: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(data.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
 
 
-def _block_row(anchor: int, ids: Sequence[np.ndarray]) -> pa.RecordBatch:
-    return pa.record_batch({"anchor": [anchor], "n_rows": [len(ids[0])], "ids": [[own.tobytes() for own in ids]]})
+def _values(data: pa.BinaryScalar) -> np.ndarray:
+    return _unpacked(data)["value"].to_numpy()

@@ -9,7 +9,7 @@ import pytest
 
 from rehouse.operators import determinants, value_blocks
 from rehouse.operators.determinants import functional_dependencies
-from rehouse.plans.third_normal_form import derive_design
+from rehouse.plans.third_normal_form import Relation, derive_design
 from tests.helpers import assert_rows, shuffled_bytes
 
 
@@ -64,3 +64,21 @@ def test_rows_are_not_shuffled_for_each_pair_of_columns(spark):
     assert 0 < shuffled_bytes(spark, lambda: measured.extend(functional_dependencies(records).collect())) < 1000 * 5_000
     rows, pairs = records.collect(), itertools.permutations(range(20), 2)
     assert_rows(measured, [(f"c{own}", f"c{other}", *by_hand(rows, (own,), other), False) for own, other in pairs])
+
+
+def test_long_texts_are_not_shuffled_for_each_column(spark):
+    n_rows, n_chars = 4_000, 1024
+    # Made-up remarks that compress badly and that no two rows share.
+    remark = " || ".join(f"sha2(id || '/{part}', 512)" for part in range(n_chars // 128))
+    codes = [f"pmod(hash(id, {place}), 500) AS c{place}" for place in range(8)]
+    records, design = spark.range(0, n_rows, 1, 4).selectExpr(*codes, "c0 % 9 AS region", f"{remark} AS remark"), []
+    assert 0 < shuffled_bytes(spark, lambda: design.extend(derive_design(records))) < 3 * n_chars * n_rows
+    assert design == [Relation(("c0",), ("region",))]
+
+
+def test_values_that_repeat_only_in_other_tasks_are_grouped(spark):
+    records = spark.range(0, 1200, 1, 4).selectExpr("id % 300 AS spread", "id % 1000 AS some", "id div 2 AS near", "id")
+    rows, names, expected = records.collect(), records.columns, []
+    for own, other in itertools.permutations(range(len(names)), 2):
+        expected.append((names[own], names[other], *by_hand(rows, (own,), other)))
+    assert_rows(functional_dependencies(records).drop("holds"), expected)
